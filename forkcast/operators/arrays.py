@@ -1,11 +1,15 @@
 """Conversions between Arrow columns and NumPy arrays, for use inside tasks."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_MAX_CHUNK_ROWS = 4096
+_MAX_CHUNK_VALUES = 2**22
+
 
 class MapEntries(NamedTuple):
     """The entries of a map column, each with the number of the row that holds it."""
@@ -15,6 +19,19 @@ class MapEntries(NamedTuple):
     values: np.ndarray
 
 
+def one_batch(table: pa.Table) -> pa.RecordBatch:
+    """A table that has rows, as one contiguous batch."""
+    return table.combine_chunks().to_batches()[0]
+
+
+def chunks(batches: Iterable[pa.RecordBatch], width: int = 1) -> Iterator[pa.RecordBatch]:
+    """Slices so short that a matrix with ``width`` values per row takes little memory."""
+    rows = min(_MAX_CHUNK_VALUES // width + 1, _MAX_CHUNK_ROWS)
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def list_entries(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """The row number and value of every element of a list column. Null lists have none."""
     return pc.list_parent_indices(column).to_numpy(), column.flatten()

@@ -36,12 +36,12 @@ class RatingMatrix:
             may_be_skewed = self.size > SLICE_ROWS.get(entries.sparkSession)
             if may_be_skewed and (heavy := HeavyKeys(entries, [side])):
                 entries, self._stand_ins[side] = _deal_out(heavy.scatter(entries), side)
-        self._entries = entries
+        self.entries = entries
 
     def factorize(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
         """The vectors ``(id, factors)`` of the users and of the items that have an entry."""
         if not self.size:
-            nothing = self._entries.selectExpr("user AS id", "array(rating) AS factors")
+            nothing = self.entries.selectExpr("user AS id", "array(rating) AS factors")
             return nothing, nothing
         implicit = settings.confidence is not None
         blocks = _block_count(self.size)
@@ -55,7 +55,7 @@ class RatingMatrix:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-        ).fit(self._entries)
+        ).fit(self.entries)
         vectors = {"user": model.userFactors, "item": model.itemFactors}
         for side, stand_ins in self._stand_ins.items():
             vectors[side] = _combine(vectors[side], stand_ins, "sum" if implicit else "avg")

@@ -14,14 +14,14 @@ _ROW_BITS = 33
 
 
 def top_per_group(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
 ) -> DataFrame:
-    """The first ``k`` rows of each group, with ``rank`` from 1.
+    """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark cuts every partition to ``k`` rows per group before the shuffle, so a group may be huge.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("rank", rank).where(f"rank <= {k}")
+    return frame.withColumn(name, rank).where(f"{name} <= {k}")
 
 
 def first_per_group(
@@ -30,7 +30,7 @@ def first_per_group(
     """The first row of each group, or of the whole frame if there are no keys."""
     if not keys:
         return frame.orderBy(*order).limit(1)
-    return top_per_group(frame, keys, order, 1).drop("rank")
+    return top_per_group(frame, keys, order, 1, "_first").drop("_first")
 
 
 def number_rows(

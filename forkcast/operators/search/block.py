@@ -1,0 +1,209 @@
+"""One task's share of a search: a batch of queries against one block of candidates.
+
+Candidates with identical vectors are scored once. The distinct vectors lie in small *cells*, and a
+query only multiplies with the cells whose upper bound beats the last entry of its list so far.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from forkcast.operators.arrays import chunks, dense_matrix, list_entries, map_entries, sparse_matrix
+from forkcast.operators.search.bounds import (
+    SAMPLE_ROWS_PER_GROUP,
+    GroupingLearner,
+    Outliner,
+    prospects,
+)
+from forkcast.operators.search.scoring import Scoring, best_in_rows, level
+
+_MIN_CELL_ROWS = 32
+_MAX_CELL_ROWS = 1024
+# How many more cells a query visits in each pass, before a last one takes all that still matter.
+_PASS_WIDTHS = (1, 3, 16)
+
+
+class _Found(NamedTuple):
+    """Matches: the query's row, what it matched, the sort key, and the product for each term."""
+
+    rows: np.ndarray
+    targets: np.ndarray
+    keys: np.ndarray
+    products: np.ndarray
+
+    def take(self, which: np.ndarray) -> "_Found":
+        return _Found(*(column[which] for column in self))
+
+    def ranks(self) -> np.ndarray:
+        return np.arange(len(self.rows)) - _run_starts(self.rows) + 1
+
+
+class _SparseRows(NamedTuple):
+    """A few vectors, over only the ``dimensions`` that they use."""
+
+    count: int
+    dimensions: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+    def products(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((len(self.dimensions), self.count))
+        matrix.flat[self.slots] = self.values
+        return queries.take(rows[:, None] * queries.shape[1] + self.dimensions) @ matrix
+
+
+class Block:
+    """Candidates prepared for searching. A candidate's *position* is its place in id order."""
+
+    def __init__(self, candidates: pa.RecordBatch, scoring: Scoring, learn: GroupingLearner):
+        candidates = candidates.sort_by("candidate")
+        self._scoring = scoring
+        self._ids = candidates["candidate"]
+        self._labels = {
+            name: pc.unique(map_entries(candidates[name]).keys)
+            for name in scoring.columns
+            if pa.types.is_map(candidates[name].type)
+        }
+
+        vector_numbers = self._number_vectors(candidates)
+        self._members = np.argsort(vector_numbers, kind="stable")
+        self._member_counts = np.bincount(vector_numbers)
+        self._member_starts = np.cumsum(self._member_counts) - self._member_counts
+        first_members = self._members[self._member_starts]
+        self._handicaps = first_members / len(candidates)
+
+        vectors = candidates.take(first_members)
+        self._outliner = Outliner(scoring, vectors)
+        self._cells = _form_cells(vectors, self._outliner, learn)
+        contents = [vectors.take(cell) for cell in self._cells]
+        self._summaries = np.stack([self._outliner.summarize(rows) for rows in contents])
+        self._matrices = [[self._pack(rows, name) for name in scoring.columns] for rows in contents]
+
+    def search(self, probes: pa.Table) -> pa.Table:
+        """Each query's best ``k`` here, apart from its ``excluded`` and those below its ``bar``."""
+        width = max([len(self._cells), *map(len, self._labels.values())])
+        return pa.concat_tables(map(self._search_chunk, chunks(probes.to_batches(), width)))
+
+    def _search_chunk(self, probes: pa.RecordBatch) -> pa.Table:
+        queries = [self._dense(probes, name) for name in self._scoring.columns]
+        owners, excluded = list_entries(probes["excluded"])
+        positions = pc.index_in(excluded, self._ids).fill_null(-1).to_numpy()
+        banned = np.sort((owners * len(self._ids) + positions)[positions >= 0])
+        k = probes["k"].to_numpy()
+        depth = k + np.bincount(owners, minlength=len(probes))
+
+        handicaps = np.array([self._handicaps[cell].min() for cell in self._cells])
+        hope, priority = prospects(self._outliner, self._summaries, probes) - handicaps
+        bar = level(probes["bar"].fill_null(-np.inf).to_numpy()) - 1
+        lists = _Found(*np.empty((2, 0), int), np.empty(0), np.empty((0, len(queries))))
+        for width in (*_PASS_WIDTHS, None):
+            visits = hope > bar[:, None]
+            if width:
+                visits = best_in_rows(np.where(visits, priority, -np.inf), width)
+            if not visits.any():
+                break
+            hope[visits] = -np.inf
+            found = [
+                self._scan_cell(cell, np.flatnonzero(visits[:, cell]), queries, bar, depth)
+                for cell in np.flatnonzero(visits.any(axis=0))
+            ]
+            lists = _in_order([lists, self._members_of(_in_order(found), depth, banned)])
+            lists = lists.take(lists.ranks() <= k[lists.rows])
+            last = lists.take(lists.ranks() == k[lists.rows])
+            bar[last.rows] = last.keys
+        return self._report(lists, probes)
+
+    def _scan_cell(
+        self, cell: int, rows: np.ndarray, queries: list, bar: np.ndarray, depth: np.ndarray
+    ) -> _Found:
+        """The vectors of a cell that beat the bar of the queries in ``rows``."""
+        products = [part.products(side, rows) for part, side in zip(self._matrices[cell], queries)]
+        hopeful = self._scoring.levels([part.max(axis=1) for part in products]) > bar[rows]
+        rows, products = rows[hopeful], [part[hopeful] for part in products]
+        keys = self._scoring.levels(products) - self._handicaps[self._cells[cell]]
+        hits = np.nonzero(best_in_rows(keys, depth[rows]) & (keys > bar[rows, None]))
+        products = np.column_stack([part[hits] for part in products])
+        return _Found(rows[hits[0]], self._cells[cell][hits[1]], keys[hits], products)
+
+    def _members_of(self, vectors: _Found, depth: np.ndarray, banned: np.ndarray) -> _Found:
+        """The candidates that hold the vectors, as deep as a list could reach, unless banned."""
+        sizes = self._member_counts[vectors.targets]
+        levels = np.ceil(vectors.keys)
+        before = np.cumsum(sizes) - sizes
+        ahead = before[_run_starts(vectors.rows, levels)] - before[_run_starts(vectors.rows)]
+        source = np.repeat(np.arange(len(sizes)), np.clip(depth[vectors.rows] - ahead, 0, sizes))
+        nth = np.arange(len(source)) - _run_starts(source)
+        positions = self._members[self._member_starts[vectors.targets[source]] + nth]
+        keys = levels[source] - positions / len(self._ids)
+        members = vectors.take(source)._replace(targets=positions, keys=keys)
+        pairs = members.rows * len(self._ids) + positions
+        return members.take(banned.searchsorted(pairs) == banned.searchsorted(pairs, "right"))
+
+    def _report(self, lists: _Found, probes: pa.RecordBatch) -> pa.Table:
+        terms = zip(self._scoring.terms, lists.products.T)
+        return pa.table(
+            {
+                "query": probes["query"].take(lists.rows),
+                "rank": lists.ranks().astype(np.int32),
+                "candidate": self._ids.take(lists.targets),
+                "score": self._scoring.score(lists.products.T),
+                **{f"{term.column}_score": term.apply(products) for term, products in terms},
+                **{name: probes[name].take(lists.rows) for name in ("k", "optimism")},
+            }
+        )
+
+    def _dense(self, batch: pa.RecordBatch, name: str) -> np.ndarray:
+        labels = self._labels.get(name)
+        return dense_matrix(batch[name]) if labels is None else sparse_matrix(batch[name], labels)
+
+    def _entries(self, batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, ...]:
+        """The row, dimension and value of each entry of a vector column."""
+        if name in self._labels:
+            rows, keys, values = map_entries(batch[name])
+            return rows, pc.index_in(keys, self._labels[name]).to_numpy(), values
+        matrix = dense_matrix(batch[name])
+        return *np.nonzero(matrix), matrix[matrix != 0]
+
+    def _pack(self, batch: pa.RecordBatch, name: str) -> _SparseRows:
+        rows, dimensions, values = self._entries(batch, name)
+        used, local = np.unique(dimensions, return_inverse=True)
+        return _SparseRows(len(batch), used, (local * len(batch) + rows).astype(np.int32), values)
+
+    def _number_vectors(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The same number for rows whose vectors are equal, byte for byte."""
+        contents = []
+        for name in self._scoring.columns:
+            rows, dimensions, values = self._entries(batch, name)
+            entries = np.column_stack([dimensions, values])
+            ends = np.searchsorted(rows, np.arange(len(batch) + 1)).tolist()
+            contents.append([entries[start:end].tobytes() for start, end in zip(ends, ends[1:])])
+        numbers = {}
+        return np.array([numbers.setdefault(content, len(numbers)) for content in zip(*contents)])
+
+
+def _form_cells(vectors: pa.RecordBatch, outliner: Outliner, learn: GroupingLearner) -> list:
+    """Row numbers by cell. The square root balances bounds to compute against cells to scan."""
+    groups = math.ceil(min(len(vectors) / _MIN_CELL_ROWS, 3 * math.sqrt(len(vectors))))
+    stride = max(len(vectors) // (groups * SAMPLE_ROWS_PER_GROUP), 1)
+    assign = learn(outliner, vectors[::stride], groups)
+    assigned = np.concatenate([assign(outliner(chunk)) for chunk in chunks([vectors], groups)])
+    order = np.argsort(assigned, kind="stable")
+    nth = np.arange(len(order)) - _run_starts(assigned[order])
+    return np.split(order, np.flatnonzero(nth % _MAX_CELL_ROWS == 0)[1:])
+
+
+def _in_order(parts: list[_Found]) -> _Found:
+    """All matches by query, best first. A chunk's row numbers fit 16 bits, which sort fastest."""
+    found = _Found(*map(np.concatenate, zip(*parts)))
+    order = np.argsort(-found.keys)
+    return found.take(order[np.argsort(found.rows[order].astype(np.int16), kind="stable")])
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """For each index, the index at which its run of equal values begins."""
+    starts = np.arange(len(columns[0]))
+    starts[1:] *= np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.maximum.accumulate(starts)

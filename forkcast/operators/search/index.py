@@ -1,147 +1,195 @@
-"""Lay candidate vectors out in cells of similar vectors, and route queries to those cells.
+"""Partition candidate vectors into blocks, route queries to blocks, and scan them there.
 
-A *block* is what one task scores against, and has a bounded number of rows. A *cell* is a run of
-blocks with one summary. The number of cells is capped, so the summaries have a fixed greatest size
-however many candidates there are.
+A task always holds one block and one batch of queries, both of bounded size. A block that many
+queries visit is repeated for as many batches as they fill.
 """
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forkcast.operators.arrays import dense_matrix
+from forkcast.operators.arrays import chunks, dense_matrix, list_column, list_entries, one_batch
+from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize, size_of
 from forkcast.operators.ranking import number_rows
-from forkcast.operators.search.cells import Cells, Grouping, Outliner, Router
-from forkcast.operators.search.scoring import CHUNK_ROWS, Scoring
-from forkcast.settings import SEARCH_BLOCK_ROWS
-
-# There are at most twice this many cells.
+from forkcast.operators.search.block import Block
+from forkcast.operators.search.bounds import (
+    SAMPLE_ROWS_PER_GROUP,
+    Grouping,
+    GroupingLearner,
+    Outliner,
+    merge_summaries,
+    prospects,
+)
+from forkcast.operators.search.scoring import Scoring, best_in_rows, level
+from forkcast.settings import SEARCH_BLOCK_BYTES, SLICE_ROWS
+
+# Blocks grow rather than exceed twice this number, which bounds the size of their directory.
 MAX_GROUPS = 4096
-_GROUPS_PER_BLOCK = 3
-_SAMPLE_ROWS_PER_GROUP = 24
 _MIN_SAMPLE_ROWS = 8192
+_MIN_BATCH_ROWS = 1024
+_CANDIDATES_PER_BATCH_ROW = 16
 
 
 @dataclass(frozen=True)
-class CellIndex:
-    """Candidates with their ``block``, each cell's range of blocks, and the cells' summaries."""
-
-    blocks: DataFrame
-    cell_blocks: DataFrame
-    cells: Cells
-
-    def route(self, queries: DataFrame, width: int, optimism: float) -> DataFrame:
-        """The queries that have somewhere left to look, with up to ``width`` such ``cells``."""
-        cells = self.cells
+class Directory:
+    """Each block's number, lowest candidate id and summary, in the order of those ids."""
+
+    outliner: Outliner
+    numbers: np.ndarray
+    first_ids: np.ndarray
+    summaries: np.ndarray
+
+    def next_blocks(self, queries: pa.RecordBatch, width: int) -> pa.ListArray:
+        """Up to ``width`` most promising unvisited blocks that could still improve each list.
+
+        A block that can only tie with a list's last entry, ``bar``, is of use only if it holds an
+        id before ``bar_id``. This skips nearly all of a very large set of identical vectors.
+        """
+        count = len(self.numbers)
+        hope, priority = prospects(self.outliner, self.summaries, queries)
+        bar = level(queries["bar"].fill_null(-np.inf).to_numpy())
+        bar_ids = queries["bar_id"].fill_null(self.first_ids[0]).to_numpy(zero_copy_only=False)
+        wins_ties = np.arange(count) < np.searchsorted(self.first_ids, bar_ids)[:, None]
+        useful = hope + wins_ties > bar[:, None]
+        rows, visited = list_entries(queries["visited"])
+        useful[rows, pc.index_in(visited, pa.array(self.numbers)).to_numpy()] = False
+        keys = np.where(useful, priority - np.arange(count) / count, -np.inf)
+        rows, columns = np.nonzero(best_in_rows(keys, width))
+        return list_column(rows, self.numbers[columns], len(queries))
 
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router = Router(cells, optimism)
-            for chunk in _chunks(batches):
-                yield chunk.append_column("cells", router.next_cells(chunk, width))
 
-        schema = T.StructType([*queries.schema, T.StructField("cells", T.ArrayType(T.LongType()))])
-        return queries.mapInArrow(choose, schema).where("size(cells) > 0")
+@dataclass(frozen=True)
+class BlockIndex:
+    """Candidates, partitioned and prepared for searching.
+
+    Attributes:
+        scoring: How a pair is scored.
+        placement: Each ``candidate`` with its ``block``.
+        blocks: One row per ``block``, with its prepared ``content``.
+        directory: What is needed to choose among the blocks, if there are several.
+        batch_rows: How many queries make it worth sending a block to one more task.
+    """
+
+    scoring: Scoring
+    placement: DataFrame
+    blocks: DataFrame
+    directory: Directory | None
+    batch_rows: int
 
+    @property
+    def id_type(self) -> str:
+        """The SQL type of the candidates' ids."""
+        return self.placement.schema["candidate"].dataType.simpleString()
 
-def build_index(
-    candidates: DataFrame, scoring: Scoring, learn: Callable[[np.ndarray, int], Grouping]
-) -> CellIndex:
-    """Index materialized candidates by a grouping that ``learn`` finds on a bounded sample."""
-    rows = size_of(candidates).rows
-    block_rows = SEARCH_BLOCK_ROWS.get(candidates.sparkSession)
-    groups = min(math.ceil(rows * _GROUPS_PER_BLOCK / block_rows), MAX_GROUPS)
-    cell_rows = block_rows * math.ceil(rows / block_rows / MAX_GROUPS)
+    def route(self, queries: DataFrame, width: int) -> DataFrame:
+        """The queries that have somewhere left to look, with up to ``width`` such ``blocks``."""
+        directory = self.directory
 
-    wanted = max(groups * _SAMPLE_ROWS_PER_GROUP, _MIN_SAMPLE_ROWS)
-    sample = _one_batch(candidates.sample(min(wanted / rows, 1.0), seed=0).limit(wanted).toArrow())
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, len(directory.numbers)):
+                yield chunk.append_column("blocks", directory.next_blocks(chunk, width))
+
+        routed = queries.mapInArrow(choose, _extended(queries, "blocks array<long>"))
+        return routed.where("size(blocks) > 0")
+
+    def scan(self, probes: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Search each probe's ``block``. Both sides say into how many ``batches`` it is spread."""
+        probes = probes.selectExpr("*", "pmod(xxhash64(query), batches) AS batch").drop("batches")
+        every_batch = "explode(sequence(0L, batches - 1)) AS batch"
+        blocks = blocks.selectExpr("block AS number", every_batch, "content")
+        terms = ", ".join(f"{name}_score double" for name in self.scoring.columns)
+        schema = f"""query {probes.schema["query"].dataType.simpleString()}, rank int,
+            candidate {self.id_type}, score double, {terms}, k int, optimism double"""
+        together = probes.groupBy("block", "batch").cogroup(blocks.groupBy("number", "batch"))
+        return together.applyInArrow(_search_block, schema)
+
+    def spread(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add to the probes, and to the blocks they visit, the ``batches`` that a block needs."""
+        batches = F.expr(f"ceil(count(*) / {self.batch_rows}) AS batches")
+        demand = materialize(probes.groupBy("block").agg(batches))
+        return lookup_join(probes, demand, ["block"]), lookup_join(self.blocks, demand, ["block"])
+
+
+def build_index(candidates: DataFrame, scoring: Scoring, learn: GroupingLearner) -> BlockIndex:
+    """Index materialized candidates. More than a block's worth are grouped by similarity first."""
+    spark, size = candidates.sparkSession, size_of(candidates)
+    groups = min(math.ceil(size.bytes / SEARCH_BLOCK_BYTES.get(spark)), MAX_GROUPS)
+    block_rows = math.ceil(size.rows / max(groups, 1))
+    batch_rows = max(block_rows // _CANDIDATES_PER_BATCH_ROW, _MIN_BATCH_ROWS)
+    batch_rows = min(batch_rows, SLICE_ROWS.get(spark))
+
+    def prepare(rows: pa.Table) -> pa.Table:
+        content = cloudpickle.dumps(Block(one_batch(rows), scoring, learn))
+        return pa.table({"block": rows["block"][:1], "content": [content]})
+
+    if groups <= 1:
+        placed = candidates.selectExpr("*", "0L AS block")
+        blocks = placed.groupBy("block").applyInArrow(prepare, "block long, content binary")
+        return BlockIndex(scoring, placed.select("candidate", "block"), blocks, None, batch_rows)
+
+    wanted = max(groups * SAMPLE_ROWS_PER_GROUP, _MIN_SAMPLE_ROWS)
+    sample = one_batch(candidates.sample(min(wanted / size.rows, 1.0), 0).limit(wanted).toArrow())
     outliner = Outliner(scoring, sample)
-    grouped = materialize(_with_groups(candidates, outliner, learn(outliner(sample), groups)))
+    placed = _place(candidates, outliner, learn(outliner, sample, groups), block_rows)
+    blocks = placed.groupBy("block").applyInArrow(prepare, "block long, content binary")
+    directory = _directory(placed, outliner)
+    placement = placed.select("candidate", "block")
+    return BlockIndex(scoring, placement, materialize(blocks), directory, batch_rows)
 
-    # Group and position both only rise along this order, so their sums number runs uniquely.
-    blocks = number_rows(grouped, ["group", "signature", "candidate"], "position").selectExpr(
-        *candidates.columns,
-        f"`group` + position DIV {cell_rows} AS cell",
-        f"`group` + position DIV {block_rows} AS block",
-    )
-    summaries = materialize(_summarize(blocks, outliner))
-    local = _one_batch(summaries.toArrow().sort_by("first_id"))
-    cells = Cells(
-        outliner,
-        local["cell"].to_numpy(),
-        local["first_id"].to_numpy(zero_copy_only=False),
-        *(dense_matrix(local[name]) for name in ("low", "high", "total", "radius")),
-    )
-    return CellIndex(blocks, summaries.select("cell", "first_block", "last_block"), cells)
 
+def _place(candidates: DataFrame, outliner: Outliner, assign: Grouping, rows: int) -> DataFrame:
+    """Add a ``block`` that lies within one group and has at most ``rows`` candidates.
 
-def _with_groups(candidates: DataFrame, outliner: Outliner, assign: Grouping) -> DataFrame:
-    """Add each candidate's ``group``, and a ``signature`` that identical vectors share."""
+    Identical vectors share a signature. Sorting by it keeps them together, and in id order.
+    """
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outlines = outliner(batch)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, MAX_GROUPS):
+            outlines = outliner(chunk)
             signature = (outlines @ np.cos(np.arange(outlines.shape[1]))).round(9)
-            grouped = batch.append_column("group", pa.array(assign(outlines)))
+            grouped = chunk.append_column("part", pa.array(assign(outlines)))
             yield grouped.append_column("signature", pa.array(signature))
 
-    added = T.StructType.fromDDL("group long, signature double")
-    return candidates.mapInArrow(place, T.StructType([*candidates.schema, *added]))
-
-
-def _summarize(blocks: DataFrame, outliner: Outliner) -> DataFrame:
-    """Summarize each block in its own task, then combine the summaries of a cell's blocks."""
-
-    def summarize_block(table: pa.Table) -> pa.Table:
-        outlines = outliner(_one_batch(table))
-        radius = [np.linalg.norm(outlines[:, span], axis=1).max() for span in outliner.spans]
-        return pa.table(
-            {
-                "cell": table["cell"][:1],
-                "block": table["block"][:1],
-                "first_id": pa.array([pc.min(table["candidate"])]),
-                "low": [outlines.min(axis=0)],
-                "high": [outlines.max(axis=0)],
-                "total": [outlines.sum(axis=0)],
-                "radius": [radius],
-            }
-        )
-
-    def combined(name: str, operation: str) -> str:
-        parts = f"collect_list({name})"
-        merge = f"(so_far, part) -> zip_with(so_far, part, (x, y) -> {operation})"
-        return f"aggregate(slice({parts}, 2, size({parts})), {parts}[0], {merge}) AS {name}"
-
-    id_type = blocks.schema["candidate"].dataType.simpleString()
-    arrays = "low array<double>, high array<double>, total array<double>, radius array<double>"
-    return (
-        blocks.groupBy("block")
-        .applyInArrow(summarize_block, f"cell long, block long, first_id {id_type}, {arrays}")
-        .groupBy("cell")
-        .agg(
-            F.expr("min(block) AS first_block"),
-            F.expr("max(block) AS last_block"),
-            F.expr("min(first_id) AS first_id"),
-            F.expr(combined("low", "least(x, y)")),
-            F.expr(combined("high", "greatest(x, y)")),
-            F.expr(combined("total", "x + y")),
-            F.expr(combined("radius", "greatest(x, y)")),
-        )
+    grouped = candidates.mapInArrow(describe, _extended(candidates, "part long, signature double"))
+    numbered = number_rows(materialize(grouped), ["part", "signature", "candidate"], "position")
+    # Both terms only rise along this order, so their sum changes whenever either does.
+    return numbered.selectExpr(*candidates.columns, f"part + position DIV {rows} AS block")
+
+
+def _directory(placed: DataFrame, outliner: Outliner) -> Directory:
+    def summarize(rows: pa.Table) -> pa.Table:
+        parts = np.stack([outliner.summarize(chunk) for chunk in chunks(rows.to_batches())])
+        first_id = pa.array([pc.min(rows["candidate"])])
+        summary = merge_summaries(parts).ravel()
+        return pa.table({"block": rows["block"][:1], "first_id": first_id, "summary": [summary]})
+
+    id_type = placed.schema["candidate"].dataType.simpleString()
+    schema = f"block long, first_id {id_type}, summary array<double>"
+    entries = placed.groupBy("block").applyInArrow(summarize, schema).toArrow()
+    entries = one_batch(entries.sort_by("first_id"))
+    return Directory(
+        outliner,
+        entries["block"].to_numpy(),
+        entries["first_id"].to_numpy(zero_copy_only=False),
+        dense_matrix(entries["summary"]).reshape(len(entries), -1, outliner.spans[-1].stop),
     )
 
 
-def _one_batch(table: pa.Table) -> pa.RecordBatch:
-    return table.combine_chunks().to_batches()[0]
+def _search_block(probes: pa.Table, block: pa.Table) -> pa.Table:
+    if not len(probes) or not len(block):
+        return pa.table({})
+    return pickle.loads(block["content"][0].as_buffer()).search(probes.combine_chunks())
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), CHUNK_ROWS):
-            yield batch.slice(start, CHUNK_ROWS)
+def _extended(frame: DataFrame, columns: str) -> T.StructType:
+    return T.StructType([*frame.schema, *T.StructType.fromDDL(columns)])

@@ -1,17 +1,11 @@
-"""How two rows of vectors are scored, and the task that scores a batch against one block."""
+"""How a pair of rows is scored, and how scores are compared."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from forkcast.functions.metrics import LEVELS_PER_UNIT
-from forkcast.operators.arrays import dense_matrix, list_entries, map_entries, sparse_matrix
-
-# Queries per matrix product. With the block size, this fixes a task's memory.
-CHUNK_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -29,9 +23,7 @@ class Term:
 
     def apply(self, products: np.ndarray) -> np.ndarray:
         """The term's values for the given inner products."""
-        values = products * self.scale
-        values += self.offset
-        return np.clip(values, self.low, self.high, out=values)
+        return np.clip(products * self.scale + self.offset, self.low, self.high)
 
 
 @dataclass(frozen=True)
@@ -51,65 +43,23 @@ class Scoring:
         values = [term.apply(part) for term, part in zip(self.terms, products)]
         return values[0] if len(values) == 1 else sum(values) / len(values)
 
-
-def level(scores: np.ndarray) -> np.ndarray:
-    """Scores as whole numbers that are equal for tied scores."""
-    levels = scores * LEVELS_PER_UNIT
-    levels += 0.5
-    return np.floor(levels, out=levels)
+    def levels(self, products: Sequence[np.ndarray]) -> np.ndarray:
+        """The :func:`level` of each score, or minus infinity for one that is no match."""
+        scores = self.score(products)
+        return np.where(scores > self.above, level(scores), -np.inf)
 
 
-def best_columns(levels: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rank of each row's ``k`` highest finite levels; ties go to the left."""
-    width = levels.shape[1]
-    depth = min(int(k.max()), width)
-    costs = np.arange(width) / width - levels
-    columns = np.argpartition(costs, depth - 1, axis=1)[:, :depth]
-    columns = np.take_along_axis(columns, np.take_along_axis(costs, columns, 1).argsort(1), 1)
-    kept = np.isfinite(np.take_along_axis(costs, columns, 1)) & (np.arange(depth) < k[:, None])
-    rows, places = np.nonzero(kept)
-    return rows, columns[rows, places], places + 1
+def level(scores: np.ndarray) -> np.ndarray:
+    """Scores as whole numbers that are equal for tied scores.
 
+    Taking off a fraction that grows with the candidate's id gives a *key*: one number that orders
+    candidates as a list does.
+    """
+    return np.floor(scores * LEVELS_PER_UNIT + 0.5)
 
-def scan_block(scoring: Scoring, probes: pa.Table, block: pa.Table) -> pa.Table:
-    """Each probing query's best ``k`` candidates in a block.
 
-    Candidates in the query's ``excluded`` list, or below its ``bar`` if it has one, are left out.
-    """
-    block = block.sort_by("candidate").combine_chunks().to_batches()[0]
-    chunks = probes.to_batches(CHUNK_ROWS)
-    return pa.concat_tables(_scan_chunk(scoring, chunk, block) for chunk in chunks)
-
-
-def _scan_chunk(scoring: Scoring, probes: pa.RecordBatch, block: pa.RecordBatch) -> pa.Table:
-    products = [_inner_products(probes[name], block[name]) for name in scoring.columns]
-    scores = scoring.score(products)
-    levels = level(scores)
-    levels[scores <= scoring.above] = -np.inf
-
-    owners, excluded = list_entries(probes["excluded"])
-    positions = pc.index_in(excluded, block["candidate"]).fill_null(-1).to_numpy()
-    levels[owners[positions >= 0], positions[positions >= 0]] = -np.inf
-
-    rows, columns, ranks = best_columns(levels, probes["k"].to_numpy())
-    useful = levels[rows, columns] >= level(probes["bar"].fill_null(-np.inf).to_numpy())[rows]
-    rows, columns = rows[useful], columns[useful]
-    values = [term.apply(part[rows, columns]) for term, part in zip(scoring.terms, products)]
-    return pa.table(
-        {
-            "query": probes["query"].take(rows),
-            "rank": ranks[useful].astype(np.int32),
-            "candidate": block["candidate"].take(columns),
-            "score": scores[rows, columns],
-            **{f"{name}_score": value for name, value in zip(scoring.columns, values)},
-            "k": probes["k"].take(rows),
-        }
-    )
-
-
-def _inner_products(left: pa.Array, right: pa.Array) -> np.ndarray:
-    if not pa.types.is_map(left.type):
-        return dense_matrix(left) @ dense_matrix(right).T
-    labels = pc.unique(map_entries(left).keys)
-    shared = labels.filter(pc.is_in(labels, pc.unique(map_entries(right).keys)))
-    return sparse_matrix(left, shared) @ sparse_matrix(right, shared).T
+def best_in_rows(keys: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+    """A mask of each row's ``depth`` highest finite keys. A row's finite keys must all differ."""
+    width = keys.shape[1]
+    last = np.sort(keys, axis=1)[np.arange(len(keys)), np.maximum(width - depth, 0)]
+    return (keys >= last[:, None]) & (keys > -np.inf)

@@ -1,34 +1,29 @@
-"""The search itself: route queries to cells, score them there, and merge what they find.
+"""The search itself: route queries to blocks, score them there, and merge what they find.
 
-Each query first visits its most promising cells. The last entry of the list it gets there is a bar
-that rules out every cell whose upper bound is lower, and only the remaining cells are visited. The
-result is exact, while the share of candidates scored falls as their number grows.
-
-A task always holds one block of candidates and one batch of queries. A block that many queries
-visit is repeated for as many batches as they fill.
+Each query first visits its most promising block. The last entry of the list it gets there is a bar
+that rules out every block whose upper bound is lower, and only the remaining blocks are visited.
+The result is exact, while the share of candidates scored falls as their number grows.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.metrics import best_first
 from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize, size_of
-from forkcast.operators.search.cells import learn_boxes, learn_clusters
-from forkcast.operators.search.index import MAX_GROUPS, CellIndex, build_index
-from forkcast.operators.search.scoring import Scoring, scan_block
+from forkcast.operators.search.bounds import learn_boxes, learn_clusters
+from forkcast.operators.search.index import MAX_GROUPS, BlockIndex, build_index
+from forkcast.operators.search.scoring import Scoring
 from forkcast.session import concurrently
-from forkcast.settings import SEARCH_BLOCK_ROWS, SEARCH_DIRECT_ROWS
 
-_ALL_CELLS = 2 * MAX_GROUPS
-_EXACT_WIDTHS = (4, 28, _ALL_CELLS)
-_FIRST_APPROXIMATE_WIDTH = 6
-_PILOT_QUERIES = 512
+# How many more blocks a query visits in each pass. The last pass takes all that still matter.
+_PASS_WIDTHS = (1, 15, 2 * MAX_GROUPS)
+_OPTIMISMS_TO_TRY = (0.1, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0)
+# A pilot asks the same query at several levels of optimism, so both identify a list.
+_LIST = ["query", "optimism"]
 
 
 @dataclass(frozen=True)
@@ -36,11 +31,13 @@ class Approximation:
     """When an approximate search is good enough.
 
     An entry is good if its score is at most ``tolerance`` below the last entry of the exact list.
-    The search stops once a ``share`` of entries is good on a pilot of exactly answered queries.
+    The search skips as much as it can while a ``share`` of entries stays good, as measured on
+    ``pilot_queries`` that are also answered exactly.
     """
 
     tolerance: float = 0.01
-    share: float = 0.95
+    share: float = 0.96
+    pilot_queries: int = 400
 
 
 def top_matches(
@@ -63,186 +60,104 @@ def top_matches(
         k: List length, as a number or as a column of ``queries``.
         exclude: Pairs of ids that must not be listed. Repeats are fine.
         exclude_self: Never list a candidate for the query that has the same id.
-        approximation: Stop early, at this quality. Scores stay exact and lists keep their length.
+        approximation: Trade matches for time. Scores stay exact and lists keep their length. It is
+            ignored if there are too few queries to repay the pilot.
 
     Returns:
         The query id, ``rank`` from 1, the candidate id, ``score``, and each term's value as
         ``<column>_score``.
     """
-    spark = queries.sparkSession
     query_id, candidate_id = ids
     queries = queries.withColumn("k", F.lit(k)).where("k > 0")
     queries = queries.selectExpr(f"{query_id} AS query", *scoring.columns, "int(k)")
     candidates = candidates.selectExpr(f"{candidate_id} AS candidate", *scoring.columns)
     queries, candidates = concurrently(
-        spark, lambda: materialize(queries), lambda: materialize(candidates)
+        queries.sparkSession, lambda: materialize(queries), lambda: materialize(candidates)
     )
-    if exclude is not None:
-        exclude = exclude.selectExpr(f"{query_id} AS query", f"{candidate_id} AS candidate")
-
-    if size_of(candidates).rows <= SEARCH_DIRECT_ROWS.get(spark):
-        found = _search_one_block(queries, candidates, scoring, exclude, exclude_self)
-    else:
-        index = build_index(candidates, scoring, learn_clusters if approximation else learn_boxes)
-        if exclude is not None:
-            placed = lookup_join(exclude, index.blocks.select("candidate", "block"), ["candidate"])
-            exclude = materialize(_exclusion_lists(placed))
-        search = _IndexSearch(index, _Scanner(scoring, exclude, exclude_self))
-        found = search.nearly(queries, approximation) if approximation else search.exactly(queries)
-    return found.drop("k").withColumnsRenamed({"query": query_id, "candidate": candidate_id})
-
-
-@dataclass(frozen=True)
-class _Scanner:
-    """Scores probes against blocks, both labelled with ``block`` and ``batch``."""
-
-    scoring: Scoring
-    exclusion_lists: DataFrame | None
-    exclude_self: bool
-
-    def scan(self, probes: DataFrame, blocks: DataFrame) -> DataFrame:
-        query_type = probes.schema["query"].dataType.simpleString()
-        candidate_type = blocks.schema["candidate"].dataType.simpleString()
-        if self.exclusion_lists is None:
-            probes = probes.withColumn("excluded", F.array().cast(f"array<{candidate_type}>"))
-        else:
-            probes = probes.join(self.exclusion_lists, ["query", "block"], "left")
-        if self.exclude_self:
-            with_self = F.expr("array_append(coalesce(excluded, array()), query)")
-            probes = probes.withColumn("excluded", with_self)
+    count = size_of(queries).rows
+    if approximation and count <= approximation.pilot_queries * len(_OPTIMISMS_TO_TRY) * 2:
+        approximation = None
 
-        scoring = self.scoring
-        terms = "".join(f"{name}_score double, " for name in scoring.columns)
-        schema = f"query {query_type}, rank int, candidate {candidate_type}, score double, {terms}"
-        # Renaming gives each side its own columns, even when both come from one table.
-        probes = _fresh(probes, "block", "batch", "query", "k", "bar", "excluded", *scoring.columns)
-        blocks = _fresh(blocks, "block", "batch", "candidate", *scoring.columns)
-        return (
-            probes.groupBy("block", "batch")
-            .cogroup(blocks.groupBy("block", "batch"))
-            .applyInArrow(lambda left, right: _scan(scoring, left, right), f"{schema}k int")
-        )
+    index = build_index(candidates, scoring, learn_clusters if approximation else learn_boxes)
+    if exclude is not None:
+        pairs = exclude.selectExpr(f"{query_id} AS query", f"{candidate_id} AS candidate")
+        exclude = _exclusions_by_block(pairs, index)
+    search = _Search(index, exclude, exclude_self)
+    if approximation or index.directory:
+        search = search.for_repeated_use()
 
+    optimism = search.calibrate(queries, approximation) if approximation else 1.0
+    lists = search.run(queries.withColumn("optimism", F.lit(optimism)), count).drop("k", "optimism")
+    return lists.withColumnsRenamed({"query": query_id, "candidate": candidate_id})
 
-@dataclass(frozen=True)
-class _Progress:
-    """The lists so far, and the queries that may still improve theirs."""
 
-    lists: DataFrame | None
-    unfinished: DataFrame
-    done: bool = False
+def _exclusions_by_block(pairs: DataFrame, index: BlockIndex) -> DataFrame:
+    """What each query excludes in each block. The block's size bounds every list."""
+    placed = lookup_join(pairs, index.placement, ["candidate"])
+    return placed.groupBy("query", "block").agg(F.expr("collect_set(candidate) AS excluded"))
 
 
 @dataclass(frozen=True)
-class _IndexSearch:
-    """Searches an index in passes, each of which visits more cells than the one before."""
-
-    index: CellIndex
-    scanner: _Scanner
-
-    def exactly(self, queries: DataFrame) -> DataFrame:
-        progress = self._start(queries)
-        for width in _EXACT_WIDTHS:
-            progress = self._visit(progress, width, optimism=1.0)
-        return progress.lists
-
-    def nearly(self, queries: DataFrame, goal: Approximation) -> DataFrame:
-        pilot = self.exactly(queries.orderBy(F.xxhash64("query")).limit(_PILOT_QUERIES))
-        standards = materialize(pilot.groupBy("query").agg(F.min("score").alias("standard")))
-        progress = self._start(queries)
-        for width in _doubling_widths():
-            progress = self._visit(progress, width, optimism=0.0)
-            judged = lookup_join(progress.lists, standards, ["query"])
-            good = judged.where(F.col("score") >= F.col("standard") - goal.tolerance).count()
-            if progress.done or good >= goal.share * size_of(pilot).rows:
-                break
-        too_short = _Progress(progress.lists, progress.unfinished.where("bar IS NULL"))
-        return self._visit(too_short, _ALL_CELLS, optimism=0.0).lists
+class _Search:
+    index: BlockIndex
+    exclusions: DataFrame | None
+    exclude_self: bool
 
-    def _start(self, queries: DataFrame) -> _Progress:
-        id_type = self.index.blocks.schema["candidate"].dataType.simpleString()
+    def for_repeated_use(self) -> "_Search":
+        index = replace(self.index, blocks=materialize(self.index.blocks))
+        exclusions = None if self.exclusions is None else materialize(self.exclusions)
+        return replace(self, index=index, exclusions=exclusions)
+
+    def run(self, queries: DataFrame, count: int) -> DataFrame:
+        """The lists of ``count`` queries."""
+        if self.index.directory:
+            return self._run_in_passes(queries)
+        batches = f"{max(math.ceil(count / self.index.batch_rows), 1)}L AS batches"
+        probes = queries.selectExpr("*", "double(NULL) AS bar", "0L AS block", batches)
+        return self._scan(probes, self.index.blocks.selectExpr("*", batches))
+
+    def calibrate(self, queries: DataFrame, goal: Approximation) -> float:
+        """The lowest optimism that meets the goal on a pseudo-random pilot of the queries."""
+        pilot = queries.orderBy(F.xxhash64("query")).limit(goal.pilot_queries)
+        trials = pilot.withColumn("optimism", F.explode(F.lit(list(_OPTIMISMS_TO_TRY))))
+        lists = self.run(trials, goal.pilot_queries * len(_OPTIMISMS_TO_TRY))
+        standard = "min(IF(optimism = 1, score, NULL)) OVER (PARTITION BY query)"
+        judged = lists.selectExpr("optimism", f"score >= {standard} - {goal.tolerance}D AS good")
+        good = dict(judged.where("good").groupBy("optimism").count().collect())
+        return min((tried for tried in good if good[tried] >= goal.share * good[1.0]), default=1.0)
+
+    def _run_in_passes(self, queries: DataFrame) -> DataFrame:
+        lists = None
         unfinished = queries.selectExpr(
             "*",
             "CAST(array() AS array<long>) AS visited",
             "double(NULL) AS bar",
-            f"CAST(NULL AS {id_type}) AS bar_id",
-        )
-        return _Progress(None, unfinished)
-
-    def _visit(self, progress: _Progress, width: int, optimism: float) -> _Progress:
-        """Let every unfinished query look at up to ``width`` more cells."""
-        if progress.done:
-            return progress
-        routed = materialize(self.index.route(progress.unfinished, width, optimism))
-        if progress.lists is not None and not size_of(routed).rows:
-            return _Progress(progress.lists, routed.drop("cells"), done=True)
-
-        found = self._scan_cells(routed)
-        if progress.lists is not None:
-            found = found.unionByName(progress.lists)
-        by_query = Window.partitionBy("query").orderBy(*best_first("score", "candidate"))
-        ranked = found.withColumn("rank", F.row_number().over(by_query))
-        lists = materialize(ranked.where("rank <= k"), as_table=True)
-
-        bars = lists.where("rank = k").selectExpr("query", "score AS bar", "candidate AS bar_id")
-        moved_on = routed.withColumn("visited", F.concat("visited", "cells"))
-        return _Progress(lists, moved_on.drop("cells", "bar", "bar_id").join(bars, "query", "left"))
-
-    def _scan_cells(self, routed: DataFrame) -> DataFrame:
-        batch_rows = SEARCH_BLOCK_ROWS.get(routed.sparkSession)
-        visits = routed.withColumn("cell", F.explode("cells")).drop("cells", "visited")
-        batches = visits.groupBy("cell").agg(F.expr(f"ceil(count(*) / {batch_rows}) AS batches"))
-        demand = materialize(batches.join(self.index.cell_blocks, "cell"))
-        probes = lookup_join(visits, demand, ["cell"]).selectExpr(
-            "*",
-            "explode(sequence(first_block, last_block)) AS block",
-            "pmod(xxhash64(query), batches) AS batch",
-        )
-        blocks = lookup_join(self.index.blocks, demand, ["cell"], take=["batches"])
-        return self.scanner.scan(
-            probes, blocks.selectExpr("*", "explode(sequence(0L, batches - 1)) AS batch")
+            f"CAST(NULL AS {self.index.id_type}) AS bar_id",
         )
+        for width in _PASS_WIDTHS:
+            routed = materialize(self.index.route(unfinished, width))
+            if lists is not None and not size_of(routed).rows:
+                break
+            probes = routed.withColumn("block", F.explode("blocks")).drop("blocks", "visited")
+            found = self._scan(*self.index.spread(probes))
+            lists = materialize(found if lists is None else _merge(lists, found))
+            bars = lists.where("rank = k").selectExpr(*_LIST, "score AS bar", "candidate AS bar_id")
+            moved_on = routed.withColumn("visited", F.concat("visited", "blocks"))
+            unfinished = moved_on.drop("blocks", "bar", "bar_id").join(bars, _LIST, "left")
+        return lists
+
+    def _scan(self, probes: DataFrame, blocks: DataFrame) -> DataFrame:
+        if self.exclusions is None:
+            probes = probes.withColumn("excluded", F.array().cast(f"array<{self.index.id_type}>"))
+        else:
+            probes = probes.join(self.exclusions, ["query", "block"], "left")
+        if self.exclude_self:
+            with_self = F.expr("array_append(coalesce(excluded, array()), query)")
+            probes = probes.withColumn("excluded", with_self)
+        return self.index.scan(probes, blocks)
 
 
-def _search_one_block(
-    queries: DataFrame,
-    candidates: DataFrame,
-    scoring: Scoring,
-    exclude: DataFrame | None,
-    exclude_self: bool,
-) -> DataFrame:
-    """Few candidates need no index: they form a single block that meets each batch of queries."""
-    batch_rows = SEARCH_BLOCK_ROWS.get(queries.sparkSession) / 4
-    batches = max(math.ceil(size_of(queries).rows / batch_rows), 1)
-    if exclude is not None:
-        placed = lookup_join(exclude, candidates, ["candidate"], take=["0L AS block"])
-        exclude = _exclusion_lists(placed)
-    probes = queries.selectExpr(
-        "*", "double(NULL) AS bar", "0L AS block", f"pmod(xxhash64(query), {batches}) AS batch"
-    )
-    blocks = candidates.selectExpr(
-        "*", "0L AS block", f"explode(sequence(0L, {batches - 1}L)) AS batch"
-    )
-    return _Scanner(scoring, exclude, exclude_self).scan(probes, blocks)
-
-
-def _exclusion_lists(placed: DataFrame) -> DataFrame:
-    """What each query excludes in each block. The block's size bounds every list."""
-    return placed.groupBy("query", "block").agg(F.collect_set("candidate").alias("excluded"))
-
-
-def _scan(scoring: Scoring, probes: pa.Table, block: pa.Table) -> pa.Table:
-    return scan_block(scoring, probes, block) if len(probes) and len(block) else pa.table({})
-
-
-def _fresh(frame: DataFrame, *columns: str) -> DataFrame:
-    return frame.selectExpr(*(f"{name} AS {name}" for name in columns))
-
-
-def _doubling_widths() -> Iterator[int]:
-    """Pass widths with which the number of cells visited doubles each time."""
-    visited = 0
-    while visited < _ALL_CELLS:
-        width = visited or _FIRST_APPROXIMATE_WIDTH
-        yield width
-        visited += width
+def _merge(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """The best ``k`` of each list so far and the at most ``k`` matches from each further block."""
+    best = Window.partitionBy(*_LIST).orderBy(*best_first("score", "candidate"))
+    return lists.union(found).withColumn("rank", F.row_number().over(best)).where("rank <= k")

@@ -87,10 +87,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.forkcast.broadcastBytes", 32 * 2**20)
 # A key with more rows than this is split into slices of about this many rows.
 SLICE_ROWS = Limit("spark.forkcast.sliceRows", 1_000_000)
-# Most candidate vectors in one block of a search index.
-SEARCH_BLOCK_ROWS = Limit("spark.forkcast.searchBlockRows", 4096)
-# Up to this many candidate vectors are searched without an index.
-SEARCH_DIRECT_ROWS = Limit("spark.forkcast.searchDirectRows", 32_768)
+# Most candidate vectors that one task of a top-k search holds.
+SEARCH_BLOCK_BYTES = Limit("spark.forkcast.searchBlockBytes", 64 * 2**20)
 # A user with more likes than this is kept out of pair counting.
 PROLIFIC_LIKES = Limit("spark.forkcast.prolificLikes", 256)
 # Most input that a stream takes in one micro-batch.

@@ -1,16 +1,26 @@
-"""Helpers for comparing results and for changing settings within a test."""
+"""Helpers for writing tables, comparing results and changing settings within a test."""
 
+import io
+import json
 import math
+import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import Literal
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from forkcast import settings
+from forkcast.sources.files import Folder
 from forkcast.sources.tables import SCHEMAS
 
 # Limits so low that a few hundred rows take the strategies meant for very large tables.
@@ -18,8 +28,7 @@ CLUSTER_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     settings.BROADCAST_BYTES.key: -1,
     settings.SLICE_ROWS.key: 25,
-    settings.SEARCH_DIRECT_ROWS.key: 10,
-    settings.SEARCH_BLOCK_ROWS.key: 16,
+    settings.SEARCH_BLOCK_BYTES.key: 2000,
     settings.PROLIFIC_LIKES.key: 8,
 }
 
@@ -40,6 +49,46 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopping(moment: Literal["before", "after"], **notes: object) -> Iterator[None]:
+    """Stop the job at the first commit with these notes, once the commit's rows are written."""
+    create = Folder.create
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        chosen = notes.items() <= json.loads(text)["notes"].items()
+        if not chosen or moment == "after":
+            create(folder, name, text)
+        if chosen:
+            raise Stopped
+
+    with patch.object(Folder, "create", interrupted):
+        yield
+
+
+def add_file(data_dir: str | Path, table: str, content: pa.Table) -> None:
+    """Add one Parquet file to a raw table."""
+    folder = Path(data_dir, f"{table}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def write_rows(data_dir: str | Path, table: str, records: list[dict]) -> None:
+    """Add records to a raw table. Columns that they do not name are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    add_file(data_dir, table, pa.Table.from_pylist(records, schema))
+
+
+def shuffled_parts(data_dir: str | Path, table: str, count: int) -> list[pa.Table]:
+    """A raw table's rows, dealt out in no order of time or key. Copies land in any part."""
+    content = run_sql(data_dir, f"FROM {table}")
+    order = np.random.default_rng(0).permutation(len(content))
+    return [content.take(part) for part in np.array_split(order, count)]
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as connection:
@@ -56,6 +105,18 @@ def sql_frame(data_dir: str | Path, sql: str) -> pd.DataFrame:
     return run_sql(data_dir, sql).to_pandas()
 
 
+def rmse(errors: pd.Series) -> float:
+    """The root of the mean squared error."""
+    return math.sqrt((errors**2).mean())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, in an order that floating-point noise does not affect."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
