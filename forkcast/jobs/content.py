@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkcast.functions.metrics import best_first
 from forkcast.jobs.ingest import read_exports
 from forkcast.models.catalog import label_restaurants, restaurant_details, vocabulary
 from forkcast.models.content import fit_content
@@ -11,7 +10,6 @@ from forkcast.models.ratings import prepare_ratings
 from forkcast.models.reports import category_mix, full_profiles, with_details
 from forkcast.operators.joins import scope_join
 from forkcast.operators.materialize import materialize
-from forkcast.operators.ranking import top_per_group
 from forkcast.session import concurrently
 from forkcast.settings import HOME_MARKET, LIST_LENGTH, REPORT_LENGTH, Market
 from forkcast.sources.store import publish
@@ -35,16 +33,15 @@ def run_content_job(
     businesses, reviews, quarantine = read_exports(spark, business_path, review_path)
     businesses = materialize(businesses)
     data = prepare_ratings(label_restaurants(businesses, market), reviews, market)
-    model, user, details, positions = concurrently(
+    model, user, positions = concurrently(
         spark,
         lambda: fit_content(data),
         lambda: materialize(data.top_user),
-        lambda: materialize(restaurant_details(businesses, market)),
         lambda: vocabulary(data.restaurants),
     )
-    scores = model.score_unseen(user, data.ratings)
-    order = best_first("prediction", "business_id")
-    best = materialize(top_per_group(scores, ["user_id"], order, REPORT_LENGTH))
+    personal = model.for_users(user)
+    best = materialize(personal.top_unseen(data.ratings, REPORT_LENGTH))
+    details = restaurant_details(businesses, market)
     store = publish(
         spark,
         output_dir,
@@ -52,7 +49,7 @@ def run_content_job(
             "errors": held_out_errors(model, data),
             "recommendations": with_details(best.where(f"rank <= {LIST_LENGTH}"), details),
             "category_mix": category_mix(best, details, market.anchor),
-            "profile": full_profiles(model.for_users(user).users, positions),
+            "profile": full_profiles(personal.users, positions),
             **quarantine,
         },
     )

@@ -73,7 +73,7 @@ def label_vectors(restaurants: DataFrame, scope: Sequence[str] = ()) -> DataFram
 def vocabulary(restaurants: DataFrame) -> DataFrame:
     """Every distinct ``category`` with its ``position`` in code point order, materialized."""
     labels = restaurants.selectExpr("explode(labels) AS category").distinct()
-    return materialize(number_rows(labels, ["category"], "position"))
+    return number_rows(labels, ["category"], "position")
 
 
 def over_vocabulary(weights: DataFrame, key: str, value: str, positions: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ class ContentModel(Recommender):
         Gives one row per ``category``, with its ``profile_weight``, ``idf`` and ``contribution``.
         """
         restaurant = ["taste AS labels", "norm * sqrt(size(taste)) AS idf_norm"]
-        joined = lookup_join(pairs, self.restaurants, ["business_id"], take=restaurant)
-        joined = lookup_join(joined, self.users, [*self.scope, "user_id"])
+        joined = lookup_join(pairs, self.restaurants, ["business_id"], take=restaurant, costly=True)
+        joined = lookup_join(joined, self.users, self.user_key, costly=True)
         liking = "coalesce(try_element_at(taste, category), 0D)"
         return joined.selectExpr("*", "explode(labels) AS (category, share)").selectExpr(
             *pairs.columns,

@@ -76,8 +76,8 @@ class Effects:
         """Add every feature to rows that name a user and a labelled restaurant."""
         pair = ["1 AS own", "excess", "residual"]
         joined = lookup_join(rows, self.pairs, ["user_id", "business_id"], "left", pair)
-        joined = lookup_join(joined, self.restaurants, ["business_id"])
-        joined = lookup_join(joined, self.users, ["user_id"], "left")
+        joined = lookup_join(joined, self.restaurants, ["business_id"], keys_from=rows)
+        joined = lookup_join(joined, self.users, ["user_id"], "left", keys_from=rows)
         means = joined.fillna(0, ["own", "excess", "residual", "visits", "total"]).selectExpr(
             "*",
             f"(total_excess - excess) / (guests - own + {_RESTAURANT_DAMPING}) AS quality",

@@ -31,7 +31,8 @@ def dense_core(ratings: DataFrame, minimum: int) -> DataFrame:
     links = pairs.selectExpr(f"{_USER_NODE} a", f"{_RESTAURANT_NODE} b", "n_ratings AS weight")
     core = materialize(core_nodes(links, minimum))
     for end in (_USER_NODE, _RESTAURANT_NODE):
-        pairs = lookup_join(pairs.withColumn("node", F.expr(end)), core, ["node"], "semi")
+        pairs = pairs.withColumn("node", F.expr(end))
+        pairs = lookup_join(pairs, core, ["node"], "semi", costly=True)
     return pairs.drop("node")
 
 

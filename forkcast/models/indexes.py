@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forkcast.models.ratings import RatingSet
 from forkcast.operators.joins import lookup_join
-from forkcast.operators.materialize import materialize, size_of
+from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.ranking import number_rows
 from forkcast.session import concurrently
 
@@ -27,14 +27,14 @@ def index_new_users(known: DataFrame, users: DataFrame, scope: Sequence[str] = (
     """Dictionary rows for the users that ``known`` lacks, numbered on from its end."""
     known = materialize(known)
     new = index_users(users.join(known, [*scope, "user_id"], "anti"), scope, size_of(known).rows)
-    return new.select(*known.columns)
+    return project(new, *known.columns)
 
 
 def index_new_restaurants(known: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Dictionary rows for the restaurants that ``known`` lacks, numbered on from its end."""
     known = materialize(known)
     new = index_restaurants(restaurants.join(known, "business_id", "anti"), size_of(known).rows)
-    return new.select(*known.columns)
+    return project(new, *known.columns)
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,10 @@ class IdMaps:
         catalog = data.restaurants if catalog is None else catalog
         users, restaurants = concurrently(
             data.users.sparkSession,
-            lambda: materialize(index_users(data.users, data.market.scope).drop("n_ratings")),
-            lambda: materialize(index_restaurants(catalog.select("business_id"))),
+            lambda: index_users(data.users, data.market.scope),
+            lambda: index_restaurants(catalog.select("business_id")),
         )
-        return cls(users, restaurants)
+        return cls(project(users, *data.market.user_key, "user_idx"), restaurants)
 
     def extended(self, data: RatingSet) -> "IdMaps":
         """Add the newcomers in ``data``. Known ids keep their number, even if they are gone."""
@@ -72,7 +72,7 @@ class IdMaps:
         """Add ``user_idx`` and ``business_idx`` to ratings."""
         user_key = [name for name in self.users.columns if name != "user_idx"]
         with_users = lookup_join(ratings, self.users, user_key)
-        return lookup_join(with_users, self.restaurants, ["business_id"])
+        return lookup_join(with_users, self.restaurants, ["business_id"], keys_from=ratings)
 
     def tables(self) -> dict[str, DataFrame]:
         """The dictionaries under the names they are stored by."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.ratings import has_valid_stars, whole_rating
 from forkcast.functions.splits import SPLIT_SEED, TRAINING_PERCENT, in_training_share
-from forkcast.operators.joins import lookup_join
+from forkcast.operators.joins import fits_broadcast, lookup_join
 from forkcast.operators.materialize import materialize
 from forkcast.operators.ranking import first_per_group
 from forkcast.settings import Market
@@ -110,15 +110,14 @@ def prepare_ratings(
     The activity filter runs once, before the split. ``keep`` names further review columns to carry.
     """
     restaurants = materialize(restaurants)
-    all_ratings = materialize(ratings_of(restaurants, reviews, market.scope, keep))
+    all_ratings = ratings_of(restaurants, reviews, market.scope, keep)
+    all_ratings = materialize(all_ratings.withColumn("is_training", in_training_share("review_id")))
     users = materialize(count_ratings(all_ratings, market.user_key))
-    ratings = (
-        lookup_join(all_ratings, users, market.user_key)
-        .where(f"n_ratings >= {market.min_user_ratings}")
-        .drop("n_ratings")
-        .withColumn("is_training", in_training_share("review_id"))
-    )
-    return RatingSet(market, restaurants, users, all_ratings, materialize(ratings))
+    counted = lookup_join(all_ratings, users, market.user_key)
+    ratings = counted.where(f"n_ratings >= {market.min_user_ratings}").drop("n_ratings")
+    if not fits_broadcast(users):
+        ratings = materialize(ratings)
+    return RatingSet(market, restaurants, users, all_ratings, ratings)
 
 
 def mean_rating(ratings: DataFrame) -> float | None:

@@ -7,8 +7,10 @@ from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 
+from forkcast.functions.metrics import best_first
 from forkcast.operators.joins import lookup_join, scope_join
-from forkcast.operators.materialize import materialize
+from forkcast.operators.materialize import materialize, project
+from forkcast.operators.ranking import top_per_group
 from forkcast.operators.search import Approximation, Scoring, Term, top_matches
 from forkcast.settings import LIST_LENGTH
 
@@ -29,37 +31,50 @@ class Recommender(ABC):
     restaurants: DataFrame
     scope: Sequence[str]
 
+    @property
+    def user_key(self) -> list[str]:
+        """The columns that identify a row of ``users``."""
+        return [*self.scope, "user_id"]
+
     @abstractmethod
     def prediction(self, user_vector: str, restaurant_vector: str) -> Column:
         """The predicted rating, from the names of two vector columns."""
 
     def for_users(self, users: DataFrame) -> Self:
         """The model for the given distinct users only. Their other columns are carried along."""
-        return replace(self, users=self.users.join(users, [*self.scope, "user_id"]))
+        return replace(self, users=self.users.join(users, self.user_key))
 
     def predict(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add a ``prediction`` to rows that name a user and a restaurant.
 
         Pairs that the model cannot score drop out, or with ``how="left"`` get null.
         """
-        vector, user_key = self.term.column, [*self.scope, "user_id"]
+        vector = self.term.column
         joined = lookup_join(pairs, self.restaurants, ["business_id"], how, [f"{vector} AS _venue"])
-        joined = lookup_join(joined, self.users, user_key, how, [f"{vector} AS _user"])
-        return joined.select(*pairs.columns, self.prediction("_user", "_venue").alias("prediction"))
-
-    def score_unseen(self, user: DataFrame, seen: DataFrame) -> DataFrame:
-        """Predict every restaurant that one user, or one user per city, has no ``seen`` row for."""
-        vector, user_key = self.term.column, [*self.scope, "user_id"]
-        user = materialize(self.for_users(user).users.selectExpr(*user_key, f"{vector} AS _user"))
-        visited = lookup_join(seen, user, user_key, "semi").select("business_id").distinct()
+        joined = lookup_join(
+            joined, self.users, self.user_key, how, [f"{vector} AS _user"], keys_from=pairs
+        )
+        predicted = joined.withColumn("prediction", self.prediction("_user", "_venue"))
+        return predicted.selectExpr(*pairs.columns, "prediction")
+
+    def score_unseen(self, seen: DataFrame) -> DataFrame:
+        """Predict every restaurant without a row in ``seen``, for a model of one user per city."""
+        vector = self.term.column
+        user = materialize(project(self.users, *self.user_key, f"{vector} AS _user"))
+        visited = lookup_join(seen, user, self.user_key, "semi").select("business_id").distinct()
         unseen = scope_join(self.restaurants.join(visited, "business_id", "anti"), user, self.scope)
-        prediction = self.prediction("_user", vector).alias("prediction")
-        return unseen.select(*user_key, "business_id", prediction)
+        predicted = unseen.withColumn("prediction", self.prediction("_user", vector))
+        return predicted.selectExpr(*self.user_key, "business_id", "prediction")
+
+    def top_unseen(self, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """The first ``k`` of :meth:`score_unseen`, with their ``rank``."""
+        order = best_first("prediction", "business_id")
+        return top_per_group(self.score_unseen(seen), self.user_key, order, k)
 
     def recommend(
         self,
         seen: DataFrame,
-        k: int | Column = LIST_LENGTH,
+        k: int | str = LIST_LENGTH,
         approximation: Approximation | None = None,
     ) -> DataFrame:
         """Every user's ``k`` best restaurants, apart from the pairs in ``seen``."""
@@ -76,7 +91,7 @@ class Recommender(ABC):
         candidates: DataFrame,
         ids: tuple[str, str],
         seen: DataFrame,
-        k: int | Column,
+        k: int | str,
         approximation: Approximation | None,
     ) -> DataFrame:
         if self.scope:
@@ -98,7 +113,7 @@ def nearest_neighbours(
     vectors = materialize(vectors)
     found = top_matches(
         vectors,
-        vectors.withColumnRenamed(key, "similar_id"),
+        project(vectors, f"{key} AS similar_id", column),
         (key, "similar_id"),
         Scoring((Term(column, low=-1.0, high=1.0),), above),
         k,

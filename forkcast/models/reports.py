@@ -24,9 +24,9 @@ def both_sides(users: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
-def with_details(lists: DataFrame, details: DataFrame) -> DataFrame:
-    """Ranked lists as they are shown to a user."""
-    return lookup_join(lists, details, ["business_id"]).select(
+def with_details(entries: DataFrame, details: DataFrame) -> DataFrame:
+    """One user's ranked list, as it is shown to them."""
+    return entries.join(details, "business_id").select(
         "user_id",
         "rank",
         "business_id",
@@ -40,7 +40,7 @@ def with_details(lists: DataFrame, details: DataFrame) -> DataFrame:
 
 def category_mix(lists: DataFrame, details: DataFrame, anchor: str) -> DataFrame:
     """How often each label occurs in a user's list. A label typed twice counts twice."""
-    listed = lookup_join(lists, details, ["business_id"], take=["categories"])
+    listed = lookup_join(lists, details, ["business_id"], take=["categories"], costly=True)
     labels = F.explode(F.array_remove(split_labels("categories"), anchor)).alias("category")
     counts = listed.select("user_id", labels).groupBy("user_id", "category")
     commonest_first = Window.partitionBy("user_id").orderBy(F.desc("n"), "category")

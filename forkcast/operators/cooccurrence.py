@@ -2,25 +2,29 @@
 
 Counting shared fans pair by pair is cheap for ordinary users and quadratic for one who likes a
 large part of the catalog. Those *prolific* users are never paired up. Each item carries them as a
-short vector instead, and a vector search finds its best neighbours through them alone.
+few words of bits instead, and a vector search finds its best neighbours through them alone.
 
 Nothing is lost. A true neighbour either shares an ordinary fan with the item, or scores through
 prolific fans only. In the second case it is among the search's results, because every item ahead of
 it there stays ahead once ordinary fans are added.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions.metrics import best_first
 from forkcast.operators.joins import lookup_join
-from forkcast.operators.materialize import materialize, size_of
-from forkcast.operators.ranking import top_per_group
+from forkcast.operators.materialize import materialize, project, size_of
+from forkcast.operators.ranking import number_rows, top_per_group
 from forkcast.operators.search import Scoring, Term, top_matches
+from forkcast.session import concurrently
 from forkcast.settings import PROLIFIC_LIKES
 
-# Length of an item's vector of prolific fans. Further busy users are paired up in slices.
+# Bits that an item carries. Busy users beyond this many are paired up, in slices.
 MAX_PROLIFIC_USERS = 255
+_WORD_BITS = 64
 
 
 def similar_by_fans(likes: DataFrame, k: int) -> DataFrame:
@@ -29,70 +33,76 @@ def similar_by_fans(likes: DataFrame, k: int) -> DataFrame:
     Returns:
         ``item``, ``rank``, ``other``, ``n_shared`` and ``similarity``.
     """
-    slice_likes = PROLIFIC_LIKES.get(likes.sparkSession)
+    spark = likes.sparkSession
+    slice_likes = PROLIFIC_LIKES.get(spark)
     likes = materialize(likes.select("fan", "item").distinct())
-    items = materialize(likes.groupBy("item").agg(F.count("*").alias("n_fans")))
-    busy = materialize(likes.groupBy("fan").count().where(f"count > {slice_likes}"))
+    fan_counts = likes.groupBy("item").agg(F.expr("count(*) AS n_fans"))
+    items, busy = concurrently(
+        spark,
+        lambda: number_rows(fan_counts, ["item"], "id"),
+        lambda: materialize(likes.groupBy("fan").count().where(f"count > {slice_likes}")),
+    )
 
     if size_of(busy).rows:
-        prolific = materialize(busy.orderBy(F.desc("count"), "fan").limit(MAX_PROLIFIC_USERS))
-        ordinary = lookup_join(likes, prolific, ["fan"], "anti")
-        shared = _add_prolific_fans(
-            _count_shared(ordinary, busy, slice_likes),
-            lookup_join(likes, prolific, ["fan"], "semi"),
-            items,
-            k,
-        )
+        busiest = busy.orderBy(F.desc("count"), "fan").limit(MAX_PROLIFIC_USERS).select("fan")
+        prolific = number_rows(busiest, ["fan"], "bit")
+        words = [f"word{n}" for n in range(math.ceil(size_of(prolific).rows / _WORD_BITS))]
+        cards = _cards_with_bits(items, lookup_join(likes, prolific, ["fan"]), words)
+        ordinary = _pairs(lookup_join(likes, prolific, ["fan"], "anti"), cards, busy, slice_likes)
+        pairs = ordinary.union(_pairs_through_prolific_fans(cards, k))
     else:
-        shared = _count_shared(likes, busy, slice_likes)
+        words = []
+        pairs = _pairs(likes, items.selectExpr("item", "(id, n_fans) AS card"), busy, slice_likes)
+
+    shared = " + ".join(["sum(fans)", *(f"bit_count(a.{word} & b.{word})" for word in words)])
+    scored = pairs.groupBy("a", "b").agg(F.expr(f"{shared} AS n_shared")).selectExpr(
+        "stack(2, a.id, b.id, b.id, a.id) AS (id, other_id)",
+        "n_shared",
+        "n_shared / sqrt(double(a.n_fans) * b.n_fans) AS similarity",
+    )
+    best = top_per_group(scored, ["id"], best_first("similarity", "other_id"), k)
+    others = project(items, "id AS other_id", "item AS other")
+    named = lookup_join(best, others, ["other_id"], costly=True).join(items, "id")
+    return named.select("item", "rank", "other", "n_shared", "similarity")
+
 
-    scored = _attach_to_both(shared, items, "n_fans").withColumn(
-        "similarity", F.expr("n_shared / sqrt(double(n_fans) * other_n_fans)")
+def _cards_with_bits(items: DataFrame, prolific_likes: DataFrame, words: list[str]) -> DataFrame:
+    """Each item's ``card`` holds all that scoring needs, so that no pair has to be joined again."""
+    masks = (
+        F.expr(f"bit_or(IF(bit DIV {_WORD_BITS} = {n}, shiftleft(1L, bit), 0)) AS {word}")
+        for n, word in enumerate(words)
     )
-    best = top_per_group(scored, ["item"], best_first("similarity", "other"), k)
-    return best.select("item", "rank", "other", "n_shared", "similarity")
+    marks = prolific_likes.groupBy("item").agg(F.expr("sort_array(collect_list(bit)) bits"), *masks)
+    marked = items.join(marks, "item", "left").fillna(0, words)
+    return materialize(marked.selectExpr("*", f"(id, n_fans, {', '.join(words)}) AS card"))
 
 
-def _count_shared(likes: DataFrame, busy: DataFrame, slice_likes: int) -> DataFrame:
-    """``(item, other, n_shared)`` in both directions. Each pair is counted once, then mirrored."""
-    sized = lookup_join(likes, busy, ["fan"], "left").selectExpr(
-        "fan", "item", f"ceil(coalesce(count, 1) / {slice_likes}) AS slices"
+def _pairs(likes: DataFrame, cards: DataFrame, busy: DataFrame, slice_likes: int) -> DataFrame:
+    """The cards ``a`` and ``b`` of two items, lower id first, once for each fan they share."""
+    carded = lookup_join(likes, cards, ["item"], take=["card"])
+    sized = lookup_join(carded, busy, ["fan"], "left", keys_from=likes).selectExpr(
+        "fan", "card", f"ceil(coalesce(count, 1) / {slice_likes}) AS slices"
     )
-    scattered = sized.selectExpr("fan", "item", "pmod(xxhash64(item), slices) AS slice")
-    replicated = sized.selectExpr("fan", "item AS other", "explode(sequence(0L, slices - 1)) slice")
-    pairs = scattered.join(replicated.hint("shuffle_hash"), ["fan", "slice"]).where("item < other")
-    counted = pairs.groupBy("item", "other").agg(F.count("*").alias("n_shared"))
-    return counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "n_shared")
-
-
-def _add_prolific_fans(
-    shared: DataFrame, prolific_likes: DataFrame, items: DataFrame, k: int
-) -> DataFrame:
-    """Complete the counts, and add the pairs that could be listed for prolific fans alone."""
-    fan_sets = materialize(prolific_likes.groupBy("item").agg(F.collect_set("fan").alias("fans")))
-    weights = "map_from_arrays(fans, array_repeat(1 / sqrt(n_fans), size(fans))) AS vector"
-    vectors = materialize(fan_sets.join(items, "item").selectExpr("item", weights))
+    scattered = sized.selectExpr("fan", "card AS a", "pmod(xxhash64(card.id), slices) AS slice")
+    replicated = sized.selectExpr("fan", "card AS b", "explode(sequence(0L, slices - 1)) AS slice")
+    # The join multiplies its input, so its tasks must not be coalesced by the size of that input.
+    tasks = int(likes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = scattered.repartition(tasks, "fan", "slice").join(replicated, ["fan", "slice"])
+    return joined.where("a.id < b.id").selectExpr("a", "b", "1 AS fans")
+
+
+def _pairs_through_prolific_fans(cards: DataFrame, k: int) -> DataFrame:
+    """The pairs that could be listed even if they share no ordinary fan."""
+    weights = "map_from_arrays(bits, array_repeat(1 / sqrt(n_fans), size(bits))) AS vector"
+    vectors = materialize(cards.where("bits IS NOT NULL").selectExpr("id", weights))
     nearest = top_matches(
         vectors,
-        vectors.withColumnRenamed("item", "other"),
-        ("item", "other"),
+        project(vectors, "id AS other_id", "vector"),
+        ("id", "other_id"),
         Scoring((Term("vector"),), above=0.0),
         k,
         exclude_self=True,
     )
-    pairs = materialize(
-        shared.union(nearest.selectExpr("item", "other", "0L"))
-        .groupBy("item", "other")
-        .agg(F.sum("n_shared").alias("n_shared"))
-    )
-    common = "coalesce(array_size(array_intersect(fans, other_fans)), 0)"
-    return _attach_to_both(pairs, fan_sets, "fans").selectExpr(
-        "item", "other", f"n_shared + {common} AS n_shared"
-    )
-
-
-def _attach_to_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Look up ``column`` for the item, and ``other_<column>`` for the other item."""
-    swap = ("other AS item", "item AS other", "n_shared")
-    half = lookup_join(pairs.selectExpr(*swap), table, ["item"], "left")
-    return lookup_join(half.selectExpr(*swap, f"{column} other_{column}"), table, ["item"], "left")
+    others = project(cards, "id AS other_id", "card AS other")
+    both = lookup_join(nearest, others, ["other_id"], costly=True).join(cards, "id")
+    return both.selectExpr("least(card, other) AS a", "greatest(card, other) AS b", "0 AS fans")

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from forkcast.operators.arrays import dense_matrix, list_entries, matrix_column
 from forkcast.operators.joins import SLICE, HeavyKeys, lookup_join
-from forkcast.operators.materialize import materialize, size_of
+from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.ranking import number_rows
 from forkcast.settings import SLICE_ROWS, AlsSettings
 
@@ -38,13 +38,16 @@ class RatingMatrix:
                 entries, self._stand_ins[side] = _deal_out(heavy.scatter(entries), side)
         self.entries = entries
 
-    def factorize(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-        """The vectors ``(id, factors)`` of the users and of the items that have an entry."""
+    def factorize(self, settings: AlsSettings, fits: int = 1) -> tuple[DataFrame, DataFrame]:
+        """The vectors ``(id, factors)`` of the users and of the items that have an entry.
+
+        ``fits`` says how many factorisations share the cluster, each needing fewer tasks.
+        """
         if not self.size:
             nothing = self.entries.selectExpr("user AS id", "array(rating) AS factors")
             return nothing, nothing
         implicit = settings.confidence is not None
-        blocks = _block_count(self.size)
+        blocks = _block_count(self.size, fits)
         model = ALS(
             rank=settings.factors,
             regParam=settings.reg,
@@ -87,12 +90,12 @@ def solve_vectors(observations: DataFrame, reg: float) -> DataFrame:
     return observations.mapInArrow(solve, schema)
 
 
-def _block_count(ratings: int) -> int:
+def _block_count(ratings: int, fits: int) -> int:
     """Few blocks for little data, since every pair of blocks trades vectors in each iteration.
 
     The count affects the starting vectors, so it depends on the data and never on the cluster.
     """
-    return math.ceil(max(math.cbrt(ratings / 600), ratings / _MAX_RATINGS_PER_BLOCK))
+    return math.ceil(max(math.cbrt(ratings / 1500 / fits), ratings / _MAX_RATINGS_PER_BLOCK))
 
 
 def _deal_out(sliced: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
@@ -100,7 +103,7 @@ def _deal_out(sliced: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
     sliced = materialize(sliced)
     extra = sliced.where(f"{SLICE} > 0").select(side, SLICE).distinct()
     numbered = number_rows(extra, [side, SLICE], "number", start=1)
-    stand_ins = materialize(numbered.selectExpr(side, SLICE, "-number AS id"))
+    stand_ins = project(numbered, side, SLICE, "-number AS id")
     entries = lookup_join(sliced, stand_ins, [side, SLICE], "left")
     entries = entries.withColumn(side, F.coalesce("id", side)).select("user", "item", "rating")
     owners = stand_ins.selectExpr(f"explode(array(id, {side})) AS id", f"{side} AS owner")

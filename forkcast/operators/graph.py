@@ -14,7 +14,7 @@ from forkcast.operators.materialize import materialize, size_of
 
 _CONTRACTIONS_PER_DRAW = 4
 _PEELS_BEFORE_SHORTCUT = 8
-_SWEEPS_PER_CHECKPOINT = 2
+_SWEEPS_PER_CHECKPOINT = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct links that remain between merged nodes."""
     half = lookup_join(links.selectExpr("a AS node", "b"), merge, ["node"])
-    whole = lookup_join(half.selectExpr("root AS a", "b AS node"), merge, ["node"])
+    whole = lookup_join(half.selectExpr("root AS a", "b AS node"), merge, ["node"], costly=True)
     apart = whole.where("a <> root")
     return apart.selectExpr("least(a, root) AS a", "greatest(a, root) AS b").distinct()
 

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forkcast.operators.materialize import materialize, size_of
+from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.settings import BROADCAST_BYTES, SLICE_ROWS
 
 SLICE = "_slice"
 
 # Keys beyond this many stay in one piece. None of them can hold even 1/10,000 of the rows.
 MAX_HEAVY_KEYS = 10_000
+# Key sizes are estimated from about this many rows per slice. The join itself uses every row.
+_PROBES_PER_SLICE = 200
 
 
 class HeavyKeys:
@@ -28,14 +30,17 @@ class HeavyKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         slice_rows = SLICE_ROWS.get(rows.sparkSession)
+        per_slice = min(_PROBES_PER_SLICE, slice_rows)
         self._hash = F.xxhash64(*keys)
         self._slices = materialize(
-            rows.groupBy(self._hash.alias("_hash"))
+            rows.select(*keys)
+            .sample(per_slice / slice_rows, seed=0)
+            .groupBy(self._hash.alias("_hash"))
             .count()
-            .where(f"count > {slice_rows}")
+            .where(f"count > {per_slice}")
             .orderBy(F.desc("count"), "_hash")
             .limit(MAX_HEAVY_KEYS)
-            .selectExpr("_hash", f"int(ceil(count / {slice_rows})) AS _slices")
+            .selectExpr("_hash", f"int(ceil(count / {per_slice})) AS _slices")
         )
 
     def __len__(self) -> int:
@@ -74,27 +79,35 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     take: Sequence[str] | None = None,
-    history: DataFrame | None = None,
+    *,
+    keys_from: DataFrame | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``table`` with one row or few per key.
 
+    If the table is too large to broadcast, the facts' keys are read once more to find heavy ones.
+
     Args:
-        facts: The large side. It may be a stream if ``history`` is given.
-        table: The side to look up. It is materialized unless it already is.
+        facts: The large side. It may be a stream if ``keys_from`` is given.
+        table: The side to look up. What is needed of it is materialized, unless it already is.
         keys: Columns of both sides that must be equal.
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         take: SQL expressions over ``table`` to attach. By default all of its columns.
-        history: Rows in which to look for heavy keys, in place of ``facts``.
+        keys_from: Rows with the same heavy keys as ``facts`` that are cheaper to read.
+        costly: Materialize ``facts`` rather than compute them twice.
     """
     keys = list(keys)
-    table = materialize(table)
-    wanted = table if take is None else table.selectExpr(*keys, *take)
+    if take is None:
+        take = [] if how in ("semi", "anti") else [c for c in table.columns if c not in keys]
+    table = materialize(project(table, *keys, *take))
     if fits_broadcast(table):
-        return facts.join(F.broadcast(wanted), keys, how)
-    heavy = HeavyKeys(facts if history is None else history, keys)
+        return facts.join(F.broadcast(table), keys, how)
+    if costly:
+        facts = materialize(facts)
+    heavy = HeavyKeys(facts if keys_from is None else keys_from, keys)
     if not heavy:
-        return facts.join(wanted, keys, how)
-    return heavy.scatter(facts).join(heavy.replicate(wanted), [*keys, SLICE], how).drop(SLICE)
+        return facts.join(table, keys, how)
+    return heavy.scatter(facts).join(heavy.replicate(table), [*keys, SLICE], how).drop(SLICE)
 
 
 def scope_join(facts: DataFrame, one_per_scope: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -104,28 +117,29 @@ def scope_join(facts: DataFrame, one_per_scope: DataFrame, scope: Sequence[str])
     """
     if scope:
         return lookup_join(facts, one_per_scope, scope)
-    row = materialize(one_per_scope).selectExpr("struct(*)").scalar()
+    row = one_per_scope.selectExpr("struct(*)").scalar()
     attached = facts.withColumn("_row", row).where("_row IS NOT NULL")
-    return attached.select(*facts.columns, "_row.*")
+    return attached.selectExpr(*facts.columns, "_row.*")
 
 
 @contextmanager
 def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Lay ``facts`` out once for a loop that left-joins them to one new number per key.
+    """Lay ``facts`` out once for a loop that left-joins them to a new table in each iteration.
 
-    Yields the join. Only the numbers move in each iteration; the facts are never shuffled again.
+    Yields the join. Only the tables move; the facts are never shuffled or sorted again.
     """
     facts = materialize(facts)
-    one_number_per_key = materialize(facts.groupBy(key).count())
-    if fits_broadcast(one_number_per_key):
-        yield lambda numbers: facts.join(F.broadcast(numbers), key, "left")
-        return
-    heavy = HeavyKeys(facts, [key])
-    laid_out = heavy.scatter(facts).repartition(key, SLICE).sortWithinPartitions(key, SLICE)
-    laid_out.persist()
+    partitions = size_of(facts).rows // SLICE_ROWS.get(facts.sparkSession) + 1
+    heavy = HeavyKeys(facts, [key]) if partitions > 1 else None
+    keys = [key, SLICE] if heavy else [key]
+    laid_out = (heavy.scatter(facts) if heavy else facts).repartition(*keys)
+    laid_out = laid_out.sortWithinPartitions(*keys).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        table = heavy.replicate(table) if heavy else table
+        return laid_out.join(table.hint("merge"), keys, "left").drop(SLICE)
+
     try:
-        yield lambda numbers: laid_out.join(
-            heavy.replicate(numbers).hint("merge"), [key, SLICE], "left"
-        ).drop(SLICE)
+        yield join
     finally:
         laid_out.unpersist()

@@ -1,5 +1,6 @@
 """Compute a DataFrame once, keep it in the shared folder, and know how large it is."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -9,15 +10,24 @@ from pyspark.sql import types as T
 
 from forkcast.session import new_folder, shared_folder
 
+_SLOT_BYTES = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+
 
 @dataclass(frozen=True)
 class Size:
-    """Measured size of a materialized DataFrame, uncompressed."""
+    """The measured rows of a table, and the uncompressed bytes of each of its columns."""
 
     rows: int
-    bytes: int
+    columns: Mapping[str, int]
+
+    @property
+    def bytes(self) -> int:
+        """The bytes of all columns."""
+        return sum(self.columns.values())
 
 
+# The frames that count as materialized: durable, cheap to read again, and of known size.
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
@@ -34,39 +44,68 @@ def materialize(frame: DataFrame, as_table: bool = False) -> DataFrame:
     if frame in _sizes:
         return frame
     spark = frame.sparkSession
-    row_bytes = " + ".join(_bytes(_quoted(field.name), field.dataType) for field in frame.schema)
-    measured = Observation()
-    observed = frame.observe(
-        measured, F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
-    )
+    observed, size = measuring(frame)
     if as_table:
         folder = new_folder(spark, "table")
         observed.write.parquet(folder)
-        kept = spark.read.schema(frame.schema).parquet(folder)
-    else:
-        shared_folder(spark)
-        kept = observed.checkpoint()
-    _sizes[kept] = Size(**measured.get)
-    return kept
+        return with_size(spark.read.schema(frame.schema).parquet(folder), size())
+    shared_folder(spark)
+    return with_size(observed.checkpoint(), size())
 
 
 def size_of(frame: DataFrame) -> Size:
-    """The size of a frame that :func:`materialize` returned. No job runs."""
+    """The size of a materialized frame. No job runs."""
     if frame not in _sizes:
         raise ValueError("Only a materialized DataFrame has a measured size.")
     return _sizes[frame]
 
 
+def project(frame: DataFrame, *expressions: str) -> DataFrame:
+    """Like ``selectExpr``, but the result is still materialized if its size follows for certain.
+
+    It does if each column is a plain or renamed column of a materialized frame, or has fixed width.
+    """
+    result = frame.selectExpr(*expressions)
+    if frame not in _sizes or len(result.schema) != len(expressions):
+        return result
+    size, columns = _sizes[frame], {}
+    for expression, field in zip(expressions, result.schema):
+        source = expression.removesuffix(f" AS {field.name}")
+        if source not in size.columns and not isinstance(field.dataType, _FIXED_WIDTH):
+            return result
+        columns[field.name] = size.columns.get(source, _SLOT_BYTES * size.rows)
+    return with_size(result, Size(size.rows, columns))
+
+
+def measuring(frame: DataFrame) -> tuple[DataFrame, Callable[[], Size]]:
+    """The frame with counters attached, and a function that reads them once it has been written."""
+    columns = (f"sum({_bytes(_quoted(field.name), field.dataType)})" for field in frame.schema)
+    counters = Observation()
+    totals = F.expr(f"concat_ws(' ', count(*), {', '.join(columns)}) AS totals")
+
+    def size() -> Size:
+        rows, *sums = map(int, counters.get["totals"].split())
+        return Size(rows, dict(zip(frame.columns, sums or [0] * len(frame.columns))))
+
+    return frame.observe(counters, totals), size
+
+
+def with_size(stored: DataFrame, size: Size) -> DataFrame:
+    """Mark a plain read of stored rows, measured when they were written, as materialized."""
+    _sizes[stored] = size
+    return stored
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def _bytes(value: str, kind: T.DataType) -> str:
-    """SQL for the bytes that a value takes in a row: an 8-byte slot plus any variable part."""
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        variable = f"octet_length({value})"
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        variable = f"8 * array_size({value})"
+    """SQL for the bytes that a value takes in a row: a slot plus any variable part."""
+    if isinstance(kind, _FIXED_WIDTH):
+        return f"{_SLOT_BYTES}L"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+        variable = f"{_SLOT_BYTES} * array_size({value})"
     elif isinstance(kind, T.ArrayType):
         variable = f"aggregate({value}, 0L, (n, item) -> n + {_bytes('item', kind.elementType)})"
     elif isinstance(kind, T.MapType):
@@ -75,5 +114,5 @@ def _bytes(value: str, kind: T.DataType) -> str:
     elif isinstance(kind, T.StructType):
         variable = " + ".join(_bytes(f"{value}.{_quoted(f.name)}", f.dataType) for f in kind)
     else:
-        return "8L"
-    return f"8L + coalesce({variable}, 0)"
+        variable = f"octet_length({value})"
+    return f"{_SLOT_BYTES}L + coalesce({variable}, 0)"

@@ -1,13 +1,12 @@
 """Top-k and dense numbering, without gathering a table or a large group in one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkcast.operators.materialize import materialize
+from forkcast.operators.materialize import materialize, project
 
 # monotonically_increasing_id() is the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -36,15 +35,15 @@ def first_per_group(
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
-    """Number all rows in ``order`` without gaps, as a 32-bit column.
+    """Number all rows in ``order`` without gaps, as a 32-bit column. The result is materialized.
 
     Rows are range-partitioned and counted within their partition. Only one count per partition is
     collected, to work out where each partition's numbers begin.
     """
     ordered = materialize(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_id, {_ROW_BITS}))"
-    counts = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    earlier = (counts.get(number, 0) for number in range(max(counts, default=0)))
-    starts = f"from_json('{json.dumps(list(accumulate(earlier, initial=start)))}', 'array<long>')"
-    number = F.expr(f"int({starts}[{partition}] + _id % {2**_ROW_BITS})")
-    return ordered.withColumn(name, number).drop("_id")
+    earlier = range(ordered.rdd.getNumPartitions() - 1)
+    counts = dict(ordered.groupBy(F.expr(partition)).count().collect()) if earlier else {}
+    starts = list(accumulate((counts.get(number, 0) for number in earlier), initial=start))
+    number = f"from_json('{starts}', 'array<long>')[{partition}] + _id % {2**_ROW_BITS}"
+    return project(ordered, *frame.columns, f"int({number}) AS {name}")

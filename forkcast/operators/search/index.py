@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from forkcast.operators.arrays import chunks, dense_matrix, list_column, list_entries, one_batch
 from forkcast.operators.joins import lookup_join
-from forkcast.operators.materialize import materialize, size_of
+from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.ranking import number_rows
 from forkcast.operators.search.block import Block
 from forkcast.operators.search.bounds import (
@@ -133,18 +133,15 @@ def build_index(candidates: DataFrame, scoring: Scoring, learn: GroupingLearner)
         return pa.table({"block": rows["block"][:1], "content": [content]})
 
     if groups <= 1:
-        placed = candidates.selectExpr("*", "0L AS block")
-        blocks = placed.groupBy("block").applyInArrow(prepare, "block long, content binary")
-        return BlockIndex(scoring, placed.select("candidate", "block"), blocks, None, batch_rows)
-
-    wanted = max(groups * SAMPLE_ROWS_PER_GROUP, _MIN_SAMPLE_ROWS)
-    sample = one_batch(candidates.sample(min(wanted / size.rows, 1.0), 0).limit(wanted).toArrow())
-    outliner = Outliner(scoring, sample)
-    placed = _place(candidates, outliner, learn(outliner, sample, groups), block_rows)
+        placed, directory = project(candidates, *candidates.columns, "0L AS block"), None
+    else:
+        wanted = min(max(groups * SAMPLE_ROWS_PER_GROUP, _MIN_SAMPLE_ROWS), size.rows)
+        sample = one_batch(candidates.sample(wanted / size.rows, seed=0).limit(wanted).toArrow())
+        outliner = Outliner(scoring, sample)
+        placed = _place(candidates, outliner, learn(outliner, sample, groups), block_rows)
+        directory = _directory(placed, outliner)
     blocks = placed.groupBy("block").applyInArrow(prepare, "block long, content binary")
-    directory = _directory(placed, outliner)
-    placement = placed.select("candidate", "block")
-    return BlockIndex(scoring, placement, materialize(blocks), directory, batch_rows)
+    return BlockIndex(scoring, project(placed, "candidate", "block"), blocks, directory, batch_rows)
 
 
 def _place(candidates: DataFrame, outliner: Outliner, assign: Grouping, rows: int) -> DataFrame:
@@ -163,7 +160,7 @@ def _place(candidates: DataFrame, outliner: Outliner, assign: Grouping, rows: in
     grouped = candidates.mapInArrow(describe, _extended(candidates, "part long, signature double"))
     numbered = number_rows(materialize(grouped), ["part", "signature", "candidate"], "position")
     # Both terms only rise along this order, so their sum changes whenever either does.
-    return numbered.selectExpr(*candidates.columns, f"part + position DIV {rows} AS block")
+    return project(numbered, *candidates.columns, f"part + position DIV {rows} AS block")
 
 
 def _directory(placed: DataFrame, outliner: Outliner) -> Directory:

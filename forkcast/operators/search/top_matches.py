@@ -8,12 +8,12 @@ The result is exact, while the share of candidates scored falls as their number
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.metrics import best_first
 from forkcast.operators.joins import lookup_join
-from forkcast.operators.materialize import materialize, size_of
+from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.search.bounds import learn_boxes, learn_clusters
 from forkcast.operators.search.index import MAX_GROUPS, BlockIndex, build_index
 from forkcast.operators.search.scoring import Scoring
@@ -45,7 +45,7 @@ def top_matches(
     candidates: DataFrame,
     ids: tuple[str, str],
     scoring: Scoring,
-    k: int | Column,
+    k: int | str,
     exclude: DataFrame | None = None,
     exclude_self: bool = False,
     approximation: Approximation | None = None,
@@ -57,7 +57,7 @@ def top_matches(
         candidates: One row per candidate, likewise.
         ids: Names of the queries' and the candidates' id columns.
         scoring: How a pair is scored.
-        k: List length, as a number or as a column of ``queries``.
+        k: List length, as a number or as the name of a column of ``queries``.
         exclude: Pairs of ids that must not be listed. Repeats are fine.
         exclude_self: Never list a candidate for the query that has the same id.
         approximation: Trade matches for time. Scores stay exact and lists keep their length. It is
@@ -68,13 +68,12 @@ def top_matches(
         ``<column>_score``.
     """
     query_id, candidate_id = ids
-    queries = queries.withColumn("k", F.lit(k)).where("k > 0")
-    queries = queries.selectExpr(f"{query_id} AS query", *scoring.columns, "int(k)")
-    candidates = candidates.selectExpr(f"{candidate_id} AS candidate", *scoring.columns)
+    queries = project(queries, f"{query_id} AS query", *scoring.columns, f"int({k}) AS k")
+    candidates = project(candidates, f"{candidate_id} AS candidate", *scoring.columns)
     queries, candidates = concurrently(
         queries.sparkSession, lambda: materialize(queries), lambda: materialize(candidates)
     )
-    count = size_of(queries).rows
+    count, queries = size_of(queries).rows, queries.where("k > 0")
     if approximation and count <= approximation.pilot_queries * len(_OPTIMISMS_TO_TRY) * 2:
         approximation = None
 

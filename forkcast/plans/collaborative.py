@@ -45,7 +45,8 @@ def als_score_top_user(
 ) -> DataFrame:
     """Save the model, and from the saved copy score all that the most active user has not rated."""
     data = read_rating_set(spark, data_dir, market)
-    return _fit_save_and_load(spark, data, output_dir).score_unseen(data.top_user, data.ratings)
+    model = _fit_save_and_load(spark, data, output_dir)
+    return model.for_users(data.top_user).score_unseen(data.ratings)
 
 
 def als_score_requests(

@@ -10,7 +10,7 @@ from forkcast.models.ratings import RatingSet
 from forkcast.models.reports import category_mix, exposure, with_details
 from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize
-from forkcast.operators.ranking import number_rows, top_per_group
+from forkcast.operators.ranking import number_rows
 from forkcast.operators.search import Approximation
 from forkcast.plans.inputs import (
     read_all_ratings,
@@ -52,7 +52,8 @@ def content_rank_all_candidates(
     spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
 ) -> DataFrame:
     """Rank the whole unseen catalog for the most active user."""
-    scores = _top_user_scores(read_labelled_set(spark, data_dir, market))
+    data = read_labelled_set(spark, data_dir, market)
+    scores = fit_content(data, data.top_user).score_unseen(data.ratings)
     ranked = number_rows(scores, best_first("prediction", "business_id"), "rank", start=1)
     return ranked.select("user_id", "business_id", "rank", "prediction")
 
@@ -101,14 +102,15 @@ def content_serve_requests(
     longest = materialize(requests.groupBy("user_id").agg(F.expr("max(top_k) AS longest")))
     data = read_labelled_set(spark, data_dir, market)
     model = fit_content(data, longest).for_users(longest)
-    lists = materialize(model.recommend(data.of_users(longest).ratings, F.col("longest")))
+    lists = materialize(model.recommend(data.of_users(longest).ratings, "longest"))
 
     lengths = lists.groupBy("user_id").agg(F.expr("max(rank) AS length"))
     places = lookup_join(requests, lengths, ["user_id"]).selectExpr(
         "request_id", "user_id", "explode(sequence(1, least(top_k, length))) AS rank"
     )
     answers = lookup_join(places, lists, ["user_id", "rank"])
-    return lookup_join(answers, read_details(spark, data_dir, market), ["business_id"]).select(
+    details = read_details(spark, data_dir, market).select("business_id", "name", "business_rating")
+    return lookup_join(answers, details, ["business_id"], costly=True).select(
         "request_id", "rank", "user_id", "business_id", "prediction", "name", "business_rating"
     )
 
@@ -156,11 +158,5 @@ def popular_fallback(spark: SparkSession, data_dir: str, market: Market = HOME_M
     return recommend_popular(ratings, users, fewer_than=market.min_user_ratings)
 
 
-def _top_user_scores(data: RatingSet) -> DataFrame:
-    user = materialize(data.top_user)
-    return fit_content(data, user).score_unseen(user, data.ratings)
-
-
 def _top_user_list(data: RatingSet, length: int) -> DataFrame:
-    order = best_first("prediction", "business_id")
-    return top_per_group(_top_user_scores(data), data.market.user_key, order, length)
+    return fit_content(data, data.top_user).top_unseen(data.ratings, length)

@@ -16,7 +16,7 @@ from forkcast.models.indexes import index_new_users, index_users
 from forkcast.models.ratings import RatingSet, count_ratings, prepare_ratings, ratings_of
 from forkcast.operators.changes import apply_changes, last_changes, newer_than
 from forkcast.operators.joins import lookup_join, scope_join
-from forkcast.operators.materialize import materialize, size_of
+from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.plans.inputs import read_labelled, read_restaurants
 from forkcast.session import concurrently
 from forkcast.settings import HOME_MARKET, Market
@@ -60,7 +60,8 @@ def extend_user_index(
         known = index_users(authors(read_table(spark, data_dir, "reviews")))
         store.commit({"user_index": known.selectExpr("user_id", "user_idx", "false AS is_new")})
     written = _last_review_changes(spark, data_dir).where("NOT is_deleted")
-    new = materialize(index_new_users(store.read("user_index").drop("is_new"), authors(written)))
+    stored = project(store.read("user_index"), "user_id", "user_idx")
+    new = index_new_users(stored, authors(written))
     if size_of(new).rows:
         store.commit({"user_index": Append(new.selectExpr("*", "true AS is_new"))})
     return store.read("user_index")

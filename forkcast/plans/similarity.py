@@ -50,7 +50,7 @@ def als_similar_restaurants(
 ) -> DataFrame:
     """Each restaurant's ten nearest neighbours among the learned vectors, with its own vector."""
     model = fit_factors(read_rating_set(spark, data_dir, market))
-    return lookup_join(model.similar_restaurants(), model.restaurants, ["business_id"])
+    return lookup_join(model.similar_restaurants(), model.restaurants, ["business_id"], costly=True)
 
 
 def approx_similar_users(

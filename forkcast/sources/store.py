@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.operators.joins import lookup_join
+from forkcast.operators.materialize import Size, measuring, with_size
 from forkcast.operators.ranking import first_per_group
 from forkcast.session import concurrently, new_folder
 from forkcast.sources.files import Folder
@@ -54,12 +55,16 @@ Write = DataFrame | Append | Upsert
 
 @dataclass(frozen=True)
 class _Table:
-    """What a commit records of a table. ``folders`` maps each folder to its generation."""
+    """What a commit records of a table.
+
+    ``folders`` maps each folder to its generation. ``size`` is that of the folder written last.
+    """
 
     schema: str
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
     folders: Mapping[str, int] = field(default_factory=dict)
+    size: Mapping[str, Any] = field(default_factory=dict)
 
 
 class Store:
@@ -97,6 +102,8 @@ class Store:
             raise FileNotFoundError(f"No table named {name} has been committed to {self.root}.")
         table = self._tables[name]
         rows = self._scan(table, list(table.folders))
+        if len(table.folders) == 1:
+            rows = with_size(rows, Size(**table.size))
         if only is not None:
             rows = lookup_join(rows, only, only.columns, "semi").select(*rows.columns)
         if not table.keys:
@@ -141,9 +148,10 @@ class Store:
             rows = self._scan(table, absorbed).unionByName(rows)
             rows = _newest(rows, table) if table.keys else rows
         new = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        rows, size = measuring(rows)
         rows.write.parquet(f"{self.root}/{new}")
         kept = {folder: its for folder, its in table.folders.items() if folder not in absorbed}
-        return replace(table, folders={**kept, new: generation})
+        return replace(table, folders={**kept, new: generation}, size=asdict(size()))
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]

@@ -1,17 +1,18 @@
 """Apply each micro-batch of a stream to a store exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from forkcast.operators.literals import literal_rows
 from forkcast.operators.materialize import materialize, size_of
+from forkcast.session import configured
 from forkcast.sources.store import Store, Write
 
 # State is never expired, so it is kept on disk, and only its changes are uploaded per batch.
-_STATE_SETTINGS = {
+# These apply unless the session has made its own choice.
+_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,12 +40,13 @@ def catch_up(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.option("checkpointLocation", f"{store.root}/_stream").trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with configured(spark, {key: spark.conf.get(key, value) for key, value in _STATE.items()}):
         query = writer.start()
     query.awaitTermination()
     if "batch_id" not in store.notes:
         # No file has arrived yet. Readers should still find the tables.
-        apply(literal_rows(stream.sparkSession, [], stream.schema.toDDL()), -1)
+        apply(literal_rows(spark, [], stream.schema.toDDL()), -1)
 
 
 def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -68,16 +70,3 @@ def with_stored(store: Store, table: str, rows: DataFrame, keys: Sequence[str])
         return rows
     rows = materialize(rows)
     return rows.union(store.read(table, only=rows.select(*keys).distinct()).select(*rows.columns))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A query copies them on start."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -79,7 +79,7 @@ def _stream_ratings(spark: SparkSession, data_dir: str, restaurants: DataFrame)
     """The restaurants' ratings as a stream. The files present now show which ones are heavy."""
     stream = usable_ratings(stream_table(spark, data_dir, "reviews"), keep=["date"])
     history = read_table(spark, data_dir, "reviews")
-    return lookup_join(stream, restaurants, ["business_id"], history=history)
+    return lookup_join(stream, restaurants, ["business_id"], keys_from=history)
 
 
 def _activity(ratings: DataFrame, first_visits: DataFrame, needed: int) -> DataFrame:

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from forkcast.session import build_session
+from forkcast.session import build_session, configured
 from tests import odd_rows
-from tests.support import CLUSTER_SCALE, configured, write_rows
+from tests.support import CLUSTER_SCALE, write_rows
 
 # Tiny jobs spend their time compiling, so the JVM's optimizing compiler only slows them down.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

@@ -12,10 +12,11 @@ from forkcast.models.evaluation import held_out_errors
 from forkcast.models.ratings import usable_ratings
 from forkcast.models.reports import category_mix
 from forkcast.plans.inputs import read_details, read_labelled_set, read_rating_set
+from forkcast.session import configured
 from forkcast.settings import HOME_MARKET
 from forkcast.sources.tables import read_table
 from tests.odd_rows import business, review
-from tests.support import assert_rows, configured, physical_plan, rows, write_rows
+from tests.support import assert_rows, physical_plan, rows, write_rows
 
 BUSINESSES = [
     business("b01", "Restaurants, Pizza, Italian"),

@@ -14,7 +14,7 @@ from forkcast.functions.splits import fold_of, in_training_share
 from forkcast.functions.times import parse_utc, utc_month
 from forkcast.functions.vectors import sparse_dot, to_dense
 from forkcast.operators.literals import literal_rows
-from tests.support import configured
+from forkcast.session import configured
 
 
 @pytest.fixture

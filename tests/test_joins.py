@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from forkcast.models.indexes import index_users
 from forkcast.models.ratings import count_ratings
 from forkcast.operators.joins import lookup_join, repeated_lookup, scope_join
-from forkcast.operators.materialize import Size, materialize, size_of
+from forkcast.operators.materialize import Size, materialize, project, size_of
 from forkcast.operators.ranking import first_per_group, number_rows, top_per_group
-from forkcast.session import shared_folder
-from tests.support import assert_rows, assert_same, configured, physical_plan
+from forkcast.session import configured, shared_folder
+from tests.support import assert_rows, assert_same, physical_plan
 
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": 12,
@@ -96,9 +96,16 @@ def test_taking_the_first_row_keeps_a_rank_column(spark):
 def test_materializing_measures_nested_values(spark, as_table):
     frame = spark.range(3).selectExpr("'abc' AS `a.b`", "map('k', (1 AS x, array(1, 2) AS y)) AS m")
     kept = materialize(frame, as_table)
-    assert size_of(kept) == Size(rows=3, bytes=3 * (11 + 73))
+    assert size_of(kept) == Size(3, {"a.b": 3 * 11, "m": 3 * 73})
     assert materialize(kept) is kept
-    assert size_of(materialize(frame.limit(0), as_table)) == Size(0, 0)
+    assert size_of(materialize(frame.limit(0), as_table)) == Size(0, {"a.b": 0, "m": 0})
+
+
+def test_a_projection_keeps_a_size_only_where_it_is_certain(spark):
+    kept = materialize(spark.range(2).selectExpr("'abc' AS text", "'unused' AS other"))
+    assert size_of(project(kept, "text AS t", "length(text) AS n")) == Size(2, {"t": 22, "n": 16})
+    with pytest.raises(ValueError, match="measured size"):
+        size_of(project(kept, "repeat(text, 9) AS text"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -10,7 +10,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from forkcast.operators import cooccurrence
 from forkcast.operators.literals import literal_rows
@@ -19,8 +18,9 @@ from forkcast.operators.search import Approximation, Scoring, Term, top_matches
 from forkcast.operators.search.block import Block
 from forkcast.operators.search.bounds import Outliner, learn_boxes, learn_clusters, prospects
 from forkcast.operators.search.index import build_index
+from forkcast.session import configured
 from forkcast.settings import SEARCH_BLOCK_BYTES
-from tests.support import assert_rows, configured, rows
+from tests.support import assert_rows, rows
 
 SPARSE = Scoring((Term("labels", scale=2, offset=3),))
 POSITIVE = Scoring((Term("labels"),), above=0.0)
@@ -149,7 +149,7 @@ def test_lists_equal_scoring_every_pair(spark, either_scale):
         literal_rows(spark, candidates, f"item string, {VECTORS}"),
         ("asker", "item"),
         BLEND,
-        F.col("n"),
+        "n",
         exclude=literal_rows(spark, pairs * 2, "asker string, item string"),
     )
     expected = every_pair(BLEND, queries, candidates, k, excluded)

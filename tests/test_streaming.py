@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forkcast.session import configured
 from forkcast.settings import TRIGGER_BYTES
 from forkcast.sources.json_lines_sql import ACCEPTED_REVIEW_LINES
 from forkcast.sources.store import Store
 from forkcast.streaming import reviews, serving, users
 from tests.exact_queries import STREAMING
-from tests.support import add_file, assert_same, configured, run_sql, shuffled_parts, stopping
+from tests.support import add_file, assert_same, run_sql, shuffled_parts, stopping
 
 # The tables that arrive in parts. The error monitor's model needs all reviews from the start.
 ARRIVING = {
