@@ -52,6 +52,12 @@ _PATH_HELP = {
     "model_dir": "folder of the saved model",
     "output_dir": "folder of the stored tables; give the same one again to resume",
 }
+_MARKET_HELP = {
+    "city": "exact spelling of the city",
+    "anchor": "text that a business's categories must contain",
+    "min_review_count": "lowest review count on a listing",
+    "min_user_ratings": "lowest number of ratings of an active user",
+}
 
 
 def table_queries() -> list[Command]:
@@ -71,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("forkcast", description="Restaurant recommenders on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in (*_FILE_JOBS, *table_queries()):
-        text = inspect.getdoc(command)
+        text = inspect.getdoc(command).replace("``", "")
         summary = text.splitlines()[0]
         options = subcommands.add_parser(command.__name__, help=summary, description=text)
         options.set_defaults(command=command)
@@ -107,8 +113,8 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
             if default is None:
                 options.set_defaults(**{field.name: None})
             else:
-                flag = _flag(field.name)
-                options.add_argument(flag, type=type(default), default=default, help="%(default)s")
+                flag, text = _flag(field.name), f"{_MARKET_HELP[field.name]} (default: {default})"
+                options.add_argument(flag, type=type(default), default=default, help=text)
 
 
 def _flag(name: str) -> str:

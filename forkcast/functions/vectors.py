@@ -1,7 +1,9 @@
 """Vectors in columns: dense ones are arrays, sparse ones are maps from a label to its weight."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def dense_dot(left: str, right: str) -> Column:
@@ -18,11 +20,23 @@ def sparse_dot(shorter: str, longer: str) -> Column:
 
 
 def collect_map(key: str, value: str) -> Column:
-    """Aggregate one row per label into a sparse vector, which the vocabulary bounds."""
+    """Aggregate one row per label into a sparse vector in key order. The vocabulary bounds it."""
     return F.expr(f"map_from_entries(sort_array(collect_list(struct({key}, {value}))))")
 
 
-def to_dense(by_position: str, length: int) -> Column:
-    """An array from a map keyed by position, with zeros where the map has no entry."""
-    value = f"coalesce(try_element_at({by_position}, position), zero)"
-    return F.expr(f"transform(array_repeat(0, {length}), (zero, position) -> {value})")
+def to_dense(entries: str, length: int) -> Column:
+    """An array from a map keyed by ascending position, with a run of zeros in every gap."""
+    keys = f"map_keys({entries})"
+    gaps = f"zip_with({keys} || array({length}), array(-1) || {keys}, (a, b) -> a - b - 1)"
+    run = "(gap, value) -> array_repeat(0, gap) || array(value)"
+    return F.expr(f"slice(flatten(zip_with({gaps}, map_values({entries}), {run})), 1, {length})")
+
+
+def to_ml_vector(entries: str, length: int) -> Column:
+    """A sparse MLlib vector from a map keyed by ascending position.
+
+    Spark has no function that builds one, but it reads one from JSON without leaving the JVM.
+    """
+    fields = f"0 type, {length} size, map_keys({entries}) indices, map_values({entries}) values"
+    text = F.expr(f"to_json(struct(struct({fields}) AS vector))")
+    return F.from_json(text, StructType().add("vector", VectorUDT())).getField("vector")

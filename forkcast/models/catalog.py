@@ -76,8 +76,13 @@ def vocabulary(restaurants: DataFrame) -> DataFrame:
     return number_rows(labels, ["category"], "position")
 
 
+def by_position(weights: DataFrame, key: str, value: str, positions: DataFrame) -> DataFrame:
+    """Turn rows ``(key, category, value)`` into one map per key, ``entries``, keyed by position."""
+    placed = lookup_join(weights, positions, ["category"])
+    return placed.groupBy(key).agg(collect_map("position", value).alias("entries"))
+
+
 def over_vocabulary(weights: DataFrame, key: str, value: str, positions: DataFrame) -> DataFrame:
     """Turn rows ``(key, category, value)`` into one dense ``vector`` per key."""
-    placed = lookup_join(weights, positions, ["category"])
-    sparse = placed.groupBy(key).agg(collect_map("position", value).alias("entries"))
-    return sparse.select(key, to_dense("entries", size_of(positions).rows).alias("vector"))
+    vector = to_dense("entries", size_of(positions).rows).alias("vector")
+    return by_position(weights, key, value, positions).select(key, vector)

@@ -1,8 +1,9 @@
 """The collaborative model: latent user and restaurant vectors learned from ratings alone."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from forkcast.operators.materialize import materialize
 from forkcast.operators.search import Term
 from forkcast.session import concurrently
 from forkcast.settings import DEFAULT_ALS, IMPLICIT_ALS, LIST_LENGTH, AlsSettings
+from forkcast.sources.files import Folder
 from forkcast.sources.store import Store
 
 
@@ -63,7 +65,7 @@ class FactorModel(Recommender):
         A model already in the store is an error unless ``supersede`` is set. Even then it stays
         loadable under its version number.
         """
-        if is_saved(store) and not supersede:
+        if self.is_saved(store) and not supersede:
             raise FileExistsError(f"{store.root} already holds a model.")
         vectors = {"user_factors": self.users, "restaurant_factors": self.restaurants}
         store.commit(
@@ -82,10 +84,10 @@ class FactorModel(Recommender):
             AlsSettings(**store.notes["settings"]),
         )
 
-
-def is_saved(store: Store) -> bool:
-    """Whether the store holds a complete model."""
-    return "user_factors" in store.tables
+    @staticmethod
+    def is_saved(store: Store) -> bool:
+        """Whether the store holds a complete model."""
+        return "user_factors" in store.tables
 
 
 def fit_factors(
@@ -106,16 +108,36 @@ def fit_implicit(data: RatingSet, settings: AlsSettings = IMPLICIT_ALS) -> Facto
     return _fit(data, strength, settings, IdMaps.build(data))
 
 
+def import_mllib_model(
+    path: str, data: RatingSet, settings: AlsSettings = DEFAULT_ALS
+) -> FactorModel:
+    """Adopt an ``ALSModel``, or the best one of a ``CrossValidatorModel``, that MLlib saved.
+
+    Such a folder holds no id dictionaries. They are rebuilt from the ``data`` it was trained on,
+    and equal those of a default ``StringIndexer``. ``settings`` supplies the penalty for fold-ins.
+    """
+    is_tuned = Folder(data.ratings.sparkSession, path).exists("bestModel")
+    model = ALSModel.load(f"{path}/bestModel" if is_tuned else path)
+    settings = replace(settings, factors=model.rank)
+    return _under_ids(model.userFactors, model.itemFactors, data, IdMaps.build(data), settings)
+
+
 def _fit(data: RatingSet, ratings: DataFrame, settings: AlsSettings, ids: IdMaps) -> FactorModel:
-    scope = data.market.scope
     entries = ids.attach(ratings).selectExpr("user_idx AS user", "business_idx AS item", "rating")
-    user_vectors, item_vectors = RatingMatrix(entries).factorize(settings)
-    users = user_vectors.toDF("user_idx", "factors").join(ids.users, "user_idx")
-    restaurants = item_vectors.toDF("business_idx", "factors").join(ids.restaurants, "business_idx")
+    return _under_ids(*RatingMatrix(entries).factorize(settings), data, ids, settings)
+
+
+def _under_ids(
+    users: DataFrame, items: DataFrame, data: RatingSet, ids: IdMaps, settings: AlsSettings
+) -> FactorModel:
+    """A model from both sides' rows of index and vector."""
+    scope = data.market.scope
+    users = users.toDF("user_idx", "factors").join(ids.users, "user_idx")
+    restaurants = items.toDF("business_idx", "factors").join(ids.restaurants, "business_idx")
     if scope:
         restaurants = restaurants.join(data.restaurants, "business_id")
     vectors = concurrently(
-        ratings.sparkSession,
+        users.sparkSession,
         lambda: materialize(users.select(*scope, "user_id", "factors")),
         lambda: materialize(restaurants.select(*scope, "business_id", "factors")),
     )

@@ -23,6 +23,7 @@ from forkcast.operators.materialize import materialize
 from forkcast.operators.search import Term
 from forkcast.session import concurrently
 from forkcast.settings import HIGHEST_RATING, LIKE_ABOVE, LOWEST_RATING
+from forkcast.sources.store import Store
 
 
 class ProfileRule(Enum):
@@ -62,6 +63,22 @@ class ContentModel(Recommender):
             f"{HALF_SCALE}D * {liking} * share AS contribution",
         )
 
+    def save(self, store: Store) -> None:
+        """Commit both sides' vectors together."""
+        store.commit({"user_tastes": self.users, "restaurant_tastes": self.restaurants})
+
+    @classmethod
+    def load(cls, store: Store) -> "ContentModel":
+        """Read a saved model. It needs neither the catalog nor the ratings to predict."""
+        users = store.read("user_tastes")
+        scope = users.columns[: users.columns.index("user_id")]
+        return cls(users, store.read("restaurant_tastes"), scope)
+
+    @staticmethod
+    def is_saved(store: Store) -> bool:
+        """Whether the store holds a complete model."""
+        return "user_tastes" in store.tables
+
 
 def fit_content(
     data: RatingSet,

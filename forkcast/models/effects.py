@@ -106,7 +106,8 @@ def predict_without_history(history: DataFrame, labelled: DataFrame, rows: DataF
     learner = LinearRegression(regParam=_PENALTY, solver="normal")
     target = F.col("rating") - effects.mean
     excess = _fit_linear(learner, effects, history, NO_HISTORY_FEATURES, target)
-    prediction = clip_to_scale(effects.mean + excess).alias("prediction")
+    # Rounding hides the order in which labels were added up, so equal labels predict equally.
+    prediction = F.round(clip_to_scale(effects.mean + excess), 6).alias("prediction")
     return effects.describe(rows).select(*rows.columns, prediction)
 
 

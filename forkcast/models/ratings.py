@@ -1,5 +1,6 @@
 """From the raw review log to the ratings that models learn from and are judged on."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from forkcast.functions.ratings import has_valid_stars, whole_rating
 from forkcast.functions.splits import SPLIT_SEED, TRAINING_PERCENT, in_training_share
 from forkcast.operators.joins import fits_broadcast, lookup_join
-from forkcast.operators.materialize import materialize
+from forkcast.operators.materialize import materialize, size_of
 from forkcast.operators.ranking import first_per_group
 from forkcast.settings import Market
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RatingSet:
@@ -110,6 +113,8 @@ def prepare_ratings(
     The activity filter runs once, before the split. ``keep`` names further review columns to carry.
     """
     restaurants = materialize(restaurants)
+    if not size_of(restaurants).rows:
+        _log.warning("No business belongs to %a. Is the city spelled as in the catalog?", market)
     all_ratings = ratings_of(restaurants, reviews, market.scope, keep)
     all_ratings = materialize(all_ratings.withColumn("is_training", in_training_share("review_id")))
     users = materialize(count_ratings(all_ratings, market.user_key))

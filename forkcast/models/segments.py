@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.functions.vectors import collect_map, sparse_dot
-from forkcast.models.catalog import over_vocabulary, vocabulary
+from forkcast.functions.vectors import collect_map, sparse_dot, to_ml_vector
+from forkcast.models.catalog import by_position, vocabulary
 from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize, size_of
 
@@ -60,8 +59,9 @@ def _assign(profiles: DataFrame, count: int) -> DataFrame:
         return profiles.selectExpr("user_id", "0 AS segment")
     positions = vocabulary(profiles.selectExpr("map_keys(taste) AS labels"))
     shares = profiles.selectExpr("user_id", "explode(taste) AS (category, share)")
-    dense = materialize(over_vocabulary(shares, "user_id", "share", positions))
-    points = dense.select("user_id", array_to_vector("vector").alias("features"))
+    features = to_ml_vector("entries", size_of(positions).rows).alias("features")
+    points = materialize(by_position(shares, "user_id", "share", positions))
+    points = points.select("user_id", features)
     kmeans = KMeans(
         k=count, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED_WITHIN, predictionCol="segment"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.metrics import NEGLIGIBLE
 from forkcast.models.catalog import in_catalog, label_rarity, label_restaurants
-from forkcast.models.collaborative import FactorModel, fit_factors, is_saved
+from forkcast.models.collaborative import FactorModel, fit_factors
 from forkcast.models.content import non_zero, profile_weights
 from forkcast.models.evaluation import errors_against_mean
 from forkcast.models.indexes import index_new_users, index_users
@@ -152,7 +152,7 @@ def als_retrain_after_changes(
 
     def ensure_first_version() -> RatingSet:
         data = prepare_ratings(restaurants, reviews, market)
-        if not is_saved(store):
+        if not FactorModel.is_saved(store):
             fit_factors(data).save(store, label="before")
         return data
 

@@ -1,11 +1,13 @@
 """The Spark session, the shared folder for intermediate results, and concurrent Spark actions."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,13 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
     A temporary folder stands in only in local mode, and only when the setting is absent.
     """
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder:
-        return folder
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current and (not named or posixpath.normpath(urlsplit(named).path) in current):
+        return current
+    if not named and context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="forkcast-"))
+    context.setCheckpointDir(named or tempfile.mkdtemp(prefix="forkcast-"))
     return context.getCheckpointDir()
 
 

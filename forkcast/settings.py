@@ -63,7 +63,7 @@ class AlsSettings:
 
 
 DEFAULT_ALS = AlsSettings()
-IMPLICIT_ALS = AlsSettings(factors=10, reg=0.3, iterations=10, confidence=5.0)
+IMPLICIT_ALS = AlsSettings(factors=10, reg=2.0, iterations=10, confidence=5.0)
 TUNING_GRID = tuple(
     AlsSettings(factors=factors, reg=reg)
     for factors in (20, 30, 40, 50, 60, 70)

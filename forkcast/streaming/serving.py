@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.metrics import snap_to_zero
 from forkcast.functions.splits import in_training_share
 from forkcast.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_period, utc_month
-from forkcast.models.content import fit_content
+from forkcast.models.content import ContentModel, fit_content
 from forkcast.models.ratings import usable_ratings
 from forkcast.plans.inputs import read_labelled_set
 from forkcast.settings import HOME_MARKET, Market
@@ -24,7 +24,7 @@ def stream_score_requests(
 ) -> DataFrame:
     """Append one answer per score request. It is null where the content model has none."""
     store = Store(spark, output_dir)
-    model = fit_content(read_labelled_set(spark, data_dir, market))
+    model = _fixed_model(store, data_dir, market)
     requests = stream_table(spark, data_dir, "score_requests").drop("requested_at")
     catch_up(
         drop_copies(requests, ["request_id"]),
@@ -39,10 +39,10 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Keep the content model's bias and errors per UTC month as held-out reviews arrive.
 
-    The model is fitted when the job starts. The stored sums let a late review join its own month.
+    The model is fitted on the first run. The stored sums let a late review join its own month.
     """
     store = Store(spark, output_dir)
-    model = fit_content(read_labelled_set(spark, data_dir, market))
+    model = _fixed_model(store, data_dir, market)
     terms = {"n": "1", "total": "error", "total_abs": "abs(error)", "total_square": "error * error"}
 
     def add_errors(ratings: DataFrame) -> Mapping[str, Write]:
@@ -94,3 +94,10 @@ def stream_request_feedback(
     )
     catch_up(matches, store, lambda new: {"feedback": Append(new)})
     return store.read("feedback")
+
+
+def _fixed_model(store: Store, data_dir: str, market: Market) -> ContentModel:
+    """The model of the stream's first run, so that a restart never changes what is predicted."""
+    if not ContentModel.is_saved(store):
+        fit_content(read_labelled_set(store.spark, data_dir, market)).save(store)
+    return ContentModel.load(store)

@@ -67,7 +67,8 @@ def test_sparse_vectors_without_a_shared_label_give_zero(evaluate):
 
 
 def test_dense_vectors_are_filled_with_zeros(evaluate):
-    assert evaluate(to_dense("x", 3), "map<int, int>", [{1: 7}, {}]) == [[0, 7, 0], [0, 0, 0]]
+    dense = evaluate(to_dense("x", 3), "map<int, int>", [{1: 7}, {0: 1, 2: 3}, {}])
+    assert dense == [[0, 7, 0], [1, 0, 3], [0, 0, 0]]
 
 
 def test_dates_are_strict_and_in_utc(spark, evaluate):

@@ -82,6 +82,16 @@ def test_the_error_monitor_resumes_and_keeps_to_utc_months(spark, data_dir, tmp_
     assert_same(result, run_sql(data_dir, STREAMING[query]))
 
 
+def test_a_restart_keeps_the_model_that_the_stream_began_with(spark, data_dir, tmp_path):
+    query = serving.stream_score_requests
+    site = Site(data_dir, tmp_path, ARRIVING[query])
+    site.deliver()
+    site.run(spark, query)
+    site.deliver()
+    add_file(site.data_dir, "reviews", run_sql(data_dir, "FROM reviews WHERE stars < 3"))
+    assert_same(site.run(spark, query), run_sql(data_dir, STREAMING[query]))
+
+
 def test_a_stream_may_start_before_any_file_arrives(spark, data_dir, tmp_path, cluster_scale):
     query = users.stream_taste_profiles
     site = Site(data_dir, tmp_path, ARRIVING[query])
