@@ -65,8 +65,7 @@ class FactorModel(Recommender):
         A model already in the store is an error unless ``supersede`` is set. Even then it stays
         loadable under its version number.
         """
-        if self.is_saved(store) and not supersede:
-            raise FileExistsError(f"{store.root} already holds a model.")
+        self.check_room(store, supersede)
         vectors = {"user_factors": self.users, "restaurant_factors": self.restaurants}
         store.commit(
             {**vectors, **self.ids.tables(), **(extras or {})},
@@ -89,6 +88,12 @@ class FactorModel(Recommender):
         """Whether the store holds a complete model."""
         return "user_factors" in store.tables
 
+    @classmethod
+    def check_room(cls, store: Store, supersede: bool) -> None:
+        """Raise if saving would be refused, which is worth knowing before a long fit."""
+        if cls.is_saved(store) and not supersede:
+            raise FileExistsError(f"{store.root} already holds a model.")
+
 
 def fit_factors(
     data: RatingSet, settings: AlsSettings = DEFAULT_ALS, ids: IdMaps | None = None

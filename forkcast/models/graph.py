@@ -1,5 +1,7 @@
 """Ratings seen as a graph that links users with restaurants."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from forkcast.models.reports import both_sides
 from forkcast.operators.graph import alternate, connected_components, core_nodes
 from forkcast.operators.joins import lookup_join, scope_join
 from forkcast.operators.materialize import materialize
+from forkcast.session import concurrently
 
 BIAS_DAMPING = 5
 BIAS_SWEEPS = 10
@@ -62,14 +65,16 @@ def fit_biases(
     An offset is the sum of what the other side's offsets leave unexplained, divided by the number
     of ratings plus ``damping``.
     """
-    global_mean = F.lit(mean_rating(training)).cast("double")
     sides = ("user_id", "business_id")
-    pairs = materialize(
-        training.groupBy(*sides).agg(
-            F.expr("count(*) AS n"), F.sum(F.col("rating") - global_mean).alias("excess")
-        )
+    totals = training.groupBy(*sides).agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
+    mean, pairs, *counted = concurrently(
+        training.sparkSession,
+        partial(mean_rating, training),
+        partial(materialize, totals),
+        *(partial(materialize, count_ratings(training, [key])) for key in sides),
     )
-    counts = {key: materialize(count_ratings(training, [key])) for key in sides}
+    counts, global_mean = dict(zip(sides, counted)), F.lit(mean).cast("double")
+    pairs = pairs.withColumn("excess", F.col("total") - F.col("n") * global_mean)
 
     def links(source: str, target: str) -> DataFrame:
         return lookup_join(pairs, counts[target], [target]).selectExpr(

@@ -60,6 +60,12 @@ def sparse_matrix(column: pa.MapArray, labels: pa.Array) -> np.ndarray:
     return matrix
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to length one. A zero row stays zero."""
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(norms > 0, norms, 1)
+
+
 def list_column(rows: np.ndarray, values: np.ndarray, length: int) -> pa.ListArray:
     """A list column of ``length`` rows from values and their ascending row numbers."""
     offsets = np.searchsorted(rows, np.arange(length + 1)).astype(np.int32)

@@ -129,8 +129,8 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     Yields the join. Only the tables move; the facts are never shuffled or sorted again.
     """
     facts = materialize(facts)
-    partitions = size_of(facts).rows // SLICE_ROWS.get(facts.sparkSession) + 1
-    heavy = HeavyKeys(facts, [key]) if partitions > 1 else None
+    may_be_skewed = size_of(facts).rows > SLICE_ROWS.get(facts.sparkSession)
+    heavy = HeavyKeys(facts, [key]) if may_be_skewed else None
     keys = [key, SLICE] if heavy else [key]
     laid_out = (heavy.scatter(facts) if heavy else facts).repartition(*keys)
     laid_out = laid_out.sortWithinPartitions(*keys).persist()

@@ -2,7 +2,8 @@
 
 ``index`` partitions the candidates into blocks of similar vectors, ``top_matches`` routes queries
 to the blocks that could matter and merges what they find, and ``block`` is the work of one task.
-``bounds`` holds the upper bounds that let both a whole block and a part of one be skipped.
+``outlines``, ``grouping`` and ``bounds`` supply the upper bounds that let a whole block, or a part
+of one, be skipped.
 """
 
 from forkcast.operators.search.scoring import Scoring, Term

@@ -12,12 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from forkcast.operators.arrays import chunks, dense_matrix, list_entries, map_entries, sparse_matrix
-from forkcast.operators.search.bounds import (
-    SAMPLE_ROWS_PER_GROUP,
-    GroupingLearner,
-    Outliner,
-    prospects,
-)
+from forkcast.operators.search.bounds import Summary, prospects
+from forkcast.operators.search.grouping import SAMPLE_ROWS_PER_GROUP, GroupingLearner
+from forkcast.operators.search.outlines import Outliner
 from forkcast.operators.search.scoring import Scoring, best_in_rows, level
 
 _MIN_CELL_ROWS = 32
@@ -34,10 +31,15 @@ class _Found(NamedTuple):
     keys: np.ndarray
     products: np.ndarray
 
+    @classmethod
+    def nothing(cls, terms: int) -> "_Found":
+        return cls(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty((0, terms)))
+
     def take(self, which: np.ndarray) -> "_Found":
         return _Found(*(column[which] for column in self))
 
     def ranks(self) -> np.ndarray:
+        """Each match's place in its query's list, once the matches are in order."""
         return np.arange(len(self.rows)) - _run_starts(self.rows) + 1
 
 
@@ -56,7 +58,12 @@ class _SparseRows(NamedTuple):
 
 
 class Block:
-    """Candidates prepared for searching. A candidate's *position* is its place in id order."""
+    """Candidates prepared for searching.
+
+    A candidate's *position* is its place in id order. The candidates that hold a distinct vector
+    are its *members*. A *handicap* is a position as a fraction; taken off a score's level, it makes
+    lower ids win ties.
+    """
 
     def __init__(self, candidates: pa.RecordBatch, scoring: Scoring, learn: GroupingLearner):
         candidates = candidates.sort_by("candidate")
@@ -79,7 +86,7 @@ class Block:
         self._outliner = Outliner(scoring, vectors)
         self._cells = _form_cells(vectors, self._outliner, learn)
         contents = [vectors.take(cell) for cell in self._cells]
-        self._summaries = np.stack([self._outliner.summarize(rows) for rows in contents])
+        self._summaries = Summary.stack(Summary.of(rows, self._outliner) for rows in contents)
         self._matrices = [[self._pack(rows, name) for name in scoring.columns] for rows in contents]
 
     def search(self, probes: pa.Table) -> pa.Table:
@@ -93,12 +100,14 @@ class Block:
         positions = pc.index_in(excluded, self._ids).fill_null(-1).to_numpy()
         banned = np.sort((owners * len(self._ids) + positions)[positions >= 0])
         k = probes["k"].to_numpy()
+        # Among this many of a query's best candidates, at least k are not excluded.
         depth = k + np.bincount(owners, minlength=len(probes))
 
         handicaps = np.array([self._handicaps[cell].min() for cell in self._cells])
-        hope, priority = prospects(self._outliner, self._summaries, probes) - handicaps
+        hope, priority = prospects(self._outliner, self._summaries, probes)
+        hope, priority = hope - handicaps, priority - handicaps
         bar = level(probes["bar"].fill_null(-np.inf).to_numpy()) - 1
-        lists = _Found(*np.empty((2, 0), int), np.empty(0), np.empty((0, len(queries))))
+        lists = _Found.nothing(len(queries))
         for width in (*_PASS_WIDTHS, None):
             visits = hope > bar[:, None]
             if width:

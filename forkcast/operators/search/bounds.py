@@ -1,86 +1,65 @@
-"""Which vectors lie together, and how well a group of them could score for a query.
+"""How well any member of a group of vectors could score for a query, judged from a summary."""
 
-Everything here works on *outlines*, vectors of bounded length whose inner product is never below
-that of the vectors they stand for. A sparse vector's outline holds its weights for the commonest
-labels and the norm of all the rest. A dense vector is its own outline.
-"""
-
-import heapq
-from collections.abc import Callable
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from forkcast.operators.arrays import dense_matrix, map_entries, sparse_matrix
-from forkcast.operators.search.scoring import Scoring, level
+from forkcast.operators.arrays import unit_rows
+from forkcast.operators.search.outlines import Outliner
+from forkcast.operators.search.scoring import level
 
-OUTLINE_LABELS = 255
-SAMPLE_ROWS_PER_GROUP = 16
-_ROWS_TO_JUDGE_SPREAD = 256
-_CLUSTERING_ITERATIONS = 4
-# Added to every upper bound so that rounding can never put it below a true score.
+# Slack in every upper bound, so that rounding can never put it below a true score.
 _MARGIN = 1e-12
-# A sparse vector meets few labels, so a query's weights beyond this many hardly count together.
-_LEADING_LABELS = 3
-
-Grouping = Callable[[np.ndarray], np.ndarray]
-GroupingLearner = Callable[["Outliner", pa.RecordBatch, int], Grouping]
-
-
-class Outliner:
-    """Turns the vector columns of a batch into one matrix of outlines, a span per column."""
-
-    def __init__(self, scoring: Scoring, sample: pa.RecordBatch):
-        self.scoring = scoring
-        self._labels = {
-            name: _commonest(map_entries(sample[name]).keys)
-            for name in scoring.columns
-            if pa.types.is_map(sample[name].type)
-        }
-        widths = [self._outline(sample[:1], name).shape[1] for name in scoring.columns]
-        self.spans = [slice(end - width, end) for width, end in zip(widths, np.cumsum(widths))]
-        self.sparse_spans = [self.spans[scoring.columns.index(name)] for name in self._labels]
-
-    def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
-        return np.hstack([self._outline(batch, name) for name in self.scoring.columns])
-
-    def summarize(self, group: pa.RecordBatch) -> np.ndarray:
-        """Five rows: each dimension's low, total and high, and its span's top L2 and L1 norm."""
-        outlines = self(group)
-        norms = np.empty((2, outlines.shape[1]))
-        for span in self.spans:
-            norms[:, span] = [[np.linalg.norm(outlines[:, span], p, axis=1).max()] for p in (2, 1)]
-        return np.vstack([outlines.min(axis=0), outlines.sum(axis=0), outlines.max(axis=0), norms])
-
-    def peaks(self, outlines: np.ndarray) -> np.ndarray:
-        """The outlines with each sparse vector reduced to its strongest label."""
-        peaks, rows = outlines.copy(), np.arange(len(outlines))
-        for span in self.sparse_spans:
-            strongest = span.start + np.abs(outlines[:, span]).argmax(axis=1)
-            peaks[:, span] = 0
-            peaks[rows, strongest] = outlines[rows, strongest]
-        return peaks
-
-    def _outline(self, batch: pa.RecordBatch, name: str) -> np.ndarray:
-        if name not in self._labels:
-            return dense_matrix(batch[name])
-        rows, keys, values = map_entries(batch[name])
-        rare = ~pc.is_in(keys, self._labels[name]).to_numpy(zero_copy_only=False)
-        rest = np.sqrt(np.bincount(rows, values**2 * rare, minlength=len(batch)))
-        return np.column_stack([sparse_matrix(batch[name], self._labels[name]), rest])
-
-
-def merge_summaries(summaries: np.ndarray) -> np.ndarray:
-    """The summary of several groups taken together."""
-    low, total = summaries[:, 0].min(axis=0), summaries[:, 1].sum(axis=0)
-    return np.vstack([low, total, summaries[:, 2:].max(axis=0)])
+# A sparse vector has few labels, so it can meet only about this many of a query's top weights.
+_LEADING_LABELS = 5
+# Groups are visited in the order of a score this far from their ceiling to their typical member.
+_VISITING_CAUTION = 0.75
+
+
+class Summary(NamedTuple):
+    """Where a group's outlines lie. Stacked summaries have one row per group in every field.
+
+    Attributes:
+        low: The least value in each dimension.
+        high: The greatest value in each dimension.
+        total: The sum of the outlines.
+        l2: The greatest Euclidean norm within each span.
+        l1: The greatest sum of absolute values within each span.
+    """
+
+    low: np.ndarray
+    high: np.ndarray
+    total: np.ndarray
+    l2: np.ndarray
+    l1: np.ndarray
+
+    @classmethod
+    def of(cls, group: pa.RecordBatch, outliner: Outliner) -> "Summary":
+        """The summary of one group."""
+        outlines = outliner(group)
+        l2, l1 = (
+            np.array([np.linalg.norm(outlines[:, span], p, 1).max() for span in outliner.spans])
+            for p in (2, 1)
+        )
+        return cls(outlines.min(axis=0), outlines.max(axis=0), outlines.sum(axis=0), l2, l1)
+
+    @classmethod
+    def stack(cls, summaries: Iterable["Summary"]) -> "Summary":
+        """Several groups' summaries, side by side."""
+        return cls(*map(np.stack, zip(*summaries)))
+
+    def merged(self) -> "Summary":
+        """The summary of stacked groups taken as one."""
+        low, high, total, l2, l1 = self
+        return Summary(low.min(0), high.max(0), total.sum(0), l2.max(0), l1.max(0))
 
 
 def prospects(
-    outliner: Outliner, summaries: np.ndarray, queries: pa.RecordBatch
+    outliner: Outliner, groups: Summary, queries: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each query and summarized group, the best level to hope for, and a visiting priority.
+    """For each query and stacked group, the best level to hope for, and a visiting priority.
 
     With an ``optimism`` of 1 the hope is a true upper bound. Lower values draw it towards the score
     of the group's typical member, which skips more groups at the risk of missing a match.
@@ -88,74 +67,32 @@ def prospects(
     outlines, scoring = outliner(queries), outliner.scoring
     caution = 1 - queries["optimism"].to_numpy()[:, None]
     ceilings, hopes, priorities = [], [], []
-    for span in outliner.spans:
-        ceiling = _ceiling(outlines[:, span], summaries[:, :, span], span in outliner.sparse_spans)
-        middle = _unit(summaries[:, 1, span]) * summaries[:, 3, span]
-        gap = np.maximum(ceiling - outlines[:, span] @ middle.T, 0)
+    for span, l2, l1 in zip(outliner.spans, groups.l2.T, groups.l1.T):
+        part = Summary(groups.low[:, span], groups.high[:, span], groups.total[:, span], l2, l1)
+        ceiling = _ceiling(outlines[:, span], part, sparse=span in outliner.sparse_spans)
+        typical = outlines[:, span] @ unit_rows(part.total).T * l2
+        gap = np.maximum(ceiling - typical, 0)
         ceilings.append(ceiling)
         hopes.append(ceiling - caution * gap)
-        priorities.append(ceiling - 0.75 * gap)
+        priorities.append(ceiling - _VISITING_CAUTION * gap)
     hope = np.where(scoring.score(ceilings) > scoring.above, level(scoring.score(hopes)), -np.inf)
     return hope, level(scoring.score(priorities))
 
 
-def learn_boxes(outliner: Outliner, vectors: pa.RecordBatch, groups: int) -> Grouping:
-    """Cut the fullest group across its widest dimension until there are enough groups.
-
-    Groups that are narrow along the axes give tight upper bounds, as exact search needs. Sparse
-    vectors end up grouped by their strongest label and its weight.
-    """
-    sample = outliner.peaks(outliner(vectors))
-    cuts = []
-    fullest = [(-len(sample), 0, np.arange(len(sample)))]
-    while fullest and len(cuts) + 1 < groups:
-        _, group, rows = heapq.heappop(fullest)
-        dimension = sample[rows[:: len(rows) // _ROWS_TO_JUDGE_SPREAD + 1]].var(axis=0).argmax()
-        threshold = sample[rows, dimension].mean()
-        beyond = sample[rows, dimension] > threshold
-        if beyond.any() and not beyond.all():
-            cuts.append((group, dimension, threshold))
-            for number, part in ((group, rows[~beyond]), (len(cuts), rows[beyond])):
-                heapq.heappush(fullest, (-len(part), number, part))
-
-    def assign(outlines: np.ndarray) -> np.ndarray:
-        points = outliner.peaks(outlines)
-        assigned = np.zeros(len(points), np.int64)
-        for new_group, (group, dimension, threshold) in enumerate(cuts, 1):
-            members = np.flatnonzero(assigned == group)
-            assigned[members[points[members, dimension] > threshold]] = new_group
-        return assigned
-
-    return assign
-
-
-def learn_clusters(outliner: Outliner, vectors: pa.RecordBatch, groups: int) -> Grouping:
-    """Spherical k-means. Most near neighbours fall in few groups, as approximate search needs."""
-    sample = outliner(vectors).astype(np.float32)
-    centres = _unit(sample[np.linspace(0, len(sample) - 1, groups).astype(int)])
-    for _ in range(_CLUSTERING_ITERATIONS):
-        sums = np.zeros_like(centres)
-        for points in np.array_split(sample, groups // 64 + 1):
-            np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
-        centres = _unit(sums)
-    return lambda points: (points.astype(np.float32) @ centres.T).argmax(axis=1)
-
-
-def _ceiling(queries: np.ndarray, summaries: np.ndarray, sparse: bool) -> np.ndarray:
-    """An upper bound on each query's inner product with any member of each group.
+def _ceiling(queries: np.ndarray, groups: Summary, sparse: bool) -> np.ndarray:
+    """An upper bound on each query's inner product with any member of each group, in one span.
 
     A member is the corner of the group's box that is nearest the origin, plus a remainder. What the
     remainder adds is limited in two ways: by the room that the box has in each direction, and by
     its own length. For the latter, query weights up to a ``floor`` meet its L1 norm, and their
     excess meets its L2 norm by the Cauchy-Schwarz inequality.
     """
-    low, _, high, l2, l1 = summaries.swapaxes(0, 1)
-    corner = np.clip(0, low, high)
-    spare_l2 = np.sqrt(np.maximum(l2[:, 0] ** 2 - (corner**2).sum(axis=1), 0) + _MARGIN)
-    spare_l1 = l1[:, 0] - np.abs(corner).sum(axis=1)
+    corner = np.clip(0, groups.low, groups.high)
+    spare_l2 = np.sqrt(groups.l2**2 * (1 + _MARGIN) - (corner**2).sum(axis=1))
+    spare_l1 = groups.l1 * (1 + _MARGIN) - np.abs(corner).sum(axis=1)
 
     pull = np.maximum(np.hstack([queries, -queries]), 0)
-    room = np.hstack([high - corner, corner - low])
+    room = np.hstack([groups.high - corner, corner - groups.low])
     relevant = pull.any(axis=0) & room.any(axis=0)
     pull, room = pull.compress(relevant, axis=1), room.compress(relevant, axis=1)
     floor = np.zeros((len(queries), 1))
@@ -164,13 +101,3 @@ def _ceiling(queries: np.ndarray, summaries: np.ndarray, sparse: bool) -> np.nda
     excess = np.sqrt(np.maximum(pull - floor, 0) ** 2 @ np.sign(room).T)
     remainder = np.minimum(pull @ room.T, floor * spare_l1 + excess * spare_l2)
     return queries @ corner.T + remainder + _MARGIN
-
-
-def _commonest(keys: pa.Array) -> pa.Array:
-    counts = pc.value_counts(keys)
-    return counts.sort("descending", by="counts").field("values")[:OUTLINE_LABELS]
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(norms > 0, norms, 1)

@@ -1,0 +1,71 @@
+"""Partitioners that keep similar vectors together, learned from a sample of bounded size."""
+
+import heapq
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+from forkcast.operators.arrays import unit_rows
+from forkcast.operators.search.outlines import Outliner
+
+SAMPLE_ROWS_PER_GROUP = 16
+_ROWS_TO_JUDGE_SPREAD = 256
+_CLUSTERING_ITERATIONS = 4
+_CLUSTERING_CHUNK_ROWS = 1024
+
+# Maps outlines to group numbers.
+Grouping = Callable[[np.ndarray], np.ndarray]
+GroupingLearner = Callable[[Outliner, pa.RecordBatch, int], Grouping]
+
+
+def learn_boxes(outliner: Outliner, vectors: pa.RecordBatch, groups: int) -> Grouping:
+    """Cut the fullest group across its widest dimension until there are enough groups.
+
+    Groups that are narrow along the axes give tight upper bounds, as exact search needs. Sparse
+    vectors end up grouped by their strongest label and its weight.
+    """
+    sample = _peaks(outliner(vectors), outliner.sparse_spans)
+    cuts = []
+    fullest = [(-len(sample), 0, np.arange(len(sample)))]
+    while fullest and len(cuts) + 1 < groups:
+        _, group, rows = heapq.heappop(fullest)
+        dimension = sample[rows[:: len(rows) // _ROWS_TO_JUDGE_SPREAD + 1]].var(axis=0).argmax()
+        threshold = sample[rows, dimension].mean()
+        beyond = sample[rows, dimension] > threshold
+        if beyond.any() and not beyond.all():
+            cuts.append((group, dimension, threshold))
+            for number, part in ((group, rows[~beyond]), (len(cuts), rows[beyond])):
+                heapq.heappush(fullest, (-len(part), number, part))
+
+    def assign(outlines: np.ndarray) -> np.ndarray:
+        points = _peaks(outlines, outliner.sparse_spans)
+        assigned = np.zeros(len(points), np.int64)
+        for new_group, (group, dimension, threshold) in enumerate(cuts, 1):
+            members = np.flatnonzero(assigned == group)
+            assigned[members[points[members, dimension] > threshold]] = new_group
+        return assigned
+
+    return assign
+
+
+def learn_clusters(outliner: Outliner, vectors: pa.RecordBatch, groups: int) -> Grouping:
+    """Spherical k-means. Most near neighbours fall in few groups, as approximate search needs."""
+    sample = outliner(vectors).astype(np.float32)
+    centres = unit_rows(sample[np.linspace(0, len(sample) - 1, groups).astype(int)])
+    for _ in range(_CLUSTERING_ITERATIONS):
+        sums = np.zeros_like(centres)
+        for points in np.array_split(sample, len(sample) // _CLUSTERING_CHUNK_ROWS + 1):
+            np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        centres = unit_rows(sums)
+    return lambda outlines: (outlines.astype(np.float32) @ centres.T).argmax(axis=1)
+
+
+def _peaks(outlines: np.ndarray, spans: list[slice]) -> np.ndarray:
+    """The outlines with each of the spans reduced to its strongest dimension."""
+    peaks, rows = outlines.copy(), np.arange(len(outlines))
+    for span in spans:
+        strongest = span.start + np.abs(outlines[:, span]).argmax(axis=1)
+        peaks[:, span] = 0
+        peaks[rows, strongest] = outlines[rows, strongest]
+    return peaks

@@ -22,14 +22,9 @@ from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.ranking import number_rows
 from forkcast.operators.search.block import Block
-from forkcast.operators.search.bounds import (
-    SAMPLE_ROWS_PER_GROUP,
-    Grouping,
-    GroupingLearner,
-    Outliner,
-    merge_summaries,
-    prospects,
-)
+from forkcast.operators.search.bounds import Summary, prospects
+from forkcast.operators.search.grouping import SAMPLE_ROWS_PER_GROUP, Grouping, GroupingLearner
+from forkcast.operators.search.outlines import Outliner
 from forkcast.operators.search.scoring import Scoring, best_in_rows, level
 from forkcast.settings import SEARCH_BLOCK_BYTES, SLICE_ROWS
 
@@ -47,7 +42,7 @@ class Directory:
     outliner: Outliner
     numbers: np.ndarray
     first_ids: np.ndarray
-    summaries: np.ndarray
+    summaries: Summary
 
     def next_blocks(self, queries: pa.RecordBatch, width: int) -> pa.ListArray:
         """Up to ``width`` most promising unvisited blocks that could still improve each list.
@@ -164,21 +159,24 @@ def _place(candidates: DataFrame, outliner: Outliner, assign: Grouping, rows: in
 
 
 def _directory(placed: DataFrame, outliner: Outliner) -> Directory:
+    """Summarize each block in its own task, and collect the one row that each gives."""
+
     def summarize(rows: pa.Table) -> pa.Table:
-        parts = np.stack([outliner.summarize(chunk) for chunk in chunks(rows.to_batches())])
+        parts = Summary.stack(Summary.of(chunk, outliner) for chunk in chunks(rows.to_batches()))
+        summary = {name: [values] for name, values in parts.merged()._asdict().items()}
         first_id = pa.array([pc.min(rows["candidate"])])
-        summary = merge_summaries(parts).ravel()
-        return pa.table({"block": rows["block"][:1], "first_id": first_id, "summary": [summary]})
+        return pa.table({"block": rows["block"][:1], "first_id": first_id, **summary})
 
     id_type = placed.schema["candidate"].dataType.simpleString()
-    schema = f"block long, first_id {id_type}, summary array<double>"
+    fields = ", ".join(f"{name} array<double>" for name in Summary._fields)
+    schema = f"block long, first_id {id_type}, {fields}"
     entries = placed.groupBy("block").applyInArrow(summarize, schema).toArrow()
     entries = one_batch(entries.sort_by("first_id"))
     return Directory(
         outliner,
         entries["block"].to_numpy(),
         entries["first_id"].to_numpy(zero_copy_only=False),
-        dense_matrix(entries["summary"]).reshape(len(entries), -1, outliner.spans[-1].stop),
+        Summary(*(dense_matrix(entries[name]) for name in Summary._fields)),
     )
 
 

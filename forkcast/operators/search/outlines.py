@@ -1,0 +1,45 @@
+"""Outlines: vectors of bounded length that stand in for the real ones when bounding scores.
+
+A sparse vector's outline holds its weights for the commonest labels, and the norm of all the rest.
+A dense vector is its own outline. The inner product of two outlines is never below the real one.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from forkcast.operators.arrays import dense_matrix, map_entries, sparse_matrix
+from forkcast.operators.search.scoring import Scoring
+
+OUTLINE_LABELS = 255
+
+
+class Outliner:
+    """Turns the vector columns of a batch into one matrix, with a span of dimensions per column."""
+
+    def __init__(self, scoring: Scoring, sample: pa.RecordBatch):
+        self.scoring = scoring
+        self._labels = {
+            name: _commonest(map_entries(sample[name]).keys)
+            for name in scoring.columns
+            if pa.types.is_map(sample[name].type)
+        }
+        widths = [self._outline(sample[:1], name).shape[1] for name in scoring.columns]
+        self.spans = [slice(end - width, end) for width, end in zip(widths, np.cumsum(widths))]
+        self.sparse_spans = [self.spans[scoring.columns.index(name)] for name in self._labels]
+
+    def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
+        return np.hstack([self._outline(batch, name) for name in self.scoring.columns])
+
+    def _outline(self, batch: pa.RecordBatch, name: str) -> np.ndarray:
+        if name not in self._labels:
+            return dense_matrix(batch[name])
+        rows, keys, values = map_entries(batch[name])
+        rare = ~pc.is_in(keys, self._labels[name]).to_numpy(zero_copy_only=False)
+        rest = np.sqrt(np.bincount(rows, values**2 * rare, minlength=len(batch)))
+        return np.column_stack([sparse_matrix(batch[name], self._labels[name]), rest])
+
+
+def _commonest(keys: pa.Array) -> pa.Array:
+    counts = pc.value_counts(keys)
+    return counts.sort("descending", by="counts").field("values")[:OUTLINE_LABELS]

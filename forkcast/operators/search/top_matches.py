@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.metrics import best_first
 from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize, project, size_of
-from forkcast.operators.search.bounds import learn_boxes, learn_clusters
+from forkcast.operators.search.grouping import learn_boxes, learn_clusters
 from forkcast.operators.search.index import MAX_GROUPS, BlockIndex, build_index
 from forkcast.operators.search.scoring import Scoring
 from forkcast.session import concurrently

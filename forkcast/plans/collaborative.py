@@ -23,9 +23,11 @@ def als_fit_factors(
 
     A model already in ``output_dir`` is an error unless ``supersede`` is set.
     """
+    store = Store(spark, output_dir)
+    FactorModel.check_room(store, supersede)
     data = read_rating_set(spark, data_dir, market)
     model = fit_factors(data)
-    model.save(Store(spark, output_dir), supersede)
+    model.save(store, supersede)
     users = _with_training_counts(model.users, data, "user_id")
     restaurants = _with_training_counts(model.restaurants, data, "business_id")
     return both_sides(users, restaurants).withColumnRenamed("n_ratings", "n_train")

@@ -16,8 +16,10 @@ from forkcast.operators.literals import literal_rows
 from forkcast.operators.materialize import materialize
 from forkcast.operators.search import Approximation, Scoring, Term, top_matches
 from forkcast.operators.search.block import Block
-from forkcast.operators.search.bounds import Outliner, learn_boxes, learn_clusters, prospects
+from forkcast.operators.search.bounds import Summary, prospects
+from forkcast.operators.search.grouping import learn_boxes, learn_clusters
 from forkcast.operators.search.index import build_index
+from forkcast.operators.search.outlines import Outliner
 from forkcast.session import configured
 from forkcast.settings import SEARCH_BLOCK_BYTES
 from tests.support import assert_rows, rows
@@ -118,8 +120,8 @@ def test_no_member_of_a_group_scores_above_its_bound(draw, scoring, count, vocab
     members = make_vectors(draw, count, "c", vocabulary)
     queries = make_vectors(draw, 10, "q", vocabulary, length=10)
     outliner = Outliner(scoring, as_batch(members[:3], "candidate"))
-    summary = outliner.summarize(as_batch(members, "candidate"))
-    hope, _ = prospects(outliner, summary[None], as_batch(queries, "query", optimism=np.ones(10)))
+    summary = Summary.stack([Summary.of(as_batch(members, "candidate"), outliner)])
+    hope, _ = prospects(outliner, summary, as_batch(queries, "query", optimism=np.ones(10)))
     for query, bound in zip(queries, hope[:, 0]):
         best = max(score(scoring, query, member) for member in members)
         assert best <= scoring.above or round(best * 1e6) <= bound
