@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkcast.functions.metrics import LEVELS_PER_UNIT
 from forkcast.functions.ratings import is_like
 from forkcast.models.ratings import count_ratings
 from forkcast.operators.joins import lookup_join, scope_join
 from forkcast.operators.materialize import materialize
+from forkcast.operators.search import Scoring, Term, top_matches
 from forkcast.settings import LIST_LENGTH
 
 
@@ -16,13 +18,31 @@ def count_fans(ratings: DataFrame) -> DataFrame:
     return likes.groupBy("business_id").agg(F.expr("count(DISTINCT user_id) AS n_fans"))
 
 
+def popular_lists(ratings: DataFrame, users: DataFrame, k: int | str) -> DataFrame:
+    """The ``k`` unrated restaurants with most fans, for users with any history and any ``k``.
+
+    No shortlist of fixed length serves them all. It is a search in one dimension instead, scaled so
+    that one more fan is the smallest step that breaks a tie.
+    """
+    ratings, users = materialize(ratings), materialize(users)
+    found = top_matches(
+        users.selectExpr("*", "array(1D) AS fame"),
+        count_fans(ratings).selectExpr("business_id", f"array(n_fans / {LEVELS_PER_UNIT}) AS fame"),
+        ("user_id", "business_id"),
+        Scoring((Term("fame"),)),
+        k,
+        exclude=lookup_join(ratings, users, ["user_id"], "semi"),
+    )
+    return found.select("user_id", "rank", "business_id")
+
+
 def recommend_popular(
     ratings: DataFrame, users: DataFrame, fewer_than: int, k: int = LIST_LENGTH
 ) -> DataFrame:
     """The ``k`` unrated restaurants with most fans, for those of ``users`` with few ratings.
 
     Such a user has rated at most ``fewer_than - 1`` restaurants, so a shortlist that much longer
-    than ``k`` always holds their whole list.
+    than ``k`` always holds their whole list, and no search is needed.
     """
     ratings = materialize(ratings)
     served_by_models = count_ratings(ratings, ["user_id"]).where(f"n_ratings >= {fewer_than}")

@@ -118,13 +118,19 @@ def prepare_ratings(
     all_ratings = ratings_of(restaurants, reviews, market.scope, keep)
     all_ratings = materialize(all_ratings.withColumn("is_training", in_training_share("review_id")))
     users = materialize(count_ratings(all_ratings, market.user_key))
-    counted = lookup_join(all_ratings, users, market.user_key)
-    ratings = counted.where(f"n_ratings >= {market.min_user_ratings}").drop("n_ratings")
-    if not fits_broadcast(users):
-        ratings = materialize(ratings)
+    ratings = _of_active(all_ratings, users, market)
     return RatingSet(market, restaurants, users, all_ratings, ratings)
 
 
 def mean_rating(ratings: DataFrame) -> float | None:
     """The mean of all ratings, or ``None`` if there are none."""
     return ratings.agg(F.avg("rating")).collect()[0][0]
+
+
+def _of_active(ratings: DataFrame, users: DataFrame, market: Market) -> DataFrame:
+    """The active users' ratings. They are stored again only if picking them takes a shuffle."""
+    is_active = f"n_ratings >= {market.min_user_ratings}"
+    if not fits_broadcast(users):
+        users = materialize(users.where(is_active))
+    active = lookup_join(ratings, users, market.user_key).where(is_active).drop("n_ratings")
+    return active if fits_broadcast(users) else materialize(active)

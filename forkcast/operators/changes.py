@@ -23,5 +23,5 @@ def newer_than(last: DataFrame, applied: DataFrame, key: str) -> DataFrame:
 def apply_changes(table: DataFrame, last: DataFrame, key: str) -> DataFrame:
     """The table after each key's last change has replaced or removed all rows of that key."""
     last = materialize(last)
-    untouched = lookup_join(table, last, [key], "anti", take=[])
+    untouched = lookup_join(table, last, [key], "anti")
     return last.where("NOT is_deleted").select(*table.columns).unionByName(untouched)

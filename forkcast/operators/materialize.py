@@ -1,5 +1,7 @@
 """Compute a DataFrame once, keep it in the shared folder, and know how large it is."""
 
+import json
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
@@ -10,6 +12,7 @@ from pyspark.sql import types as T
 
 from forkcast.session import new_folder, shared_folder
 
+_REPORT_WAIT_SECONDS = 10
 _SLOT_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
@@ -43,14 +46,20 @@ def materialize(frame: DataFrame, as_table: bool = False) -> DataFrame:
     """
     if frame in _sizes:
         return frame
-    spark = frame.sparkSession
-    observed, size = measuring(frame)
     if as_table:
-        folder = new_folder(spark, "table")
-        observed.write.parquet(folder)
-        return with_size(spark.read.schema(frame.schema).parquet(folder), size())
-    shared_folder(spark)
-    return with_size(observed.checkpoint(), size())
+        return write_table(frame, new_folder(frame.sparkSession, "table"))
+    shared_folder(frame.sparkSession)
+    return _keep_measured(frame, lambda rows: rows.checkpoint())
+
+
+def write_table(frame: DataFrame, folder: str) -> DataFrame:
+    """Write Parquet to a new folder, and return the written rows as a materialized frame."""
+
+    def write(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(folder)
+        return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+    return _keep_measured(frame, write)
 
 
 def size_of(frame: DataFrame) -> Size:
@@ -77,25 +86,33 @@ def project(frame: DataFrame, *expressions: str) -> DataFrame:
     return with_size(result, Size(size.rows, columns))
 
 
-def measuring(frame: DataFrame) -> tuple[DataFrame, Callable[[], Size]]:
-    """The frame with counters attached, and a function that reads them once it has been written."""
-    columns = (f"sum({_bytes(_quoted(field.name), field.dataType)})" for field in frame.schema)
-    counters = Observation()
-    totals = F.expr(f"concat_ws(' ', count(*), {', '.join(columns)}) AS totals")
-
-    def size() -> Size:
-        rows, *sums = map(int, counters.get["totals"].split())
-        return Size(rows, dict(zip(frame.columns, sums or [0] * len(frame.columns))))
-
-    return frame.observe(counters, totals), size
-
-
 def with_size(stored: DataFrame, size: Size) -> DataFrame:
     """Mark a plain read of stored rows, measured when they were written, as materialized."""
     _sizes[stored] = size
     return stored
 
 
+def _keep_measured(frame: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the frame with ``keep``, counting rows and bytes as they pass."""
+    sums = (f"sum({_bytes(_quoted(field.name), field.dataType)})" for field in frame.schema)
+    totals = F.expr(f"to_json(array(count(*), {', '.join(sums)})) AS totals")
+    counters = Observation()
+    kept = keep(frame.observe(counters, totals))
+    counted = counters.get["totals"] if _is_reported(counters) else kept.agg(totals).first().totals
+    rows, *columns = (total or 0 for total in json.loads(counted))
+    return with_size(kept, Size(rows, dict(zip(frame.columns, columns))))
+
+
+def _is_reported(counters: Observation) -> bool:
+    """Counts come over Spark's listener bus, which drops events when busy. Never wait for ever."""
+    report, deadline = counters._jo.future(), time.monotonic() + _REPORT_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if report.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

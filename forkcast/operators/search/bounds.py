@@ -69,7 +69,10 @@ def prospects(
     ceilings, hopes, priorities = [], [], []
     for span, l2, l1 in zip(outliner.spans, groups.l2.T, groups.l1.T):
         part = Summary(groups.low[:, span], groups.high[:, span], groups.total[:, span], l2, l1)
-        ceiling = _ceiling(outlines[:, span], part, sparse=span in outliner.sparse_spans)
+        sparse = span in outliner.sparse_spans
+        ceiling = _ceiling(outlines[:, span], part, sparse)
+        if not sparse and np.allclose(l2, 1):
+            ceiling = np.minimum(ceiling, _ceiling_by_distance(outlines[:, span], part))
         typical = outlines[:, span] @ unit_rows(part.total).T * l2
         gap = np.maximum(ceiling - typical, 0)
         ceilings.append(ceiling)
@@ -101,3 +104,12 @@ def _ceiling(queries: np.ndarray, groups: Summary, sparse: bool) -> np.ndarray:
     excess = np.sqrt(np.maximum(pull - floor, 0) ** 2 @ np.sign(room).T)
     remainder = np.minimum(pull @ room.T, floor * spare_l1 + excess * spare_l2)
     return queries @ corner.T + remainder + _MARGIN
+
+
+def _ceiling_by_distance(queries: np.ndarray, groups: Summary) -> np.ndarray:
+    """An upper bound from a query's distance to a box. It suits near-parallel unit vectors."""
+    squared_distance = np.zeros((len(queries), len(groups.l2)))
+    for values, low, high in zip(queries.T[:, :, None], groups.low.T, groups.high.T):
+        squared_distance += (values - values.clip(low, high)) ** 2
+    lengths = (queries**2).sum(axis=1, keepdims=True) + groups.l2**2
+    return (lengths - squared_distance) / 2 + _MARGIN

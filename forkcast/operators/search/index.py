@@ -33,6 +33,8 @@ MAX_GROUPS = 4096
 _MIN_SAMPLE_ROWS = 8192
 _MIN_BATCH_ROWS = 1024
 _CANDIDATES_PER_BATCH_ROW = 16
+# A query that wants more matches than this takes up several places in its batch.
+_MATCHES_PER_BATCH_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -72,14 +74,20 @@ class BlockIndex:
         placement: Each ``candidate`` with its ``block``.
         blocks: One row per ``block``, with its prepared ``content``.
         directory: What is needed to choose among the blocks, if there are several.
-        batch_rows: How many queries make it worth sending a block to one more task.
+        block_rows: The most candidates in one block.
     """
 
     scoring: Scoring
     placement: DataFrame
     blocks: DataFrame
     directory: Directory | None
-    batch_rows: int
+    block_rows: int
+
+    @property
+    def batch_rows(self) -> int:
+        """How many queries make it worth sending a block to one more task."""
+        worthwhile = max(self.block_rows // _CANDIDATES_PER_BATCH_ROW, _MIN_BATCH_ROWS)
+        return min(worthwhile, SLICE_ROWS.get(self.blocks.sparkSession))
 
     @property
     def id_type(self) -> str:
@@ -110,7 +118,11 @@ class BlockIndex:
 
     def spread(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add to the probes, and to the blocks they visit, the ``batches`` that a block needs."""
-        batches = F.expr(f"ceil(count(*) / {self.batch_rows}) AS batches")
+        places = f"ceil(least(k, {self.block_rows}) / {_MATCHES_PER_BATCH_ROW})"
+        batches = F.expr(f"least(sum({places}) DIV {self.batch_rows} + 1, count(*)) AS batches")
+        if self.directory is None:
+            needed = F.lit(probes.agg(batches).first().batches or 1).cast("long")
+            return probes.withColumn("batches", needed), self.blocks.withColumn("batches", needed)
         demand = materialize(probes.groupBy("block").agg(batches))
         return lookup_join(probes, demand, ["block"]), lookup_join(self.blocks, demand, ["block"])
 
@@ -120,8 +132,6 @@ def build_index(candidates: DataFrame, scoring: Scoring, learn: GroupingLearner)
     spark, size = candidates.sparkSession, size_of(candidates)
     groups = min(math.ceil(size.bytes / SEARCH_BLOCK_BYTES.get(spark)), MAX_GROUPS)
     block_rows = math.ceil(size.rows / max(groups, 1))
-    batch_rows = max(block_rows // _CANDIDATES_PER_BATCH_ROW, _MIN_BATCH_ROWS)
-    batch_rows = min(batch_rows, SLICE_ROWS.get(spark))
 
     def prepare(rows: pa.Table) -> pa.Table:
         content = cloudpickle.dumps(Block(one_batch(rows), scoring, learn))
@@ -136,7 +146,7 @@ def build_index(candidates: DataFrame, scoring: Scoring, learn: GroupingLearner)
         placed = _place(candidates, outliner, learn(outliner, sample, groups), block_rows)
         directory = _directory(placed, outliner)
     blocks = placed.groupBy("block").applyInArrow(prepare, "block long, content binary")
-    return BlockIndex(scoring, project(placed, "candidate", "block"), blocks, directory, batch_rows)
+    return BlockIndex(scoring, project(placed, "candidate", "block"), blocks, directory, block_rows)
 
 
 def _place(candidates: DataFrame, outliner: Outliner, assign: Grouping, rows: int) -> DataFrame:

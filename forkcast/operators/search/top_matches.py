@@ -5,7 +5,6 @@ that rules out every block whose upper bound is lower, and only the remaining bl
 The result is exact, while the share of candidates scored falls as their number grows.
 """
 
-import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
@@ -39,6 +38,10 @@ class Approximation:
     share: float = 0.96
     pilot_queries: int = 400
 
+    def pays_off(self, queries: int) -> bool:
+        """Whether there are clearly more queries than the pilot itself would ask."""
+        return queries > 2 * self.pilot_queries * len(_OPTIMISMS_TO_TRY)
+
 
 def top_matches(
     queries: DataFrame,
@@ -73,9 +76,9 @@ def top_matches(
     queries, candidates = concurrently(
         queries.sparkSession, lambda: materialize(queries), lambda: materialize(candidates)
     )
-    count, queries = size_of(queries).rows, queries.where("k > 0")
-    if approximation and count <= approximation.pilot_queries * len(_OPTIMISMS_TO_TRY) * 2:
+    if approximation and not approximation.pays_off(size_of(queries).rows):
         approximation = None
+    queries = queries.where("k > 0")
 
     index = build_index(candidates, scoring, learn_clusters if approximation else learn_boxes)
     if exclude is not None:
@@ -86,7 +89,7 @@ def top_matches(
         search = search.for_repeated_use()
 
     optimism = search.calibrate(queries, approximation) if approximation else 1.0
-    lists = search.run(queries.withColumn("optimism", F.lit(optimism)), count).drop("k", "optimism")
+    lists = search.run(queries.withColumn("optimism", F.lit(optimism))).drop("k", "optimism")
     return lists.withColumnsRenamed({"query": query_id, "candidate": candidate_id})
 
 
@@ -107,19 +110,17 @@ class _Search:
         exclusions = None if self.exclusions is None else materialize(self.exclusions)
         return replace(self, index=index, exclusions=exclusions)
 
-    def run(self, queries: DataFrame, count: int) -> DataFrame:
-        """The lists of ``count`` queries."""
+    def run(self, queries: DataFrame) -> DataFrame:
+        """The queries' lists. A single block needs no routing and no merging."""
         if self.index.directory:
             return self._run_in_passes(queries)
-        batches = f"{max(math.ceil(count / self.index.batch_rows), 1)}L AS batches"
-        probes = queries.selectExpr("*", "double(NULL) AS bar", "0L AS block", batches)
-        return self._scan(probes, self.index.blocks.selectExpr("*", batches))
+        return self._scan(queries.selectExpr("*", "double(NULL) AS bar", "0L AS block"))
 
     def calibrate(self, queries: DataFrame, goal: Approximation) -> float:
         """The lowest optimism that meets the goal on a pseudo-random pilot of the queries."""
         pilot = queries.orderBy(F.xxhash64("query")).limit(goal.pilot_queries)
         trials = pilot.withColumn("optimism", F.explode(F.lit(list(_OPTIMISMS_TO_TRY))))
-        lists = self.run(trials, goal.pilot_queries * len(_OPTIMISMS_TO_TRY))
+        lists = self.run(trials)
         standard = "min(IF(optimism = 1, score, NULL)) OVER (PARTITION BY query)"
         judged = lists.selectExpr("optimism", f"score >= {standard} - {goal.tolerance}D AS good")
         good = dict(judged.where("good").groupBy("optimism").count().collect())
@@ -138,14 +139,15 @@ class _Search:
             if lists is not None and not size_of(routed).rows:
                 break
             probes = routed.withColumn("block", F.explode("blocks")).drop("blocks", "visited")
-            found = self._scan(*self.index.spread(probes))
+            found = self._scan(probes)
             lists = materialize(found if lists is None else _merge(lists, found))
             bars = lists.where("rank = k").selectExpr(*_LIST, "score AS bar", "candidate AS bar_id")
             moved_on = routed.withColumn("visited", F.concat("visited", "blocks"))
             unfinished = moved_on.drop("blocks", "bar", "bar_id").join(bars, _LIST, "left")
         return lists
 
-    def _scan(self, probes: DataFrame, blocks: DataFrame) -> DataFrame:
+    def _scan(self, probes: DataFrame) -> DataFrame:
+        probes, blocks = self.index.spread(probes)
         if self.exclusions is None:
             probes = probes.withColumn("excluded", F.array().cast(f"array<{self.index.id_type}>"))
         else:

@@ -1,13 +1,13 @@
 """Predictions, lists and reports from the content model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forkcast.functions.metrics import best_first
 from forkcast.models.content import fit_content
-from forkcast.models.popularity import recommend_popular
+from forkcast.models.popularity import popular_lists, recommend_popular
 from forkcast.models.ratings import RatingSet
 from forkcast.models.reports import category_mix, exposure, with_details
+from forkcast.models.requests import Requests
 from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize
 from forkcast.operators.ranking import number_rows
@@ -89,32 +89,35 @@ def approx_content_recommend(
 def content_serve_requests(
     spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
 ) -> DataFrame:
-    """Answer each recommendation request with a list of its own length, ten if it names none.
-
-    A user is searched once, for their longest request. Shorter requests take the list's start.
-    """
-    requests = materialize(
-        read_table(spark, data_dir, "recommendation_requests")
-        .selectExpr("request_id", "user_id", f"coalesce(top_k, {LIST_LENGTH}) AS top_k")
-        .where("user_id IS NOT NULL AND top_k > 0")
-        .distinct()
-    )
-    longest = materialize(requests.groupBy("user_id").agg(F.expr("max(top_k) AS longest")))
+    """Answer each recommendation request with a list of its own length, ten if it names none."""
+    requests = Requests.of(read_table(spark, data_dir, "recommendation_requests"))
     data = read_labelled_set(spark, data_dir, market)
-    model = fit_content(data, longest).for_users(longest)
-    lists = materialize(model.recommend(data.of_users(longest).ratings, "longest"))
-
-    lengths = lists.groupBy("user_id").agg(F.expr("max(rank) AS length"))
-    places = lookup_join(requests, lengths, ["user_id"]).selectExpr(
-        "request_id", "user_id", "explode(sequence(1, least(top_k, length))) AS rank"
-    )
-    answers = lookup_join(places, lists, ["user_id", "rank"])
+    answers = requests.answer(_requested_lists(data, requests))
     details = read_details(spark, data_dir, market).select("business_id", "name", "business_rating")
     return lookup_join(answers, details, ["business_id"], costly=True).select(
         "request_id", "rank", "user_id", "business_id", "prediction", "name", "business_rating"
     )
 
 
+def serve_requests_with_fallback(
+    spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
+) -> DataFrame:
+    """Answer the requests of all users, and name each list's ``source``.
+
+    It is ``content`` where that model has a list for the user. For new and occasional users, and
+    those whose ratings cancel out, it is ``popular``: the unseen restaurants with most fans.
+    """
+    requests = Requests.of(read_table(spark, data_dir, "recommendation_requests"))
+    data = read_labelled_set(spark, data_dir, market)
+    personal = materialize(_requested_lists(data, requests).drop("prediction"))
+    unserved = requests.users.join(personal.where("rank = 1"), "user_id", "anti")
+    popular = popular_lists(read_all_ratings(spark, data_dir, market), unserved, "longest")
+    lists = personal.selectExpr("*", "'content' AS source").union(
+        popular.selectExpr(*personal.columns, "'popular'")
+    )
+    return requests.answer(lists).select("request_id", "rank", "user_id", "business_id", "source")
+
+
 def recommended_category_mix(
     spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
 ) -> DataFrame:
@@ -158,5 +161,10 @@ def popular_fallback(spark: SparkSession, data_dir: str, market: Market = HOME_M
     return recommend_popular(ratings, users, fewer_than=market.min_user_ratings)
 
 
+def _requested_lists(data: RatingSet, requests: Requests) -> DataFrame:
+    model = fit_content(data, requests.users).for_users(requests.users)
+    return model.recommend(data.of_users(requests.users).ratings, "longest")
+
+
 def _top_user_list(data: RatingSet, length: int) -> DataFrame:
     return fit_content(data, data.top_user).top_unseen(data.ratings, length)

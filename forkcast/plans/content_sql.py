@@ -14,6 +14,14 @@ _CATEGORY_MIX = """
     FROM (FROM lists WHERE rank <= 20) JOIN pieces USING (business_id)
     WHERE category <> 'Restaurants' GROUP BY user_id, category"""
 
+_FANS = """
+    fans AS (
+        SELECT business_id, count(DISTINCT user_id) AS n_fans
+        FROM all_ratings WHERE rating > 2 GROUP BY ALL)"""
+
+_POPULAR_RANK = """
+    row_number() OVER (PARTITION BY user_id ORDER BY n_fans DESC, business_id)::INT AS rank"""
+
 HOLDOUT_PREDICTIONS = f"""
     WITH {CONTENT} SELECT review_id, user_id, business_id, rating, prediction FROM scored"""
 
@@ -41,6 +49,22 @@ SERVED_REQUESTS = f"""
     JOIN lists USING (user_id) JOIN restaurants USING (business_id)
     WHERE rank <= coalesce(top_k, 10)"""
 
+SERVED_WITH_FALLBACK = f"""
+    WITH personal AS (WITH {CONTENT} SELECT user_id, rank, business_id FROM lists),
+    popular AS (
+        WITH {RATINGS}, {_FANS},
+        unserved AS (
+            SELECT user_id, list(DISTINCT business_id) AS seen
+            FROM recommendation_requests ANTI JOIN personal USING (user_id)
+            LEFT JOIN all_ratings USING (user_id) GROUP BY ALL)
+        SELECT user_id, {_POPULAR_RANK}, business_id
+        FROM unserved JOIN fans ON NOT list_contains(seen, business_id))
+    SELECT request_id, rank, user_id, business_id, source
+    FROM (SELECT DISTINCT * FROM recommendation_requests)
+    JOIN (SELECT *, 'content' AS source FROM personal UNION ALL SELECT *, 'popular' FROM popular)
+    USING (user_id)
+    WHERE rank <= coalesce(top_k, 10)"""
+
 CATEGORY_MIX = f"WITH {CONTENT} {_CATEGORY_MIX}"
 
 EXPLANATIONS = f"""
@@ -72,15 +96,10 @@ AUDIENCES = f"""
     FROM unseen QUALIFY rank <= 10"""
 
 POPULAR_LISTS = f"""
-    WITH {RATINGS},
-    fans AS (
-        SELECT business_id, count(DISTINCT user_id) AS n_fans
-        FROM all_ratings WHERE rating > 2 GROUP BY ALL),
+    WITH {RATINGS}, {_FANS},
     newcomers AS (
         SELECT user_id, list(DISTINCT business_id) AS seen
         FROM recommendation_requests ANTI JOIN ratings USING (user_id)
         LEFT JOIN all_ratings USING (user_id) WHERE user_id IS NOT NULL GROUP BY ALL)
-    SELECT user_id,
-        row_number() OVER (PARTITION BY user_id ORDER BY n_fans DESC, business_id)::INT AS rank,
-        business_id, n_fans
+    SELECT user_id, {_POPULAR_RANK}, business_id, n_fans
     FROM newcomers JOIN fans ON NOT list_contains(seen, business_id) QUALIFY rank <= 10"""

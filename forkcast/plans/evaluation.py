@@ -1,5 +1,7 @@
 """How good the models are: rating errors, list quality, baselines and cold starts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,19 @@ from forkcast.models.evaluation import (
     list_quality,
     training_means,
 )
+from forkcast.models.indexes import IdMaps
 from forkcast.models.ratings import count_ratings
-from forkcast.models.tuning import cross_validate_likes
+from forkcast.models.tuning import cross_validate_factors, cross_validate_likes
 from forkcast.operators.joins import lookup_join, scope_join
 from forkcast.plans.inputs import fit_both_models, read_labelled_set, read_rating_set
-from forkcast.settings import EVERY_CITY, HOME_MARKET, LIST_LENGTH, Market
+from forkcast.settings import (
+    EVERY_CITY,
+    HOME_MARKET,
+    LIST_LENGTH,
+    PENALTY_SWEEP,
+    AlsSettings,
+    Market,
+)
 
 ERROR_PERCENTILES = (25, 50, 75, 90, 99)
 # An estimated percentile is off by at most one part in this many of the rows.
@@ -135,6 +145,17 @@ def als_evaluate_by_city(
     return training_means(data).drop("training_mean").join(errors, "city", "left").fillna({"n": 0})
 
 
+def als_cross_validate(
+    spark: SparkSession,
+    data_dir: str,
+    market: Market = HOME_MARKET,
+    grid: Sequence[AlsSettings] = PENALTY_SWEEP,
+) -> DataFrame:
+    """Five-fold errors of the collaborative model, by default over a wide range of penalties."""
+    data = read_rating_set(spark, data_dir, market)
+    return cross_validate_factors(data, IdMaps.build(data), grid).table(spark)
+
+
 def als_ranking_metrics(
     spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
 ) -> DataFrame:

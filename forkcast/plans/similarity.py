@@ -24,7 +24,7 @@ from forkcast.sources.store import publish
 from forkcast.sources.tables import read_table
 
 SIMILAR_USERS = 5
-# 2**14 HyperLogLog registers give a standard error of 0.8%.
+# A sketch keeps the 2**14 lowest hashes, which gives a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
@@ -76,7 +76,8 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users have reviewed each category in each city.
 
     Users are sketched per business before anything is joined or multiplied by labels, and the
-    sketches are merged per category.
+    sketches are merged per category. The estimate depends on the set of users alone, not on their
+    order or repeats.
     """
     audiences = (
         read_table(spark, data_dir, "reviews")
@@ -84,7 +85,7 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("business_id")
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr(f"hll_sketch_agg(xxhash64(user_id), {_SKETCH_BITS}) AS users"),
+            F.expr(f"theta_sketch_agg(xxhash64(user_id), {_SKETCH_BITS}) AS users"),
         )
     )
     return (
@@ -95,6 +96,6 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("city", "category")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users)) AS n_users"),
+            F.expr(f"theta_sketch_estimate(theta_union_agg(users, {_SKETCH_BITS})) AS n_users"),
         )
     )

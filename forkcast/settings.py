@@ -16,7 +16,8 @@ class Market:
     """The businesses and users that a recommender covers.
 
     Attributes:
-        city: Exact spelling of the city. ``None`` models every city, each on its own.
+        city: Exact spelling of the city. ``None`` models every city on its own, and suits only the
+            queries whose default market is ``EVERY_CITY``.
         anchor: Text that a business's categories must contain. As a whole label it says nothing
             about taste, so it is not used as a feature.
         min_review_count: Lowest review count on a listing that makes it established.
@@ -64,6 +65,7 @@ class AlsSettings:
 
 DEFAULT_ALS = AlsSettings()
 IMPLICIT_ALS = AlsSettings(factors=10, reg=2.0, iterations=10, confidence=5.0)
+PENALTY_SWEEP = tuple(AlsSettings(reg=reg) for reg in (0.1, 0.25, 0.5))
 TUNING_GRID = tuple(
     AlsSettings(factors=factors, reg=reg)
     for factors in (20, 30, 40, 50, 60, 70)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.operators.joins import lookup_join
-from forkcast.operators.materialize import Size, measuring, with_size
+from forkcast.operators.materialize import Size, size_of, with_size, write_table
 from forkcast.operators.ranking import first_per_group
 from forkcast.session import concurrently, new_folder
 from forkcast.sources.files import Folder
@@ -148,10 +148,9 @@ class Store:
             rows = self._scan(table, absorbed).unionByName(rows)
             rows = _newest(rows, table) if table.keys else rows
         new = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows, size = measuring(rows)
-        rows.write.parquet(f"{self.root}/{new}")
+        size = size_of(write_table(rows, f"{self.root}/{new}"))
         kept = {folder: its for folder, its in table.folders.items() if folder not in absorbed}
-        return replace(table, folders={**kept, new: generation}, size=asdict(size()))
+        return replace(table, folders={**kept, new: generation}, size=asdict(size))
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]

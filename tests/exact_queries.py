@@ -44,6 +44,7 @@ BATCH = {
     content.content_recommend_by_city: content_sql.TOP_USER_LIST_BY_CITY,
     content.content_recommend_all_users: content_sql.ALL_USER_LISTS,
     content.content_serve_requests: content_sql.SERVED_REQUESTS,
+    content.serve_requests_with_fallback: content_sql.SERVED_WITH_FALLBACK,
     content.recommended_category_mix: content_sql.CATEGORY_MIX,
     content.explain_recommendations: content_sql.EXPLANATIONS,
     content.recommendation_exposure: content_sql.EXPOSURE,

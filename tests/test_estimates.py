@@ -10,7 +10,8 @@ import pytest
 from forkcast.plans import content, content_sql, evaluation, similarity, supervised
 from forkcast.plans.shared_sql import CONTENT, LEADING_SPACE, bucket
 from forkcast.sources.store import Store
-from tests.support import add_file, assert_same, rmse, run_sql, sql_frame
+from tests.odd_rows import business, review
+from tests.support import add_file, assert_same, rmse, run_sql, sql_frame, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,16 @@ def test_category_reach_is_within_five_percent(spark, data_dir):
     assert ((both.n_users - both.exact).abs() <= 0.05 * both.exact).all()
 
 
+def test_a_large_reach_is_close_and_ignores_repeats(spark, tmp_path):
+    write_rows(tmp_path, "businesses", [business(str(place), "Pizza") for place in range(3)])
+    estimates = set()
+    for users in (range(80_000), range(79_999, 0, -2)):
+        visits = [review(str(user), str(turn % 3), 4) for turn, user in enumerate(users)]
+        write_rows(tmp_path, "reviews", visits)
+        estimates.add(similarity.approx_category_reach(spark, str(tmp_path)).first().n_users)
+    assert list(estimates) == [pytest.approx(80_000, rel=0.05)]
+
+
 def test_error_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
     errors = sql_frame(data_dir, f"WITH {CONTENT} SELECT rating, abs(error) AS error FROM scored")
     found = evaluation.approx_error_quantiles(spark, data_dir).collect()

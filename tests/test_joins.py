@@ -101,6 +101,11 @@ def test_materializing_measures_nested_values(spark, as_table):
     assert size_of(materialize(frame.limit(0), as_table)) == Size(0, {"a.b": 0, "m": 0})
 
 
+def test_sizes_are_counted_again_if_spark_never_reports_them(spark, monkeypatch):
+    monkeypatch.setattr("forkcast.operators.materialize._REPORT_WAIT_SECONDS", 0)
+    assert size_of(materialize(spark.range(5))) == Size(5, {"id": 40})
+
+
 def test_a_projection_keeps_a_size_only_where_it_is_certain(spark):
     kept = materialize(spark.range(2).selectExpr("'abc' AS text", "'unused' AS other"))
     assert size_of(project(kept, "text AS t", "length(text) AS n")) == Size(2, {"t": 22, "n": 16})

@@ -127,6 +127,15 @@ def test_no_member_of_a_group_scores_above_its_bound(draw, scoring, count, vocab
         assert best <= scoring.above or round(best * 1e6) <= bound
 
 
+def test_nearly_parallel_unit_vectors_find_their_exact_neighbours():
+    directions = np.random.default_rng(0).normal([1, -1, 1], 0.02, (600, 3))
+    vectors = [(f"v{n}", {}, (v / np.linalg.norm(v)).tolist()) for n, v in enumerate(directions)]
+    k, excluded = defaultdict(lambda: 10), {vector[0]: {vector[0]} for vector in vectors}
+    block = Block(as_batch(vectors, "candidate"), DENSE, learn_boxes)
+    found = block.search(pa.table(as_probes(vectors[:60], k, excluded)))
+    assert_rows(found.select(range(4)), every_pair(DENSE, vectors[:60], vectors, k, excluded))
+
+
 def test_most_of_a_large_block_is_never_scored():
     draw = random.Random(0)
     candidates = make_vectors(draw, 30_000, "c", vocabulary=100)
