@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The share of ratings to train on, the seed that picks them, and the cross-validation folds.
 TRAINING_PERCENT = 80
 SPLIT_SEED = 42
 FOLDS = 5

@@ -115,7 +115,8 @@ def prepare_ratings(
     restaurants = materialize(restaurants)
     if not size_of(restaurants).rows:
         _log.warning("No business belongs to %a. Is the city spelled as in the catalog?", market)
-    all_ratings = ratings_of(restaurants, reviews, market.scope, keep)
+    # A market may keep a sliver of each partition of the log, so what is left is regrouped by size.
+    all_ratings = ratings_of(restaurants, reviews, market.scope, keep).hint("rebalance")
     all_ratings = materialize(all_ratings.withColumn("is_training", in_training_share("review_id")))
     users = materialize(count_ratings(all_ratings, market.user_key))
     ratings = _of_active(all_ratings, users, market)

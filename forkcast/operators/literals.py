@@ -1,5 +1,6 @@
-"""Small constant tables, such as the fixed rows of a report."""
+"""Small constants, such as the fixed rows of a report."""
 
+import json
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -8,6 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def constant_array(numbers: Sequence[int | None]) -> str:
+    """SQL for an array of longs. As one literal it stays cheap to plan at thousands of elements."""
+    return f"from_json('{json.dumps(numbers)}', 'array<long>')"
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A table that lives in the query plan, so that reading it starts no Python worker."""
     columns = StructType.fromDDL(schema)

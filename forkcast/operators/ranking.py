@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forkcast.operators.literals import constant_array
 from forkcast.operators.materialize import materialize, project
 
 # monotonically_increasing_id() is the partition number above this many bits of row number.
@@ -45,5 +46,5 @@ def number_rows(
     earlier = range(ordered.rdd.getNumPartitions() - 1)
     counts = dict(ordered.groupBy(F.expr(partition)).count().collect()) if earlier else {}
     starts = list(accumulate((counts.get(number, 0) for number in earlier), initial=start))
-    number = f"from_json('{starts}', 'array<long>')[{partition}] + _id % {2**_ROW_BITS}"
+    number = f"{constant_array(starts)}[{partition}] + _id % {2**_ROW_BITS}"
     return project(ordered, *frame.columns, f"int({number}) AS {name}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkcast.operators.arrays import chunks, dense_matrix, list_column, list_entries, one_batch
-from forkcast.operators.joins import lookup_join
+from forkcast.operators.literals import constant_array
 from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.ranking import number_rows
 from forkcast.operators.search.block import Block
@@ -33,6 +33,7 @@ MAX_GROUPS = 4096
 _MIN_SAMPLE_ROWS = 8192
 _MIN_BATCH_ROWS = 1024
 _CANDIDATES_PER_BATCH_ROW = 16
+_MAX_DIRECT_COPIES = 16
 # A query that wants more matches than this takes up several places in its batch.
 _MATCHES_PER_BATCH_ROW = 64
 
@@ -105,27 +106,28 @@ class BlockIndex:
         routed = queries.mapInArrow(choose, _extended(queries, "blocks array<long>"))
         return routed.where("size(blocks) > 0")
 
-    def scan(self, probes: DataFrame, blocks: DataFrame) -> DataFrame:
-        """Search each probe's ``block``. Both sides say into how many ``batches`` it is spread."""
-        probes = probes.selectExpr("*", "pmod(xxhash64(query), batches) AS batch").drop("batches")
-        every_batch = "explode(sequence(0L, batches - 1)) AS batch"
-        blocks = blocks.selectExpr("block AS number", every_batch, "content")
+    def spread(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Deal each block's probes into a ``batch``, and make a copy of the block for each.
+
+        One count per block is collected, and the number of blocks is capped.
+        """
+        places = f"ceil(least(k, {self.block_rows}) / {_MATCHES_PER_BATCH_ROW})"
+        batches = F.expr(f"least(sum({places}) DIV {self.batch_rows} + 1, count(*)) AS batches")
+        demand = dict(probes.groupBy("block").agg(batches).collect())
+        by_block = [demand.get(block) for block in range(max(demand, default=0) + 1)]
+        needed = F.expr(f"get({constant_array(by_block)}, int(block))")
+        batched = probes.withColumn("batch", F.pmod(F.xxhash64("query"), needed))
+        most = max(demand.values(), default=0)
+        return batched, _copies(self.blocks.withColumn("batches", needed), most)
+
+    def scan(self, probes: DataFrame, copies: DataFrame) -> DataFrame:
+        """Search each batch of probes in its copy of the block."""
         terms = ", ".join(f"{name}_score double" for name in self.scoring.columns)
         schema = f"""query {probes.schema["query"].dataType.simpleString()}, rank int,
             candidate {self.id_type}, score double, {terms}, k int, optimism double"""
-        together = probes.groupBy("block", "batch").cogroup(blocks.groupBy("number", "batch"))
+        together = probes.groupBy("block", "batch").cogroup(copies.groupBy("number", "batch"))
         return together.applyInArrow(_search_block, schema)
 
-    def spread(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Add to the probes, and to the blocks they visit, the ``batches`` that a block needs."""
-        places = f"ceil(least(k, {self.block_rows}) / {_MATCHES_PER_BATCH_ROW})"
-        batches = F.expr(f"least(sum({places}) DIV {self.batch_rows} + 1, count(*)) AS batches")
-        if self.directory is None:
-            needed = F.lit(probes.agg(batches).first().batches or 1).cast("long")
-            return probes.withColumn("batches", needed), self.blocks.withColumn("batches", needed)
-        demand = materialize(probes.groupBy("block").agg(batches))
-        return lookup_join(probes, demand, ["block"]), lookup_join(self.blocks, demand, ["block"])
-
 
 def build_index(candidates: DataFrame, scoring: Scoring, learn: GroupingLearner) -> BlockIndex:
     """Index materialized candidates. More than a block's worth are grouped by similarity first."""
@@ -190,6 +192,17 @@ def _directory(placed: DataFrame, outliner: Outliner) -> Directory:
     )
 
 
+def _copies(blocks: DataFrame, most_batches: int) -> DataFrame:
+    """One row per block and batch. Many copies are made by relay, so no task writes them all."""
+    first, step = "0L", "1L"
+    if most_batches > _MAX_DIRECT_COPIES:
+        first, step = "relay", "ceil(sqrt(batches))"
+        relays = blocks.selectExpr("*", f"explode(sequence(0L, {step} - 1)) AS relay")
+        blocks = relays.repartition("block", "relay")
+    every_batch = f"explode(sequence({first}, batches - 1, {step})) AS batch"
+    return blocks.selectExpr("block AS number", every_batch, "content")
+
+
 def _search_block(probes: pa.Table, block: pa.Table) -> pa.Table:
     if not len(probes) or not len(block):
         return pa.table({})

@@ -78,7 +78,6 @@ def top_matches(
     )
     if approximation and not approximation.pays_off(size_of(queries).rows):
         approximation = None
-    queries = queries.where("k > 0")
 
     index = build_index(candidates, scoring, learn_clusters if approximation else learn_boxes)
     if exclude is not None:
@@ -112,13 +111,14 @@ class _Search:
 
     def run(self, queries: DataFrame) -> DataFrame:
         """The queries' lists. A single block needs no routing and no merging."""
+        queries = queries.where("k > 0")
         if self.index.directory:
             return self._run_in_passes(queries)
         return self._scan(queries.selectExpr("*", "double(NULL) AS bar", "0L AS block"))
 
     def calibrate(self, queries: DataFrame, goal: Approximation) -> float:
-        """The lowest optimism that meets the goal on a pseudo-random pilot of the queries."""
-        pilot = queries.orderBy(F.xxhash64("query")).limit(goal.pilot_queries)
+        """The lowest optimism that meets the goal on a pilot of the materialized queries."""
+        pilot = queries.sample(goal.pilot_queries / size_of(queries).rows, seed=0)
         trials = pilot.withColumn("optimism", F.explode(F.lit(list(_OPTIMISMS_TO_TRY))))
         lists = self.run(trials)
         standard = "min(IF(optimism = 1, score, NULL)) OVER (PARTITION BY query)"

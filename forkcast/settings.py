@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# The ends of the rating scale, and the rating above which a review counts as a like.
 LOWEST_RATING = 1
 HIGHEST_RATING = 5
 LIKE_ABOVE = 2
+# How many restaurants a user is shown, and how many a report on their list covers.
 LIST_LENGTH = 10
 REPORT_LENGTH = 20
 
@@ -64,8 +66,11 @@ class AlsSettings:
 
 
 DEFAULT_ALS = AlsSettings()
+# Chosen by validation within the training ratings. A penalty near 1 + confidence zeroes the model.
 IMPLICIT_ALS = AlsSettings(factors=10, reg=2.0, iterations=10, confidence=5.0)
+# A quick look at how much the penalty matters.
 PENALTY_SWEEP = tuple(AlsSettings(reg=reg) for reg in (0.1, 0.25, 0.5))
+# The vector lengths and penalties that the end-to-end job chooses from.
 TUNING_GRID = tuple(
     AlsSettings(factors=factors, reg=reg)
     for factors in (20, 30, 40, 50, 60, 70)

@@ -22,6 +22,7 @@ def spark():
             "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "2",
             "spark.default.parallelism": "2",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",

@@ -177,6 +177,16 @@ def test_a_huge_set_of_identical_vectors_is_visited_at_its_start_only(spark, clu
     assert index.route(query, width=100).isEmpty()
 
 
+@pytest.mark.parametrize("queries", [30, 1000])
+def test_a_busy_block_is_copied_once_for_each_batch(spark, cluster_scale, queries):
+    one = spark.range(1).selectExpr("string(id) AS candidate", "array(1D) AS factors")
+    index = build_index(materialize(one), DENSE, learn_boxes)
+    probes, copies = index.spread(spark.range(queries).selectExpr("id query", "1 k", "0L block"))
+    batches = [(batch,) for batch in range(queries // index.batch_rows + 1)]
+    assert_rows(copies.select("batch"), batches)
+    assert_rows(probes.select("batch").distinct(), batches)
+
+
 def test_an_approximate_search_meets_its_goal_with_true_scores(spark):
     vectors = make_vectors(random.Random(2), 1700, "v", vocabulary=40, length=14, twin_share=0)
     frame = literal_rows(spark, vectors, f"id string, {VECTORS}")
