@@ -55,7 +55,8 @@ def similar_by_fans(likes: DataFrame, k: int) -> DataFrame:
         pairs = _pairs(likes, items.selectExpr("item", "(id, n_fans) AS card"), busy, slice_likes)
 
     shared = " + ".join(["sum(fans)", *(f"bit_count(a.{word} & b.{word})" for word in words)])
-    scored = pairs.groupBy("a", "b").agg(F.expr(f"{shared} AS n_shared")).selectExpr(
+    counted = pairs.groupBy("a", "b").agg(F.expr(f"{shared} AS n_shared"))
+    scored = counted.selectExpr(
         "stack(2, a.id, b.id, b.id, a.id) AS (id, other_id)",
         "n_shared",
         "n_shared / sqrt(double(a.n_fans) * b.n_fans) AS similarity",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.operators.literals import constant_array
-from forkcast.operators.materialize import materialize, project
+from forkcast.operators.materialize import materialize, project, size_of
 
 # monotonically_increasing_id() is the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -42,6 +42,8 @@ def number_rows(
     collected, to work out where each partition's numbers begin.
     """
     ordered = materialize(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    if start + size_of(ordered).rows > 2**31:
+        raise OverflowError(f"There are too many rows for {name} to fit in 32 bits.")
     partition = f"int(shiftright(_id, {_ROW_BITS}))"
     earlier = range(ordered.rdd.getNumPartitions() - 1)
     counts = dict(ordered.groupBy(F.expr(partition)).count().collect()) if earlier else {}

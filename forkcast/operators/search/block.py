@@ -46,13 +46,13 @@ class _Found(NamedTuple):
 class _SparseRows(NamedTuple):
     """A few vectors, over only the ``dimensions`` that they use."""
 
-    count: int
+    length: int
     dimensions: np.ndarray
     slots: np.ndarray
     values: np.ndarray
 
     def products(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((len(self.dimensions), self.count))
+        matrix = np.zeros((len(self.dimensions), self.length))
         matrix.flat[self.slots] = self.values
         return queries.take(rows[:, None] * queries.shape[1] + self.dimensions) @ matrix
 
@@ -106,6 +106,7 @@ class Block:
         handicaps = np.array([self._handicaps[cell].min() for cell in self._cells])
         hope, priority = prospects(self._outliner, self._summaries, probes)
         hope, priority = hope - handicaps, priority - handicaps
+        # A bar from another block is lowered by a level, so that ties with it reach the merge.
         bar = level(probes["bar"].fill_null(-np.inf).to_numpy()) - 1
         lists = _Found.nothing(len(queries))
         for width in (*_PASS_WIDTHS, None):
@@ -126,7 +127,12 @@ class Block:
         return self._report(lists, probes)
 
     def _scan_cell(
-        self, cell: int, rows: np.ndarray, queries: list, bar: np.ndarray, depth: np.ndarray
+        self,
+        cell: int,
+        rows: np.ndarray,
+        queries: list[np.ndarray],
+        bar: np.ndarray,
+        depth: np.ndarray,
     ) -> _Found:
         """The vectors of a cell that beat the bar of the queries in ``rows``."""
         products = [part.products(side, rows) for part, side in zip(self._matrices[cell], queries)]
@@ -193,7 +199,9 @@ class Block:
         return np.array([numbers.setdefault(content, len(numbers)) for content in zip(*contents)])
 
 
-def _form_cells(vectors: pa.RecordBatch, outliner: Outliner, learn: GroupingLearner) -> list:
+def _form_cells(
+    vectors: pa.RecordBatch, outliner: Outliner, learn: GroupingLearner
+) -> list[np.ndarray]:
     """Row numbers by cell. The square root balances bounds to compute against cells to scan."""
     groups = math.ceil(min(len(vectors) / _MIN_CELL_ROWS, 3 * math.sqrt(len(vectors))))
     stride = max(len(vectors) // (groups * SAMPLE_ROWS_PER_GROUP), 1)

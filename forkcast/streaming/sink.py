@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from forkcast.operators.literals import literal_rows
 from forkcast.operators.materialize import materialize, size_of
 from forkcast.session import configured
+from forkcast.sources.files import Folder
 from forkcast.sources.store import Store, Write
 
 # State is never expired, so it is kept on disk, and only its changes are uploaded per batch.
@@ -31,6 +32,9 @@ def catch_up(
     The batch's number is part of its commit. After a stop between that commit and Spark's own, the
     batch is replayed to rebuild Spark's state, and its writes are skipped.
     """
+    spark, progress = stream.sparkSession, f"{store.root}/_stream"
+    if "batch_id" in store.notes and not Folder(spark, progress).exists("metadata"):
+        raise FileNotFoundError(f"{progress} is gone, so what the tables hold cannot be resumed.")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
@@ -39,8 +43,7 @@ def catch_up(
             store.commit(writes_for(batch), {"batch_id": batch_id})
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    writer = writer.option("checkpointLocation", f"{store.root}/_stream").trigger(availableNow=True)
-    spark = stream.sparkSession
+    writer = writer.option("checkpointLocation", progress).trigger(availableNow=True)
     with configured(spark, {key: spark.conf.get(key, value) for key, value in _STATE.items()}):
         query = writer.start()
     query.awaitTermination()

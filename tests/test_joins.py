@@ -73,6 +73,8 @@ def test_numbers_run_on_across_partitions(spark):
         numbered = number_rows(ids, [F.desc("value")], "number", start=10)
     assert_rows(numbered, [(value, 509 - value) for value in range(500)])
     assert number_rows(ids.where("value < 0"), ["value"], "number").isEmpty()
+    with pytest.raises(OverflowError):
+        number_rows(ids, ["value"], "number", start=2**31 - 499)
 
 
 def test_the_user_index_agrees_with_mllib(spark):

@@ -92,6 +92,12 @@ def test_a_restart_keeps_the_model_that_the_stream_began_with(spark, data_dir, t
     assert_same(site.run(spark, query), run_sql(data_dir, STREAMING[query]))
 
 
+def test_tables_without_their_progress_are_not_resumed(spark, data_dir, tmp_path):
+    Store(spark, str(tmp_path)).commit({}, {"batch_id": 3})
+    with pytest.raises(FileNotFoundError, match="cannot be resumed"):
+        reviews.stream_review_ingest(spark, data_dir, str(tmp_path))
+
+
 def test_a_stream_may_start_before_any_file_arrives(spark, data_dir, tmp_path, cluster_scale):
     query = users.stream_taste_profiles
     site = Site(data_dir, tmp_path, ARRIVING[query])
