@@ -1,9 +1,9 @@
 """Compute a DataFrame once, keep it in the shared folder, and know how large it is."""
 
 import json
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Thread
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation
@@ -98,19 +98,18 @@ def _keep_measured(frame: DataFrame, keep: Callable[[DataFrame], DataFrame]) ->
     totals = F.expr(f"to_json(array(count(*), {', '.join(sums)})) AS totals")
     counters = Observation()
     kept = keep(frame.observe(counters, totals))
-    counted = counters.get["totals"] if _is_reported(counters) else kept.agg(totals).first().totals
+    counted = _report(counters).get("totals") or kept.agg(totals).first().totals
     rows, *columns = (total or 0 for total in json.loads(counted))
     return with_size(kept, Size(rows, dict(zip(frame.columns, columns))))
 
 
-def _is_reported(counters: Observation) -> bool:
-    """Counts come over Spark's listener bus, which drops events when busy. Never wait for ever."""
-    report, deadline = counters._jo.future(), time.monotonic() + _REPORT_WAIT_SECONDS
-    while time.monotonic() < deadline:
-        if report.isCompleted():
-            return True
-        time.sleep(0.002)
-    return False
+def _report(counters: Observation) -> dict:
+    """The observed values, or none: they come over a listener bus that drops events when busy."""
+    values = {}
+    waiting = Thread(target=lambda: values.update(counters.get), daemon=True)
+    waiting.start()
+    waiting.join(_REPORT_WAIT_SECONDS)
+    return values
 
 
 def _quoted(name: str) -> str:
@@ -130,6 +129,8 @@ def _bytes(value: str, kind: T.DataType) -> str:
         variable = f"{keys} + {_bytes(f'map_values({value})', T.ArrayType(kind.valueType))}"
     elif isinstance(kind, T.StructType):
         variable = " + ".join(_bytes(f"{value}.{_quoted(f.name)}", f.dataType) for f in kind)
-    else:
+    elif isinstance(kind, (T.StringType, T.BinaryType)):
         variable = f"octet_length({value})"
+    else:
+        variable = f"octet_length(string({value}))"
     return f"{_SLOT_BYTES}L + coalesce({variable}, 0)"

@@ -33,20 +33,28 @@ def first_per_group(
     return top_per_group(frame, keys, order, 1, "_first").drop("_first")
 
 
-def number_rows(
-    frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
-) -> DataFrame:
-    """Number all rows in ``order`` without gaps, as a 32-bit column. The result is materialized.
+def position_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows in ``order`` from 0 without gaps. The result is materialized.
 
     Rows are range-partitioned and counted within their partition. Only one count per partition is
-    collected, to work out where each partition's numbers begin.
+    collected, to work out where each partition's numbers begin. Rows that tie go by the partition
+    they came from, so even a huge tie is spread over tasks.
     """
-    ordered = materialize(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    if start + size_of(ordered).rows > 2**31:
-        raise OverflowError(f"There are too many rows for {name} to fit in 32 bits.")
+    spread = frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    ordered = materialize(spread.drop("_origin").withColumn("_id", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_id, {_ROW_BITS}))"
     earlier = range(ordered.rdd.getNumPartitions() - 1)
     counts = dict(ordered.groupBy(F.expr(partition)).count().collect()) if earlier else {}
-    starts = list(accumulate((counts.get(number, 0) for number in earlier), initial=start))
+    starts = list(accumulate((counts.get(number, 0) for number in earlier), initial=0))
     number = f"{constant_array(starts)}[{partition}] + _id % {2**_ROW_BITS}"
-    return project(ordered, *frame.columns, f"int({number}) AS {name}")
+    return project(ordered, *frame.columns, f"{number} AS {name}")
+
+
+def number_rows(
+    frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+) -> DataFrame:
+    """Like :func:`position_rows`, but from ``start`` and as a 32-bit column."""
+    numbered = position_rows(frame, order, name)
+    if start + size_of(numbered).rows > 2**31:
+        raise OverflowError(f"There are too many rows for {name} to fit in 32 bits.")
+    return project(numbered, *frame.columns, f"int({start} + {name}) AS {name}")
