@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.llm.decontamination import measure_overlap
+from forkcast.llm.line_templates import remove_template_lines
+from forkcast.llm.near_duplicates import link_documents
 from forkcast.llm.packing import cut_documents, pack_pieces
 from forkcast.llm.phrase_index import PhraseIndex
 from forkcast.llm.quality import judge_documents
 from forkcast.llm.secret_scan import SHAPES, scan_secrets
 from forkcast.llm.sharding import Ring, assign_shards
+from forkcast.llm.token_counts import count_tokens
 from forkcast.operators.materialize import materialize
 
 CORPUS_RING = Ring(shards=24)
@@ -48,6 +51,11 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return link_documents(read_corpus(spark, data_dir))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, with its ``source`` as the host.
 
@@ -83,6 +91,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens under the unigram model of the default SentencePiece vocabulary."""
+    documents = read_corpus(spark, data_dir).select("doc_id", "lang", "source", "text")
+    return count_tokens(documents).drop("text")
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs across documents."""
+    return remove_template_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
 
