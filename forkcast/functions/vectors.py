@@ -1,7 +1,9 @@
 """Vectors in columns: dense ones are arrays, sparse ones are maps from a label to its weight."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,14 @@ def collect_map(key: str, value: str) -> Column:
     return F.expr(f"map_from_entries(sort_array(collect_list(struct({key}, {value}))))")
 
 
+def sum_arrays(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The element-wise sum of an array column per key. Spark adds up before it shuffles."""
+    elements = frame.selectExpr(*keys, f"posexplode({column}) AS (position, value)")
+    sums = elements.groupBy(*keys, "position").agg(F.sum("value").alias("value"))
+    in_order = F.expr(f"sort_array(collect_list((position, value))).value AS {column}")
+    return sums.groupBy(*keys).agg(in_order)
+
+
 def to_dense(entries: str, length: int) -> Column:
     """An array from a map keyed by ascending position, with a run of zeros in every gap."""
     keys = f"map_keys({entries})"

@@ -11,7 +11,7 @@ from forkcast.functions.metrics import best_first
 from forkcast.operators.joins import lookup_join, scope_join
 from forkcast.operators.materialize import materialize, project
 from forkcast.operators.ranking import top_per_group
-from forkcast.operators.search import Approximation, Scoring, Term, top_matches
+from forkcast.operators.search import Scoring, Term, top_matches
 from forkcast.settings import LIST_LENGTH
 
 
@@ -72,18 +72,18 @@ class Recommender(ABC):
         return top_per_group(self.score_unseen(seen), self.user_key, order, k)
 
     def recommend(
-        self,
-        seen: DataFrame,
-        k: int | str = LIST_LENGTH,
-        approximation: Approximation | None = None,
+        self, seen: DataFrame, k: int | str = LIST_LENGTH, tolerance: float = 0.0
     ) -> DataFrame:
-        """Every user's ``k`` best restaurants, apart from the pairs in ``seen``."""
+        """Every user's ``k`` best restaurants in their scope, apart from the pairs in ``seen``.
+
+        With a ``tolerance``, a prediction may lie that far below the last one of the exact list.
+        """
         ids = ("user_id", "business_id")
-        return self._search(self.users, self.restaurants, ids, seen, k, approximation)
+        return self._search(self.users, self.restaurants, ids, seen, k, tolerance)
 
     def audience(self, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Every restaurant's ``k`` best users, apart from the pairs in ``seen``."""
-        return self._search(self.restaurants, self.users, ("business_id", "user_id"), seen, k, None)
+        return self._search(self.restaurants, self.users, ("business_id", "user_id"), seen, k, 0.0)
 
     def _search(
         self,
@@ -92,13 +92,13 @@ class Recommender(ABC):
         ids: tuple[str, str],
         seen: DataFrame,
         k: int | str,
-        approximation: Approximation | None,
+        tolerance: float,
     ) -> DataFrame:
-        if self.scope:
-            raise ValueError("Lists for all users are made for one city at a time.")
         scoring = Scoring((self.term,))
-        found = top_matches(queries, candidates, ids, scoring, k, seen, approximation=approximation)
-        return found.selectExpr(ids[0], "rank", ids[1], "score AS prediction")
+        found = top_matches(
+            queries, candidates, ids, scoring, k, seen, tolerance=tolerance, scope=self.scope
+        )
+        return found.selectExpr(*self.scope, ids[0], "rank", ids[1], "score AS prediction")
 
 
 def nearest_neighbours(
@@ -107,7 +107,7 @@ def nearest_neighbours(
     column: str,
     k: int = LIST_LENGTH,
     above: float = float("-inf"),
-    approximation: Approximation | None = None,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """For each unit vector, the ``k`` others (``similar_id``) of highest cosine ``similarity``."""
     vectors = materialize(vectors)
@@ -118,6 +118,6 @@ def nearest_neighbours(
         Scoring((Term(column, low=-1.0, high=1.0),), above),
         k,
         exclude_self=True,
-        approximation=approximation,
+        tolerance=tolerance,
     )
     return found.selectExpr(key, "rank", "similar_id", "score AS similarity")

@@ -1,7 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays, for use inside tasks."""
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +10,6 @@ _MAX_CHUNK_ROWS = 4096
 _MAX_CHUNK_VALUES = 2**22
 
 
-class MapEntries(NamedTuple):
-    """The entries of a map column, each with the number of the row that holds it."""
-
-    rows: np.ndarray
-    keys: pa.Array
-    values: np.ndarray
-
-
 def one_batch(table: pa.Table) -> pa.RecordBatch:
     """A table that has rows, as one contiguous batch."""
     return table.combine_chunks().to_batches()[0]
@@ -37,14 +28,6 @@ def list_entries(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return pc.list_parent_indices(column).to_numpy(), column.flatten()
 
 
-def map_entries(column: pa.MapArray) -> MapEntries:
-    """Every entry of a map column."""
-    offsets = column.offsets.to_numpy()
-    span = slice(offsets[0], offsets[-1])
-    rows = np.repeat(np.arange(len(column)), np.diff(offsets))
-    return MapEntries(rows, column.keys[span], column.items[span].to_numpy())
-
-
 def dense_matrix(column: pa.ListArray) -> np.ndarray:
     """A column of equally long lists as a matrix of doubles."""
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
@@ -52,20 +35,16 @@ def dense_matrix(column: pa.ListArray) -> np.ndarray:
 
 def sparse_matrix(column: pa.MapArray, labels: pa.Array) -> np.ndarray:
     """A map column as a matrix with one column per given label. Other keys are ignored."""
-    rows, keys, values = map_entries(column)
-    positions = pc.index_in(keys, labels).fill_null(-1).to_numpy()
+    offsets = column.offsets.to_numpy()
+    entries = slice(offsets[0], offsets[-1])
+    rows = np.repeat(np.arange(len(column)), np.diff(offsets))
+    positions = pc.index_in(column.keys[entries], labels).fill_null(-1).to_numpy()
     known = positions >= 0
     matrix = np.zeros((len(column), len(labels)))
-    matrix[rows[known], positions[known]] = values[known]
+    matrix[rows[known], positions[known]] = column.items[entries].to_numpy()[known]
     return matrix
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to length one. A zero row stays zero."""
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(norms > 0, norms, 1)
-
-
 def list_column(rows: np.ndarray, values: np.ndarray, length: int) -> pa.ListArray:
     """A list column of ``length`` rows from values and their ascending row numbers."""
     offsets = np.searchsorted(rows, np.arange(length + 1)).astype(np.int32)

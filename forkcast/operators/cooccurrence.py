@@ -1,30 +1,25 @@
 """Exact nearest neighbours of items by the cosine of their sets of fans.
 
 Counting shared fans pair by pair is cheap for ordinary users and quadratic for one who likes a
-large part of the catalog. Those *prolific* users are never paired up. Each item carries them as a
-few words of bits instead, and a vector search finds its best neighbours through them alone.
+large part of the catalog. Those *prolific* users are never paired up, however many there are. Each
+item lists them instead, and a vector search finds its best neighbours through them alone.
 
 Nothing is lost. A true neighbour either shares an ordinary fan with the item, or scores through
 prolific fans only. In the second case it is among the search's results, because every item ahead of
 it there stays ahead once ordinary fans are added.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.functions.metrics import best_first
+from forkcast.functions.metrics import LEVELS_PER_UNIT, best_first
 from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.ranking import number_rows, top_per_group
 from forkcast.operators.search import Scoring, Term, top_matches
-from forkcast.session import concurrently
 from forkcast.settings import PROLIFIC_LIKES
 
-# Bits that an item carries. Busy users beyond this many are paired up, in slices.
-MAX_PROLIFIC_USERS = 255
-_WORD_BITS = 64
+_NORMS = "sqrt(double(n_fans) * other_n_fans)"
 
 
 def similar_by_fans(likes: DataFrame, k: int) -> DataFrame:
@@ -33,69 +28,51 @@ def similar_by_fans(likes: DataFrame, k: int) -> DataFrame:
     Returns:
         ``item``, ``rank``, ``other``, ``n_shared`` and ``similarity``.
     """
-    spark = likes.sparkSession
-    slice_likes = PROLIFIC_LIKES.get(spark)
     likes = materialize(likes.select("fan", "item").distinct())
-    fan_counts = likes.groupBy("item").agg(F.expr("count(*) AS n_fans"))
-    items, busy = concurrently(
-        spark,
-        lambda: number_rows(fan_counts, ["item"], "id"),
-        lambda: materialize(likes.groupBy("fan").count().where(f"count > {slice_likes}")),
-    )
-
-    if size_of(busy).rows:
-        busiest = busy.orderBy(F.desc("count"), "fan").limit(MAX_PROLIFIC_USERS).select("fan")
-        prolific = number_rows(busiest, ["fan"], "bit")
-        words = [f"word{n}" for n in range(math.ceil(size_of(prolific).rows / _WORD_BITS))]
-        cards = _cards_with_bits(items, lookup_join(likes, prolific, ["fan"]), words)
-        ordinary = _pairs(lookup_join(likes, prolific, ["fan"], "anti"), cards, busy, slice_likes)
-        pairs = ordinary.union(_pairs_through_prolific_fans(cards, k))
-    else:
-        words = []
-        pairs = _pairs(likes, items.selectExpr("item", "(id, n_fans) AS card"), busy, slice_likes)
-
-    shared = " + ".join(["sum(fans)", *(f"bit_count(a.{word} & b.{word})" for word in words)])
-    counted = pairs.groupBy("a", "b").agg(F.expr(f"{shared} AS n_shared"))
-    scored = counted.selectExpr(
-        "stack(2, a.id, b.id, b.id, a.id) AS (id, other_id)",
-        "n_shared",
-        "n_shared / sqrt(double(a.n_fans) * b.n_fans) AS similarity",
-    )
+    busy = likes.groupBy("fan").count().where(f"count > {PROLIFIC_LIKES.get(likes.sparkSession)}")
+    prolific = number_rows(busy.select("fan"), ["fan"], "number")
+    marked = lookup_join(likes, prolific, ["fan"], "left")
+    fans = ("count(*) AS n_fans", "count(number) AS n_prolific", "collect_list(number) AS prolific")
+    items = number_rows(marked.groupBy("item").agg(*map(F.expr, fans)), ["item"], "id")
+
+    ordinary = lookup_join(marked.where("number IS NULL"), items, ["item"], take=["id"])
+    pairs = _shared_fans(ordinary.select("fan", "id"))
+    if size_of(prolific).rows:
+        contenders = _within_reach(pairs, items, k).union(_through_prolific_fans(items, k))
+        merged = contenders.groupBy("id", "other_id").agg(F.sum("n_shared").alias("n_shared"))
+        pairs = _with_both(merged, items, "prolific").selectExpr(
+            "id", "other_id", "n_shared + size(array_intersect(prolific, other_prolific)) AS n_shared"
+        )
+    scored = _with_both(pairs, items, "n_fans").withColumn("similarity", F.expr(f"n_shared / {_NORMS}"))
     best = top_per_group(scored, ["id"], best_first("similarity", "other_id"), k)
-    others = project(items, "id AS other_id", "item AS other")
-    named = lookup_join(best, others, ["other_id"], costly=True).join(items, "id")
-    return named.select("item", "rank", "other", "n_shared", "similarity")
-
-
-def _cards_with_bits(items: DataFrame, prolific_likes: DataFrame, words: list[str]) -> DataFrame:
-    """Each item's ``card`` holds all that scoring needs, so that no pair has to be joined again."""
-    masks = (
-        F.expr(f"bit_or(IF(bit DIV {_WORD_BITS} = {n}, shiftleft(1L, bit), 0)) AS {word}")
-        for n, word in enumerate(words)
-    )
-    marks = prolific_likes.groupBy("item").agg(F.expr("sort_array(collect_list(bit)) bits"), *masks)
-    marked = items.join(marks, "item", "left").fillna(0, words)
-    return materialize(marked.selectExpr("*", f"(id, n_fans, {', '.join(words)}) AS card"))
+    named = _with_both(best, items, "item")
+    return named.selectExpr("item", "rank", "other_item AS other", "n_shared", "similarity")
 
 
-def _pairs(likes: DataFrame, cards: DataFrame, busy: DataFrame, slice_likes: int) -> DataFrame:
-    """The cards ``a`` and ``b`` of two items, lower id first, once for each fan they share."""
-    carded = lookup_join(likes, cards, ["item"], take=["card"])
-    sized = lookup_join(carded, busy, ["fan"], "left", keys_from=likes).selectExpr(
-        "fan", "card", f"ceil(coalesce(count, 1) / {slice_likes}) AS slices"
-    )
-    scattered = sized.selectExpr("fan", "card AS a", "pmod(xxhash64(card.id), slices) AS slice")
-    replicated = sized.selectExpr("fan", "card AS b", "explode(sequence(0L, slices - 1)) AS slice")
+def _shared_fans(likes: DataFrame) -> DataFrame:
+    """``(id, other_id, n_shared)`` both ways, from the ``(fan, id)`` of users with few likes."""
     # The join multiplies its input, so its tasks must not be coalesced by the size of that input.
     tasks = int(likes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = scattered.repartition(tasks, "fan", "slice").join(replicated, ["fan", "slice"])
-    return joined.where("a.id < b.id").selectExpr("a", "b", "1 AS fans")
+    by_fan = likes.repartition(tasks, "fan")
+    pairs = by_fan.toDF("fan", "a").join(by_fan.toDF("fan", "b"), "fan").where("a < b")
+    counted = pairs.groupBy("a", "b").count()
+    return counted.selectExpr("stack(2, a, b, b, a) AS (id, other_id)", "count AS n_shared")
+
 
+def _within_reach(pairs: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The pairs that could be listed if they shared as many prolific fans as their counts allow."""
+    sized = materialize(_with_both(pairs, items, "n_fans", "n_prolific"))
+    assured = sized.selectExpr("id", f"n_shared / {_NORMS} AS bar")
+    bars = top_per_group(assured, ["id"], [F.desc("bar")], k).where(f"rank = {k}")
+    at_best = f"(n_shared + least(n_prolific, other_n_prolific)) / {_NORMS}"
+    barred = lookup_join(sized, bars, ["id"], "left", ["bar"])
+    return barred.where(f"{at_best} >= coalesce(bar, 0) - 1 / {LEVELS_PER_UNIT}").select(pairs.columns)
 
-def _pairs_through_prolific_fans(cards: DataFrame, k: int) -> DataFrame:
+
+def _through_prolific_fans(items: DataFrame, k: int) -> DataFrame:
     """The pairs that could be listed even if they share no ordinary fan."""
-    weights = "map_from_arrays(bits, array_repeat(1 / sqrt(n_fans), size(bits))) AS vector"
-    vectors = materialize(cards.where("bits IS NOT NULL").selectExpr("id", weights))
+    weights = "map_from_arrays(sort_array(prolific), array_repeat(1 / sqrt(n_fans), size(prolific)))"
+    vectors = materialize(items.where("n_prolific > 0").selectExpr("id", f"{weights} AS vector"))
     nearest = top_matches(
         vectors,
         project(vectors, "id AS other_id", "vector"),
@@ -104,6 +81,12 @@ def _pairs_through_prolific_fans(cards: DataFrame, k: int) -> DataFrame:
         k,
         exclude_self=True,
     )
-    others = project(cards, "id AS other_id", "card AS other")
-    both = lookup_join(nearest, others, ["other_id"], costly=True).join(cards, "id")
-    return both.selectExpr("least(card, other) AS a", "greatest(card, other) AS b", "0 AS fans")
+    return nearest.selectExpr("id", "other_id", "0L AS n_shared")
+
+
+def _with_both(pairs: DataFrame, items: DataFrame, *names: str) -> DataFrame:
+    """Attach columns of the item, and of the other item with the prefix ``other_``."""
+    pairs = materialize(pairs)
+    others = project(items, *(f"{name} AS other_{name}" for name in ("id", *names)))
+    with_own = lookup_join(pairs, items, ["id"], take=names)
+    return lookup_join(with_own, others, ["other_id"], keys_from=pairs)

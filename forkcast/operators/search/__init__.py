@@ -1,12 +1,11 @@
 """Top-k search by inner product between two tables of vectors, without forming their pairs.
 
-``index`` partitions the candidates into blocks of similar vectors, ``top_matches`` routes queries
-to the blocks that could matter and merges what they find, and ``block`` is the work of one task.
-``outlines``, ``grouping`` and ``bounds`` supply the upper bounds that let a whole block, or a part
-of one, be skipped.
+``cells`` sorts the candidates into cells of similar vectors and aggregates each cell's bounds.
+``top_matches`` routes queries to the cells that could matter and merges what they find there.
+``kernel`` holds the matrix arithmetic of one task.
 """
 
 from forkcast.operators.search.scoring import Scoring, Term
-from forkcast.operators.search.top_matches import Approximation, top_matches
+from forkcast.operators.search.top_matches import top_matches
 
-__all__ = ["Approximation", "Scoring", "Term", "top_matches"]
+__all__ = ["Scoring", "Term", "top_matches"]

@@ -1,12 +1,10 @@
-"""How a pair of rows is scored, and how scores are compared."""
+"""How a pair of rows is scored."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from forkcast.functions.metrics import LEVELS_PER_UNIT
-
 
 @dataclass(frozen=True)
 class Term:
@@ -42,24 +40,3 @@ class Scoring:
         """Scores from one array of inner products per term. Larger products never score less."""
         values = [term.apply(part) for term, part in zip(self.terms, products)]
         return values[0] if len(values) == 1 else sum(values) / len(values)
-
-    def levels(self, products: Sequence[np.ndarray]) -> np.ndarray:
-        """The :func:`level` of each score, or minus infinity for one that is no match."""
-        scores = self.score(products)
-        return np.where(scores > self.above, level(scores), -np.inf)
-
-
-def level(scores: np.ndarray) -> np.ndarray:
-    """Scores as whole numbers that are equal for tied scores.
-
-    Taking off a fraction that grows with the candidate's id gives a *key*: one number that orders
-    candidates as a list does.
-    """
-    return np.floor(scores * LEVELS_PER_UNIT + 0.5)
-
-
-def best_in_rows(keys: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
-    """A mask of each row's ``depth`` highest finite keys. A row's finite keys must all differ."""
-    width = keys.shape[1]
-    last = np.sort(keys, axis=1)[np.arange(len(keys)), np.maximum(width - depth, 0)]
-    return (keys >= last[:, None]) & (keys > -np.inf)

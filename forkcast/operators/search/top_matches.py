@@ -1,46 +1,36 @@
-"""The search itself: route queries to blocks, score them there, and merge what they find.
+"""The search itself: route queries to cells, score them there, and merge what they find.
 
-Each query first visits its most promising block. The last entry of the list it gets there is a bar
-that rules out every block whose upper bound is lower, and only the remaining blocks are visited.
-The result is exact, while the share of candidates scored falls as their number grows.
+Each query first visits its most promising cell. The last entry of the list it gets there is a bar
+that rules out every cell whose upper bound is lower, and later passes visit ever more of the cells
+that remain. A task holds one cell, or one page of bounds, and one batch of queries.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from forkcast.functions.metrics import best_first
+from forkcast.operators.arrays import chunks, one_batch
 from forkcast.operators.joins import lookup_join
+from forkcast.operators.literals import constant_array
 from forkcast.operators.materialize import materialize, project, size_of
-from forkcast.operators.search.grouping import learn_boxes, learn_clusters
-from forkcast.operators.search.index import MAX_GROUPS, BlockIndex, build_index
+from forkcast.operators.search.cells import Cells
+from forkcast.operators.search.kernel import choose_cells, scan_cell
 from forkcast.operators.search.scoring import Scoring
 from forkcast.session import concurrently
 
-# How many more blocks a query visits in each pass. The last pass takes all that still matter.
-_PASS_WIDTHS = (1, 15, 2 * MAX_GROUPS)
-_OPTIMISMS_TO_TRY = (0.1, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0)
-# A pilot asks the same query at several levels of optimism, so both identify a list.
-_LIST = ["query", "optimism"]
-
-
-@dataclass(frozen=True)
-class Approximation:
-    """When an approximate search is good enough.
-
-    An entry is good if its score is at most ``tolerance`` below the last entry of the exact list.
-    The search skips as much as it can while a ``share`` of entries stays good, as measured on
-    ``pilot_queries`` that are also answered exactly.
-    """
-
-    tolerance: float = 0.01
-    share: float = 0.96
-    pilot_queries: int = 400
-
-    def pays_off(self, queries: int) -> bool:
-        """Whether there are clearly more queries than the pilot itself would ask."""
-        return queries > 2 * self.pilot_queries * len(_OPTIMISMS_TO_TRY)
+# Each pass lets a query visit this many times the cells of the pass before.
+_WIDENING = 16
+_QUERIES_PER_CELL_ROW = 2
+_MAX_DIRECT_COPIES = 16
+# A query that wants more matches than this takes up several places in its batch.
+_MATCHES_PER_PLACE = 64
 
 
 def top_matches(
@@ -51,7 +41,8 @@ def top_matches(
     k: int | str,
     exclude: DataFrame | None = None,
     exclude_self: bool = False,
-    approximation: Approximation | None = None,
+    tolerance: float = 0.0,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Each query's ``k`` best candidates, by score to six decimals and then by id.
 
@@ -63,102 +54,155 @@ def top_matches(
         k: List length, as a number or as the name of a column of ``queries``.
         exclude: Pairs of ids that must not be listed. Repeats are fine.
         exclude_self: Never list a candidate for the query that has the same id.
-        approximation: Trade matches for time. Scores stay exact and lists keep their length. It is
-            ignored if there are too few queries to repay the pilot.
+        tolerance: Also skip the cells that could improve a list by no more than this. Scores stay
+            true, and none is further than this below the last score of the exact list.
+        scope: Columns of all inputs in which a query and its candidates must be equal.
 
     Returns:
-        The query id, ``rank`` from 1, the candidate id, ``score``, and each term's value as
-        ``<column>_score``.
+        The scope, the query id, ``rank`` from 1, the candidate id, ``score``, and each term's value
+        as ``<column>_score``.
     """
-    query_id, candidate_id = ids
-    queries = project(queries, f"{query_id} AS query", *scoring.columns, f"int({k}) AS k")
-    candidates = project(candidates, f"{candidate_id} AS candidate", *scoring.columns)
-    queries, candidates = concurrently(
-        queries.sparkSession, lambda: materialize(queries), lambda: materialize(candidates)
+    spark, (query_id, candidate_id) = queries.sparkSession, ids
+    query, candidate = f"{query_id} AS query", f"{candidate_id} AS candidate"
+    asking = project(queries, *scope, query, *scoring.columns, f"int({k}) AS k")
+    offered = project(candidates, *scope, candidate, *scoring.columns)
+    asking, cells = concurrently(
+        spark,
+        partial(materialize, asking),
+        lambda: Cells.of(materialize(offered), scope, scoring.columns),
     )
-    if approximation and not approximation.pays_off(size_of(queries).rows):
-        approximation = None
 
-    index = build_index(candidates, scoring, learn_clusters if approximation else learn_boxes)
-    if exclude is not None:
-        pairs = exclude.selectExpr(f"{query_id} AS query", f"{candidate_id} AS candidate")
-        exclude = _exclusions_by_block(pairs, index)
-    search = _Search(index, exclude, exclude_self)
-    if approximation or index.directory:
-        search = search.for_repeated_use()
+    def exclusions_by_cell() -> DataFrame | None:
+        if exclude is None:
+            return None
+        pairs = exclude.selectExpr(*scope, query, candidate)
+        placed = lookup_join(pairs, cells.members, [*scope, "candidate"], take=["cell"])
+        by_cell = placed.groupBy(*scope, "query", "cell")
+        return materialize(by_cell.agg(F.collect_set("candidate").alias("excluded")))
 
-    optimism = search.calibrate(queries, approximation) if approximation else 1.0
-    lists = search.run(queries.withColumn("optimism", F.lit(optimism))).drop("k", "optimism")
-    return lists.withColumnsRenamed({"query": query_id, "candidate": candidate_id})
-
-
-def _exclusions_by_block(pairs: DataFrame, index: BlockIndex) -> DataFrame:
-    """What each query excludes in each block. The block's size bounds every list."""
-    placed = lookup_join(pairs, index.placement, ["candidate"])
-    return placed.groupBy("query", "block").agg(F.expr("collect_set(candidate) AS excluded"))
+    prepared = concurrently(spark, lambda: materialize(cells.directory()), exclusions_by_cell)
+    lists = _Search(scoring, cells, *prepared, exclude_self).run(asking.where("k > 0"), tolerance)
+    return lists.drop("k").withColumnsRenamed({"query": query_id, "candidate": candidate_id})
 
 
 @dataclass(frozen=True)
 class _Search:
-    index: BlockIndex
+    scoring: Scoring
+    cells: Cells
+    directory: DataFrame
     exclusions: DataFrame | None
     exclude_self: bool
 
-    def for_repeated_use(self) -> "_Search":
-        index = replace(self.index, blocks=materialize(self.index.blocks))
-        exclusions = None if self.exclusions is None else materialize(self.exclusions)
-        return replace(self, index=index, exclusions=exclusions)
-
-    def run(self, queries: DataFrame) -> DataFrame:
-        """The queries' lists. A single block needs no routing and no merging."""
-        queries = queries.where("k > 0")
-        if self.index.directory:
-            return self._run_in_passes(queries)
-        return self._scan(queries.selectExpr("*", "double(NULL) AS bar", "0L AS block"))
-
-    def calibrate(self, queries: DataFrame, goal: Approximation) -> float:
-        """The lowest optimism that meets the goal on a pilot of the materialized queries."""
-        pilot = queries.sample(goal.pilot_queries / size_of(queries).rows, seed=0)
-        trials = pilot.withColumn("optimism", F.explode(F.lit(list(_OPTIMISMS_TO_TRY))))
-        lists = self.run(trials)
-        standard = "min(IF(optimism = 1, score, NULL)) OVER (PARTITION BY query)"
-        judged = lists.selectExpr("optimism", f"score >= {standard} - {goal.tolerance}D AS good")
-        good = dict(judged.where("good").groupBy("optimism").count().collect())
-        return min((tried for tried in good if good[tried] >= goal.share * good[1.0]), default=1.0)
-
-    def _run_in_passes(self, queries: DataFrame) -> DataFrame:
-        lists = None
-        unfinished = queries.selectExpr(
+    @property
+    def _query(self) -> list[str]:
+        return [*self.cells.scope, "query"]
+
+    @property
+    def _id_type(self) -> str:
+        return self.directory.schema["candidate"].dataType.simpleString()
+
+    def run(self, queries: DataFrame, tolerance: float) -> DataFrame:
+        """The queries' lists. While cells are chosen, each stands under its lowest candidate id."""
+        unfinished, pages = self._spread(self._on_pages(queries), self.directory, "page")
+        chosen = T.DataType.fromDDL(f"array<struct<cell long, candidate {self._id_type}>>")
+        lists, width = None, 1
+        while True:
+            choose = partial(choose_cells, scoring=self.scoring, width=width)
+            fields = [*unfinished.schema, T.StructField("chosen", chosen)]
+            routed = self._meet(unfinished, pages, "page", choose, fields)
+            routed = materialize(routed.where("size(chosen) > 0"))
+            if lists is not None and not size_of(routed).rows:
+                return lists
+            found = self._scan(routed.withColumn("bar", F.col("bar") - tolerance))
+            lists = materialize(self._merge(lists, found))
+            if width >= min(self.cells.count, self.cells.page_cells):
+                return lists
+            bars = lists.where("rank = k").selectExpr(
+                *self._query, f"score + {tolerance}D AS bar", "candidate AS bar_id"
+            )
+            unfinished = (
+                routed.where(f"size(chosen) = {width}")
+                .withColumn("excluded", F.concat("excluded", "chosen.candidate"))
+                .drop("chosen", "bar", "bar_id")
+                .join(bars, self._query, "left")
+            )
+            width *= _WIDENING
+
+    def _on_pages(self, queries: DataFrame) -> DataFrame:
+        """Each query once per page of its scope's directory, with nothing found yet."""
+        scope, first, last = self.cells.scope, 0, max(self.cells.count - 1, 0) // self.cells.page_cells
+        if scope:
+            ends = self.directory.groupBy(*scope).agg(F.expr("array(min(page), max(page)) AS ends"))
+            queries, first, last = lookup_join(queries, ends, scope), "ends[0]", "ends[1]"
+        return queries.selectExpr(
             "*",
-            "CAST(array() AS array<long>) AS visited",
+            f"explode(sequence(bigint({first}), {last})) AS page",
+            f"CAST(array() AS array<{self._id_type}>) AS excluded",
             "double(NULL) AS bar",
-            f"CAST(NULL AS {self.index.id_type}) AS bar_id",
+            f"CAST(NULL AS {self._id_type}) AS bar_id",
         )
-        for width in _PASS_WIDTHS:
-            routed = materialize(self.index.route(unfinished, width))
-            if lists is not None and not size_of(routed).rows:
-                break
-            probes = routed.withColumn("block", F.explode("blocks")).drop("blocks", "visited")
-            found = self._scan(probes)
-            lists = materialize(found if lists is None else _merge(lists, found))
-            bars = lists.where("rank = k").selectExpr(*_LIST, "score AS bar", "candidate AS bar_id")
-            moved_on = routed.withColumn("visited", F.concat("visited", "blocks"))
-            unfinished = moved_on.drop("blocks", "bar", "bar_id").join(bars, _LIST, "left")
-        return lists
-
-    def _scan(self, probes: DataFrame) -> DataFrame:
-        probes, blocks = self.index.spread(probes)
+
+    def _scan(self, routed: DataFrame) -> DataFrame:
+        visits = routed.withColumn("cell", F.explode("chosen.cell")).drop("chosen", "excluded")
+        visits, copies = self._spread(visits, self.cells.members, "cell")
         if self.exclusions is None:
-            probes = probes.withColumn("excluded", F.array().cast(f"array<{self.index.id_type}>"))
+            visits = visits.withColumn("excluded", F.array().cast(f"array<{self._id_type}>"))
         else:
-            probes = probes.join(self.exclusions, ["query", "block"], "left")
+            visits = visits.join(self.exclusions, [*self._query, "cell"], "left")
         if self.exclude_self:
             with_self = F.expr("array_append(coalesce(excluded, array()), query)")
-            probes = probes.withColumn("excluded", with_self)
-        return self.index.scan(probes, blocks)
-
+            visits = visits.withColumn("excluded", with_self)
+        terms = ", ".join(f"{name}_score double" for name in self.scoring.columns)
+        found = T.StructType.fromDDL(f"rank int, candidate {self._id_type}, score double, {terms}")
+        fields = [*(visits.schema[name] for name in (*self._query, "k")), *found]
+        return self._meet(visits, copies, "cell", partial(scan_cell, scoring=self.scoring), fields)
+
+    def _merge(self, lists: DataFrame | None, found: DataFrame) -> DataFrame:
+        """The best ``k`` of each list so far and the at most ``k`` matches from each further cell."""
+        if lists is None and self.cells.count <= self.cells.page_cells:
+            return found
+        entries = found if lists is None else lists.union(found)
+        best = Window.partitionBy(*self._query).orderBy(*best_first("score", "candidate"))
+        return entries.withColumn("rank", F.row_number().over(best)).where("rank <= k")
+
+    def _spread(self, visits: DataFrame, rows: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
+        """Deal the visits of each cell or page into a ``batch``, and copy its rows for each batch.
+
+        One number per visited cell or page is collected.
+        """
+        places = f"sum(ceil(least(k, {self.cells.rows}) / {_MATCHES_PER_PLACE}))"
+        batches = f"least({places} DIV {_QUERIES_PER_CELL_ROW * self.cells.rows} + 1, count(*))"
+        demand = dict(visits.groupBy(part).agg(F.expr(batches)).collect())
+        by_part = [demand.get(number) for number in range(max(demand, default=0) + 1)]
+        needed = f"get({constant_array(by_part)}, int({part}))"
+        if max(demand.values(), default=0) > _MAX_DIRECT_COPIES:
+            # Otherwise the one task that holds a busy cell would write all of its copies.
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartition(tasks, "candidate")
+        return (
+            visits.withColumn("batch", F.expr(f"pmod(xxhash64(query), {needed})")),
+            rows.withColumn("batch", F.expr(f"explode(sequence(0L, {needed} - 1))")),
+        )
 
-def _merge(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """The best ``k`` of each list so far and the at most ``k`` matches from each further block."""
-    best = Window.partitionBy(*_LIST).orderBy(*best_first("score", "candidate"))
-    return lists.union(found).withColumn("rank", F.row_number().over(best)).where("rank <= k")
+    def _meet(
+        self,
+        visits: DataFrame,
+        copies: DataFrame,
+        part: str,
+        kernel: Callable[[pa.RecordBatch, pa.RecordBatch], dict],
+        fields: Sequence[T.StructField],
+    ) -> DataFrame:
+        """Run the kernel on each batch of visits and its copy of the rows, sorted by id."""
+        schema = T.StructType(list(fields)).toNullable()
+
+        def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
+            target, results = to_arrow_schema(schema), []
+            if len(rows):
+                rows = one_batch(rows.sort_by("candidate"))
+                batches = chunks(queries.combine_chunks().to_batches(), len(rows))
+                results = [pa.record_batch(kernel(batch, rows), target) for batch in batches]
+            return pa.Table.from_batches(results, target)
+
+        keys = [*self.cells.scope, part, "batch"]
+        own_keys = (F.col(key).alias(f"own_{key}") for key in keys)
+        return visits.groupBy(*keys).cogroup(copies.groupBy(*own_keys)).applyInArrow(run, schema)

@@ -11,14 +11,20 @@ from forkcast.models.requests import Requests
 from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize
 from forkcast.operators.ranking import number_rows
-from forkcast.operators.search import Approximation
 from forkcast.plans.inputs import (
     read_all_ratings,
     read_details,
     read_labelled_set,
     read_requesting_users,
 )
-from forkcast.settings import EVERY_CITY, HOME_MARKET, LIST_LENGTH, REPORT_LENGTH, Market
+from forkcast.settings import (
+    EVERY_CITY,
+    HOME_MARKET,
+    LIST_LENGTH,
+    LIST_TOLERANCE,
+    REPORT_LENGTH,
+    Market,
+)
 from forkcast.sources.store import publish
 from forkcast.sources.tables import read_table
 
@@ -78,12 +84,12 @@ def content_recommend_all_users(
 def approx_content_recommend(
     spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
 ) -> DataFrame:
-    """Nearly the best ten for every user, from only the most promising part of a large catalog.
+    """Nearly the best ten for every user, skipping what could barely improve a list.
 
-    The predictions shown are exact. A catalog small enough to search directly gets exact lists.
+    The predictions shown are exact, and at most 0.01 below the last one of the exact list.
     """
     data = read_labelled_set(spark, data_dir, market)
-    return fit_content(data).recommend(data.ratings, approximation=Approximation())
+    return fit_content(data).recommend(data.ratings, tolerance=LIST_TOLERANCE)
 
 
 def content_serve_requests(

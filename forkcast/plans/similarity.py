@@ -12,14 +12,13 @@ from forkcast.models.recommender import nearest_neighbours
 from forkcast.models.segments import segment_users
 from forkcast.operators.cooccurrence import similar_by_fans
 from forkcast.operators.joins import lookup_join
-from forkcast.operators.search import Approximation
 from forkcast.plans.inputs import (
     read_all_ratings,
     read_labelled,
     read_labelled_set,
     read_rating_set,
 )
-from forkcast.settings import HOME_MARKET, LIST_LENGTH, Market
+from forkcast.settings import HOME_MARKET, LIST_LENGTH, LIST_TOLERANCE, Market
 from forkcast.sources.store import publish
 from forkcast.sources.tables import read_table
 
@@ -56,10 +55,13 @@ def als_similar_restaurants(
 def approx_similar_users(
     spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
 ) -> DataFrame:
-    """Five users of nearly the closest taste for every user. The similarities shown are exact."""
+    """Five users of nearly the closest taste for every user.
+
+    The similarities shown are exact, and at most 0.01 below the true fifth best.
+    """
     profiles = user_tastes(read_labelled_set(spark, data_dir, market))
     return nearest_neighbours(
-        profiles, "user_id", "taste", SIMILAR_USERS, NEGLIGIBLE, Approximation()
+        profiles, "user_id", "taste", SIMILAR_USERS, NEGLIGIBLE, LIST_TOLERANCE
     )
 
 

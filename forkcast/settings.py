@@ -11,6 +11,8 @@ LIKE_ABOVE = 2
 # How many restaurants a user is shown, and how many a report on their list covers.
 LIST_LENGTH = 10
 REPORT_LENGTH = 20
+# How far a score in an approximate list may lie below the last score of the exact list.
+LIST_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ BROADCAST_BYTES = Limit("spark.forkcast.broadcastBytes", 32 * 2**20)
 # A key with more rows than this is split into slices of about this many rows.
 SLICE_ROWS = Limit("spark.forkcast.sliceRows", 1_000_000)
 # Most candidate vectors that one task of a top-k search holds.
-SEARCH_BLOCK_BYTES = Limit("spark.forkcast.searchBlockBytes", 64 * 2**20)
+SEARCH_CELL_ROWS = Limit("spark.forkcast.searchCellRows", 8192)
 # A user with more likes than this is kept out of pair counting.
 PROLIFIC_LIKES = Limit("spark.forkcast.prolificLikes", 256)
 # Most input that a stream takes in one micro-batch.

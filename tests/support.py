@@ -28,7 +28,7 @@ CLUSTER_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     settings.BROADCAST_BYTES.key: -1,
     settings.SLICE_ROWS.key: 25,
-    settings.SEARCH_BLOCK_BYTES.key: 2000,
+    settings.SEARCH_CELL_ROWS.key: 18,
     settings.PROLIFIC_LIKES.key: 8,
 }
 

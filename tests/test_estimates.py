@@ -7,11 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from forkcast.plans import content, content_sql, evaluation, similarity, supervised
+from forkcast.plans import content, evaluation, similarity, supervised
 from forkcast.plans.shared_sql import CONTENT, LEADING_SPACE, bucket
+from forkcast.session import configured
+from forkcast.settings import SEARCH_CELL_ROWS
 from forkcast.sources.store import Store
 from tests.odd_rows import business, review
-from tests.support import add_file, assert_same, rmse, run_sql, sql_frame, write_rows
+from tests.support import add_file, rmse, run_sql, sql_frame, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,13 @@ def tastes(data_dir):
     return shares.pivot(index="user_id", columns="category", values="share").fillna(0)
 
 
+@pytest.fixture
+def small_cells(spark):
+    """Cut the sample into many cells, as a large catalog is."""
+    with configured(spark, {SEARCH_CELL_ROWS.key: 4}):
+        yield
+
+
 def with_stars_flipped(data_dir, folder, condition):
     """A copy of the tables in which the chosen valid ratings say the opposite."""
     shutil.copytree(f"{data_dir}/businesses.parquet", folder / "businesses.parquet")
@@ -74,18 +83,24 @@ def test_error_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
         assert exact[max(first, 1) - 1] - 1e-9 <= estimate <= exact[min(last, n) - 1] + 1e-9
 
 
-def test_a_small_market_gets_exact_lists_when_approximate_ones_would_do(spark, data_dir):
-    found = content.approx_content_recommend(spark, data_dir)
-    assert_same(found, run_sql(data_dir, content_sql.ALL_USER_LISTS))
+def test_approximate_lists_hold_true_predictions_within_the_tolerance(spark, data_dir, small_cells):
+    found = content.approx_content_recommend(spark, data_dir).toPandas()
+    ranked = sql_frame(data_dir, f"WITH {CONTENT} FROM lists")
+    exact = ranked[ranked["rank"] <= 10].groupby("user_id").prediction
+    both = found.merge(ranked, on=["user_id", "business_id"], suffixes=("", "_true"), validate="1:1")
+    assert both.groupby("user_id").size().equals(exact.size().rename(None))
+    assert both.prediction.to_numpy() == pytest.approx(both.prediction_true.to_numpy())
+    assert (both.prediction >= both.user_id.map(exact.min()) - 0.010001).all()
+    assert (both.rank_true > 10).any()
 
 
-def test_similar_users_are_the_nearest(spark, data_dir, tastes):
+def test_similar_users_are_within_the_tolerance_of_the_nearest(spark, data_dir, tastes, small_cells):
     found = similarity.approx_similar_users(spark, data_dir).toPandas()
     cosines = (tastes @ tastes.T).to_numpy() - 9 * np.eye(len(tastes))
     own, other = (tastes.index.get_indexer(found[name]) for name in ("user_id", "similar_id"))
     assert len(found) == np.minimum((cosines > 1e-9).sum(axis=1), 5).sum()
     assert found.similarity.to_numpy() == pytest.approx(cosines[own, other])
-    assert cosines[own, other] == pytest.approx(np.sort(cosines)[own, -found["rank"]], abs=1e-6)
+    assert (found.similarity >= np.sort(cosines)[own, -5] - 0.010001).all()
 
 
 def test_segments_are_tight_and_described(spark, data_dir, tastes, tmp_path):

@@ -5,7 +5,6 @@ import random
 from collections import defaultdict
 from unittest.mock import patch
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -14,14 +13,10 @@ from hypothesis import strategies as st
 from forkcast.operators import cooccurrence
 from forkcast.operators.literals import literal_rows
 from forkcast.operators.materialize import materialize
-from forkcast.operators.search import Approximation, Scoring, Term, top_matches
-from forkcast.operators.search.block import Block
-from forkcast.operators.search.bounds import Summary, prospects
-from forkcast.operators.search.grouping import learn_boxes, learn_clusters
-from forkcast.operators.search.index import build_index
-from forkcast.operators.search.outlines import Outliner
+from forkcast.operators.search import Scoring, Term, kernel, top_matches
+from forkcast.operators.search.cells import Cells
 from forkcast.session import configured
-from forkcast.settings import SEARCH_BLOCK_BYTES
+from forkcast.settings import PROLIFIC_LIKES, SEARCH_CELL_ROWS
 from tests.support import assert_rows, rows
 
 SPARSE = Scoring((Term("labels", scale=2, offset=3),))
@@ -84,69 +79,58 @@ def as_batch(vectors, key, **columns):
     return pa.record_batch({**dict(zip((key, "labels", "factors"), arrays)), **columns})
 
 
-def as_probes(queries, k, excluded):
+def as_queries(queries, k, excluded, bars=None):
+    bar_ids, scores = zip(*(bars or [(None, None)] * len(queries)))
     return as_batch(
         queries,
         "query",
         k=pa.array([k[query[0]] for query in queries], pa.int32()),
         excluded=pa.array([list(excluded[q[0]]) for q in queries], pa.list_(pa.string())),
-        optimism=np.ones(len(queries)),
-        bar=pa.nulls(len(queries), pa.float64()),
+        bar=pa.array(scores, pa.float64()),
+        bar_id=pa.array(bar_ids, pa.string()),
     )
 
 
-cases = {
-    "draw": st.integers().map(random.Random),
-    "scoring": st.sampled_from([SPARSE, POSITIVE, DENSE, BLEND]),
-    "count": st.sampled_from([1, 2, 40, 400]),
-    "vocabulary": st.sampled_from([1, 12, 2000]),
-}
-
-
-@given(**cases, learn=st.sampled_from([learn_boxes, learn_clusters]))
-@settings(deadline=None, derandomize=True, max_examples=80)
-def test_a_block_finds_what_scoring_every_pair_finds(draw, scoring, count, vocabulary, learn):
-    candidates = make_vectors(draw, count, "c", vocabulary)
-    queries = make_vectors(draw, 10, "q", vocabulary, length=10)
-    k, excluded = demanding_requests(draw, scoring, queries, candidates)
-    block = Block(as_batch(candidates, "candidate"), scoring, learn)
-    found = block.search(pa.table(as_probes(queries, k, excluded)))
-    assert_rows(found.select(range(4)), every_pair(scoring, queries, candidates, k, excluded))
-
-
-@given(**cases)
+def cells_that_beat(spark, scoring, candidates, queries, bars, cell_rows):
+    """Each candidate's cell, and for each query the cells whose bound beats its ``(id, score)``."""
+    frame = materialize(literal_rows(spark, candidates, f"candidate string, {VECTORS}"))
+    with configured(spark, {SEARCH_CELL_ROWS.key: cell_rows}):
+        cells = Cells.of(frame, [], scoring.columns)
+    (page,) = cells.directory().toArrow().sort_by("candidate").combine_chunks().to_batches()
+    asking = as_queries(queries, defaultdict(int), defaultdict(set), bars)
+    chosen = kernel.choose_cells(asking, page, scoring, cells.count)["chosen"].to_pylist()
+    cell_of = dict(rows(cells.members.select("candidate", "cell")))
+    return cell_of, [{choice["cell"] for choice in choices} for choices in chosen]
+
+
+@given(
+    draw=st.integers().map(random.Random),
+    scoring=st.sampled_from([SPARSE, POSITIVE, DENSE, BLEND]),
+    count=st.sampled_from([1, 2, 40, 400]),
+    vocabulary=st.sampled_from([1, 12, 2000]),
+)
 @settings(deadline=None, derandomize=True, max_examples=60)
-def test_no_member_of_a_group_scores_above_its_bound(draw, scoring, count, vocabulary):
-    members = make_vectors(draw, count, "c", vocabulary)
+def test_a_cell_yields_what_scoring_every_pair_finds(draw, scoring, count, vocabulary):
+    candidates = sorted(make_vectors(draw, count, "c", vocabulary))
     queries = make_vectors(draw, 10, "q", vocabulary, length=10)
-    outliner = Outliner(scoring, as_batch(members[:3], "candidate"))
-    summary = Summary.stack([Summary.of(as_batch(members, "candidate"), outliner)])
-    hope, _ = prospects(outliner, summary, as_batch(queries, "query", optimism=np.ones(10)))
-    for query, bound in zip(queries, hope[:, 0]):
-        best = max(score(scoring, query, member) for member in members)
-        assert best <= scoring.above or round(best * 1e6) <= bound
-
-
-def test_nearly_parallel_unit_vectors_find_their_exact_neighbours():
-    directions = np.random.default_rng(0).normal([1, -1, 1], 0.02, (600, 3))
-    vectors = [(f"v{n}", {}, (v / np.linalg.norm(v)).tolist()) for n, v in enumerate(directions)]
-    k, excluded = defaultdict(lambda: 10), {vector[0]: {vector[0]} for vector in vectors}
-    block = Block(as_batch(vectors, "candidate"), DENSE, learn_boxes)
-    found = block.search(pa.table(as_probes(vectors[:60], k, excluded)))
-    assert_rows(found.select(range(4)), every_pair(DENSE, vectors[:60], vectors, k, excluded))
+    k, excluded = demanding_requests(draw, scoring, queries, candidates)
+    with patch.object(kernel, "_LABELS_AT_ONCE", 100):
+        cell = as_batch(candidates, "candidate")
+        found = pa.table(kernel.scan_cell(as_queries(queries, k, excluded), cell, scoring))
+    expected = every_pair(scoring, queries, candidates, k, excluded)
+    assert_rows(found.select(["query", "rank", "candidate", "score"]), expected)
 
 
-def test_most_of_a_large_block_is_never_scored():
+@pytest.mark.parametrize("scoring", [SPARSE, DENSE])
+def test_bounds_keep_the_cells_of_the_best_matches_and_few_others(spark, scoring):
     draw = random.Random(0)
-    candidates = make_vectors(draw, 30_000, "c", vocabulary=100)
-    queries = make_vectors(draw, 50, "q", vocabulary=100, length=15, twin_share=0)
-    block = Block(as_batch(candidates, "candidate"), SPARSE, learn_boxes)
-    probes = pa.table(as_probes(queries, defaultdict(lambda: 10), defaultdict(set)))
-    with patch.object(block, "_scan_cell", wraps=block._scan_cell) as scans:
-        block.search(probes)
-    visits = (call.args[:2] for call in scans.call_args_list)
-    scored = sum(len(block._cells[cell]) * len(visitors) for cell, visitors in visits)
-    assert scored < 0.2 * len(candidates) * len(queries)
+    candidates = make_vectors(draw, 10_000, "c", vocabulary=60)
+    queries = make_vectors(draw, 20, "q", vocabulary=60, length=15, twin_share=0)
+    best = every_pair(scoring, queries, candidates, defaultdict(lambda: 11), defaultdict(set))
+    bars = [entry[2:] for entry in best if entry[1] == 11]
+    cell_of, chosen = cells_that_beat(spark, scoring, candidates, queries, bars, cell_rows=50)
+    assert all(cell_of[match] in chosen[int(q[1:])] for q, rank, match, _ in best if rank <= 10)
+    assert sum(map(len, chosen)) < 0.2 * 200 * len(queries)
 
 
 def test_lists_equal_scoring_every_pair(spark, either_scale):
@@ -167,54 +151,17 @@ def test_lists_equal_scoring_every_pair(spark, either_scale):
     assert_rows(found.select("asker", "rank", "item", "score"), expected)
 
 
-def test_a_huge_set_of_identical_vectors_is_visited_at_its_start_only(spark, cluster_scale):
-    twins = spark.range(1000, 1400).selectExpr("string(id) candidate", "array(1D, 2D) factors")
-    index = build_index(materialize(twins), DENSE, learn_boxes)
-    query = spark.range(1).selectExpr(
-        "array(1D, 1D) factors", "1D optimism", "array(0L) visited", "3D bar", "'1009' bar_id"
-    )
-    assert len(index.directory.numbers) > 5
-    assert index.route(query, width=100).isEmpty()
-
-
-@pytest.mark.parametrize("queries", [30, 1000])
-def test_a_busy_block_is_copied_once_for_each_batch(spark, cluster_scale, queries):
-    one = spark.range(1).selectExpr("string(id) AS candidate", "array(1D) AS factors")
-    index = build_index(materialize(one), DENSE, learn_boxes)
-    probes, copies = index.spread(spark.range(queries).selectExpr("id query", "1 k", "0L block"))
-    batches = [(batch,) for batch in range(queries // index.batch_rows + 1)]
-    assert_rows(copies.select("batch"), batches)
-    assert_rows(probes.select("batch").distinct(), batches)
-
-
-def test_an_approximate_search_meets_its_goal_with_true_scores(spark):
-    vectors = make_vectors(random.Random(2), 1700, "v", vocabulary=40, length=14, twin_share=0)
-    frame = literal_rows(spark, vectors, f"id string, {VECTORS}")
-    with configured(spark, {SEARCH_BLOCK_BYTES.key: 150_000}):
-        found = top_matches(
-            frame,
-            frame.withColumnRenamed("id", "other"),
-            ("id", "other"),
-            POSITIVE,
-            5,
-            exclude_self=True,
-            approximation=Approximation(pilot_queries=100),
-        ).toPandas()
-
-    matrix = np.array([[vector[1].get(str(n), 0) for n in range(40)] for vector in vectors])
-    cosines = matrix @ matrix.T - 9 * np.eye(len(matrix))
-    queries, others = (found[name].str[1:].astype(int) for name in ("id", "other"))
-    fifth_best = np.sort(cosines)[queries, -5]
-    assert len(found.drop_duplicates(["id", "other"])) == 5 * len(vectors)
-    assert found.score.to_numpy() == pytest.approx(cosines[queries, others])
-    assert (found.score >= fifth_best - 0.01).mean() >= 0.9
-    assert (found.score < fifth_best - 1e-6).any()
-
-
-def test_prolific_fans_count_in_full(spark, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "MAX_PROLIFIC_USERS", 2)
+def test_a_huge_set_of_identical_vectors_is_visited_at_its_start_only(spark):
+    twins = [(str(number), {}, [1.0, 2.0]) for number in range(1000, 1400)]
+    query = ("q", {}, [1.0, 1.0])
+    _, chosen = cells_that_beat(spark, DENSE, twins, [query], [("1029", 3.0)], cell_rows=20)
+    assert chosen == [{0, 1}]
+
+
+def test_any_number_of_prolific_fans_count_in_full_without_being_paired(spark):
     draw = random.Random(4)
-    appetites = [120, 70, 50, 30] + [draw.randint(1, 5) for _ in range(60)]
+    ordinary = [draw.randint(1, 8) for _ in range(150)]
+    appetites = [120, *(draw.randint(9, 15) for _ in range(300)), *ordinary]
     liked = [draw.sample(range(120), appetite) for appetite in appetites]
     likes = [(f"u{user}", f"i{item}") for user, items in enumerate(liked) for item in items]
     fans = defaultdict(set)
@@ -223,8 +170,12 @@ def test_prolific_fans_count_in_full(spark, monkeypatch):
     items = [(item, dict.fromkeys(its, len(its) ** -0.5), []) for item, its in fans.items()]
     best = every_pair(POSITIVE, items, items, dict.fromkeys(fans, 4), {i: {i} for i in fans})
 
-    with configured(spark, {"spark.forkcast.prolificLikes": 8}):
+    with (
+        configured(spark, {PROLIFIC_LIKES.key: 8}),
+        patch.object(cooccurrence, "_shared_fans", wraps=cooccurrence._shared_fans) as pairing,
+    ):
         frame = literal_rows(spark, likes * 2, "fan string, item string")
         found = cooccurrence.similar_by_fans(frame, 4).toArrow()
+    assert pairing.call_args.args[0].count() == sum(ordinary)
     assert_rows(found.drop_columns("n_shared"), best)
     assert all(n == len(fans[item] & fans[other]) for item, _, other, n, _ in rows(found))
