@@ -204,5 +204,7 @@ class _Search:
             return pa.Table.from_batches(results, target)
 
         keys = [*self.cells.scope, part, "batch"]
-        own_keys = (F.col(key).alias(f"own_{key}") for key in keys)
-        return visits.groupBy(*keys).cogroup(copies.groupBy(*own_keys)).applyInArrow(run, schema)
+        # Both sides may descend from one table, so one side's keys need names of their own.
+        renamed = {key: f"own_{key}" for key in keys}
+        by_copy = copies.withColumnsRenamed(renamed).groupBy(*renamed.values())
+        return visits.groupBy(*keys).cogroup(by_copy).applyInArrow(run, schema)
