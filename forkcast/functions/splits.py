@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The share of ratings to train on, the seed that picks them, and the cross-validation folds.
-TRAINING_PERCENT = 80
-SPLIT_SEED = 42
+from forkcast.settings import HOME_MARKET, Market
+
+# The number of cross-validation folds.
 FOLDS = 5
 
 
@@ -15,11 +15,9 @@ def hash_bucket(salt: str, key: Column | str, buckets: int) -> Column:
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
 
 
-def in_training_share(
-    key: Column | str, percent: int = TRAINING_PERCENT, seed: int = SPLIT_SEED
-) -> Column:
-    """Whether the key belongs to the share that models may learn from."""
-    return hash_bucket(str(seed), key, 100) < percent
+def in_training_share(key: Column | str, market: Market = HOME_MARKET) -> Column:
+    """Whether the key belongs to the share that the market's models may learn from."""
+    return hash_bucket(str(market.split_seed), key, 100) < market.training_percent
 
 
 def fold_of(key: Column | str, folds: int = FOLDS) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.functions.ratings import has_valid_stars, whole_rating
-from forkcast.functions.splits import SPLIT_SEED, TRAINING_PERCENT, in_training_share
+from forkcast.functions.splits import in_training_share
 from forkcast.operators.joins import fits_broadcast, lookup_join
 from forkcast.operators.materialize import materialize, size_of
 from forkcast.operators.ranking import first_per_group
@@ -45,6 +45,11 @@ class RatingSet:
         """The ratings that a model is judged on."""
         return self.ratings.where("NOT is_training")
 
+    @property
+    def rated_pairs(self) -> DataFrame:
+        """Each active user with each restaurant that they rated, in either split."""
+        return self.ratings.select(*self.market.user_key, "business_id").distinct()
+
     @property
     def active_users(self) -> DataFrame:
         """The users with enough ratings to be modelled."""
@@ -71,11 +76,6 @@ class RatingSet:
         """A view whose ``ratings`` are those of the given distinct users only."""
         return replace(self, ratings=lookup_join(self.ratings, users, self.market.user_key, "semi"))
 
-    def with_split(self, percent: int = TRAINING_PERCENT, seed: int = SPLIT_SEED) -> "RatingSet":
-        """The same ratings under another repeatable split."""
-        side = in_training_share("review_id", percent, seed)
-        return replace(self, ratings=materialize(self.ratings.withColumn("is_training", side)))
-
     def with_latest_held_out(self) -> "RatingSet":
         """Hold out each user's latest review, with its copies. Ratings need their ``date``."""
         user = self.market.user_key
@@ -117,7 +117,8 @@ def prepare_ratings(
         _log.warning("No business belongs to %a. Is the city spelled as in the catalog?", market)
     # A market may keep a sliver of each partition of the log, so what is left is regrouped by size.
     all_ratings = ratings_of(restaurants, reviews, market.scope, keep).hint("rebalance")
-    all_ratings = materialize(all_ratings.withColumn("is_training", in_training_share("review_id")))
+    is_training = in_training_share("review_id", market)
+    all_ratings = materialize(all_ratings.withColumn("is_training", is_training))
     users = materialize(count_ratings(all_ratings, market.user_key))
     ratings = _of_active(all_ratings, users, market)
     return RatingSet(market, restaurants, users, all_ratings, ratings)

@@ -1,7 +1,10 @@
-"""Matrix factorisation with MLlib's ALS, made safe for rows and columns of any weight."""
+"""Matrix factorisation by alternating least squares, for rows and columns of any weight."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -9,60 +12,167 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from forkcast.functions.vectors import dense_dot, sum_arrays
 from forkcast.operators.arrays import dense_matrix, list_entries, matrix_column
 from forkcast.operators.joins import SLICE, HeavyKeys, lookup_join
 from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.ranking import number_rows
 from forkcast.settings import SLICE_ROWS, AlsSettings
 
+_SIDES = ("user", "item")
 _MAX_RATINGS_PER_BLOCK = 5_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
+_SOLUTIONS_PER_BATCH = 1024
+# A vector has settled once an iteration moves it by less than these shares of its own length and of
+# the mean length together.
+_SETTLED_SHARES = (0.02, 0.001)
 
 
 class RatingMatrix:
     """Entries ``(user, item, rating)`` with integer ids from 0, ready to be factorised many times.
 
-    ALS solves all ratings of one id in one task. An id with more ratings than a task should hold is
-    therefore dealt out to several stand-ins, and their vectors are combined after the fit. Error
-    and penalty both grow with the number of ratings, so each stand-in estimates the same vector.
+    An id with more ratings than a task should hold is cut into slices. MLlib runs all iterations
+    but the last, with every slice as an id of its own. The last iteration adds up the slices' normal
+    equations and solves once per id, and is repeated until nothing that the slices did is left. The
+    vectors thus minimise the same objective however the ratings were cut.
+
+    Under implicit feedback a slice would take its id's other ratings for a lack of interest. There,
+    every iteration adds up the slices, which gives the very vectors of an uncut fit.
+
+    Attributes:
+        size: The number of entries.
+        entries: The entries with ``user_slice`` and ``item_slice``: the id itself, or a negative
+            number for each slice of a heavy id.
     """
 
     def __init__(self, entries: DataFrame):
         entries = materialize(entries.selectExpr("int(user)", "int(item)", "float(rating)"))
         self.size = size_of(entries).rows
-        self._stand_ins = {}
-        for side in ("user", "item"):
+        self.entries = project(entries, *entries.columns, *(f"{s} AS {s}_slice" for s in _SIDES))
+        self._cut_sides = set()
+        for side in _SIDES:
             may_be_skewed = self.size > SLICE_ROWS.get(entries.sparkSession)
             if may_be_skewed and (heavy := HeavyKeys(entries, [side])):
-                entries, self._stand_ins[side] = _deal_out(heavy.scatter(entries), side)
-        self.entries = entries
-
-    def factorize(self, settings: AlsSettings, fits: int = 1) -> tuple[DataFrame, DataFrame]:
-        """The vectors ``(id, factors)`` of the users and of the items that have an entry.
+                self.entries = _number_slices(heavy.scatter(self.entries), side)
+                self._cut_sides.add(side)
 
-        ``fits`` says how many factorisations share the cluster, each needing fewer tasks.
-        """
+    def factorize(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+        """The vectors ``(id, factors)`` of the users and of the items that have an entry."""
         if not self.size:
             nothing = self.entries.selectExpr("user AS id", "array(rating) AS factors")
             return nothing, nothing
-        implicit = settings.confidence is not None
-        blocks = _block_count(self.size, fits)
-        model = ALS(
+        if self._cut_sides and settings.confidence is not None:
+            return self._iterate_from_the_start(settings)
+        slices = self._mllib_users(self.entries, settings, settings.iterations - 1)
+        users, items = self._iterate(slices, "user_slice", settings)
+        for _ in range(settings.iterations if self._cut_sides else 0):
+            earlier = items
+            users, items = self._iterate(users, "user", settings)
+            if _have_settled(earlier, items):
+                break
+        return users, items
+
+    def _iterate_from_the_start(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+        """Run every iteration here, from the starting vectors that MLlib draws for the users."""
+        each_once = self.entries.selectExpr("user user_slice", "user item_slice", "1 rating").distinct()
+        users = self._mllib_users(each_once, settings, iterations=0)
+        for _ in range(settings.iterations):
+            users, items = self._iterate(users, "user", settings)
+        return users, items
+
+    def _iterate(self, users: DataFrame, key: str, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+        items = self._solve("item", users, key, settings)
+        return self._solve("user", items, "item", settings), items
+
+    def _mllib_users(self, entries: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:
+        blocks = settings.blocks or _block_count(self.size)
+        als = ALS(
+            userCol="user_slice",
+            itemCol="item_slice",
             rank=settings.factors,
             regParam=settings.reg,
-            maxIter=settings.iterations,
+            maxIter=iterations,
             seed=settings.seed,
-            implicitPrefs=implicit,
+            implicitPrefs=settings.confidence is not None,
             alpha=settings.confidence or 1.0,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-        ).fit(self.entries)
-        vectors = {"user": model.userFactors, "item": model.itemFactors}
-        for side, stand_ins in self._stand_ins.items():
-            vectors[side] = _combine(vectors[side], stand_ins, "sum" if implicit else "avg")
-        return vectors["user"].toDF("id", "factors"), vectors["item"].toDF("id", "factors")
+        )
+        return materialize(als.fit(entries).userFactors.toDF("id", "factors"))
+
+    def _solve(self, side: str, fixed: DataFrame, fixed_key: str, settings: AlsSettings) -> DataFrame:
+        """The best vector of each id of one side, given the other side's vectors."""
+        implicit = settings.confidence is not None
+        solver = _Solver(settings, _gram_matrix(fixed) if implicit else 0.0)
+        known = project(fixed, f"id AS {fixed_key}", "factors")
+        rated = lookup_join(self.entries, known, [fixed_key]).repartition(f"{side}_slice")
+        rated = rated.sortWithinPartitions(f"{side}_slice", fixed_key, "rating").selectExpr(
+            f"{side}_slice AS slice", f"{side} AS id", "rating", "factors"
+        )
+        parts = materialize(solver.reduce_slices(rated))
+        if side not in self._cut_sides:
+            return project(parts, "id", "factors")
+        heavy = solver.solve_sums(sum_arrays(parts, ["id"], "equations"))
+        return materialize(parts.where("equations IS NULL").drop("equations").union(heavy))
+
+
+@dataclass(frozen=True)
+class _Solver:
+    """Builds and solves normal equations ``[A | b]``, which add up over any split of the ratings.
+
+    ``background`` is what implicit feedback adds to every ``A`` for the pairs without a rating.
+    """
+
+    settings: AlsSettings
+    background: np.ndarray | float
+
+    def reduce_slices(self, rated: DataFrame) -> DataFrame:
+        """From rows sorted by slice, a whole id's ``factors`` or else a slice's ``equations``."""
+        schema = T.StructType.fromDDL("id int, factors array<float>, equations array<double>")
+
+        def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+            for (number, owner), runs in groupby(self._runs(batches), itemgetter(0)):
+                total = sum(equations for _, equations in runs)
+                yield (owner, None, total.ravel()) if number < 0 else (owner, self._vector(total), None)
+
+        def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batched(results(batches), _SOLUTIONS_PER_BATCH):
+                yield pa.record_batch(list(zip(*rows)), to_arrow_schema(schema))
+
+        return rated.mapInArrow(reduce, schema)
+
+    def solve_sums(self, sums: DataFrame) -> DataFrame:
+        """``(id, factors)`` from each id's summed ``equations``."""
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = np.stack([self._vector(row) for row in dense_matrix(batch["equations"])])
+                yield pa.record_batch({"id": batch["id"], "factors": matrix_column(vectors)})
+
+        return sums.mapInArrow(solve, "id int, factors array<float>")
+
+    def _runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+        """The equations of each run of one slice's rows within a batch."""
+        penalty = self.settings.reg * np.eye(self.settings.factors, self.settings.factors + 1)
+        for batch in batches:
+            slices, ids, ratings = (batch[name].to_numpy() for name in ("slice", "id", "rating"))
+            fixed = dense_matrix(batch["factors"])
+            if self.settings.confidence is None:
+                weighted = np.column_stack([fixed, ratings])
+            else:
+                trust = self.settings.confidence * ratings[:, None]
+                weighted = np.column_stack([trust * fixed, 1 + trust])
+            edges = [0, *np.flatnonzero(slices[1:] != slices[:-1]) + 1, len(batch)]
+            for start, end in zip(edges, edges[1:]):
+                products = fixed[start:end].T @ weighted[start:end]
+                yield (slices[start], ids[start]), products + (end - start) * penalty
+
+    def _vector(self, equations: np.ndarray) -> np.ndarray:
+        equations = equations.reshape(self.settings.factors, -1)
+        return np.linalg.solve(equations[:, :-1] + self.background, equations[:, -1]).astype("f4")
 
 
 def solve_vectors(observations: DataFrame, reg: float) -> DataFrame:
@@ -90,35 +200,31 @@ def solve_vectors(observations: DataFrame, reg: float) -> DataFrame:
     return observations.mapInArrow(solve, schema)
 
 
-def _block_count(ratings: int, fits: int) -> int:
-    """Few blocks for little data, since every pair of blocks trades vectors in each iteration.
+def _block_count(ratings: int) -> int:
+    """Few blocks for little data, since every pair of blocks trades vectors in each iteration."""
+    return math.ceil(max(math.sqrt(ratings / 12_000), ratings / _MAX_RATINGS_PER_BLOCK))
 
-    The count affects the starting vectors, so it depends on the data and never on the cluster.
-    """
-    return math.ceil(max(math.cbrt(ratings / 1500 / fits), ratings / _MAX_RATINGS_PER_BLOCK))
-
-
-def _deal_out(sliced: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
-    """Give every slice but an id's first its own negative id. Also lists who stands for whom."""
-    sliced = materialize(sliced)
-    extra = sliced.where(f"{SLICE} > 0").select(side, SLICE).distinct()
-    numbered = number_rows(extra, [side, SLICE], "number", start=1)
-    stand_ins = project(numbered, side, SLICE, "-number AS id")
-    entries = lookup_join(sliced, stand_ins, [side, SLICE], "left")
-    entries = entries.withColumn(side, F.coalesce("id", side)).select("user", "item", "rating")
-    owners = stand_ins.selectExpr(f"explode(array(id, {side})) AS id", f"{side} AS owner")
-    return materialize(entries), materialize(owners.distinct())
-
-
-def _combine(vectors: DataFrame, stand_ins: DataFrame, aggregate: str) -> DataFrame:
-    """One vector per original id. Implicit feedback adds up over stand-ins; ratings average."""
-    owned = lookup_join(vectors, stand_ins, ["id"], "left")
-    combined = (
-        owned.where("owner IS NOT NULL")
-        .selectExpr("owner", "posexplode(features) AS (position, value)")
-        .groupBy("owner", "position")
-        .agg(F.expr(f"float({aggregate}(value)) AS value"))
-        .groupBy("owner")
-        .agg(F.expr("sort_array(collect_list((position, value))).value"))
-    )
-    return owned.where("owner IS NULL").select("id", "features").union(combined)
+
+def _number_slices(scattered: DataFrame, side: str) -> DataFrame:
+    """Give every slice of the ids that were cut its own negative number."""
+    scattered = materialize(scattered)
+    cut = scattered.where(f"{SLICE} > 0").select(side).distinct()
+    slices = lookup_join(scattered, cut, [side], "semi").select(side, SLICE).distinct()
+    numbers = number_rows(slices, [side, SLICE], "number", start=1)
+    numbered = lookup_join(scattered, numbers, [side, SLICE], "left")
+    renamed = numbered.withColumn(f"{side}_slice", F.coalesce(-F.col("number"), side))
+    return materialize(renamed.drop(SLICE, "number"))
+
+
+def _gram_matrix(vectors: DataFrame) -> np.ndarray:
+    outer = "flatten(transform(factors, x -> transform(factors, y -> double(x) * y))) AS products"
+    sums = sum_arrays(vectors.selectExpr(outer), [], "products").first().products
+    return np.reshape(sums, (math.isqrt(len(sums)), -1))
+
+
+def _have_settled(before: DataFrame, after: DataFrame) -> bool:
+    own_share, mean_share = _SETTLED_SHARES
+    step = "zip_with(factors, earlier, (new, old) -> new - old)"
+    moved, length = (F.sqrt(dense_dot(vector, vector)) for vector in (step, "factors"))
+    both = after.join(before.toDF("id", "earlier"), "id")
+    return both.agg(F.max(moved - own_share * length) <= mean_share * F.avg(length)).first()[0]

@@ -25,7 +25,7 @@ def new_restaurant_predictions(
     from their ratings, which are returned beside the predictions.
     """
     data = read_labelled_set(spark, data_dir, market)
-    is_known = in_training_share("business_id")
+    is_known = in_training_share("business_id", market)
     reviews = data.ratings.where(~is_known).select("review_id", "user_id", "business_id", "rating")
     history = data.ratings.where(is_known)
     return predict_without_history(history, data.restaurants, reviews.distinct())

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 LOWEST_RATING = 1
 HIGHEST_RATING = 5
 LIKE_ABOVE = 2
+# The share of ratings that models are judged on, and the seed that picks them.
+HELD_OUT_PERCENT = 20
+SPLIT_SEED = 42
 # How many restaurants a user is shown, and how many a report on their list covers.
 LIST_LENGTH = 10
 REPORT_LENGTH = 20
@@ -17,7 +20,7 @@ LIST_TOLERANCE = 0.01
 
 @dataclass(frozen=True)
 class Market:
-    """The businesses and users that a recommender covers.
+    """The businesses and users that a recommender covers, and the ratings it learns from.
 
     Attributes:
         city: Exact spelling of the city. ``None`` models every city on its own, and suits only the
@@ -26,12 +29,21 @@ class Market:
             about taste, so it is not used as a feature.
         min_review_count: Lowest review count on a listing that makes it established.
         min_user_ratings: Lowest number of ratings that makes a user active.
+        held_out_percent: Share of the ratings that is kept from training.
+        split_seed: Seed of the hash that picks them.
     """
 
     city: str | None = "Montréal"
     anchor: str = "Restaurants"
     min_review_count: int = 6
     min_user_ratings: int = 5
+    held_out_percent: int = HELD_OUT_PERCENT
+    split_seed: int = SPLIT_SEED
+
+    @property
+    def training_percent(self) -> int:
+        """Share of the ratings that models may learn from."""
+        return 100 - self.held_out_percent
 
     @property
     def scope(self) -> list[str]:
@@ -58,6 +70,8 @@ class AlsSettings:
         iterations: Number of times both sides are solved.
         seed: Seed of the starting vectors.
         confidence: If set, values are counts of implicit feedback, each weighted this much.
+        blocks: Tasks per side. By default it follows from the number of ratings alone, because it
+            also affects the starting vectors.
     """
 
     factors: int = 20
@@ -65,6 +79,7 @@ class AlsSettings:
     iterations: int = 20
     seed: int = 123
     confidence: float | None = None
+    blocks: int | None = None
 
 
 DEFAULT_ALS = AlsSettings()
@@ -72,6 +87,9 @@ DEFAULT_ALS = AlsSettings()
 IMPLICIT_ALS = AlsSettings(factors=10, reg=2.0, iterations=10, confidence=5.0)
 # A quick look at how much the penalty matters.
 PENALTY_SWEEP = tuple(AlsSettings(reg=reg) for reg in (0.1, 0.25, 0.5))
+# The settings and the shares of all ratings that a learning curve tries.
+CURVE_GRID = tuple(AlsSettings(reg=reg) for reg in (0.45, 0.5, 0.55))
+CURVE_PERCENTS = (20, 40, 60, 80)
 # The vector lengths and penalties that the end-to-end job chooses from.
 TUNING_GRID = tuple(
     AlsSettings(factors=factors, reg=reg)
@@ -100,5 +118,9 @@ SLICE_ROWS = Limit("spark.forkcast.sliceRows", 1_000_000)
 SEARCH_CELL_ROWS = Limit("spark.forkcast.searchCellRows", 8192)
 # A user with more likes than this is kept out of pair counting.
 PROLIFIC_LIKES = Limit("spark.forkcast.prolificLikes", 256)
+# Most ratings that the fits of a grid hold at once, unless a single fit needs more.
+RATINGS_IN_FLIGHT = Limit("spark.forkcast.ratingsInFlight", 20_000_000)
+# Most rows in one hash bucket of a stored table, which is what looking up one key reads.
+BUCKET_ROWS = Limit("spark.forkcast.bucketRows", 500_000)
 # Most input that a stream takes in one micro-batch.
 TRIGGER_BYTES = Limit("spark.forkcast.triggerBytes", 64 * 2**30)

@@ -30,6 +30,8 @@ CLUSTER_SCALE = {
     settings.SLICE_ROWS.key: 25,
     settings.SEARCH_CELL_ROWS.key: 18,
     settings.PROLIFIC_LIKES.key: 8,
+    settings.RATINGS_IN_FLIGHT.key: 1,
+    settings.BUCKET_ROWS.key: 1000,
 }
 
 

@@ -118,8 +118,9 @@ def test_an_unrelated_restaurant_outranks_a_disliked_kind(spark, folder, data, m
     assert_rows(mix.drop("user_id"), expected)
 
 
-def test_a_larger_training_share_only_adds_ratings(data):
-    half, most = (set(rows(data.with_split(share, seed=7).training)) for share in (50, 90))
+def test_a_larger_training_share_only_adds_ratings(spark, folder):
+    markets = (replace(HOME_MARKET, held_out_percent=share, split_seed=7) for share in (50, 10))
+    half, most = (set(rows(read_rating_set(spark, folder, market).training)) for market in markets)
     assert set() < half < most
 
 
