@@ -19,7 +19,7 @@ from forkcast.operators.search import Term
 from forkcast.session import concurrently
 from forkcast.settings import DEFAULT_ALS, IMPLICIT_ALS, LIST_LENGTH, AlsSettings
 from forkcast.sources.files import Folder
-from forkcast.sources.store import Store
+from forkcast.sources.store import Store, Write
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class FactorModel(Recommender):
         store: Store,
         supersede: bool = False,
         label: str | None = None,
-        extras: Mapping[str, DataFrame] | None = None,
+        extras: Mapping[str, Write] | None = None,
     ) -> None:
         """Commit the vectors, both id dictionaries, the settings and any ``extras`` together.
 

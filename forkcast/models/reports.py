@@ -10,9 +10,8 @@ from forkcast.models.catalog import over_vocabulary
 from forkcast.models.content import model_weights
 from forkcast.models.ratings import RatingSet, count_ratings
 from forkcast.operators.joins import lookup_join, scope_join
-from forkcast.operators.materialize import materialize, size_of
+from forkcast.operators.materialize import materialize
 
-MAX_WIDE_COLUMNS = 10_000
 EMPTY_LABEL_COLUMN = "(empty)"
 
 
@@ -68,6 +67,27 @@ def exposure(lists: DataFrame, data: RatingSet) -> DataFrame:
     return with_total.selectExpr(*everyone.columns, "n_lists / total AS list_share")
 
 
+def list_churn(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user with either ranked list, what was kept, moved, entered and dropped."""
+
+    def in_order(lists: DataFrame, name: str) -> DataFrame:
+        entries = F.expr("sort_array(collect_list((rank, business_id))).business_id")
+        return lists.groupBy("user_id").agg(entries.alias(name))
+
+    both = in_order(old, "old").join(in_order(new, "new"), "user_id", "full")
+    both = both.selectExpr("user_id", "coalesce(old, array()) old", "coalesce(new, array()) new")
+    return both.selectExpr(
+        "user_id",
+        "size(old) AS n_old",
+        "size(new) AS n_new",
+        "size(array_intersect(old, new)) AS n_kept",
+        "n_kept - size(filter(old, (entry, place) -> entry = get(new, place))) AS n_moved",
+        "array_except(new, old) AS entered",
+        "array_except(old, new) AS dropped",
+        "1 - n_kept / greatest(n_old, n_new) AS churn",
+    )
+
+
 def full_profiles(profiles: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per profile and label of the vocabulary, zeros included."""
     dense = over_vocabulary(model_weights(profiles), "user_id", "weight", positions)
@@ -81,8 +101,6 @@ def label_columns(positions: DataFrame, reserved: Sequence[str]) -> dict[str, st
     It is the label itself where possible. Column names ignore case, so a label that clashes with an
     earlier one, or with a ``reserved`` name, is followed by a number in brackets.
     """
-    if size_of(positions).rows > MAX_WIDE_COLUMNS:
-        raise ValueError(f"More than {MAX_WIDE_COLUMNS} labels: export one row per label instead.")
     taken = {name.casefold() for name in reserved}
     names = {}
     for label in sorted(row.category for row in positions.collect()):
@@ -96,8 +114,8 @@ def label_columns(positions: DataFrame, reserved: Sequence[str]) -> dict[str, st
     return names
 
 
-def widen(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the dense ``vector`` column by one column per name."""
+def widen(vectors: DataFrame, names: Sequence[str], first: int = 0) -> DataFrame:
+    """Replace the dense ``vector`` column by one column per name, from position ``first`` on."""
     others = [name for name in vectors.columns if name != "vector"]
-    elements = (f"vector[{position}]" for position in range(len(names)))
+    elements = (f"vector[{first + position}]" for position in range(len(names)))
     return vectors.selectExpr(*others, *elements).toDF(*others, *names)

@@ -1,5 +1,7 @@
 """The content model's features: label weights, restaurant vectors and taste profiles."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.models.catalog import (
@@ -17,6 +19,8 @@ from forkcast.plans.inputs import read_labelled, read_labelled_set, read_request
 from forkcast.settings import HOME_MARKET, Market
 from forkcast.sources.store import publish
 
+LABELS_PER_TABLE = 1000
+
 
 def category_idf(spark: SparkSession, data_dir: str, market: Market = HOME_MARKET) -> DataFrame:
     """The label vocabulary, with how many restaurants carry each label and how rare that is."""
@@ -84,6 +88,8 @@ def export_wide_matrices(
 
     Each row names its ``matrix``: ``restaurant_unit`` and ``restaurant_idf`` for rated restaurants,
     ``user_profile`` for users. The ``label_columns`` table says which column holds which label.
+    A vocabulary too large for one table continues in ``restaurant_vectors_2``, ``user_profiles_2``
+    and so on, and the result joins them.
     """
     data = read_labelled_set(spark, data_dir, market)
     positions = vocabulary(data.restaurants)
@@ -98,13 +104,18 @@ def export_wide_matrices(
     weighted = matrix("restaurant_idf", restaurants, "business_id", "idf_weight")
     names = label_columns(positions, reserved=["matrix", "id"])
     columns = list(names.values())
-    store = publish(
-        spark,
-        output_dir,
-        {
-            "restaurant_vectors": widen(unit.union(weighted), columns),
-            "user_profiles": widen(matrix("user_profile", users, "user_id", "weight"), columns),
-            "label_columns": literal_rows(spark, list(names.items()), "label string, name string"),
-        },
-    )
-    return store.read("restaurant_vectors").union(store.read("user_profiles"))
+    dense = {
+        "restaurant_vectors": materialize(unit.union(weighted)),
+        "user_profiles": materialize(matrix("user_profile", users, "user_id", "weight")),
+    }
+    firsts = range(0, max(len(columns), 1), LABELS_PER_TABLE)
+    suffixes = ["", *(f"_{number + 1}" for number in range(1, len(firsts)))]
+    tables = {
+        name + suffix: widen(vectors, columns[first : first + LABELS_PER_TABLE], first)
+        for name, vectors in dense.items()
+        for first, suffix in zip(firsts, suffixes)
+    }
+    tables["label_columns"] = literal_rows(spark, list(names.items()), "label string, name string")
+    store = publish(spark, output_dir, tables)
+    parts = (DataFrame.union(*(store.read(name + suffix) for name in dense)) for suffix in suffixes)
+    return reduce(lambda left, right: left.join(right, ["matrix", "id"]), parts)

@@ -1,28 +1,35 @@
 """Keeping stored tables and models in step with the change feeds.
 
 Every job here may be stopped and run again with the same ``output_dir``. It picks up from the last
-commit and applies nothing twice.
+commit and applies nothing twice. It also remembers the changes it has seen, so a feed may come in
+batches, in any order, beside the unchanged raw tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.functions.metrics import NEGLIGIBLE
 from forkcast.models.catalog import in_catalog, label_rarity, label_restaurants
 from forkcast.models.collaborative import FactorModel, fit_factors
-from forkcast.models.content import non_zero, profile_weights
+from forkcast.models.content import fit_content, non_zero, profile_weights
 from forkcast.models.evaluation import errors_against_mean
 from forkcast.models.indexes import index_new_users, index_users
 from forkcast.models.ratings import RatingSet, count_ratings, prepare_ratings, ratings_of
-from forkcast.operators.changes import apply_changes, last_changes, newer_than
+from forkcast.models.reports import list_churn
+from forkcast.operators.changes import apply_changes, last_changes
 from forkcast.operators.joins import lookup_join, scope_join
 from forkcast.operators.materialize import materialize, project, size_of
+from forkcast.operators.ranking import first_per_group
 from forkcast.plans.inputs import read_labelled, read_restaurants
 from forkcast.session import concurrently
 from forkcast.settings import HOME_MARKET, Market
+from forkcast.sources.feeds import STAMP, Feed
 from forkcast.sources.store import Append, Store, Upsert
 from forkcast.sources.tables import read_table
 
+_CATALOG_COLUMNS = ("business_id", "city", "review_count", "categories")
 _RATING_COLUMNS = ("review_id", "user_id", "business_id", "stars")
 
 
@@ -30,7 +37,7 @@ def merge_review_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new, edited and deleted reviews into the stored log, which holds each review once."""
-    log = _merge_feed(Store(spark, output_dir), data_dir, "reviews", "review_changes", "review_id")
+    log = _merge_feed(Store(spark, output_dir), data_dir, "reviews", "review_changes")
     return log.selectExpr(*_RATING_COLUMNS, "date", "length(text) AS text_length", "change_id")
 
 
@@ -39,7 +46,7 @@ def merge_business_changes(
 ) -> DataFrame:
     """Merge new, altered and delisted businesses into the stored catalog, and mark restaurants."""
     store = Store(spark, output_dir)
-    catalog = _merge_feed(store, data_dir, "businesses", "business_changes", "business_id")
+    catalog = _merge_feed(store, data_dir, "businesses", "business_changes")
     qualifies = F.coalesce(in_catalog(market), F.lit(False)).alias("in_catalog")
     return catalog.select(
         "business_id", "name", "city", "stars", "review_count", "categories", "change_id", qualifies
@@ -59,9 +66,9 @@ def extend_user_index(
     if "user_index" not in store.tables:
         known = index_users(authors(read_table(spark, data_dir, "reviews")))
         store.commit({"user_index": known.selectExpr("user_id", "user_idx", "false AS is_new")})
-    written = _last_review_changes(spark, data_dir).where("NOT is_deleted")
+    written = last_changes(read_table(spark, data_dir, "review_changes").drop("text"), "review_id")
     stored = project(store.read("user_index"), "user_id", "user_idx")
-    new = index_new_users(stored, authors(written))
+    new = index_new_users(stored, authors(materialize(written.where("NOT is_deleted"))))
     if size_of(new).rows:
         store.commit({"user_index": Append(new.selectExpr("*", "true AS is_new"))})
     return store.read("user_index")
@@ -72,22 +79,18 @@ def refresh_category_idf(
 ) -> DataFrame:
     """Replace the stored label weights after catalog changes, and show how each label drifted."""
     store = Store(spark, output_dir)
-    columns = ("business_id", "city", "review_count", "categories")
-    before = read_table(spark, data_dir, "businesses").select(*columns)
-    changes = last_changes(read_table(spark, data_dir, "business_changes"), "business_id")
-    changes = changes.select("is_deleted", *columns)
+    before = read_table(spark, data_dir, "businesses").select(*_CATALOG_COLUMNS)
+    feed = _feed(store, data_dir, "business_changes", _CATALOG_COLUMNS)
 
     def weights(businesses: DataFrame) -> DataFrame:
         return materialize(label_rarity(label_restaurants(businesses, market)))
 
     old, new = concurrently(
-        spark,
-        lambda: weights(before),
-        lambda: weights(apply_changes(before, changes, "business_id")),
+        spark, lambda: weights(before), lambda: weights(feed.applied_to(before))
     )
     if "category_idf" not in store.tables:
         store.commit({"category_idf": old})
-    store.commit({"category_idf": new})
+    store.commit({"category_idf": new, **feed.writes()})
     old = old.selectExpr("category", "df AS old_df", "idf AS old_idf")
     new = store.read("category_idf").selectExpr("category", "df AS new_df", "idf AS new_idf")
     drift = old.join(new, "category", "full").fillna(0, ["old_df", "new_df"])
@@ -100,11 +103,13 @@ def refresh_profiles_after_changes(
     """Bring the stored taste profiles up to date with the feed, and report the weights that moved.
 
     Only users whom a change touches are rebuilt, and from all their reviews, because one change can
-    take a user across the activity threshold. Only weights that differ are written.
+    take a user across the activity threshold. Only weights that differ are written. The report
+    compares those users' weights with the ones from before the first batch.
     """
     store = Store(spark, output_dir)
     restaurants = read_labelled(spark, data_dir, market)
     reviews = read_table(spark, data_dir, "reviews").select(*_RATING_COLUMNS)
+    feed = _feed(store, data_dir, "review_changes", _RATING_COLUMNS)
     key = ["user_id", "category"]
 
     def profiles(log: DataFrame) -> DataFrame:
@@ -113,15 +118,17 @@ def refresh_profiles_after_changes(
 
     def store_old_profiles() -> None:
         if "profiles" not in store.tables:
-            store.commit({"profiles": Upsert(profiles(reviews), key)})
+            store.commit({"profiles": Upsert(profiles(reviews), key, bucket_by=["user_id"])})
 
     def rebuild_touched_users() -> tuple[DataFrame, DataFrame]:
-        last = _last_review_changes(spark, data_dir)
-        former_authors = lookup_join(reviews, last, ["review_id"], "semi").select("user_id")
-        named = read_table(spark, data_dir, "review_changes").select("user_id")
-        users = materialize(former_authors.union(named).distinct())
+        batch = read_table(spark, data_dir, "review_changes")
+        changes = materialize(feed.all_changes())
+        versions = reviews.union(feed.recorded().select(*_RATING_COLUMNS))
+        replaced = lookup_join(versions, batch.select("review_id").distinct(), ["review_id"], "semi")
+        users = materialize(replaced.select("user_id").union(batch.select("user_id")).distinct())
         theirs = lookup_join(reviews, users, ["user_id"], "semi")
-        return users, materialize(profiles(apply_changes(theirs, last, "review_id")))
+        changed = apply_changes(theirs, changes, "review_id")
+        return users, materialize(profiles(lookup_join(changed, users, ["user_id"], "semi")))
 
     _, (touched, rebuilt) = concurrently(spark, store_old_profiles, rebuild_touched_users)
     original = Store(spark, store.root, version=1)
@@ -129,9 +136,9 @@ def refresh_profiles_after_changes(
     pending = moved
     if store.version > original.version:
         pending = materialize(_moved_weights(store.read("profiles", only=touched), rebuilt))
-    if size_of(pending).rows:
+    if feed.has_news:
         updates = pending.selectExpr(*key, "new_weight AS weight")
-        store.commit({"profiles": Upsert(updates, key, remove_if="weight = 0")})
+        store.commit({"profiles": Upsert(updates, key, remove_if="weight = 0"), **feed.writes()})
     return moved
 
 
@@ -146,9 +153,8 @@ def als_retrain_after_changes(
     store = Store(spark, output_dir)
     restaurants = read_restaurants(spark, data_dir, market)
     reviews = read_table(spark, data_dir, "reviews").select(*_RATING_COLUMNS)
-
-    def changed_log() -> DataFrame:
-        return apply_changes(reviews, _last_review_changes(spark, data_dir), "review_id")
+    feed = _feed(store, data_dir, "review_changes", _RATING_COLUMNS)
+    changed_log = feed.applied_to(reviews)
 
     def ensure_first_version() -> RatingSet:
         data = prepare_ratings(restaurants, reviews, market)
@@ -157,42 +163,62 @@ def als_retrain_after_changes(
         return data
 
     before, after = concurrently(
-        spark, ensure_first_version, lambda: prepare_ratings(restaurants, changed_log(), market)
+        spark, ensure_first_version, lambda: prepare_ratings(restaurants, changed_log, market)
     )
     first_version = Store(spark, store.root, version=1)
 
     def retrain() -> DataFrame:
         current = FactorModel.load(store)
         model = fit_factors(after, current.settings, current.ids.extended(after))
-        model.save(store, supersede=True, label="after")
+        model.save(store, supersede=True, label="after", extras=feed.writes())
         return _version_report(store, after)
 
     old, new = concurrently(spark, lambda: _version_report(first_version, before), retrain)
     return old.union(new)
 
 
-def _last_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    last = last_changes(read_table(spark, data_dir, "review_changes"), "review_id")
-    return materialize(last.select("is_deleted", *_RATING_COLUMNS))
+def recommendation_churn(
+    spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
+) -> DataFrame:
+    """How much each user's content top ten changes once both feeds are applied."""
+
+    def changed(table: DataFrame, feed: str, key: str) -> DataFrame:
+        changes = read_table(spark, data_dir, feed).select(*STAMP, "is_deleted", *table.columns)
+        return apply_changes(table, last_changes(changes, key), key)
+
+    def lists(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+        data = prepare_ratings(label_restaurants(businesses, market), reviews, market)
+        return fit_content(data).recommend(data.ratings)
+
+    catalog = read_table(spark, data_dir, "businesses").select(*_CATALOG_COLUMNS)
+    log = read_table(spark, data_dir, "reviews").select(*_RATING_COLUMNS)
+    new_catalog = changed(catalog, "business_changes", "business_id")
+    new_log = changed(log, "review_changes", "review_id")
+    both = concurrently(spark, lambda: lists(catalog, log), lambda: lists(new_catalog, new_log))
+    return list_churn(*both)
+
+
+def _feed(store: Store, data_dir: str, feed: str, columns: Sequence[str]) -> Feed:
+    """The current batch of a feed, narrowed to ``columns``, of which the first is the key."""
+    batch = read_table(store.spark, data_dir, feed).select(*columns, *STAMP, "is_deleted")
+    return Feed(store, f"applied_{feed}", batch, columns[0])
 
 
-def _merge_feed(store: Store, data_dir: str, table: str, feed: str, key: str) -> DataFrame:
-    """The stored copy of a raw table, with a ``change_id`` column, once the feed is applied.
+def _merge_feed(store: Store, data_dir: str, table: str, changes: str) -> DataFrame:
+    """The stored copy of a raw table, with each row's ``change_id``, once the feed is applied.
 
-    The ``applied`` table remembers each key's last change, deletions included. An older change that
-    turns up in a later feed is ignored, so feeds may be applied in any order.
+    Only the first run reads the raw table. Later ones write just the rows that change.
     """
-    pending = last_changes(read_table(store.spark, data_dir, feed), key)
-    if table in store.tables:
-        current, applied = store.read(table), store.read("applied")
+    raw = read_table(store.spark, data_dir, table)
+    feed, key = _feed(store, data_dir, changes, raw.columns), raw.columns[0]
+    if table not in store.tables:
+        once = first_per_group(raw, [key], [key])
+        rows = feed.applied_to(once.selectExpr("*", "bigint(NULL) change_id", "false is_deleted"))
+    elif feed.has_news:
+        rows = feed.pending.drop("changed_at")
     else:
-        raw = read_table(store.spark, data_dir, table)
-        current = raw.distinct().selectExpr("*", "bigint(NULL) AS change_id")
-        applied = pending.select(key, "changed_at", "change_id").limit(0)
-    pending = materialize(newer_than(pending, applied, key))
-    if size_of(pending).rows or table not in store.tables:
-        applied = last_changes(applied.union(pending.select(*applied.columns)), key)
-        store.commit({table: apply_changes(current, pending, key), "applied": applied})
+        return store.read(table)
+    store.commit({table: Upsert(rows, [key], remove_if="is_deleted"), **feed.writes(STAMP)})
     return store.read(table)
 
 

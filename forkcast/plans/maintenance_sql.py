@@ -18,6 +18,12 @@ def _profiles(reviews: str) -> str:
         SELECT * FROM profiles WHERE abs(weight) > 1e-9"""
 
 
+def _top_ten(businesses: str, reviews: str) -> str:
+    return f"""
+        WITH {catalog(businesses)}, {ratings("labels", reviews)}, {CONTENT_SCORES}
+        SELECT user_id, business_id, rank FROM lists WHERE rank <= 10"""
+
+
 MERGED_REVIEWS = f"""
     SELECT DISTINCT review_id, user_id, business_id, stars, date,
         length(text)::INT AS text_length, change_id
@@ -52,3 +58,14 @@ MOVED_PROFILE_WEIGHTS = f"""
         coalesce(later.weight, 0) AS new_weight
     FROM earlier FULL JOIN later USING (user_id, category)
     WHERE abs(new_weight - old_weight) > 1e-9"""
+
+LIST_CHURN = f"""
+    SELECT user_id, count(o.rank)::INT AS n_old, count(n.rank)::INT AS n_new,
+        count(o.rank + n.rank)::INT AS n_kept,
+        (count(*) FILTER (o.rank <> n.rank))::INT AS n_moved,
+        coalesce(list(business_id ORDER BY n.rank) FILTER (o.rank IS NULL), []) AS entered,
+        coalesce(list(business_id ORDER BY o.rank) FILTER (n.rank IS NULL), []) AS dropped,
+        1 - n_kept / greatest(n_old, n_new) AS churn
+    FROM ({_top_ten("businesses", "reviews")}) o
+    FULL JOIN ({_top_ten(_NEW_BUSINESSES, _NEW_REVIEWS)}) n USING (user_id, business_id)
+    GROUP BY user_id"""

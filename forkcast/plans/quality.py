@@ -45,6 +45,7 @@ def validate_reviews(
     broken = ", ".join(f"IF({fault}, '{rule}', NULL)" for rule, fault in BLOCKING_RULES.items())
     checked = lookup_join(reviews, unlisted, ["business_id"], "left", ["true AS is_unlisted"])
     checked = checked.selectExpr(*reviews.columns, f"array_compact(array({broken})) AS rules")
+    checked = materialize(checked, as_table=True)
     store = publish(
         spark,
         output_dir,

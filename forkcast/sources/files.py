@@ -27,7 +27,11 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing file is never replaced."""
+        """Make a new file appear whole or not at all, and raise if it is already there.
+
+        Of two writers in the same instant, only a file system whose rename refuses to overwrite,
+        such as HDFS, is sure to stop one.
+        """
         draft = self._path_type(self._path, f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:

@@ -8,18 +8,19 @@ may write to a root.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.operators.joins import lookup_join
-from forkcast.operators.materialize import Size, size_of, with_size, write_table
+from forkcast.operators.materialize import Size, materialize, size_of, with_size, write_table
 from forkcast.operators.ranking import first_per_group
 from forkcast.session import concurrently, new_folder
+from forkcast.sources.buckets import bucket_count, buckets_of, read_buckets, write_buckets
 from forkcast.sources.files import Folder
 
 # This many folders of one generation are rewritten as one folder of the next generation.
@@ -42,12 +43,14 @@ class Upsert:
         keys: The key columns.
         newest_by: Columns whose greatest value wins, even if it was committed earlier.
         remove_if: SQL condition for the rows that remove their key instead.
+        bucket_by: The key columns that rows are looked up by, if not all of them.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     remove_if: str = "false"
+    bucket_by: Sequence[str] = ()
 
 
 Write = DataFrame | Append | Upsert
@@ -57,13 +60,16 @@ Write = DataFrame | Append | Upsert
 class _Table:
     """What a commit records of a table.
 
-    ``folders`` maps each folder to its generation. ``size`` is that of the folder written last.
+    ``folders`` maps each folder to its generation, and ``buckets`` the large ones of a keyed table to
+    their number of buckets. ``size`` is that of the folder written last.
     """
 
     schema: str
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
     folders: Mapping[str, int] = field(default_factory=dict)
+    buckets: Mapping[str, int] = field(default_factory=dict)
     size: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -96,13 +102,18 @@ class Store:
 
         Args:
             name: The table.
-            only: Distinct values of some of its key columns. Other rows are dropped at the scan.
+            only: Distinct values of some of its key columns, whose rows are wanted. If they include
+                the columns that it is bucketed by, only their buckets are read.
         """
         if name not in self._tables:
             raise FileNotFoundError(f"No table named {name} has been committed to {self.root}.")
         table = self._tables[name]
-        rows = self._scan(table, list(table.folders))
-        if len(table.folders) == 1:
+        wanted = None
+        if table.buckets and only is not None and set(table.bucket_by) <= set(only.columns):
+            only = materialize(only)
+            wanted = buckets_of(only, table.bucket_by, max(table.buckets.values()))
+        rows = self._scan(table, list(table.folders), wanted)
+        if len(table.folders) == 1 and wanted is None:
             rows = with_size(rows, Size(**table.size))
         if only is not None:
             rows = lookup_join(rows, only, only.columns, "semi").select(*rows.columns)
@@ -124,11 +135,12 @@ class Store:
     def _write(self, name: str, write: Write) -> _Table:
         if isinstance(write, DataFrame):
             return self._add_folder(name, _Table(_nullable_ddl(write)), write)
-        rows, keys, newest_by = write.rows, (), ()
+        rows, keys, newest_by, bucket_by = write.rows, (), (), ()
         if isinstance(write, Upsert):
             marks = f"{self.version + 1}L AS _version", f"{write.remove_if} AS _removed"
             rows, keys, newest_by = rows.selectExpr("*", *marks), write.keys, write.newest_by
-        table = self._tables.get(name) or _Table(_nullable_ddl(rows), keys, newest_by)
+            bucket_by = write.bucket_by or keys
+        table = self._tables.get(name) or _Table(_nullable_ddl(rows), keys, newest_by, bucket_by)
         if list(table.keys) != list(keys):
             raise ValueError(f"{name} is keyed by {list(table.keys)}, not by {list(keys)}.")
         return self._add_folder(name, table, rows)
@@ -147,14 +159,32 @@ class Store:
         if absorbed:
             rows = self._scan(table, absorbed).unionByName(rows)
             rows = _newest(rows, table) if table.keys else rows
+            if table.keys and not table.newest_by and len(absorbed) == len(table.folders):
+                rows = rows.where("NOT _removed")
         new = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        size = size_of(write_table(rows, f"{self.root}/{new}"))
-        kept = {folder: its for folder, its in table.folders.items() if folder not in absorbed}
-        return replace(table, folders={**kept, new: generation}, size=asdict(size))
-
-    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        folders, buckets = (
+            {folder: number for folder, number in numbers.items() if folder not in absorbed}
+            for numbers in (table.folders, table.buckets)
+        )
+        if table.bucket_by and (count := bucket_count(rows := materialize(rows))) > 1:
+            write_buckets(rows, f"{self.root}/{new}", table.bucket_by, count)
+            buckets[new] = count
+        else:
+            rows = write_table(rows, f"{self.root}/{new}")
+        folders[new] = generation
+        return replace(table, folders=folders, buckets=buckets, size=asdict(size_of(rows)))
+
+    def _scan(
+        self, table: _Table, folders: Sequence[str], wanted: Collection[int] | None = None
+    ) -> DataFrame:
+        parts = [
+            read_buckets(self.spark, f"{self.root}/{folder}", table.schema, count, wanted)
+            for folder, count in table.buckets.items()
+            if folder in folders
+        ]
+        if plain := [f"{self.root}/{folder}" for folder in folders if folder not in table.buckets]:
+            parts.append(self.spark.read.schema(table.schema).parquet(*plain))
+        return reduce(DataFrame.union, parts)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so the last is found without listing them all."""

@@ -1,8 +1,10 @@
 """The site's raw tables. Each is a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forkcast.settings import TRIGGER_BYTES
+from forkcast.sources.store import Store
 
 _BUSINESS = """
     business_id string, name string, address string, city string, state string,
@@ -38,7 +40,14 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a raw table with its declared schema."""
+    """Read a table with its declared schema.
+
+    ``data_dir`` may also be the output of a job that loaded or merged the table. Columns that the
+    job did not keep are null.
+    """
+    store = Store(spark, data_dir)
+    if table in store.tables:
+        return store.read(table).to(StructType.fromDDL(SCHEMAS[table]))
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -93,7 +93,7 @@ def stream_trending_restaurants(
         contenders = with_stored(store, "trending", risers, chart)
         current = first_per_group(contenders, [*chart, "business_id"], most_reviewed)
         best = top_per_group(current, chart, most_reviewed, LIST_LENGTH)
-        return {"trending": Upsert(best, [*chart, "rank"])}
+        return {"trending": Upsert(best, [*chart, "rank"], bucket_by=chart)}
 
     reviews = stream_table(spark, data_dir, "reviews").where(has_valid_stars())
     dated = reviews.select("review_id", "business_id", "stars", "date").dropna()

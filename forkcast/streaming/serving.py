@@ -17,6 +17,8 @@ from forkcast.sources.tables import stream_table
 from forkcast.streaming.sink import catch_up, drop_copies, with_stored
 
 FEEDBACK_DAYS = 30
+# Part of the layout of the stream's state, so it cannot change between runs.
+FEEDBACK_SLICES = 4
 
 
 def stream_score_requests(
@@ -57,7 +59,7 @@ def stream_error_monitor(
         return {"monthly_errors": Upsert(months, ["month_start"])}
 
     ratings = usable_ratings(stream_table(spark, data_dir, "reviews"), keep=["date"])
-    held_out = ratings.where("date IS NOT NULL").where(~in_training_share("review_id"))
+    held_out = ratings.where("date IS NOT NULL").where(~in_training_share("review_id", market))
     month = utc_month("date").alias("month_start")
     catch_up(held_out.select("user_id", "business_id", "rating", month), store, add_errors)
     return store.read("monthly_errors").select("month_start", "n", "bias", "mae", "rmse")
@@ -70,18 +72,21 @@ def stream_request_feedback(
 
     The join key includes a 30-day period, and a request enters its own period and the next. A busy
     user and business are thus spread over time, and only rows close in time are ever compared.
+    Within a period, reviews are dealt into slices that each meet their own copy of the requests.
     """
     store = Store(spark, output_dir)
     requests = drop_copies(stream_table(spark, data_dir, "score_requests").dropna(), ["request_id"])
     asked = epoch_period("requested_at", FEEDBACK_DAYS)
     requests = requests.withColumn("period", F.explode(F.array(asked, asked + 1)))
+    requests = requests.withColumn("slice", F.explode(F.lit(list(range(FEEDBACK_SLICES)))))
     ratings = usable_ratings(stream_table(spark, data_dir, "reviews"), keep=["date"]).dropna()
     ratings = drop_copies(ratings, ["review_id"])
     ratings = ratings.withColumn("period", epoch_period("date", FEEDBACK_DAYS))
+    ratings = ratings.withColumn("slice", F.pmod(F.hash("review_id"), FEEDBACK_SLICES))
 
     delay = "unix_micros(date) - unix_micros(requested_at)"
     matches = (
-        requests.join(ratings, ["user_id", "business_id", "period"])
+        requests.join(ratings, ["user_id", "business_id", "period", "slice"])
         .where(f"{delay} BETWEEN 0 AND {FEEDBACK_DAYS * MICROS_PER_DAY}")
         .selectExpr(
             "request_id",

@@ -15,7 +15,7 @@ from forkcast.operators.materialize import materialize
 from forkcast.operators.ranking import top_per_group
 from forkcast.plans.inputs import read_labelled, read_restaurants
 from forkcast.settings import HOME_MARKET, Market
-from forkcast.sources.store import Append, Store, Upsert, Write
+from forkcast.sources.store import Store, Upsert, Write
 from forkcast.sources.tables import read_table, stream_table
 from forkcast.streaming.sink import catch_up, with_stored
 
@@ -45,7 +45,7 @@ def stream_active_users(
             "last_rated",
         )
         return {
-            "visits": Append(visits),
+            "visits": Upsert(visits, visits.columns),
             "activity": Upsert(users, ["user_id"]),
             "active_users": Upsert(active, ["user_id"]),
         }

@@ -11,18 +11,45 @@ from forkcast.sources.store import Store
 from tests.support import Stopped, add_file, assert_same, rows, run_sql, shuffled_parts, stopping
 
 NEW_REVIEWS = changed("reviews", "review_changes", "review_id")
+REBUILT_PROFILES = f"""
+    WITH {catalog()}, {ratings("labels", NEW_REVIEWS)}, {CONTENT_SCORES}
+    SELECT user_id, category, weight FROM profiles WHERE abs(weight) > 1e-9"""
+
+
+def in_halves(data_dir, tmp_path, table, feed):
+    """Two folders with the same raw table, and each with a random half of its feed."""
+    folders = [str(tmp_path / name) for name in ("first", "second")]
+    for folder, part in zip(folders, shuffled_parts(data_dir, feed, 2)):
+        shutil.copytree(f"{data_dir}/businesses.parquet", f"{folder}/businesses.parquet")
+        shutil.copytree(f"{data_dir}/{table}.parquet", f"{folder}/{table}.parquet", dirs_exist_ok=True)
+        add_file(folder, feed, part)
+    return folders
 
 
 def test_a_feed_may_come_in_any_order_and_twice(spark, data_dir, tmp_path):
     output = str(tmp_path / "log")
-    for number, part in enumerate(shuffled_parts(data_dir, "review_changes", 2)):
-        folder = str(tmp_path / str(number))
-        shutil.copytree(f"{data_dir}/reviews.parquet", f"{folder}/reviews.parquet")
-        add_file(folder, "review_changes", part)
-        maintenance.merge_review_changes(spark, folder, output)
-    merged = maintenance.merge_review_changes(spark, data_dir, output)
+    first, second = in_halves(data_dir, tmp_path, "reviews", "review_changes")
+    for folder in (first, second, data_dir):
+        merged = maintenance.merge_review_changes(spark, folder, output)
     assert Store(spark, output).version == 2
     assert_same(merged, run_sql(data_dir, maintenance_sql.MERGED_REVIEWS))
+    written = spark.read.parquet(f"{output}/reviews/000002-*").count()
+    assert written <= len(run_sql(second, "FROM review_changes"))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_two_half_feeds_leave_the_profiles_of_the_whole_feed(spark, data_dir, tmp_path, order):
+    output = str(tmp_path / "profiles")
+    for folder in in_halves(data_dir, tmp_path, "reviews", "review_changes")[::order]:
+        maintenance.refresh_profiles_after_changes(spark, folder, output_dir=output)
+    assert_same(Store(spark, output).read("profiles"), run_sql(data_dir, REBUILT_PROFILES))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_two_half_feeds_leave_the_label_weights_of_the_whole_feed(spark, data_dir, tmp_path, order):
+    for folder in in_halves(data_dir, tmp_path, "businesses", "business_changes")[::order]:
+        drift = maintenance.refresh_category_idf(spark, folder, output_dir=str(tmp_path / "idf"))
+    assert_same(drift, run_sql(data_dir, maintenance_sql.IDF_DRIFT))
 
 
 def test_extending_the_index_again_appends_nothing(spark, data_dir, tmp_path):
@@ -41,22 +68,20 @@ def test_refreshed_profiles_equal_a_rebuild_however_often_the_job_runs(spark, da
     refresh()
     assert_same(refresh(), run_sql(data_dir, maintenance_sql.MOVED_PROFILE_WEIGHTS))
 
-    rebuilt = f"""
-        WITH {catalog()}, {ratings("labels", NEW_REVIEWS)}, {CONTENT_SCORES}
-        SELECT user_id, category, weight FROM profiles WHERE abs(weight) > 1e-9"""
     store = Store(spark, str(tmp_path))
     assert store.version == 2
-    assert_same(store.read("profiles"), run_sql(data_dir, rebuilt))
+    assert_same(store.read("profiles"), run_sql(data_dir, REBUILT_PROFILES))
 
 
-def test_a_stop_during_retraining_leaves_the_earlier_model_current(spark, data_dir, tmp_path):
-    folder = str(tmp_path)
+def test_retraining_survives_a_stop_and_adds_up_half_feeds(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "model")
     with stopping("before", label="after"), pytest.raises(Stopped):
         maintenance.als_retrain_after_changes(spark, data_dir, output_dir=folder)
     assert Store(spark, folder).notes["label"] == "before"
     earlier = FactorModel.load(Store(spark, folder))
 
-    report = maintenance.als_retrain_after_changes(spark, data_dir, output_dir=folder).collect()
+    for half in in_halves(data_dir, tmp_path, "reviews", "review_changes"):
+        report = maintenance.als_retrain_after_changes(spark, half, output_dir=folder).collect()
     later = FactorModel.load(Store(spark, folder))
     assert set(rows(earlier.ids.users)) < set(rows(later.ids.users))
     assert rows(earlier.ids.restaurants) == rows(later.ids.restaurants)

@@ -1,8 +1,11 @@
 """Stored tables change together, and never lose what was committed."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from forkcast.operators.literals import literal_rows
+from forkcast.session import configured
+from forkcast.settings import BUCKET_ROWS
 from forkcast.sources import store as store_module
 from forkcast.sources.store import Append, Store, Upsert
 from tests.support import Stopped, assert_rows, stopping
@@ -69,6 +72,22 @@ def test_merging_folders_changes_no_row(store, pairs, monkeypatch):
     assert len({path.rpartition("/")[0] for path in store.read("log").inputFiles()}) == 3
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, store, pairs, tmp_path):
+    with configured(spark, {BUCKET_ROWS.key: 10}):
+        for size in (150, 30, 1):
+            store.commit({"t": Upsert(pairs(*((str(n), size) for n in range(size))), ["key"])})
+    assert store.read("t").count() == 150
+
+    wanted = [("0", 1), ("20", 30), ("100", 150)]
+    files = list(tmp_path.glob("t/*/key_bucket=*/*.parquet"))
+    others = [f for f in files if not set(pq.read_table(f)["key"].to_pylist()) & set(dict(wanted))]
+    spoiled = [path for path in others if path.parent.parent.name.startswith("000001")]
+    for path in spoiled:
+        path.write_text("made unreadable for the test")
+    assert len(files) == 16 + 4 and len(spoiled) >= 13
+    assert_rows(Store(spark, store.root).read("t", only=pairs(*wanted).select("key")), wanted)
+
+
 def test_misuse_is_reported(store, pairs):
     with pytest.raises(FileNotFoundError):
         store.read("t")
