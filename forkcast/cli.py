@@ -3,13 +3,17 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import Field, fields
+from itertools import product
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from forkcast.jobs.collaborative import run_als_job
 from forkcast.jobs.content import run_content_job
 from forkcast.jobs.ingest import load_businesses, load_reviews
+from forkcast.jobs.refresh import fit_models, load_exports, merge_tables, run_refresh_job
+from forkcast.jobs.serving import read_stored, recommend_from_model, score_from_models
 from forkcast.plans import (
     collaborative,
     content,
@@ -23,12 +27,24 @@ from forkcast.plans import (
     supervised,
 )
 from forkcast.session import build_session
-from forkcast.settings import Market
+from forkcast.settings import AlsSettings, Market
 from forkcast.streaming import reviews, serving, users
 
 Command = Callable[..., DataFrame]
 
-_FILE_JOBS = (run_content_job, run_als_job, load_businesses, load_reviews)
+_JOBS = (
+    run_content_job,
+    run_als_job,
+    run_refresh_job,
+    load_businesses,
+    load_reviews,
+    load_exports,
+    merge_tables,
+    fit_models,
+    score_from_models,
+    recommend_from_model,
+    read_stored,
+)
 _QUERY_MODULES = (
     preparation,
     quality,
@@ -45,18 +61,29 @@ _QUERY_MODULES = (
     serving,
 )
 _PATH_HELP = {
-    "data_dir": "folder of the raw Parquet tables",
+    "data_dir": "folder of the raw Parquet tables, or of loaded or merged ones",
+    "loaded_dir": "folder of the loaded exports",
     "path": "JSON-lines file, folder or glob",
     "business_path": "JSON-lines export of the businesses",
     "review_path": "JSON-lines export of the reviews",
     "model_dir": "folder of the saved model",
     "output_dir": "folder of the stored tables; give the same one again to resume",
+    "requests_path": "Parquet file or folder of the requests",
+    "answers_path": "new Parquet folder for the answers",
+    "table": "name of the stored table",
 }
-_MARKET_HELP = {
+_FIELD_HELP = {
     "city": "exact spelling of the city",
     "anchor": "text that a business's categories must contain",
     "min_review_count": "lowest review count on a listing",
     "min_user_ratings": "lowest number of ratings of an active user",
+    "held_out_percent": "share of the ratings that is kept from training",
+    "split_seed": "seed of the split",
+    "factors": "length of the vectors",
+    "reg": "penalty on a vector's squared norm, per rating",
+    "iterations": "times that both sides are solved",
+    "seed": "seed of the starting vectors",
+    "blocks": "tasks per side of a fit",
 }
 
 
@@ -76,7 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser("forkcast", description="Restaurant recommenders on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*_FILE_JOBS, *table_queries()):
+    for command in (*_JOBS, *table_queries()):
         text = inspect.getdoc(command).replace("``", "")
         summary = text.splitlines()[0]
         options = subcommands.add_parser(command.__name__, help=summary, description=text)
@@ -92,8 +119,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     command, target, shown = (arguments.pop(name) for name in ("command", "save_result", "show"))
-    if "market" in inspect.signature(command).parameters:
-        arguments["market"] = Market(*(arguments.pop(field.name) for field in fields(Market)))
+    for name in inspect.signature(command).parameters:
+        if name == "market":
+            arguments[name] = Market(**_take_fields(arguments, Market))
+        elif name == "settings":
+            arguments[name] = AlsSettings(**_take_fields(arguments, AlsSettings))
+        elif name == "grid":
+            axes = _take_fields(arguments, AlsSettings)
+            arguments[name] = [AlsSettings(**dict(zip(axes, at))) for at in product(*axes.values())]
     result = command(build_session(), **arguments)
     if target:
         result.write.parquet(target)
@@ -107,14 +140,35 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
         options.add_argument(_flag(parameter.name), required=True, help=_PATH_HELP[parameter.name])
     elif parameter.name == "supersede":
         options.add_argument("--supersede", action="store_true", help="replace a saved model")
-    elif parameter.name == "market":
-        for field in fields(Market):
-            default = getattr(parameter.default, field.name)
-            if default is None:
-                options.set_defaults(**{field.name: None})
-            else:
-                flag, text = _flag(field.name), f"{_MARKET_HELP[field.name]} (default: {default})"
-                options.add_argument(flag, type=type(default), default=default, help=text)
+    elif parameter.name == "training_percents":
+        flag, text = _flag(parameter.name), "shares of all ratings to train on (default: %(default)s)"
+        options.add_argument(flag, type=int, nargs="+", default=parameter.default, help=text)
+    elif parameter.name == "grid":
+        for field in _offered_fields(AlsSettings):
+            values = dict.fromkeys(getattr(settings, field.name) for settings in parameter.default)
+            _add_field(options, field, list(values), nargs="+")
+    elif parameter.name in ("market", "settings"):
+        for field in _offered_fields(type(parameter.default)):
+            _add_field(options, field, getattr(parameter.default, field.name))
+
+
+def _add_field(
+    options: argparse.ArgumentParser, field: Field, default: object, nargs: str | None = None
+) -> None:
+    if field.name == "city" and default is None:
+        options.set_defaults(city=None)
+        return
+    kind, *_ = get_args(field.type) or [field.type]
+    text = f"{_FIELD_HELP[field.name]} (default: %(default)s)"
+    options.add_argument(_flag(field.name), type=kind, nargs=nargs, default=default, help=text)
+
+
+def _offered_fields(kind: type) -> list[Field]:
+    return [field for field in fields(kind) if field.name in _FIELD_HELP]
+
+
+def _take_fields(arguments: dict, kind: type) -> dict:
+    return {field.name: arguments.pop(field.name) for field in _offered_fields(kind)}
 
 
 def _flag(name: str) -> str:

@@ -63,9 +63,13 @@ class ContentModel(Recommender):
             f"{HALF_SCALE}D * {liking} * share AS contribution",
         )
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Both sides' vectors under the names they are stored by."""
+        return {"user_tastes": self.users, "restaurant_tastes": self.restaurants}
+
     def save(self, store: Store) -> None:
         """Commit both sides' vectors together."""
-        store.commit({"user_tastes": self.users, "restaurant_tastes": self.restaurants})
+        store.commit(self.tables())
 
     @classmethod
     def load(cls, store: Store) -> "ContentModel":
@@ -109,7 +113,7 @@ def user_tastes(
     """The unit profile of each user whose training ratings leave one that the rule keeps."""
     user_key = data.market.user_key
     weights = profile_weights(data.training, data.restaurants, user_key, like_above)
-    profiles = _unit_vectors(non_zero(weights), user_key, "weight")
+    profiles = unit_vectors(non_zero(weights), user_key, "weight")
     if rule is ProfileRule.NORM:
         return profiles
     kept = audit_profiles(weights, data).where("kept_by_signed_sum")
@@ -118,7 +122,7 @@ def user_tastes(
 
 def restaurant_tastes(restaurants: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The IDF-weighted unit vector of each labelled restaurant, unless it is zero."""
-    return _unit_vectors(label_vectors(restaurants, scope), [*scope, "business_id"], "idf_weight")
+    return unit_vectors(label_vectors(restaurants, scope), [*scope, "business_id"], "idf_weight")
 
 
 def signed_weight(like_above: int = LIKE_ABOVE) -> Column:
@@ -169,7 +173,7 @@ def audit_profiles(weights: DataFrame, data: RatingSet) -> DataFrame:
     )
 
 
-def _unit_vectors(weights: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def unit_vectors(weights: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key from one row per label. Vectors without a direction are left out."""
     packed = weights.groupBy(*keys).agg(
         collect_map("category", value).alias("taste"),

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forkcast.jobs.serving import recommend_from_model
 from forkcast.models.collaborative import FactorModel, fit_factors, fit_implicit
+from forkcast.models.exchange import export_model, exported_vectors, next_export_folder
 from forkcast.models.hybrid import recommend_blend
 from forkcast.models.ratings import RatingSet, count_ratings
 from forkcast.models.reports import both_sides
 from forkcast.plans.inputs import fit_both_models, read_rating_set
-from forkcast.settings import HOME_MARKET, Market
+from forkcast.session import new_folder
+from forkcast.settings import DEFAULT_ALS, HOME_MARKET, AlsSettings, Market
 from forkcast.sources.store import Store, publish
 from forkcast.sources.tables import read_table
 
@@ -18,21 +21,50 @@ def als_fit_factors(
     market: Market = HOME_MARKET,
     output_dir: str | None = None,
     supersede: bool = False,
+    settings: AlsSettings = DEFAULT_ALS,
 ) -> DataFrame:
     """Fit and save the model, and return every vector under its original id.
 
-    A model already in ``output_dir`` is an error unless ``supersede`` is set.
+    The rated pairs are saved with it, so lists can be served from the folder alone. A model already
+    in ``output_dir`` is an error unless ``supersede`` is set.
     """
     store = Store(spark, output_dir)
     FactorModel.check_room(store, supersede)
     data = read_rating_set(spark, data_dir, market)
-    model = fit_factors(data)
-    model.save(store, supersede)
+    model = fit_factors(data, settings)
+    model.save(store, supersede, extras={"rated": data.rated_pairs})
     users = _with_training_counts(model.users, data, "user_id")
     restaurants = _with_training_counts(model.restaurants, data, "business_id")
     return both_sides(users, restaurants).withColumnRenamed("n_ratings", "n_train")
 
 
+def als_export_model(
+    spark: SparkSession,
+    data_dir: str,
+    market: Market = HOME_MARKET,
+    output_dir: str | None = None,
+    supersede: bool = False,
+    settings: AlsSettings = DEFAULT_ALS,
+) -> DataFrame:
+    """Fit the model, export it for ``ALSModel.load``, and return the vectors that MLlib reads back.
+
+    The export is ``v1`` under ``output_dir``. A second one needs ``supersede``, and becomes ``v2``.
+    """
+    path = next_export_folder(spark, output_dir or new_folder(spark, "export"), supersede)
+    export_model(fit_factors(read_rating_set(spark, data_dir, market), settings), path)
+    return exported_vectors(spark, path)
+
+
+def als_serve_saved_model(
+    spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
+) -> DataFrame:
+    """Save the model, then answer the recommendation requests from nothing but its folder."""
+    model_dir = new_folder(spark, "model")
+    als_fit_factors(spark, data_dir, market, model_dir)
+    requests = f"{data_dir}/recommendation_requests.parquet"
+    return recommend_from_model(spark, model_dir, requests, new_folder(spark, "answers"))
+
+
 def als_holdout_predictions(
     spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
 ) -> DataFrame:

@@ -81,6 +81,13 @@ def content_recommend_all_users(
     return publish(spark, output_dir, {"recommendations": lists}).read("recommendations")
 
 
+def content_recommend_all_cities(
+    spark: SparkSession, data_dir: str, market: Market = EVERY_CITY, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the same lists for every city in one table, each from that city's own model."""
+    return content_recommend_all_users(spark, data_dir, market, output_dir)
+
+
 def approx_content_recommend(
     spark: SparkSession, data_dir: str, market: Market = HOME_MARKET
 ) -> DataFrame:

@@ -42,6 +42,10 @@ TOP_USER_LIST_BY_CITY = f"""
 ALL_USER_LISTS = f"""
     WITH {CONTENT} SELECT user_id, rank, business_id, prediction FROM lists WHERE rank <= 10"""
 
+ALL_CITY_LISTS = f"""
+    WITH {CONTENT_BY_CITY}
+    SELECT city, user_id, rank, business_id, prediction FROM lists WHERE rank <= 10"""
+
 SERVED_REQUESTS = f"""
     WITH {CONTENT}
     SELECT request_id, rank, user_id, business_id, prediction, name, stars AS business_rating

@@ -16,12 +16,22 @@ from forkcast.models.evaluation import (
     list_quality,
     training_means,
 )
+from forkcast.models.experiments import backtest, learning_curve
 from forkcast.models.indexes import IdMaps
-from forkcast.models.ratings import count_ratings
+from forkcast.models.ratings import count_ratings, prepare_ratings
 from forkcast.models.tuning import cross_validate_factors, cross_validate_likes
 from forkcast.operators.joins import lookup_join, scope_join
-from forkcast.plans.inputs import fit_both_models, read_labelled_set, read_rating_set
+from forkcast.plans.inputs import (
+    fit_both_models,
+    read_labelled,
+    read_labelled_set,
+    read_rating_set,
+    read_restaurants,
+)
 from forkcast.settings import (
+    CURVE_GRID,
+    CURVE_PERCENTS,
+    DEFAULT_ALS,
     EVERY_CITY,
     HOME_MARKET,
     LIST_LENGTH,
@@ -29,6 +39,7 @@ from forkcast.settings import (
     AlsSettings,
     Market,
 )
+from forkcast.sources.tables import read_table
 
 ERROR_PERCENTILES = (25, 50, 75, 90, 99)
 # An estimated percentile is off by at most one part in this many of the rows.
@@ -130,10 +141,38 @@ def content_ranking_metrics(
     )
 
 
-def als_evaluate(spark: SparkSession, data_dir: str, market: Market = HOME_MARKET) -> DataFrame:
+def als_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    market: Market = HOME_MARKET,
+    settings: AlsSettings = DEFAULT_ALS,
+) -> DataFrame:
     """The collaborative model's held-out errors, beside that of predicting the training mean."""
     data = read_rating_set(spark, data_dir, market)
-    return errors_against_mean(fit_factors(data), data)
+    return errors_against_mean(fit_factors(data, settings), data)
+
+
+def als_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    market: Market = HOME_MARKET,
+    grid: Sequence[AlsSettings] = CURVE_GRID,
+    training_percents: Sequence[int] = CURVE_PERCENTS,
+) -> DataFrame:
+    """Each setting's training and held-out errors as it learns from more of the ratings."""
+    return learning_curve(read_rating_set(spark, data_dir, market), grid, training_percents)
+
+
+def backtest_models(
+    spark: SparkSession,
+    data_dir: str,
+    market: Market = HOME_MARKET,
+    settings: AlsSettings = DEFAULT_ALS,
+) -> DataFrame:
+    """Replay history: how much of each quarter both models predict from earlier ones, and how well."""
+    restaurants = read_restaurants(spark, data_dir, market)
+    data = prepare_ratings(restaurants, read_table(spark, data_dir, "reviews"), market, ["date"])
+    return backtest(data, read_labelled(spark, data_dir, market), settings)
 
 
 def als_evaluate_by_city(

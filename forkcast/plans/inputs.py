@@ -10,7 +10,7 @@ from forkcast.models.content import ContentModel, fit_content
 from forkcast.models.ratings import RatingSet, prepare_ratings, ratings_of
 from forkcast.operators.materialize import materialize
 from forkcast.session import concurrently
-from forkcast.settings import Market
+from forkcast.settings import DEFAULT_ALS, AlsSettings, Market
 from forkcast.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def read_requesting_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_both_models(
-    spark: SparkSession, data_dir: str, market: Market
+    spark: SparkSession, data_dir: str, market: Market, settings: AlsSettings = DEFAULT_ALS
 ) -> tuple[tuple[ContentModel, RatingSet], tuple[FactorModel, RatingSet]]:
     """The content and the collaborative model, fitted side by side, each with its own data."""
 
@@ -66,6 +66,6 @@ def fit_both_models(
 
     def collaborative() -> tuple[FactorModel, RatingSet]:
         data = read_rating_set(spark, data_dir, market)
-        return fit_factors(data), data
+        return fit_factors(data, settings), data
 
     return tuple(concurrently(spark, content, collaborative))

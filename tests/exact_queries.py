@@ -43,6 +43,7 @@ BATCH = {
     content.content_rank_all_candidates: content_sql.TOP_USER_RANKING,
     content.content_recommend_by_city: content_sql.TOP_USER_LIST_BY_CITY,
     content.content_recommend_all_users: content_sql.ALL_USER_LISTS,
+    content.content_recommend_all_cities: content_sql.ALL_CITY_LISTS,
     content.content_serve_requests: content_sql.SERVED_REQUESTS,
     content.serve_requests_with_fallback: content_sql.SERVED_WITH_FALLBACK,
     content.recommended_category_mix: content_sql.CATEGORY_MIX,
@@ -70,6 +71,7 @@ BATCH = {
     maintenance.extend_user_index: maintenance_sql.EXTENDED_USER_INDEX,
     maintenance.refresh_category_idf: maintenance_sql.IDF_DRIFT,
     maintenance.refresh_profiles_after_changes: maintenance_sql.MOVED_PROFILE_WEIGHTS,
+    maintenance.recommendation_churn: maintenance_sql.LIST_CHURN,
 }
 
 STREAMING = {

@@ -33,6 +33,19 @@ def test_result_matches_sql(run, data_dir, query):
     assert_same(result, run_sql(data_dir, BATCH[query]))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        preparation.prepare_als_ratings,
+        quality.validate_reviews,
+        content.content_holdout_predictions,
+        maintenance.refresh_profiles_after_changes,
+    ],
+)
+def test_the_strategies_for_very_large_tables_give_the_same_result(spark, data_dir, cluster_scale, query):
+    assert_same(query(spark, data_dir), run_sql(data_dir, BATCH[query]))
+
+
 @pytest.mark.parametrize(
     "query", [preparation.prepare_als_ratings, preparation.prepare_content_ratings]
 )
@@ -116,3 +129,10 @@ def test_wide_matrices_hold_the_long_tables(run):
     assert_rows(vectors.drop_columns("idf_weight"), cells("restaurant_unit"))
     assert_rows(vectors.drop_columns("unit_weight"), cells("restaurant_idf"))
     assert_rows(run(features.user_taste_profiles)[0], cells("user_profile"))
+
+
+def test_a_large_vocabulary_continues_in_further_tables(spark, run, data_dir, tmp_path, monkeypatch):
+    whole, _ = run(features.export_wide_matrices)
+    monkeypatch.setattr(features, "LABELS_PER_TABLE", whole.num_columns // 2)
+    assert_same(features.export_wide_matrices(spark, data_dir, output_dir=str(tmp_path)), whole)
+    assert "user_profiles_2" in Store(spark, str(tmp_path)).tables

@@ -3,13 +3,15 @@
 These take a long time. Run them with ``pytest -m exhaustive``.
 """
 
+import re
+
 import pytest
 
 from forkcast.cli import table_queries
 from forkcast.plans.shared_sql import bucket
 from tests import odd_rows
 from tests.exact_queries import BATCH, STREAMING
-from tests.support import add_file, assert_same, run_sql, write_rows
+from tests.support import add_file, assert_same, rows, run_sql, write_rows
 
 pytestmark = pytest.mark.exhaustive
 
@@ -39,6 +41,13 @@ def test_degenerate_tables(spark, degenerate_dir, query):
     result = query(spark, degenerate_dir).toArrow()
     if query in EXACT:
         assert_same(result, run_sql(degenerate_dir, EXACT[query]))
+        return
+    listed = [repr(row) for row in rows(result)]
+    assert not re.search(r"\b(nan|inf)\b", " ".join(listed))
+    assert "review_id" in result.column_names or len(set(listed)) == len(listed)
+    for key in {"user_id", "business_id", "review_id"} & set(result.column_names):
+        known = run_sql(degenerate_dir, f"SELECT {key} FROM reviews")[key]
+        assert set(result[key].to_pylist()) <= set(known.to_pylist())
 
 
 @pytest.mark.parametrize("query", EXACT)

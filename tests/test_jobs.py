@@ -1,17 +1,24 @@
 """The end-to-end jobs and the command line, on a made-up town with two camps of taste."""
 
 import json
+from argparse import ArgumentParser
+from datetime import datetime
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from forkcast import cli
 from forkcast.jobs.collaborative import run_als_job
 from forkcast.jobs.content import run_content_job
+from forkcast.jobs.refresh import load_exports, merge_tables
+from forkcast.jobs.serving import score_from_models
 from forkcast.models.collaborative import FactorModel
 from forkcast.models.tuning import GridScores
 from forkcast.settings import TUNING_GRID, AlsSettings, Market
 from forkcast.sources.store import Store
-from tests.support import Stopped, assert_rows, rows, stopping
+from forkcast.sources.tables import read_table
+from tests.support import Stopped, assert_rows, rows, stopping, write_rows
 
 TOWN = Market(city="Twin Forks", anchor="Bars")
 
@@ -95,6 +102,57 @@ def test_the_als_job_finishes_after_a_stop_with_the_best_setting(spark, exports,
     assert_rows(scores, expected, within=0.2)
 
 
+def test_the_stages_of_a_refresh_chain_and_scoring_fits_nothing(spark, exports, tmp_path):
+    raw, loaded, merged, models, answers = (f"{tmp_path}/{name}" for name in "abcde")
+    asked = [("u00", "b00"), ("u00", "b03"), ("u00", "b06"), ("stranger", "b00"), (None, None)]
+    stamp = {"change_id": 1, "changed_at": datetime(2025, 1, 1), "is_deleted": True}
+    tables = {
+        "businesses": [{"business_id": "b00", "city": "Replaced by the export"}],
+        "reviews": [{"review_id": "old", "text": "Kept"}] * 2,
+        "business_changes": [{**stamp, "business_id": "b06"}],
+        "review_changes": [{**stamp, "review_id": "0-1"}],
+        "score_requests": [
+            {"request_id": n, "user_id": user, "business_id": bar} for n, (user, bar) in enumerate(asked)
+        ],
+    }
+    for table, records in tables.items():
+        write_rows(raw, table, records)
+
+    load_exports(spark, *exports, loaded)
+    merge_tables(spark, raw, loaded, merged)
+    log = read_table(spark, merged, "reviews")
+    assert rows(log.where("review_id IN ('old', '0-1', '0-2')").select("review_id", "text")) == [
+        ("0-2", None),
+        ("old", "Kept"),
+    ]
+    options = "--anchor Bars --factors 4 --reg 0.05 --iterations 6 --held-out-percent 10".split()
+    cli.main(["fit_models", "--data-dir", merged, "--model-dir", models, "--city", TOWN.city, *options])
+    assert FactorModel.load(Store(spark, models)).settings == AlsSettings(4, 0.05, 6)
+
+    with patch.object(ALS, "fit", side_effect=AssertionError):
+        score_from_models(spark, models, f"{raw}/score_requests.parquet", answers)
+    scores = spark.read.parquet(answers).selectExpr(
+        "request_id", "sign(content_prediction - 3)", "sign(als_prediction - 3)"
+    )
+    assert_rows(scores, [(0, 1.0, 1.0), (1, -1.0, -1.0), *((n, None, None) for n in (2, 3, 4))])
+
+
+def test_a_grid_from_the_command_line_is_every_combination():
+    given = []
+
+    def run(spark, data_dir, market, grid, training_percents):
+        given.extend([market.split_seed, grid, training_percents])
+        return Mock()
+
+    arguments = cli.build_parser().parse_args(
+        "als_learning_curve --data-dir x --factors 2 3 --reg 1 --split-seed 7 --training-percents 5".split()
+    )
+    arguments.command = run
+    with patch.object(ArgumentParser, "parse_args", return_value=arguments), patch.object(cli, "build_session"):
+        cli.main()
+    assert given == [7, [AlsSettings(2, 1.0), AlsSettings(3, 1.0)], [5]]
+
+
 def test_ties_in_the_grid_go_to_the_simplest_setting():
     assert len(TUNING_GRID) == 18
     for error in (1.0, None):
