@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a yes-or-no label, fitted by aggregations and applied as one expression.
+"""Gradient-boosted trees for a boolean label, fitted by aggregations and applied as an expression.
 
 Trees grow a level at a time on the logistic loss, with the second-order gain of Chen and Guestrin
 (2016). For each level Spark sums the gradients per node, feature and bin, and only that histogram
@@ -54,7 +54,9 @@ class Tree:
     splits: dict[int, Split] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=lambda: {1: 0.0})
 
-    def sql(self, goes_left: Callable[[Split], str], leaf: Callable[[int], str], node: int = 1) -> str:
+    def sql(
+        self, goes_left: Callable[[Split], str], leaf: Callable[[int], str], node: int = 1
+    ) -> str:
         """SQL that walks down to a leaf and gives ``leaf`` of its number."""
         if node not in self.splits:
             return leaf(node)

@@ -125,8 +125,8 @@ def _descend(
         yield small, judged.where("dense").selectExpr("set_id AS a", "anchor AS b")
         if not verdicts.where("NOT dense").count():
             return
-        paths = judged.where("NOT dense").groupBy("set_id").agg(F.collect_list("path").alias("paths"))
-        frontier = lookup_join(sets, paths, ["set_id"], take=["paths"])
+        paths = judged.where("NOT dense").groupBy("set_id").agg(F.expr("collect_list(path) paths"))
+        frontier = lookup_join(sets, paths, ["set_id"])
         frontier = frontier.select("set_id", "signature", F.explode("paths").alias("path"))
 
 
@@ -142,15 +142,17 @@ def _split(frontier: DataFrame, threshold: float) -> DataFrame:
 
 def _density(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """``(path, anchor, dense)`` per bucket. A wrong guess costs time but loses no link."""
-    draws = ", ".join(f"min_by(set_id, xxhash64(set_id, path, {n}))" for n in range(_DENSITY_PROBES))
+    orders = (F.xxhash64("set_id", "path", F.lit(probe)) for probe in range(_DENSITY_PROBES))
+    draws = (F.min_by("set_id", order) for order in orders)
     probes = (
         members.groupBy("path")
-        .agg(F.min("set_id").alias("anchor"), F.expr(f"array_distinct(array({draws})) AS drawn"))
+        .agg(F.min("set_id").alias("anchor"), F.array_distinct(F.array(*draws)).alias("drawn"))
         .select(F.explode("drawn").alias("set_id"), "path", "anchor")
     )
     drawn = lookup_join(sets, probes, ["set_id"]).groupBy("path", "anchor")
     same = f"{_token('own', 'at')} = {_token('drawn[pmod(i + 1, size(drawn))]', 'at')}"
-    agreeing = f"transform(drawn, (own, i) -> filter(sequence(0, {SIGNATURE_TOKENS - 1}), at -> {same}))"
+    positions = f"sequence(0, {SIGNATURE_TOKENS - 1})"
+    agreeing = f"transform(drawn, (own, i) -> filter({positions}, at -> {same}))"
     needed = f"size(drawn) * {_DENSE_SHARE * threshold * SIGNATURE_TOKENS}"
     return drawn.agg(F.collect_list("signature").alias("drawn")).selectExpr(
         "path", "anchor", f"size(flatten({agreeing})) >= {needed} AS dense"

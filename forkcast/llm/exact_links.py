@@ -102,7 +102,7 @@ def _compare_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
                 rows, columns = np.nonzero(linked)
                 ends = (left[rows] - start, right[columns] - start)
                 roots[start:end] = start + component_roots(end - start, *ends)
-            yield pa.record_batch([ids, ids.take(roots), n_links], ["set_id", "linked_to", "n_links"])
+            yield pa.record_batch({"set_id": ids, "linked_to": ids.take(roots), "n_links": n_links})
 
     return tiles.mapInArrow(compare, "set_id long, linked_to long, n_links long")
 

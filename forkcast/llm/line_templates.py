@@ -1,9 +1,9 @@
 """Remove lines that recur across documents, also when dates, names or counts vary within them.
 
-Lines are parsed as in a log-template tree of fixed depth (He et al., "Drain", 2017). A line descends
-by its number of tokens and its leading tokens to a leaf. There, fields that vary among similar
-lines become wildcards. Drain finds them by visiting lines in order. Here each position of a leaf
-counts its tokens instead, so the templates do not depend on any order, and a leaf may be huge.
+Lines are parsed as in a log-template tree of fixed depth (He et al., "Drain", 2017). A line
+descends by its number of tokens and its leading tokens to a leaf. There, fields that vary among
+similar lines become wildcards. Drain finds them by visiting lines in order. Here each position of a
+leaf counts its tokens instead, so the templates do not depend on any order, and a leaf may be huge.
 
 Everything is a built-in SQL function.
 """
@@ -53,12 +53,12 @@ def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree(
 def remove_template_lines(
     documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True
 ) -> DataFrame:
-    """Every row with the lines of recurring templates cut from its ``text``, and how many they were.
+    """Every row with the lines of recurring templates cut from its ``text``, and their number.
 
     With ``keep_first``, a template's earliest line in the text with the lowest ``doc_id`` stays, so
     what near copies share is not lost altogether. Null ids come last, and a hash of the text breaks
     ties. Equal texts, repeated rows among them, are always cleaned alike. All other lines stay byte
-    for byte, and a null text stays null. All columns are kept, except one named ``n_removed_lines``.
+    for byte, and a null text stays null. All columns are kept but one named ``n_removed_lines``.
     """
     lines, _ = _parse(documents, tree)
     doomed = lookup_join(lines, _recurring(lines, tree), ["template_id"], take=["first"])
@@ -80,7 +80,7 @@ def remove_template_lines(
 def _parse(documents: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """``(key, number, template_id)`` of lines, and ``(template_id, template)``.
 
-    A first pass counts the lines of each leaf. Most are alone in theirs, and their text never moves.
+    A first pass counts the lines of each leaf. Most are alone in theirs, and are parsed no further.
     """
     lines = _lines(documents, tree)
     sizes = lines.groupBy("leaf").agg(F.expr(f"count_if(n_tokens >= {tree.min_tokens}) AS size"))
@@ -101,12 +101,13 @@ def _parse(documents: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFra
 def _lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """Every line with single spaces between its tokens, and the leaf that it descends to."""
     uneven = r"contains(line, '  ') OR contains(line, '\t')"
+    evened = r"regexp_replace(line, '[ \t]+', ' ')"
     head = _mask_numbers(F.substring_index("line", " ", tree.leading_tokens))
     return (
         documents.select(document_key().alias("key"), "text")
         .selectExpr("key", r"posexplode(split(text, '\n')) AS (number, line)")
         .withColumn("line", F.expr(r"IF(endswith(line, '\r'), btrim(line, '\r'), line)"))
-        .withColumn("line", F.expr(rf"trim(IF({uneven}, regexp_replace(line, '[ \t]+', ' '), line))"))
+        .withColumn("line", F.trim(F.expr(f"IF({uneven}, {evened}, line)")))
         .withColumn("n_tokens", F.expr("octet_length(line) - octet_length(replace(line, ' ')) + 1"))
         .withColumn("leaf", F.xxhash64("n_tokens", head))
     )
@@ -116,8 +117,8 @@ def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     """``(line_id, template, template_id)`` of the distinct lines that have a template.
 
     A token's support is the number of texts that have it at that position of the leaf. The line's
-    best-supported tokens, as many as the similarity asks for, tell how large its cluster is. A token
-    that less than half of such a cluster shares is a variable field.
+    best-supported tokens, as many as the similarity asks for, tell how large its cluster is. A
+    token that less than half of such a cluster shares is a variable field.
     """
     tokens = variants.selectExpr("*", "posexplode(split(line, ' ')) AS (position, token)")
     tokens = tokens.drop("line").withColumn("field", F.xxhash64("leaf", "position", "token"))

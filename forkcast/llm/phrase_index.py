@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -90,7 +89,8 @@ class PhraseIndex:
             that together cover exactly the occurrences. They may overlap.
         """
         stored = materialize(phrases.select(phrase_id.alias("key"), "text"))
-        blocks = _invert(stored.coalesce(ceil(size_of(stored).bytes / block_bytes) or 1), block_bytes)
+        tasks = max(ceil(size_of(stored).bytes / block_bytes), 1)
+        blocks = _invert(stored.coalesce(tasks), block_bytes)
         wanted = blocks.toDF("block", "term", "phrase_positions", "phrases")
         schema = T.StructType(
             [
@@ -122,7 +122,8 @@ def _invert(texts: DataFrame, segment_bytes: int) -> DataFrame:
                 count = len(terms.dictionary)
                 lists = Postings.of_words(terms.indices.to_numpy(), count).encode()
                 empty = pa.nulls(count, target.field("texts").type)
-                yield pa.record_batch([np.full(count, segment), terms.dictionary, lists, empty], target)
+                columns = [np.full(count, segment), terms.dictionary, lists, empty]
+                yield pa.record_batch(columns, target)
                 members = pa.StructArray.from_arrays([batch["key"][rows], n_words], listed.names)
                 header = pa.ListArray.from_arrays([0, len(members)], members)
                 yield pa.record_batch([[segment], [b""], [None], header], target)

@@ -63,8 +63,8 @@ class Postings(NamedTuple):
         """Where each term next occurs, or a position beyond the segment if it does not."""
         bases = terms << _POSITION_BITS
         places = np.searchsorted(self.entries, bases + earliest)
-        found = self.entries.take(places, mode="clip") - bases
-        return np.where(places < len(self.entries), np.minimum(found, _POSITION_MASK), _POSITION_MASK)
+        found = np.minimum(self.entries.take(places, mode="clip") - bases, _POSITION_MASK)
+        return np.where(places < len(self.entries), found, _POSITION_MASK)
 
 
 def find_windows(

@@ -51,8 +51,8 @@ class ChatTemplate:
             for column in columns:
                 heads, bodies, trained = column.flatten().flatten()
                 encoded = [
-                    _encode_turns(encoder, first_marker, Texts.of(heads[rows]), texts, trained[rows])
-                    for rows, texts in text_chunks(bodies, ENCODING_CHUNK_BYTES)
+                    _encode_turns(encoder, first_marker, Texts.of(heads[at]), texts, trained[at])
+                    for at, texts in text_chunks(bodies, ENCODING_CHUNK_BYTES)
                 ]
                 offsets = offsets_of(column.value_lengths().to_numpy())
                 yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(encoded))

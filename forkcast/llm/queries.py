@@ -78,7 +78,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words inside 13-word windows of ``benchmark``, and a digest of those items."""
+    """Each document's words inside 13-word windows of ``benchmark``, and a digest of the items."""
     index = PhraseIndex.build(read_corpus(spark, data_dir), F.col("doc_id"))
     items = "array_join(array_sort(CAST(item_ids AS array<string>)), ',')"
     return measure_overlap(index, read_corpus(spark, data_dir, "benchmark")).selectExpr(
@@ -103,7 +103,7 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -14,7 +14,9 @@ windows AS (
     WHERE third IS NOT NULL),
 repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS repeated
-    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered FROM windows WHERE times > 1)
+    FROM (
+        SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered
+        FROM windows WHERE times > 1)
     GROUP BY doc_id),
 lines AS (
     SELECT doc_id, count(*) AS n_lines, count(*) - count(DISTINCT line) AS duplicated
@@ -37,8 +39,8 @@ hosts AS (
     SELECT host, count(*) AS n, count(*) FILTER (failed_rules <> '') AS failed
     FROM measured WHERE host IS NOT NULL GROUP BY host),
 moments AS (
-    SELECT *, avg(failed / n) OVER () AS mean, avg(1 / n) OVER () AS inverse, avg(n) OVER () AS size,
-        var_pop(failed / n) OVER () AS variance
+    SELECT *, avg(failed / n) OVER () AS mean, var_pop(failed / n) OVER () AS variance,
+        avg(1 / n) OVER () AS inverse, avg(n) OVER () AS size
     FROM hosts),
 rates AS (
     SELECT host, variance - mean * (1 - mean) * inverse AS excess,
@@ -72,7 +74,8 @@ ahead AS (
 offered AS (
     SELECT doc_id, place, words[:size] AS phrase FROM ahead, (SELECT DISTINCT size FROM wanted)),
 hits AS (
-    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list_distinct(list(item_id::varchar))) AS ids
+    SELECT doc_id, count(DISTINCT word) AS hit,
+        list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
     FROM (
         SELECT doc_id, item_id, unnest(range(place, place + size)) AS word
         FROM offered JOIN wanted USING (phrase))

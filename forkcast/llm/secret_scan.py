@@ -117,7 +117,7 @@ class Scanner:
         return sorted(spans, key=lambda span: span.start)
 
     def scan_all(self, texts: Texts) -> pa.Array:
-        """The spans of each text. One vectorized search sets aside the texts without a candidate."""
+        """The spans of each text. One vectorized search sets aside those without a candidate."""
         column = binary_column(*texts)
         anything = "|".join(f"(?:{rule.pattern})" for rule in (*self._shapes, *self._classes))
         suspect = pc.match_substring_regex(column, anything).to_pylist()

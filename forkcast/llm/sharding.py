@@ -41,7 +41,7 @@ class Ring:
 
     @cached_property
     def nodes(self) -> list[tuple[int, int]]:
-        """``(position, shard)`` clockwise. A shard's positions do not depend on the other shards."""
+        """``(position, shard)`` clockwise. A shard's positions depend on no other shard."""
         return sorted(
             (_node_position(shard, node), shard)
             for shard in range(self.shards)

@@ -69,7 +69,8 @@ class Encoder:
         tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
         return (
             isinstance(tokenizer.model, models.BPE)
-            and not (tokenizer.model.end_of_word_suffix or tokenizer.model.continuing_subword_prefix)
+            and not tokenizer.model.end_of_word_suffix
+            and not tokenizer.model.continuing_subword_prefix
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space

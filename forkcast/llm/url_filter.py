@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.boosting import Boosting, Ensemble, fit_ensemble
@@ -118,7 +118,8 @@ class UrlClassifier:
         """
         rows = labelled.selectExpr("url", "boolean(blocked) AS label").where("label IS NOT NULL")
         drawn = rows.where(F.pmod(F.xxhash64("url"), max(rows.count(), 1)) < max_urls).distinct()
-        sample = materialize(parse_urls(drawn.orderBy(F.hash("url"), "url", "label").limit(max_urls)))
+        drawn = drawn.orderBy(F.hash("url"), "url", "label").limit(max_urls)
+        sample = materialize(parse_urls(drawn))
         urls = max(size_of(sample).rows, 1)
         rate = sample.where("label").count() / urls
         halves = [sample.where(F.pmod(F.crc32("url"), 2) == half) for half in range(2)]

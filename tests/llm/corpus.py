@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two  words\n",
-    "naïve 東京 🙂 é no break   wide　 \x00 \x1c x",
+    "naïve 東京 🙂 e\u0301 no\u00a0break \u2003 wide\u3000 \x00 \x1c x",
     "it's  \n\n  they'll <|endoftext|> 123456 ",
     "x" * 3000,
 ]

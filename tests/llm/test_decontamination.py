@@ -60,7 +60,8 @@ def test_matches_equal_a_scan_whatever_the_segments(spark, rule, tmp_path, eithe
     items += [*enumerate(ODD_TEXTS, 10), (None, "a e i o"), (20, "a a a a a")]
     corpus = [*enumerate(texts), (59, texts[59])]
     PhraseIndex.build(documents(spark, corpus), F.col("doc_id"), f"{tmp_path}/index", 500)
-    overlap = measure_overlap(PhraseIndex.load(spark, f"{tmp_path}/index"), benchmark(spark, items), rule)
+    index = PhraseIndex.load(spark, f"{tmp_path}/index")
+    overlap = measure_overlap(index, benchmark(spark, items), rule)
     assert_rows(overlap, [(doc_id, *scan(text, items, rule)) for doc_id, text in corpus])
 
 

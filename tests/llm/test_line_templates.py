@@ -89,7 +89,7 @@ def test_odd_rows(spark):
         *((n, text, text, 0) for n, text in enumerate(ODD_TEXTS)),
     ]
     corpus = documents(spark, [(doc_id, before) for doc_id, before, _, _ in changes])
-    cleaned = remove_template_lines(with_clashing_columns(corpus, "n_removed_lines", "line", "leaf"))
+    cleaned = remove_template_lines(with_clashing_columns(corpus, "n_removed_lines", "line"))
     assert keeps_clashing_columns(cleaned)
     expected = [(doc_id, after, removed) for doc_id, _, after, removed in changes]
     assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected)

@@ -64,8 +64,8 @@ def odd_corpus():
         *(long, edited(long, 29_990), long[: len(long) // 2]),
     ]
     repeated, nameless = prose("repeated"), prose("nameless")
-    unusual_ids = [(-1, repeated), (-1, repeated), (-1, prose("other")), (None, tied), (None, nameless)]
-    return [*enumerate(texts), *unusual_ids]
+    shared_id = [(-1, repeated), (-1, repeated), (-1, prose("other"))]
+    return [*enumerate(texts), *shared_id, (None, tied), (None, nameless)]
 
 
 def test_the_sample_corpus_has_exactly_its_true_links(spark, corpus_dir, corpus_texts):
@@ -81,7 +81,7 @@ def test_ties_chains_and_odd_rows(spark, odd_corpus):
 def test_one_row_of_each_class_stays(spark, odd_corpus):
     corpus = with_clashing_columns(documents(spark, odd_corpus))
     kept = drop_near_duplicates(corpus)
-    expected = {row for row, (own, first, *_) in zip(odd_corpus, every_pair(odd_corpus)) if own == first}
+    expected = {row for row, found in zip(odd_corpus, every_pair(odd_corpus)) if row[0] == found[1]}
     assert kept.columns == corpus.columns and keeps_clashing_columns(kept)
     assert sorted(rows(kept.select("doc_id", "text")), key=repr) == sorted(expected, key=repr)
 

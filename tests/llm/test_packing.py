@@ -48,7 +48,7 @@ def assert_gapless(pieces, capacity):
     assert list(ends) == list(range(len(ends))) and max(ends.values()) <= capacity
 
 
-@given(texts=st.lists(st.text(" \n\t\x1c\x85  　'sat1.é—東🙂"), min_size=1))
+@given(texts=st.lists(st.text(" \n\t\x1c\x85\u00a0\u2003\u3000'sat1.é—東🙂"), min_size=1))
 @settings(deadline=None, derandomize=True, max_examples=300)
 def test_encoding_each_word_once_equals_encoding_whole_texts(encoder, encode, texts):
     assert encoder.encode(as_texts(texts)).to_pylist() == [encode(text) for text in texts]
@@ -80,10 +80,11 @@ def test_the_plan_equals_placing_each_piece_in_the_shortest_pack(histogram):
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark, encode):
-    fills_a_sequence = " a" * 63
-    texts = dict(enumerate([*ODD_TEXTS, fills_a_sequence, fills_a_sequence + " a", prose(1, 20_000)]))
+    just_fits = " a" * 63
+    texts = dict(enumerate([*ODD_TEXTS, just_fits, just_fits + " a", prose(1, 20_000)]))
     texts[None] = "nameless"
-    corpus = with_clashing_columns(documents(spark, [*texts.items(), (3, texts[3])]), "ids", "pieces")
+    corpus = documents(spark, [*texts.items(), (3, texts[3])])
+    corpus = with_clashing_columns(corpus, "ids", "pieces")
     sequences = assemble_sequences(pack_pieces(cut_documents(corpus, 64), 64), 64, pad_id=7)
 
     found = defaultdict(list)
@@ -97,7 +98,7 @@ def test_documents_can_be_read_back_from_the_sequences(spark, encode):
         assert rejoined == (encode(text) + [1]) * (2 if doc_id == 3 else 1)
 
 
-def test_the_manifest_covers_every_id_once_with_little_padding(spark, corpus_dir, corpus_texts, encode):
+def test_the_manifest_holds_every_id_with_little_padding(spark, corpus_dir, corpus_texts, encode):
     manifest = queries.packed_documents(spark, corpus_dir).toPandas()
     assert_gapless(manifest, 2048)
     assert manifest.length.sum() > 0.99 * 2048 * manifest.sequence_id.nunique()

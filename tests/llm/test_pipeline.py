@@ -36,7 +36,8 @@ def folder(spark, tmp_path):
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     clean = {n: prose(n, 200) for n in range(6)}
     texts = [(n, f"{text}\n{FOOTER}") for n, text in clean.items()]
-    texts += [texts[2], (10, edited(clean[1], 100)), (11, f"{prose(11)} {QUESTION}"), (12, "spam " * 99)]
+    texts += [texts[2], (10, edited(clean[1], 100))]
+    texts += [(11, f"{prose(11)} {QUESTION}"), (12, "spam " * 99)]
     corpus(spark, [*texts, *enumerate(ODD_TEXTS, 20)]).write.parquet(f"{folder}/documents.parquet")
 
     clean[0] += f"\n{FOOTER}"

@@ -45,8 +45,8 @@ def side(spark, number):
 
 def by_hand(tokenizer, pair):
     def in_order(turns):
-        filled = ((-1 if n is None else n, role or "unknown", text or "") for n, role, text in turns)
-        return [turn[1:] for turn in sorted(filled)]
+        filled = [(n is not None, n, role or "unknown", text or "") for n, role, text in turns]
+        return [turn[2:] for turn in sorted(filled)]
 
     chosen, rejected = map(in_order, pair)
     prompt = commonprefix([chosen, rejected])
@@ -55,7 +55,8 @@ def by_hand(tokenizer, pair):
     for name, turns in parts.items():
         ids, mask = [], []
         for role, text in turns:
-            head, body = [START, *tokenizer.encode(f"{role}\n").ids], [*tokenizer.encode(text).ids, END]
+            head = [START, *tokenizer.encode(f"{role}\n").ids]
+            body = [*tokenizer.encode(text).ids, END]
             ids += head + body + tokenizer.encode("\n").ids
             mask += [False] * len(head) + [role == "assistant"] * len(body) + [False]
         rendered = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
@@ -70,7 +71,8 @@ def test_pairs_equal_formatting_by_hand_however_they_are_cut(spark, tokenizer, p
     parts, found = formatted.toArrow().sort_by("part").drop_columns("part").to_pylist(), {}
     for part in parts:
         whole = found.setdefault(part.pop("conv_id"), {})
-        whole |= {name: whole[name] + value if name in whole else value for name, value in part.items()}
+        for name, value in part.items():
+            whole[name] = whole[name] + value if name in whole else value
     assert len(parts) == n_rows
     assert found == {conv_id: by_hand(tokenizer, pair) for conv_id, pair in PAIRS.items()}
 

@@ -36,7 +36,7 @@ def test_measures_of_odd_texts(spark):
         " \n \n": (0, 0, 0, 0, 0, 0),
         "a a a": (3, 3, 0, 0, 0, 1),
         "a a a a": (4, 4, 0, 0, 4, 1),
-        "é 🙂 <b>\x0b#": (3, 7, 3, 0, 0, 1),
+        "é\u00a0🙂 <b>\x0b#": (3, 7, 3, 0, 0, 1),
         "a b c\na b c\r\n\n\na b c\nd": (10, 10, 0, 1, 9, 4),
         "ab\n" * 200_000: (200_000, 400_000, 0, 199_999, 200_000, 200_000),
     }
@@ -55,13 +55,14 @@ def test_a_measure_at_its_limit_passes(spark):
         " ".join(words) + "#" * 18: [],
         " ".join(words) + "#" * 19: ["symbols"],
     }
-    judged = judge_documents(literal_rows(spark, [(n, t, None) for n, t in enumerate(texts)], SCHEMA))
+    records = [(n, text, None) for n, text in enumerate(texts)]
+    judged = judge_documents(literal_rows(spark, records, SCHEMA))
     assert_rows(judged.select("doc_id", "failed_rules"), list(enumerate(texts.values())))
 
 
 def test_only_a_host_with_enough_evidence_is_rejected(hosted, either_scale):
     passing = judge_documents(hosted).where("size(failed_rules) = 0").toPandas()
-    assert set(passing.host[~passing.kept]) == {"farm"} and not passing.kept[passing.host == "farm"].any()
+    assert (passing.kept == (passing.host != "farm")).all()
     rates = passing.groupby("host").host_rate.first()
     assert 0.75 < rates["farm"] < 0.8 and 0.1 < rates["unlucky"] < 0.5
 

@@ -13,12 +13,20 @@ from hypothesis import strategies as st
 
 from forkcast.llm import queries
 from forkcast.llm.secret_scan import Scanner, scan_secrets, window_entropies
-from tests.llm.corpus import as_texts, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpus import (
+    as_texts,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows
 
 RANDOM_KEY = "q7Zp2LxV9mKd4TfB8sWn3HcY"
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = ["token", "Api_KEY", "ſecret", "=", ": ", "'", "é", " ", "abc", "AKIA", "Q7" * 4, "0f" * 6]
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+FRAGMENTS = [*"token Api_KEY ſecret = ' é abc AKIA".split(), ": ", " ", "Q7" * 4, "0f" * 6]
 
 
 def known_shapes(text):
@@ -49,7 +57,11 @@ def test_known_shapes_are_always_reported(text):
 
 @pytest.mark.parametrize(
     "alphabet",
-    ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"],
+    [
+        string.digits + "ABCDEF",
+        string.ascii_uppercase + "234567",
+        string.ascii_letters + string.digits + "+/",
+    ],
 )
 def test_nearly_all_random_keys_are_found(alphabet):
     draw, scanner = random.Random(0), Scanner()
@@ -83,7 +95,7 @@ def test_the_allow_list_never_suppresses_a_known_shape():
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     long = prose(0, 200_000)
-    texts = [(1, None), (2, ""), (None, RANDOM_KEY), (None, RANDOM_KEY), (3, f"{long} {RANDOM_KEY}")]
+    texts = [(1, None), (2, ""), *[(None, RANDOM_KEY)] * 2, (3, f"{long} {RANDOM_KEY}")]
     scanned = scan_secrets(with_clashing_columns(documents(spark, texts), "secrets"))
     assert keeps_clashing_columns(scanned) and scan_secrets(documents(spark, [])).isEmpty()
     expected = [(1, []), (2, []), (None, [0]), (None, [0]), (3, [len(long) + 1])]
@@ -99,5 +111,6 @@ def test_the_report_lists_and_digests_each_documents_spans(spark, corpus_dir, co
             ",".join("{}:{}:{}".format(*span) for span in part) for part in (spans, found_in(text))
         )
         digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest, everything))
+        counts = (kinds[kind] for kind in ("assign", "access", "hex"))
+        expected.append((doc_id, *counts, digest, everything))
     assert_rows(queries.document_secrets(spark, corpus_dir), expected)

@@ -43,7 +43,7 @@ def test_few_keys_move_when_a_shard_or_keys_are_added(spark):
 
 
 def test_a_hot_key_null_keys_and_repeated_rows_keep_the_balance(spark):
-    corpus = documents(spark, [(1, "same")] * 200 + [(None, None)] * 90 + list(enumerate("abcdefg")))
+    corpus = documents(spark, [(1, "same")] * 200 + [(None, None)] * 90 + [*enumerate("abcdefg")])
     sharded = assign_shards(with_clashing_columns(corpus, "Shard"), "doc_id", Ring(24))
     assert_balanced(sharded, 24)
     assert sharded.count() == 297 and keeps_clashing_columns(sharded)

@@ -51,7 +51,8 @@ def test_the_corpus_counts_as_a_unigram_tokenizer_counts_it(spark, corpus_dir, c
         (doc_id, len(tokenizer.encode(f" {text}")) if text else 0)
         for doc_id, text in corpus_texts.items()
     ]
-    assert_rows(queries.document_token_counts(spark, corpus_dir).select("doc_id", "n_tokens"), expected)
+    counted = queries.document_token_counts(spark, corpus_dir)
+    assert_rows(counted.select("doc_id", "n_tokens"), expected)
 
 
 def test_ties_long_texts_and_odd_rows(spark):

@@ -1,4 +1,4 @@
-"""URL parsing, rules, and the trees' accuracy on held-out URLs. All URLs are made up for the tests."""
+"""URL parsing, rules, and the trees' held-out accuracy. All URLs are made up for the tests."""
 
 import random
 import re
@@ -14,6 +14,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows, physical_plan
 
 LABELLED = "url string, blocked boolean"
+LONG_PATH = "/de/" + "x" * 50_000
 RULES = [
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -56,17 +57,17 @@ def test_the_longest_rule_that_fits_decides(spark, classifier):
     expected = [
         (None, "", "", None, None),
         ("example.net/en/", "", "", None, None),
-        ("HTTP://WWW.Example.NET/en/1?x=/#y", "www.example.net", "/en/1", "example.net/en/", "allow"),
+        ("HTTP://M.Example.NET/en/1?x=/#y", "m.example.net", "/en/1", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://net/", "net", "/", "net/", "block"),
         ("http://example.net?to=http://b.net/", "example.net", "", None, None),
         ("http://É.planet/a\nb#c", "É.planet", "/a\nb", None, None),
-        ("://example.com/de/" + "x" * 50_000, "example.com", "/de/" + "x" * 50_000, "example.com/de/", "block"),
+        (f"://example.com{LONG_PATH}", "example.com", LONG_PATH, "example.com/de/", "block"),
     ] * 2
     pages = with_clashing_columns(literal_rows(spark, [row[:1] for row in expected], "url string"))
     judged = judge_urls(pages, classifier, RULES)
-    assert judged.where("verdict IN ('allow', 'block') AND suffix = 'mine'").count() == len(expected)
+    assert judged.where("verdict IN ('allow', 'block') AND suffix = 'mine'").count() == 18
     ruled = judged.selectExpr("url", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)")
     assert_rows(ruled, expected)
 
