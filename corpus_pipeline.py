@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines, update ``n_chars``, and drop documents that this leaves without words."""
+    """Cut recurring lines, update ``n_chars``, and drop the documents that this leaves blank."""
     cleaned = remove_template_lines(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     n_chars = F.expr("IF(n_removed_lines = 0, row.n_chars, length(text))")
     remaining = cleaned.where(r"n_removed_lines = 0 OR text RLIKE '\\S'")
