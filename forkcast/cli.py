@@ -141,7 +141,7 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "supersede":
         options.add_argument("--supersede", action="store_true", help="replace a saved model")
     elif parameter.name == "training_percents":
-        flag, text = _flag(parameter.name), "shares of all ratings to train on (default: %(default)s)"
+        flag, text = _flag(parameter.name), "shares of ratings to train on (default: %(default)s)"
         options.add_argument(flag, type=int, nargs="+", default=parameter.default, help=text)
     elif parameter.name == "grid":
         for field in _offered_fields(AlsSettings):

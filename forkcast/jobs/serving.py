@@ -16,12 +16,13 @@ def recommend_from_model(
 ) -> DataFrame:
     """Answer each recommendation request with unseen restaurants from a saved collaborative model.
 
-    The model must have been saved with its ``rated`` pairs; a missing or incomplete one is an error.
+    The model must have been saved with its ``rated`` pairs. A missing or partial one is an error.
     Users whom it did not train on get no rows. The answers are written as plain Parquet.
     """
     store = Store(spark, model_dir)
     model, rated = FactorModel.load(store), store.read("rated")
-    requests = Requests.of(spark.read.schema(SCHEMAS["recommendation_requests"]).parquet(requests_path))
+    raw = spark.read.schema(SCHEMAS["recommendation_requests"]).parquet(requests_path)
+    requests = Requests.of(raw)
     seen = lookup_join(rated, requests.users, ["user_id"], "semi")
     answers = requests.answer(model.for_users(requests.users).recommend(seen, "longest"))
     columns = ("request_id", "rank", "user_id", "business_id", "prediction")

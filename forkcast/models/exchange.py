@@ -29,7 +29,7 @@ def next_export_folder(spark: SparkSession, root: str, supersede: bool = False)
 def export_model(model: FactorModel, path: str) -> None:
     """Write a new folder that ``ALSModel.load`` reads, with both id maps in it as Parquet tables.
 
-    The loaded model scores ``user_idx`` and ``business_idx``, and drops pairs that it does not know.
+    The loaded model scores ``user_idx`` and ``business_idx``, and drops pairs it does not know.
     Its metadata is written last, so a stopped export cannot be loaded.
     """
     spark = model.users.sparkSession

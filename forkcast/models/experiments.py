@@ -1,4 +1,4 @@
-"""How the models would have done with less to learn from: a share of the ratings, or only the past."""
+"""How the models do with less to learn from: a share of the ratings, or only the past."""
 
 from collections.abc import Sequence
 
@@ -31,7 +31,9 @@ _CURVE = """
     n long, rmse double, mae double, mean_rmse double"""
 
 
-def learning_curve(data: RatingSet, grid: Sequence[AlsSettings], percents: Sequence[int]) -> DataFrame:
+def learning_curve(
+    data: RatingSet, grid: Sequence[AlsSettings], percents: Sequence[int]
+) -> DataFrame:
     """Each setting's errors when it trains on so many percent of all ratings.
 
     A larger share holds every smaller one, and all are judged on the market's held-out ratings.
@@ -40,7 +42,9 @@ def learning_curve(data: RatingSet, grid: Sequence[AlsSettings], percents: Seque
         raise ValueError("A training share must be positive and leave the held-out ratings alone.")
     ids = IdMaps.build(data)
     bucket = hash_bucket(str(data.market.split_seed), "review_id", 100).alias("bucket")
-    indexed = ids.attach(data.ratings).select("user_idx", "business_idx", "rating", "is_training", bucket)
+    indexed = ids.attach(data.ratings).select(
+        "user_idx", "business_idx", "rating", "is_training", bucket
+    )
     shares = F.posexplode(F.lit(list(percents))).alias("trial", "percent")
     used = materialize(indexed).select("*", shares).where("bucket < percent OR NOT is_training")
     trials = Trials(used.where("is_training"), ids, len(percents))
@@ -54,8 +58,10 @@ def learning_curve(data: RatingSet, grid: Sequence[AlsSettings], percents: Seque
             "IF(is_training, NULL, prediction) AS prediction",
             "IF(is_training, NULL, training_mean) AS mean",
         )
-        figures = (F.count("fitted"), rmse("fitted"), F.count("prediction"), rmse(), mae(), rmse("mean"))
-        return {row.trial: row[1:] for row in scored.groupBy("trial").agg(*figures).collect()}
+        on_training = (F.count("fitted"), rmse("fitted"))
+        held_out = (F.count("prediction"), rmse(), mae(), rmse("mean"))
+        figures = scored.groupBy("trial").agg(*on_training, *held_out)
+        return {row.trial: row[1:] for row in figures.collect()}
 
     untrained = (0, None, 0, None, None, None)
     rows = [
@@ -77,13 +83,15 @@ def backtest(data: RatingSet, labelled: DataFrame, settings: AlsSettings) -> Dat
     dated = dated.select("user_id", "business_id", "rating", quarter_start)
     quarters = number_rows(count_ratings(dated, ["quarter_start"]), ["quarter_start"], "trial")
     count, ids = size_of(quarters).rows, IdMaps.build(data)
-    ratings = materialize(ids.attach(lookup_join(dated, quarters, ["quarter_start"], take=["trial"])))
+    numbered = lookup_join(dated, quarters, ["quarter_start"], take=["trial"])
+    ratings = materialize(ids.attach(numbered))
 
     def history(rows: DataFrame) -> DataFrame:
         """Each rating in the trial of every later quarter by which its user is active."""
         later = F.expr(f"explode(sequence(trial + 1, {count}))")
         known = rows.withColumn("trial", later).where(f"trial < {count}")
-        active = count_ratings(known, _TRIAL_USER).where(f"n_ratings >= {data.market.min_user_ratings}")
+        counts = count_ratings(known, _TRIAL_USER)
+        active = counts.where(f"n_ratings >= {data.market.min_user_ratings}")
         return lookup_join(known, active, _TRIAL_USER, "semi")
 
     def content_errors() -> DataFrame:
@@ -95,7 +103,8 @@ def backtest(data: RatingSet, labelled: DataFrame, settings: AlsSettings) -> Dat
 
     def als_errors() -> DataFrame:
         training = history(ratings)
-        scored = Trials(training, ids, count).predict(settings, _with_training_mean(ratings, training))
+        pairs = _with_training_mean(ratings, training)
+        scored = Trials(training, ids, count).predict(settings, pairs)
         return _errors_by_trial(scored, "n_als", als_rmse="prediction", mean_rmse="training_mean")
 
     for errors in concurrently(ratings.sparkSession, content_errors, als_errors):

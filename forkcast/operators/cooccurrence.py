@@ -32,18 +32,22 @@ def similar_by_fans(likes: DataFrame, k: int) -> DataFrame:
     busy = likes.groupBy("fan").count().where(f"count > {PROLIFIC_LIKES.get(likes.sparkSession)}")
     prolific = number_rows(busy.select("fan"), ["fan"], "number")
     marked = lookup_join(likes, prolific, ["fan"], "left")
-    fans = ("count(*) AS n_fans", "count(number) AS n_prolific", "collect_list(number) AS prolific")
-    items = number_rows(marked.groupBy("item").agg(*map(F.expr, fans)), ["item"], "id")
+    counted = marked.groupBy("item").agg(
+        F.expr("count(*) AS n_fans"),
+        F.expr("count(number) AS n_prolific"),
+        F.expr("sort_array(collect_list(number)) AS prolific"),
+    )
+    items = number_rows(counted, ["item"], "id")
 
     ordinary = lookup_join(marked.where("number IS NULL"), items, ["item"], take=["id"])
     pairs = _shared_fans(ordinary.select("fan", "id"))
     if size_of(prolific).rows:
         contenders = _within_reach(pairs, items, k).union(_through_prolific_fans(items, k))
         merged = contenders.groupBy("id", "other_id").agg(F.sum("n_shared").alias("n_shared"))
-        pairs = _with_both(merged, items, "prolific").selectExpr(
-            "id", "other_id", "n_shared + size(array_intersect(prolific, other_prolific)) AS n_shared"
-        )
-    scored = _with_both(pairs, items, "n_fans").withColumn("similarity", F.expr(f"n_shared / {_NORMS}"))
+        shared = F.expr("n_shared + size(array_intersect(prolific, other_prolific)) AS n_shared")
+        pairs = _with_both(merged, items, "prolific").select("id", "other_id", shared)
+    cosine = F.expr(f"n_shared / {_NORMS}")
+    scored = _with_both(pairs, items, "n_fans").withColumn("similarity", cosine)
     best = top_per_group(scored, ["id"], best_first("similarity", "other_id"), k)
     named = _with_both(best, items, "item")
     return named.selectExpr("item", "rank", "other_item AS other", "n_shared", "similarity")
@@ -66,12 +70,13 @@ def _within_reach(pairs: DataFrame, items: DataFrame, k: int) -> DataFrame:
     bars = top_per_group(assured, ["id"], [F.desc("bar")], k).where(f"rank = {k}")
     at_best = f"(n_shared + least(n_prolific, other_n_prolific)) / {_NORMS}"
     barred = lookup_join(sized, bars, ["id"], "left", ["bar"])
-    return barred.where(f"{at_best} >= coalesce(bar, 0) - 1 / {LEVELS_PER_UNIT}").select(pairs.columns)
+    reachable = barred.where(f"{at_best} >= coalesce(bar, 0) - 1 / {LEVELS_PER_UNIT}")
+    return reachable.select(pairs.columns)
 
 
 def _through_prolific_fans(items: DataFrame, k: int) -> DataFrame:
     """The pairs that could be listed even if they share no ordinary fan."""
-    weights = "map_from_arrays(sort_array(prolific), array_repeat(1 / sqrt(n_fans), size(prolific)))"
+    weights = "map_from_arrays(prolific, array_repeat(1 / sqrt(n_fans), size(prolific)))"
     vectors = materialize(items.where("n_prolific > 0").selectExpr("id", f"{weights} AS vector"))
     nearest = top_matches(
         vectors,

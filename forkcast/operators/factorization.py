@@ -34,9 +34,9 @@ class RatingMatrix:
     """Entries ``(user, item, rating)`` with integer ids from 0, ready to be factorised many times.
 
     An id with more ratings than a task should hold is cut into slices. MLlib runs all iterations
-    but the last, with every slice as an id of its own. The last iteration adds up the slices' normal
-    equations and solves once per id, and is repeated until nothing that the slices did is left. The
-    vectors thus minimise the same objective however the ratings were cut.
+    but the last, with every slice as an id of its own. The last iteration adds up the slices'
+    normal equations and solves once per id, and is repeated until the vectors have settled. They
+    thus minimise the same objective however the ratings were cut.
 
     Under implicit feedback a slice would take its id's other ratings for a lack of interest. There,
     every iteration adds up the slices, which gives the very vectors of an uncut fit.
@@ -76,13 +76,15 @@ class RatingMatrix:
 
     def _iterate_from_the_start(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
         """Run every iteration here, from the starting vectors that MLlib draws for the users."""
-        each_once = self.entries.selectExpr("user user_slice", "user item_slice", "1 rating").distinct()
-        users = self._mllib_users(each_once, settings, iterations=0)
+        diagonal = self.entries.selectExpr("user user_slice", "user item_slice", "1 rating")
+        users = self._mllib_users(diagonal.distinct(), settings, iterations=0)
         for _ in range(settings.iterations):
             users, items = self._iterate(users, "user", settings)
         return users, items
 
-    def _iterate(self, users: DataFrame, key: str, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    def _iterate(
+        self, users: DataFrame, key: str, settings: AlsSettings
+    ) -> tuple[DataFrame, DataFrame]:
         items = self._solve("item", users, key, settings)
         return self._solve("user", items, "item", settings), items
 
@@ -103,7 +105,9 @@ class RatingMatrix:
         )
         return materialize(als.fit(entries).userFactors.toDF("id", "factors"))
 
-    def _solve(self, side: str, fixed: DataFrame, fixed_key: str, settings: AlsSettings) -> DataFrame:
+    def _solve(
+        self, side: str, fixed: DataFrame, fixed_key: str, settings: AlsSettings
+    ) -> DataFrame:
         """The best vector of each id of one side, given the other side's vectors."""
         implicit = settings.confidence is not None
         solver = _Solver(settings, _gram_matrix(fixed) if implicit else 0.0)
@@ -136,7 +140,10 @@ class _Solver:
         def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             for (number, owner), runs in groupby(self._runs(batches), itemgetter(0)):
                 total = sum(equations for _, equations in runs)
-                yield (owner, None, total.ravel()) if number < 0 else (owner, self._vector(total), None)
+                if number < 0:
+                    yield owner, None, total.ravel()
+                else:
+                    yield owner, self._vector(total), None
 
         def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batched(results(batches), _SOLUTIONS_PER_BATCH):

@@ -46,7 +46,8 @@ class Cells:
         rows = min(balanced, SEARCH_CELL_ROWS.get(candidates.sparkSession))
         keys = {f"{column}_place": _place(candidates, column) for column in columns}
         ordered = position_rows(candidates.withColumns(keys), [*scope, *keys, "candidate"], "at")
-        return cls(project(ordered, *candidates.columns, f"at DIV {rows} AS cell"), scope, columns, rows)
+        members = project(ordered, *candidates.columns, f"at DIV {rows} AS cell")
+        return cls(members, scope, columns, rows)
 
     @property
     def count(self) -> int:
@@ -61,7 +62,7 @@ class Cells:
     def directory(self) -> DataFrame:
         """Per cell: its ``page``, its lowest ``candidate``, and three bounds of each column.
 
-        They are the vectors ``<column>_low`` and ``<column>_high``, and the length ``<column>_norm``.
+        They are the corners ``<column>_low`` and ``<column>_high``, and ``<column>_norm``.
         """
         cell = [*self.scope, "cell"]
         norms = (F.max(_norm(self.members, name)).alias(f"{name}_norm") for name in self.columns)
@@ -96,8 +97,9 @@ def _place(candidates: DataFrame, column: str) -> Column:
     """
     if _is_sparse(candidates, column):
         entries = f"map_entries({column})"
-        weighed = f"transform({entries}, e -> (-abs(e.value), xxhash64(e.key, e.value < 0) AS label))"
-        return F.expr(f"(slice(sort_array({weighed}).label, 1, {_LEADING_LABELS}), xxhash64({entries}))")
+        weighed = f"transform({entries}, e -> (-abs(e.value), xxhash64(e.key, e.value < 0) label))"
+        leading = f"slice(sort_array({weighed}).label, 1, {_LEADING_LABELS})"
+        return F.expr(f"({leading}, xxhash64({entries}))")
     total = sum_arrays(candidates, [], column).first()[column]
     mean = F.lit([value / size_of(candidates).rows for value in total]).cast("array<double>")
     band = F.round(F.log(_norm(candidates, column)) / _LENGTH_BAND)

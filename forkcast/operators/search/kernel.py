@@ -21,8 +21,8 @@ def scan_cell(queries: pa.RecordBatch, cell: pa.RecordBatch, scoring: Scoring) -
         sum(query @ member.T for query, member in _matrices(queries[name], cell[name]))
         for name in scoring.columns
     ]
-    scores = scoring.score(products)
-    rows, ranks, columns = _best(scores, scoring, queries, cell["candidate"], queries["k"].to_numpy())
+    scores, depth = scoring.score(products), queries["k"].to_numpy()
+    rows, ranks, columns = _best(scores, scoring, queries, cell["candidate"], depth)
     asked = queries.drop_columns([*scoring.columns, "excluded"]).take(rows)
     return {
         **dict(zip(asked.schema.names, asked.columns)),
@@ -33,10 +33,13 @@ def scan_cell(queries: pa.RecordBatch, cell: pa.RecordBatch, scoring: Scoring) -
     }
 
 
-def choose_cells(queries: pa.RecordBatch, page: pa.RecordBatch, scoring: Scoring, width: int) -> dict:
-    """The queries' columns, and the ``width`` cells ``chosen`` as most likely to improve each list."""
+def choose_cells(
+    queries: pa.RecordBatch, page: pa.RecordBatch, scoring: Scoring, width: int
+) -> dict:
+    """The queries' columns, and the ``width`` cells ``chosen`` as likeliest to improve a list."""
     bounds = scoring.score([_upper_bounds(queries[name], page, name) for name in scoring.columns])
-    rows, _, columns = _best(bounds, scoring, queries, page["candidate"], np.full(len(queries), width))
+    depth = np.full(len(queries), width)
+    rows, _, columns = _best(bounds, scoring, queries, page["candidate"], depth)
     cells = page.select(["cell", "candidate"]).to_struct_array().take(columns)
     chosen = list_column(rows, cells, len(queries))
     return {**dict(zip(queries.schema.names, queries.columns)), "chosen": chosen}

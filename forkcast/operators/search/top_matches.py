@@ -130,7 +130,8 @@ class _Search:
 
     def _on_pages(self, queries: DataFrame) -> DataFrame:
         """Each query once per page of its scope's directory, with nothing found yet."""
-        scope, first, last = self.cells.scope, 0, max(self.cells.count - 1, 0) // self.cells.page_cells
+        scope = self.cells.scope
+        first, last = 0, max(self.cells.count - 1, 0) // self.cells.page_cells
         if scope:
             ends = self.directory.groupBy(*scope).agg(F.expr("array(min(page), max(page)) AS ends"))
             queries, first, last = lookup_join(queries, ends, scope), "ends[0]", "ends[1]"
@@ -158,7 +159,7 @@ class _Search:
         return self._meet(visits, copies, "cell", partial(scan_cell, scoring=self.scoring), fields)
 
     def _merge(self, lists: DataFrame | None, found: DataFrame) -> DataFrame:
-        """The best ``k`` of each list so far and the at most ``k`` matches from each further cell."""
+        """The best ``k`` of each list so far and the at most ``k`` matches from each new cell."""
         if lists is None and self.cells.count <= self.cells.page_cells:
             return found
         entries = found if lists is None else lists.union(found)

@@ -169,7 +169,7 @@ def backtest_models(
     market: Market = HOME_MARKET,
     settings: AlsSettings = DEFAULT_ALS,
 ) -> DataFrame:
-    """Replay history: how much of each quarter both models predict from earlier ones, and how well."""
+    """Replay history: how much of a quarter both models predict from earlier ones, and how well."""
     restaurants = read_restaurants(spark, data_dir, market)
     data = prepare_ratings(restaurants, read_table(spark, data_dir, "reviews"), market, ["date"])
     return backtest(data, read_labelled(spark, data_dir, market), settings)

@@ -124,7 +124,8 @@ def refresh_profiles_after_changes(
         batch = read_table(spark, data_dir, "review_changes")
         changes = materialize(feed.all_changes())
         versions = reviews.union(feed.recorded().select(*_RATING_COLUMNS))
-        replaced = lookup_join(versions, batch.select("review_id").distinct(), ["review_id"], "semi")
+        named = batch.select("review_id").distinct()
+        replaced = lookup_join(versions, named, ["review_id"], "semi")
         users = materialize(replaced.select("user_id").union(batch.select("user_id")).distinct())
         theirs = lookup_join(reviews, users, ["user_id"], "semi")
         changed = apply_changes(theirs, changes, "review_id")

@@ -30,7 +30,7 @@ def buckets_of(rows: DataFrame, keys: Sequence[str], count: int) -> set[int]:
 def read_buckets(
     spark: SparkSession, folder: str, schema: str, count: int, wanted: Collection[int] | None
 ) -> DataFrame:
-    """A folder's rows: all, or those that may lie in ``wanted`` buckets of a multiple of ``count``."""
+    """A folder's rows: all, or those that may lie in the ``wanted`` buckets of a finer count."""
     rows = spark.read.schema(f"{schema}, {_BUCKET} long").parquet(folder)
     if wanted is not None:
         rows = rows.where(F.col(_BUCKET).isin({number % count for number in wanted}))

@@ -60,8 +60,8 @@ Write = DataFrame | Append | Upsert
 class _Table:
     """What a commit records of a table.
 
-    ``folders`` maps each folder to its generation, and ``buckets`` the large ones of a keyed table to
-    their number of buckets. ``size`` is that of the folder written last.
+    ``folders`` maps each folder to its generation, and ``buckets`` the large ones of a keyed table
+    to their number of buckets. ``size`` is that of the folder written last.
     """
 
     schema: str

@@ -42,7 +42,7 @@ def test_result_matches_sql(run, data_dir, query):
         maintenance.refresh_profiles_after_changes,
     ],
 )
-def test_the_strategies_for_very_large_tables_give_the_same_result(spark, data_dir, cluster_scale, query):
+def test_the_strategies_for_large_tables_agree(spark, data_dir, cluster_scale, query):
     assert_same(query(spark, data_dir), run_sql(data_dir, BATCH[query]))
 
 
@@ -131,7 +131,7 @@ def test_wide_matrices_hold_the_long_tables(run):
     assert_rows(run(features.user_taste_profiles)[0], cells("user_profile"))
 
 
-def test_a_large_vocabulary_continues_in_further_tables(spark, run, data_dir, tmp_path, monkeypatch):
+def test_a_large_vocabulary_continues_in_more_tables(spark, run, data_dir, tmp_path, monkeypatch):
     whole, _ = run(features.export_wide_matrices)
     monkeypatch.setattr(features, "LABELS_PER_TABLE", whole.num_columns // 2)
     assert_same(features.export_wide_matrices(spark, data_dir, output_dir=str(tmp_path)), whole)

@@ -87,14 +87,15 @@ def test_approximate_lists_hold_true_predictions_within_the_tolerance(spark, dat
     found = content.approx_content_recommend(spark, data_dir).toPandas()
     ranked = sql_frame(data_dir, f"WITH {CONTENT} FROM lists")
     exact = ranked[ranked["rank"] <= 10].groupby("user_id").prediction
-    both = found.merge(ranked, on=["user_id", "business_id"], suffixes=("", "_true"), validate="1:1")
+    pair = ["user_id", "business_id"]
+    both = found.merge(ranked, on=pair, suffixes=("", "_true"), validate="1:1")
     assert both.groupby("user_id").size().equals(exact.size().rename(None))
     assert both.prediction.to_numpy() == pytest.approx(both.prediction_true.to_numpy())
     assert (both.prediction >= both.user_id.map(exact.min()) - 0.010001).all()
     assert (both.rank_true > 10).any()
 
 
-def test_similar_users_are_within_the_tolerance_of_the_nearest(spark, data_dir, tastes, small_cells):
+def test_similar_users_are_within_the_tolerance(spark, data_dir, tastes, small_cells):
     found = similarity.approx_similar_users(spark, data_dir).toPandas()
     cosines = (tastes @ tastes.T).to_numpy() - 9 * np.eye(len(tastes))
     own, other = (tastes.index.get_indexer(found[name]) for name in ("user_id", "similar_id"))

@@ -112,7 +112,8 @@ def test_the_stages_of_a_refresh_chain_and_scoring_fits_nothing(spark, exports,
         "business_changes": [{**stamp, "business_id": "b06"}],
         "review_changes": [{**stamp, "review_id": "0-1"}],
         "score_requests": [
-            {"request_id": n, "user_id": user, "business_id": bar} for n, (user, bar) in enumerate(asked)
+            {"request_id": n, "user_id": user, "business_id": bar}
+            for n, (user, bar) in enumerate(asked)
         ],
     }
     for table, records in tables.items():
@@ -126,7 +127,8 @@ def test_the_stages_of_a_refresh_chain_and_scoring_fits_nothing(spark, exports,
         ("old", "Kept"),
     ]
     options = "--anchor Bars --factors 4 --reg 0.05 --iterations 6 --held-out-percent 10".split()
-    cli.main(["fit_models", "--data-dir", merged, "--model-dir", models, "--city", TOWN.city, *options])
+    folders = ["--data-dir", merged, "--model-dir", models]
+    cli.main(["fit_models", *folders, "--city", TOWN.city, *options])
     assert FactorModel.load(Store(spark, models)).settings == AlsSettings(4, 0.05, 6)
 
     with patch.object(ALS, "fit", side_effect=AssertionError):
@@ -144,11 +146,13 @@ def test_a_grid_from_the_command_line_is_every_combination():
         given.extend([market.split_seed, grid, training_percents])
         return Mock()
 
-    arguments = cli.build_parser().parse_args(
-        "als_learning_curve --data-dir x --factors 2 3 --reg 1 --split-seed 7 --training-percents 5".split()
-    )
+    options = "--data-dir x --factors 2 3 --reg 1 --split-seed 7 --training-percents 5"
+    arguments = cli.build_parser().parse_args(["als_learning_curve", *options.split()])
     arguments.command = run
-    with patch.object(ArgumentParser, "parse_args", return_value=arguments), patch.object(cli, "build_session"):
+    with (
+        patch.object(ArgumentParser, "parse_args", return_value=arguments),
+        patch.object(cli, "build_session"),
+    ):
         cli.main()
     assert given == [7, [AlsSettings(2, 1.0), AlsSettings(3, 1.0)], [5]]
 

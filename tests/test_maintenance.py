@@ -20,8 +20,8 @@ def in_halves(data_dir, tmp_path, table, feed):
     """Two folders with the same raw table, and each with a random half of its feed."""
     folders = [str(tmp_path / name) for name in ("first", "second")]
     for folder, part in zip(folders, shuffled_parts(data_dir, feed, 2)):
-        shutil.copytree(f"{data_dir}/businesses.parquet", f"{folder}/businesses.parquet")
-        shutil.copytree(f"{data_dir}/{table}.parquet", f"{folder}/{table}.parquet", dirs_exist_ok=True)
+        for name in {"businesses", table}:
+            shutil.copytree(f"{data_dir}/{name}.parquet", f"{folder}/{name}.parquet")
         add_file(folder, feed, part)
     return folders
 
