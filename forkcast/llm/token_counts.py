@@ -5,6 +5,7 @@ Viterbi's algorithm then runs once per trie node, and so once per shared prefix,
 pre-token's count at its terminal node. Documents add those up, and no text is shuffled.
 """
 
+from collections import deque
 from collections.abc import Mapping
 from math import log
 
@@ -22,6 +23,8 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 _COUNTS = {"n_pretokens": "long", "n_tokens": "long", "log_probability": "double"}
 _TRIE_CHUNK_BYTES = 2**23
+# A longer pre-token, such as a rule of dashes, would be a bare chain of nearly empty levels.
+_TRIE_DEPTH = 256
 # Costs are whole millionths of a nat, so that equal segmentations tie exactly.
 _UNITS_PER_NAT = 10**6
 _UNKNOWN_BYTE_PENALTY = 10.0
@@ -40,14 +43,14 @@ class UnigramModel:
         unknown = min(log_probabilities.values(), default=0.0) - _UNKNOWN_BYTE_PENALTY
         scores = {bytes([value]): unknown for value in range(256)}
         scores |= {piece.encode(): score for piece, score in log_probabilities.items()}
+        self._pieces = {piece: round(-score * _UNITS_PER_NAT) for piece, score in scores.items()}
         # The states of a matcher are the pieces' prefixes. In this order, their edges are sorted.
         prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         state = {prefix: number for number, prefix in enumerate(prefixes)}
         self._edges = np.array([state[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]])
-        self._costs = np.array(
-            [round(-scores[p] * _UNITS_PER_NAT) if p in scores else _NEVER for p in prefixes]
-        )
+        self._costs = np.array([self._pieces.get(prefix, _NEVER) for prefix in prefixes])
+        self._longest_piece = len(prefixes[-1])
         self._never_adjacent = np.ones(2**16, bool)
         self._never_adjacent[[int.from_bytes(p[-2:]) for p in prefixes if len(p) > 1]] = False
 
@@ -80,9 +83,13 @@ class UnigramModel:
         """
         lengths = np.diff(pretokens.offsets)
         terminals = np.zeros((2, len(lengths)), np.int64)
-        growing, node_of = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
+        for long in np.flatnonzero(lengths > _TRIE_DEPTH):
+            start, end = pretokens.offsets[long : long + 2]
+            terminals[:, long] = self._along_chain(pretokens.data[start:end].tobytes())
+        growing = np.flatnonzero(lengths <= _TRIE_DEPTH)
+        node_of = np.zeros_like(growing)
         unfinished, node_offsets = np.zeros((3, 1), np.int64), np.array([0, 1])
-        for depth in range(lengths.max(initial=0)):
+        for depth in range(lengths[growing].max(initial=0)):
             steps = node_of << 8 | pretokens.data[pretokens.offsets[growing] + depth]
             steps, node_of = np.unique(steps, return_inverse=True)
             parent, byte = steps >> 8, steps & 0xFF
@@ -101,6 +108,17 @@ class UnigramModel:
             growing, node_of = growing[~ended], node_of[~ended]
         return terminals
 
+    def _along_chain(self, pretoken: bytes) -> tuple[int, int]:
+        """The same forward pass for one pre-token, whose every node has a single child."""
+        ancestors = deque([(0, 0)], maxlen=self._longest_piece)
+        for end in range(1, len(pretoken) + 1):
+            endings = (
+                (cost + self._pieces.get(pretoken[start:end], _NEVER), tokens + 1)
+                for start, (cost, tokens) in enumerate(ancestors, end - len(ancestors))
+            )
+            ancestors.append(min(endings))
+        return ancestors[-1]
+
     def _advance(self, states: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
         """The states after one more byte, or 0 where no piece goes on so."""
         edges = states << 8 | next_bytes

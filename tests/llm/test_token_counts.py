@@ -43,6 +43,13 @@ def test_shared_prefixes_give_each_text_its_own_best_segmentation(pieces, texts)
     assert found == [viterbi(pieces, text) for text in texts]
 
 
+def test_pretokens_around_the_depth_of_the_trie_count_alike():
+    pieces = {"a": -3, "b": -3, "ab": -4, "ba": -5, "ababa": -7}
+    texts = [("ab" * 200)[:length] for length in (255, 256, 257, 400)]
+    counts = UnigramModel(pieces).count(as_texts(texts)).field("n_tokens").to_pylist()
+    assert counts == [viterbi(pieces, text)[1] for text in texts]
+
+
 def test_the_corpus_counts_as_a_unigram_tokenizer_counts_it(spark, corpus_dir, corpus_texts):
     pieces = list(piece_log_probabilities().items())
     fallback = [(name, -30.0) for name in ("<unk>", *(f"<0x{n:02X}>" for n in range(256)))]
