@@ -6,6 +6,7 @@ and empty texts fall at the first stage, repeated rows at the third, and no docu
 The operators' docstrings define each case for a stage that is run alone.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from forkcast.llm.quality import drop_low_quality
 from forkcast.llm.queries import packing_manifest, read_corpus
 from forkcast.llm.rows import unwrap, wrap
 from forkcast.operators.materialize import write_table
-from forkcast.session import new_folder
+from forkcast.session import build_session, new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -60,9 +61,22 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the result of the last.
+
+    Each result is written as Parquet under its stage's name and read again. Without an
+    ``output_dir``, they go to the shared folder.
+    """
+    root = output_dir or new_folder(spark, "pipeline")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), new_folder(spark, name))
+        docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
