@@ -102,8 +102,18 @@ def lookup_join(
     table = materialize(project(table, *keys, *take))
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    if costly:
-        facts = materialize(facts)
+    return spread_join(materialize(facts) if costly else facts, table, keys, how, keys_from)
+
+
+def spread_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffling half of :func:`lookup_join`, for a table that grows with the facts."""
+    keys = list(keys)
     heavy = HeavyKeys(facts if keys_from is None else keys_from, keys)
     if not heavy:
         return facts.join(table, keys, how)
