@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.rows import content_hash, lookup_ranges, unwrap, wrap
-from forkcast.llm.tokenizer import ENCODING_CHUNK_BYTES, Encoder
-from forkcast.llm.words import Texts, binary_column, expand, map_texts, offsets_of
+from forkcast.llm.tokenizer import Encoder
+from forkcast.llm.words import (
+    LARGE_CHUNK_BYTES,
+    Texts,
+    binary_column,
+    expand,
+    map_texts,
+    offsets_of,
+)
 from forkcast.operators.materialize import materialize
 from forkcast.operators.ranking import position_rows
 
@@ -66,7 +73,7 @@ def cut_documents(
         edges = np.append(offsets[text] + text + piece * capacity, len(ids))
         return pa.ListArray.from_arrays(offsets_of(counts), binary_column(ids, _ID_BYTES * edges))
 
-    pieces = map_texts(F.make_valid_utf8("text"), cut, "array<binary>", ENCODING_CHUNK_BYTES)
+    pieces = map_texts(F.make_valid_utf8("text"), cut, "array<binary>", LARGE_CHUNK_BYTES)
     last_length = f"length(element_at(pieces, -1)) div {_ID_BYTES}"
     return (
         documents.select("doc_id", pieces.alias("pieces"))

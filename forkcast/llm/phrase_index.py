@@ -22,12 +22,19 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from forkcast.llm.postings import Postings, find_windows, merge_spans
-from forkcast.llm.words import Texts, binary_column, find_words, offsets_of, text_chunks
+from forkcast.llm.words import (
+    LARGE_CHUNK_BYTES,
+    Texts,
+    binary_column,
+    find_words,
+    offsets_of,
+    text_chunks,
+    use_small_batches,
+)
 from forkcast.operators.joins import lookup_join
 from forkcast.operators.materialize import materialize, size_of
 from forkcast.session import new_folder
 
-SEGMENT_BYTES = 2**23
 PHRASE_BLOCK_BYTES = 2**20
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -49,7 +56,7 @@ class PhraseIndex:
         documents: DataFrame,
         key: Column,
         folder: str | None = None,
-        segment_bytes: int = SEGMENT_BYTES,
+        segment_bytes: int = LARGE_CHUNK_BYTES,
     ) -> "PhraseIndex":
         """Index every word of every ``text`` into a new folder, by default a temporary shared one.
 
@@ -128,7 +135,9 @@ def _invert(texts: DataFrame, segment_bytes: int) -> DataFrame:
                 header = pa.ListArray.from_arrays([0, len(members)], members)
                 yield pa.record_batch([[segment], [b""], [None], header], target)
                 segment += 1
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(texts.sparkSession)
     return texts.selectExpr("key", "binary(text) AS text").mapInArrow(invert, schema)
 
 

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.llm.tokenizer import ENCODING_CHUNK_BYTES, Encoder
-from forkcast.llm.words import Texts, offsets_of, text_chunks
+from forkcast.llm.tokenizer import Encoder
+from forkcast.llm.words import LARGE_CHUNK_BYTES, Texts, offsets_of, text_chunks, use_small_batches
 from forkcast.operators.joins import lookup_join
 
 PART_TURNS = 1024
@@ -52,7 +52,7 @@ class ChatTemplate:
                 heads, bodies, trained = column.flatten().flatten()
                 encoded = [
                     _encode_turns(encoder, first_marker, Texts.of(heads[at]), texts, trained[at])
-                    for at, texts in text_chunks(bodies, ENCODING_CHUNK_BYTES)
+                    for at, texts in text_chunks(bodies, LARGE_CHUNK_BYTES)
                 ]
                 offsets = offsets_of(column.value_lengths().to_numpy())
                 yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(encoded))
@@ -90,6 +90,7 @@ def format_preferences(
         ``conv_id``, ``part``, ``prompt_turns``, the texts ``prompt``, ``chosen`` and ``rejected``,
         their ``*_ids``, and ``chosen_mask`` and ``rejected_mask``.
     """
+    use_small_batches(chosen.sparkSession)
     turns = _turns(chosen, "chosen", template, part_turns).union(
         _turns(rejected, "rejected", template, part_turns)
     )

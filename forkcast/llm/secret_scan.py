@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.llm.words import Texts, binary_column, map_texts
+from forkcast.llm.words import LARGE_CHUNK_BYTES, Texts, binary_column, map_texts
 
 
 class Shape(NamedTuple):
@@ -77,7 +77,6 @@ ALLOW_LIST = (
 
 _SPANS = "array<struct<kind string, start long, end long, character_class string, bits double>>"
 _SPAN_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.float64())
-_SCAN_CHUNK_BYTES = 2**22
 
 
 class Scanner:
@@ -142,7 +141,7 @@ class Scanner:
 
 def secret_spans(text: Column, scanner: Scanner | None = None) -> Column:
     """The array of :class:`Span` of a whole text. It is empty for a null or empty text."""
-    return map_texts(text, (scanner or Scanner()).scan_all, _SPANS, _SCAN_CHUNK_BYTES)
+    return map_texts(text, (scanner or Scanner()).scan_all, _SPANS, LARGE_CHUNK_BYTES)
 
 
 def scan_secrets(documents: DataFrame, scanner: Scanner | None = None) -> DataFrame:

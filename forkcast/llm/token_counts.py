@@ -17,12 +17,11 @@ from sentencepiece import SentencePieceProcessor
 
 from forkcast.llm.rows import unwrap, wrap
 from forkcast.llm.tokenizer import vocabulary_file
-from forkcast.llm.words import Texts, expand, map_texts, sum_runs
+from forkcast.llm.words import LARGE_CHUNK_BYTES, Texts, expand, map_texts, sum_runs
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 _COUNTS = {"n_pretokens": "long", "n_tokens": "long", "log_probability": "double"}
-_TRIE_CHUNK_BYTES = 2**23
 # A longer pre-token, such as a rule of dashes, would be a bare chain of nearly empty levels.
 _TRIE_DEPTH = 256
 # Costs are whole millionths of a nat, so that equal segmentations tie exactly.
@@ -162,7 +161,7 @@ def count_tokens(documents: DataFrame, model: UnigramModel | None = None) -> Dat
     model = model or UnigramModel.from_sentencepiece()
     spaced = F.expr(f"concat(' ', replace(nullif(text, ''), '{_SPACE_MARK}', ' '))")
     returns = ", ".join(f"{name} {kind}" for name, kind in _COUNTS.items())
-    counted = wrap(documents, counts=map_texts(spaced, model.count, returns, _TRIE_CHUNK_BYTES))
+    counted = wrap(documents, counts=map_texts(spaced, model.count, returns, LARGE_CHUNK_BYTES))
     return unwrap(counted.select("row", "counts.*"), *_COUNTS)
 
 

@@ -13,8 +13,6 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from forkcast.llm.words import Texts, binary_column, offsets_of
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
-# Large enough for most words of a chunk to be repeats.
-ENCODING_CHUNK_BYTES = 2**22
 
 _REMEMBERED_BYTES = 2**25
 _WORDS_PER_CALL = 256

@@ -9,13 +9,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
+# For kernels that gain from repeated words.
+LARGE_CHUNK_BYTES = 2**23
 
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 _CHUNK_BYTES = 2**18
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 # The multipliers and the increment of the SplitMix64 generator.
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -78,11 +81,23 @@ def map_texts(
         for column in columns:
             for _, texts in text_chunks(column, chunk_bytes):
                 yield kernel(texts)
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     # Unless told so, the optimizer runs the function again for each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(text.cast("binary"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Both sides hold several copies of a batch outside the heap, and the default is 64 MB.
+    """
+    key, value = _BATCH_LIMIT
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def text_chunks(column: pa.Array, chunk_bytes: int) -> Iterator[tuple[slice, Texts]]:
     """Runs of rows of about ``chunk_bytes``, each with its texts."""
     for rows in weighted_slices(pc.binary_length(column).fill_null(0).to_numpy(), chunk_bytes):
