@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.chosen_path import PathSearch, component_roots
 from forkcast.llm.words import offsets_of
-from forkcast.operators.joins import lookup_join
+from forkcast.operators.joins import lookup_join, spread_join
 from forkcast.operators.materialize import materialize
 
 # What a set weighs in a block besides its shingles. It bounds the number of sets in a block.
@@ -54,8 +54,8 @@ def exact_links(members: DataFrame, search: PathSearch) -> DataFrame:
 
 def _deltas(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's size, its symmetric difference from the pivot, and whether it is in the core."""
-    pivots = members.where("set_id = pivot")
-    paired = lookup_join(members, pivots, ["group"], take=["shingles AS centre"])
+    pivots = members.where("set_id = pivot").selectExpr("group", "shingles AS centre")
+    paired = spread_join(members, pivots, ["group"])
     low, high = threshold.as_integer_ratio()
     return paired.selectExpr(
         "set_id",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.rows import document_key, unwrap, wrap
-from forkcast.operators.joins import lookup_join
+from forkcast.operators.joins import lookup_join, spread_join
 from forkcast.operators.materialize import materialize
 
 WILDCARD = "<*>"
@@ -132,7 +132,7 @@ def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     tail = f"repeat(' {WILDCARD}', n_tokens - element_at(fixed, -1).position - 1)"
     template = f"IF({literals} >= {tree.min_literals}, array_join({words}, ' ') || {tail}, NULL)"
     return (
-        lookup_join(tokens, support.where(f"support >= {tree.min_texts}"), ["field"])
+        spread_join(tokens, support.where(f"support >= {tree.min_texts}"), ["field"])
         .groupBy("line_id", "n_tokens")
         .agg(F.expr("sort_array(collect_list((position, token, support))) AS shared"))
         .selectExpr(
