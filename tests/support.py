@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -15,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,27 @@ def stopping(moment: Literal["before", "after"], **notes: object) -> Iterator[No
         yield
 
 
+@contextmanager
+def losing_executors(spark: SparkSession, every_seconds: float) -> Iterator[None]:
+    """Keep forgetting all shuffle output and cached blocks, as a lost executor would."""
+    context, done = spark.sparkContext._jsc, threading.Event()
+    executor = context.sc().env()
+
+    def lose_repeatedly():
+        while not done.wait(every_seconds):
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+            for cached in context.getPersistentRDDs().keySet().toArray():
+                executor.blockManager().master().removeRdd(cached, False)
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()
+
+
 def add_file(data_dir: str | Path, table: str, content: pa.Table) -> None:
     """Add one Parquet file to a raw table."""
     folder = Path(data_dir, f"{table}.parquet")

@@ -1,38 +1,14 @@
 """Queries finish with the right result when everything that executors hold keeps vanishing."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from forkcast.plans import content, evaluation, graph, maintenance, preparation, similarity
 from tests.exact_queries import BATCH
-from tests.support import assert_rows, assert_same, rows, run_sql
+from tests.support import assert_rows, assert_same, losing_executors, rows, run_sql
 
 pytestmark = pytest.mark.exhaustive
 
 
-@contextmanager
-def losing_executors(spark, every_seconds):
-    """Keep forgetting all shuffle output and cached blocks, as a lost executor would."""
-    context, done = spark.sparkContext._jsc, threading.Event()
-    executor = context.sc().env()
-
-    def lose_repeatedly():
-        while not done.wait(every_seconds):
-            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-            for cached in context.getPersistentRDDs().keySet().toArray():
-                executor.blockManager().master().removeRdd(cached, False)
-
-    saboteur = threading.Thread(target=lose_repeatedly)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
-
-
 @pytest.mark.parametrize(
     "query",
     [

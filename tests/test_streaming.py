@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the arrival order, and through stops and restarts."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from forkcast.sources.json_lines_sql import ACCEPTED_REVIEW_LINES
 from forkcast.sources.store import Store
 from forkcast.streaming import reviews, serving, users
 from tests.exact_queries import STREAMING
-from tests.support import add_file, assert_same, run_sql, shuffled_parts, stopping
+from tests.support import add_file, assert_same, run_sql, shuffled_parts, stopping, write_rows
 
 # The tables that arrive in parts. The error monitor's model needs all reviews from the start.
 ARRIVING = {
@@ -92,6 +93,17 @@ def test_a_restart_keeps_the_model_that_the_stream_began_with(spark, data_dir, t
     assert_same(site.run(spark, query), run_sql(data_dir, STREAMING[query]))
 
 
+def test_a_busy_user_and_business_are_matched_in_several_tasks(spark, tmp_path):
+    pair, moment = {"user_id": "u", "business_id": "b"}, datetime(2024, 5, 1)
+    write_rows(tmp_path, "score_requests", [{**pair, "request_id": 1, "requested_at": moment}])
+    written = [{**pair, "review_id": str(n), "stars": 4, "date": moment} for n in range(100)]
+    write_rows(tmp_path, "reviews", written)
+    with configured(spark, {"spark.sql.shuffle.partitions": 4}):
+        matches = serving.stream_request_feedback(spark, str(tmp_path))
+    per_task = [n for _, n in matches.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == 100 and len(per_task) > 1
+
+
 def test_tables_without_their_progress_are_not_resumed(spark, data_dir, tmp_path):
     Store(spark, str(tmp_path)).commit({}, {"batch_id": 3})
     with pytest.raises(FileNotFoundError, match="cannot be resumed"):
