@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, losing_executors, rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "Subscribe to our weekly letter."
@@ -58,3 +58,10 @@ def test_cleaning_keeps_the_columns_and_drops_only_what_it_emptied(spark, folder
 def test_no_documents_give_no_rows(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+@pytest.mark.exhaustive
+def test_the_result_is_the_same_when_executors_keep_being_lost(spark, corpus_dir):
+    undisturbed = rows(corpus_pipeline.run(spark, corpus_dir))
+    with losing_executors(spark, every_seconds=1):
+        assert_rows(corpus_pipeline.run(spark, corpus_dir), undisturbed)
