@@ -13,7 +13,7 @@ from forkcast.models.indexes import IdMaps
 from forkcast.models.ratings import RatingSet
 from forkcast.models.recommender import Recommender, nearest_neighbours
 from forkcast.operators.factorization import RatingMatrix, solve_vectors
-from forkcast.operators.joins import lookup_join
+from forkcast.operators.joins import broadcast_if_small, lookup_join
 from forkcast.operators.materialize import materialize
 from forkcast.operators.search import Term
 from forkcast.session import concurrently
@@ -137,8 +137,9 @@ def _under_ids(
 ) -> FactorModel:
     """A model from both sides' rows of index and vector."""
     scope = data.market.scope
-    users = users.toDF("user_idx", "factors").join(ids.users, "user_idx")
-    restaurants = items.toDF("business_idx", "factors").join(ids.restaurants, "business_idx")
+    users = users.toDF("user_idx", "factors").join(broadcast_if_small(ids.users), "user_idx")
+    restaurants = items.toDF("business_idx", "factors")
+    restaurants = restaurants.join(broadcast_if_small(ids.restaurants), "business_idx")
     if scope:
         restaurants = restaurants.join(data.restaurants, "business_id")
     vectors = concurrently(

@@ -73,6 +73,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size_of(table).bytes <= BROADCAST_BYTES.get(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A materialized table, hinted so that a join without heavy keys need not shuffle for it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup_join(
     facts: DataFrame,
     table: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from forkcast.functions.metrics import best_first
 from forkcast.operators.arrays import chunks, one_batch
-from forkcast.operators.joins import lookup_join
+from forkcast.operators.joins import broadcast_if_small, lookup_join
 from forkcast.operators.literals import constant_array
 from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.search.cells import Cells
@@ -114,10 +114,11 @@ class _Search:
             if lists is not None and not size_of(routed).rows:
                 return lists
             found = self._scan(routed.withColumn("bar", F.col("bar") - tolerance))
-            lists = materialize(self._merge(lists, found))
             if width >= min(self.cells.count, self.cells.page_cells):
-                return lists
-            bars = lists.where("rank = k").selectExpr(
+                return self._merge(lists, found)
+            lists = materialize(self._merge(lists, found))
+            last_entries = broadcast_if_small(lists).where("rank = k")
+            bars = last_entries.selectExpr(
                 *self._query, f"score + {tolerance}D AS bar", "candidate AS bar_id"
             )
             unfinished = (
@@ -149,7 +150,8 @@ class _Search:
         if self.exclusions is None:
             visits = visits.withColumn("excluded", F.array().cast(f"array<{self._id_type}>"))
         else:
-            visits = visits.join(self.exclusions, [*self._query, "cell"], "left")
+            exclusions = broadcast_if_small(self.exclusions)
+            visits = visits.join(exclusions, [*self._query, "cell"], "left")
         if self.exclude_self:
             with_self = F.expr("array_append(coalesce(excluded, array()), query)")
             visits = visits.withColumn("excluded", with_self)

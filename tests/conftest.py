@@ -24,9 +24,6 @@ def spark():
             "spark.default.parallelism": "2",
             "spark.stage.maxConsecutiveAttempts": "20",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
