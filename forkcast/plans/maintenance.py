@@ -213,13 +213,12 @@ def _merge_feed(store: Store, data_dir: str, table: str, changes: str) -> DataFr
     raw = read_table(store.spark, data_dir, table)
     feed, key = _feed(store, data_dir, changes, raw.columns), raw.columns[0]
     if table not in store.tables:
-        once = first_per_group(raw, [key], [key])
-        rows = feed.applied_to(once.selectExpr("*", "bigint(NULL) change_id", "false is_deleted"))
+        once = first_per_group(raw, [key], [key]).selectExpr("*", "bigint(NULL) AS change_id")
+        store.commit({table: Upsert(feed.applied_to(once), [key]), **feed.writes(STAMP)})
     elif feed.has_news:
-        rows = feed.pending.drop("changed_at")
-    else:
-        return store.read(table)
-    store.commit({table: Upsert(rows, [key], remove_if="is_deleted"), **feed.writes(STAMP)})
+        rows = feed.pending.selectExpr(*raw.columns, "IF(is_deleted, NULL, change_id) AS change_id")
+        delta = Upsert(rows, [key], remove_if="change_id IS NULL")
+        store.commit({table: delta, **feed.writes(STAMP)})
     return store.read(table)
 
 
