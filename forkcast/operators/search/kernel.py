@@ -54,21 +54,24 @@ def _best(
     rounded score gives one number that orders entries as a list does.
     """
     width = len(ids)
-    keys = _level(scores) - np.arange(width) / (width + 1)
     bar_ids = queries["bar_id"].fill_null(ids[0]).to_numpy(zero_copy_only=False)
     bar_places = np.searchsorted(ids.to_numpy(zero_copy_only=False), bar_ids)
     bars = _level(queries["bar"].fill_null(-np.inf).to_numpy()) - bar_places / (width + 1)
+    hopeful = np.flatnonzero(_level(scores.max(axis=1)) > bars)
+    scores, bars, depth = scores[hopeful], bars[hopeful], depth[hopeful]
 
+    keys = _level(scores) - np.arange(width) / (width + 1)
     keys[scores <= scoring.above] = -np.inf
-    rows, excluded = list_entries(queries["excluded"])
+    rows, excluded = list_entries(queries["excluded"].take(hopeful))
     places = pc.index_in(excluded, ids).fill_null(-1).to_numpy()
     keys[rows[places >= 0], places[places >= 0]] = -np.inf
 
-    most = min(depth.max(), width)
+    most = min(depth.max(initial=1), width)
     top = np.argpartition(keys, -most, axis=1)[:, -most:]
     top = np.take_along_axis(top, np.argsort(-np.take_along_axis(keys, top, 1)), 1)
     wanted = (np.take_along_axis(keys, top, 1) > bars[:, None]) & (np.arange(most) < depth[:, None])
-    return *np.nonzero(wanted), top[wanted]
+    rows, ranks = np.nonzero(wanted)
+    return hopeful[rows], ranks, top[wanted]
 
 
 def _upper_bounds(vectors: pa.Array, page: pa.RecordBatch, name: str) -> np.ndarray:

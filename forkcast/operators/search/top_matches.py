@@ -26,7 +26,7 @@ from forkcast.operators.search.scoring import Scoring
 from forkcast.session import concurrently
 
 # Each pass lets a query visit this many times the cells of the pass before.
-_WIDENING = 16
+_WIDENING = 32
 _QUERIES_PER_CELL_ROW = 2
 _MAX_DIRECT_COPIES = 16
 # A query that wants more matches than this takes up several places in its batch.

@@ -151,6 +151,17 @@ def test_lists_equal_scoring_every_pair(spark, either_scale):
     assert_rows(found.select("asker", "rank", "item", "score"), expected)
 
 
+def test_lists_that_take_three_passes_are_complete(spark):
+    draw = random.Random(2)
+    candidates, queries = make_vectors(draw, 1500, "c"), make_vectors(draw, 8, "q")
+    k = {query[0]: (5, 1400)[number % 2] for number, query in enumerate(queries)}
+    asking = literal_rows(spark, [(*q, k[q[0]]) for q in queries], f"q string, {VECTORS}, n int")
+    offered = literal_rows(spark, candidates, f"c string, {VECTORS}")
+    with configured(spark, {SEARCH_CELL_ROWS.key: 40}):
+        found = top_matches(asking, offered, ("q", "c"), DENSE, "n").drop("factors_score")
+    assert_rows(found, every_pair(DENSE, queries, candidates, k, defaultdict(set)))
+
+
 def test_a_huge_set_of_identical_vectors_is_visited_at_its_start_only(spark):
     twins = [(str(number), {}, [1.0, 2.0]) for number in range(1000, 1400)]
     query = ("q", {}, [1.0, 1.0])
