@@ -214,13 +214,14 @@ def _block_count(ratings: int) -> int:
 
 def _number_slices(scattered: DataFrame, side: str) -> DataFrame:
     """Give every slice of the ids that were cut its own negative number."""
-    scattered = materialize(scattered)
-    cut = scattered.where(f"{SLICE} > 0").select(side).distinct()
-    slices = lookup_join(scattered, cut, [side], "semi").select(side, SLICE).distinct()
-    numbers = number_rows(slices, [side, SLICE], "number", start=1)
-    numbered = lookup_join(scattered, numbers, [side, SLICE], "left")
+    # The joins below cut heavy keys themselves, and need the name of the slice column for that.
+    entries = materialize(scattered.withColumnRenamed(SLICE, "part"))
+    cut = entries.where("part > 0").select(side).distinct()
+    slices = lookup_join(entries.select(side, "part").distinct(), cut, [side], "semi")
+    numbers = number_rows(slices, [side, "part"], "number", start=1)
+    numbered = lookup_join(entries, numbers, [side, "part"], "left")
     renamed = numbered.withColumn(f"{side}_slice", F.coalesce(-F.col("number"), side))
-    return materialize(renamed.drop(SLICE, "number"))
+    return materialize(renamed.drop("part", "number"))
 
 
 def _gram_matrix(vectors: DataFrame) -> np.ndarray:
