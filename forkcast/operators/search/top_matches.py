@@ -5,6 +5,7 @@ that rules out every cell whose upper bound is lower, and later passes visit eve
 that remain. A task holds one cell, or one page of bounds, and one batch of queries.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from forkcast.functions.metrics import best_first
 from forkcast.operators.arrays import chunks, one_batch
-from forkcast.operators.joins import broadcast_if_small, lookup_join
+from forkcast.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from forkcast.operators.literals import constant_array
 from forkcast.operators.materialize import materialize, project, size_of
 from forkcast.operators.search.cells import Cells
@@ -27,7 +28,7 @@ from forkcast.session import concurrently
 
 # Each pass lets a query visit this many times the cells of the pass before.
 _WIDENING = 32
-_QUERIES_PER_CELL_ROW = 2
+_QUERIES_PER_CELL_ROW = 8
 _MAX_DIRECT_COPIES = 16
 # A query that wants more matches than this takes up several places in its batch.
 _MATCHES_PER_PLACE = 64
@@ -81,7 +82,10 @@ def top_matches(
         return materialize(by_cell.agg(F.collect_set("candidate").alias("excluded")))
 
     prepared = concurrently(spark, lambda: materialize(cells.directory()), exclusions_by_cell)
-    lists = _Search(scoring, cells, *prepared, exclude_self).run(asking.where("k > 0"), tolerance)
+    longest = min(k, cells.rows) if isinstance(k, int) else cells.rows
+    most_places = size_of(asking).rows * math.ceil(longest / _MATCHES_PER_PLACE)
+    search = _Search(scoring, cells, *prepared, exclude_self, most_places)
+    lists = search.run(asking.where("k > 0"), tolerance)
     return lists.drop("k").withColumnsRenamed({"query": query_id, "candidate": candidate_id})
 
 
@@ -92,6 +96,7 @@ class _Search:
     directory: DataFrame
     exclusions: DataFrame | None
     exclude_self: bool
+    most_places: int
 
     @property
     def _query(self) -> list[str]:
@@ -171,10 +176,14 @@ class _Search:
     def _spread(self, visits: DataFrame, rows: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
         """Deal the visits of each cell or page into a ``batch``, and copy its rows for each batch.
 
-        One number per visited cell or page is collected.
+        One number per visited cell or page is collected, unless all queries fit one batch and the
+        rows are too few for skipping the unvisited ones to pay.
         """
+        batch_places = _QUERIES_PER_CELL_ROW * self.cells.rows
+        if self.most_places < batch_places and fits_broadcast(rows):
+            return visits.withColumn("batch", F.expr("0L")), rows.withColumn("batch", F.expr("0L"))
         places = f"sum(ceil(least(k, {self.cells.rows}) / {_MATCHES_PER_PLACE}))"
-        batches = f"least({places} DIV {_QUERIES_PER_CELL_ROW * self.cells.rows} + 1, count(*))"
+        batches = f"least({places} DIV {batch_places} + 1, count(*))"
         demand = dict(visits.groupBy(part).agg(F.expr(batches)).collect())
         by_part = [demand.get(number) for number in range(max(demand, default=0) + 1)]
         needed = f"get({constant_array(by_part)}, int({part}))"

@@ -162,6 +162,18 @@ def test_lists_that_take_three_passes_are_complete(spark):
     assert_rows(found, every_pair(DENSE, queries, candidates, k, defaultdict(set)))
 
 
+@pytest.mark.parametrize("n_queries", [50, 1500], ids=["one_batch", "many_batches"])
+def test_lists_do_not_depend_on_how_queries_are_batched(spark, n_queries):
+    draw = random.Random(3)
+    candidates, queries = make_vectors(draw, 60, "c"), make_vectors(draw, n_queries, "q")
+    asking = literal_rows(spark, queries, f"q string, {VECTORS}")
+    offered = literal_rows(spark, candidates, f"c string, {VECTORS}")
+    with configured(spark, {SEARCH_CELL_ROWS.key: 10}):
+        found = top_matches(asking, offered, ("q", "c"), DENSE, 3).drop("factors_score")
+    k = defaultdict(lambda: 3)
+    assert_rows(found, every_pair(DENSE, queries, candidates, k, defaultdict(set)))
+
+
 def test_a_huge_set_of_identical_vectors_is_visited_at_its_start_only(spark):
     twins = [(str(number), {}, [1.0, 2.0]) for number in range(1000, 1400)]
     query = ("q", {}, [1.0, 1.0])
