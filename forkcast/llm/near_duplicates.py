@@ -14,7 +14,7 @@ from forkcast.llm.rows import content_hash, document_key, unwrap, wrap
 from forkcast.llm.shingles import shingle_set, signature
 from forkcast.operators.graph import connected_components
 from forkcast.operators.joins import lookup_join
-from forkcast.operators.materialize import materialize
+from forkcast.operators.materialize import materialize, size_of
 from forkcast.operators.ranking import first_per_group
 
 
@@ -43,13 +43,23 @@ def drop_near_duplicates(documents: DataFrame, search: PathSearch = PathSearch()
     """One row of each class of :func:`link_documents`, with exactly its own columns.
 
     The row with the lowest ``doc_id`` stays. A hash of their content decides between equal ids.
+    Verdicts are applied in one pass. Only rows that share both id and text need a second.
     """
-    classes = _classes(documents, _signed(documents, search), search)
+    signed = _signed(documents, search)
+    classes = _classes(documents, signed, search).select("digest", "representative")
+    repeated = signed.groupBy("key").count().where("count > 1")
+    ties = repeated.selectExpr("key.digest", "key AS representative", "true AS tied")
+    verdicts = materialize(classes.join(ties, classes.columns, "left"))
+
     keyed = wrap(documents, key=document_key(), tie=content_hash(documents))
     rows = keyed.withColumn("digest", F.col("key.digest"))
-    judged = lookup_join(rows, classes, ["digest"], "left", ["representative"])
-    chosen = first_per_group(judged.where("key = representative"), ["digest"], ["tie"])
-    return unwrap(judged.where("representative IS NULL").union(chosen))
+    judged = lookup_join(rows, verdicts, ["digest"], "left", keys_from=signed.select("key.digest"))
+    kept = unwrap(judged.where("representative IS NULL OR (key = representative AND tied IS NULL)"))
+    tied = materialize(verdicts.where("tied").selectExpr("representative AS key"))
+    if not size_of(tied).rows:
+        return kept
+    contenders = lookup_join(keyed, tied, ["key"], "semi", keys_from=signed)
+    return kept.union(unwrap(first_per_group(contenders, ["key"], ["tie"])))
 
 
 def _signed(documents: DataFrame, search: PathSearch) -> DataFrame:
@@ -68,7 +78,7 @@ def _classes(documents: DataFrame, signed: DataFrame, search: PathSearch) -> Dat
     )
     groups = connected_components(candidate_links(sets.select("set_id", "signature"), search))
     named = sets.select("set_id", "key", "copies")
-    links = materialize(exact_links(_members(documents, named, groups, search), search))
+    links = materialize(exact_links(_members(documents, signed, named, groups, search), search))
 
     roots = connected_components(links.selectExpr("set_id AS a", "linked_to AS b"))
     totals = links.groupBy("set_id").agg(F.sum("n_links").alias("partners"))
@@ -91,12 +101,12 @@ def _classes(documents: DataFrame, signed: DataFrame, search: PathSearch) -> Dat
 
 
 def _members(
-    documents: DataFrame, sets: DataFrame, groups: DataFrame, search: PathSearch
+    documents: DataFrame, signed: DataFrame, sets: DataFrame, groups: DataFrame, search: PathSearch
 ) -> DataFrame:
     """The sets of the candidate groups with their shingles. The most copied set is the pivot."""
     grouped = materialize(lookup_join(sets, groups.toDF("set_id", "group"), ["set_id"]))
     pivots = grouped.groupBy("group").agg(F.expr("min_by(set_id, (-copies, key)) AS pivot"))
     texts = documents.select(document_key().alias("key"), "text")
-    wanted = lookup_join(texts, lookup_join(grouped, pivots, ["group"]), ["key"])
+    wanted = lookup_join(texts, lookup_join(grouped, pivots, ["group"]), ["key"], keys_from=signed)
     shingles = shingle_set(F.col("text"), search.shingle_words).alias("shingles")
     return wanted.dropDuplicates(["set_id"]).select("set_id", "group", "pivot", "copies", shingles)

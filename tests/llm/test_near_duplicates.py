@@ -13,6 +13,7 @@ from forkcast.llm.chosen_path import PathSearch, candidate_links, component_root
 from forkcast.llm.exact_links import exact_links
 from forkcast.llm.near_duplicates import drop_near_duplicates, link_documents
 from forkcast.llm.shingles import shingle_set, signature
+from forkcast.operators.literals import literal_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, physical_plan, rows
 
 
 def every_pair(corpus):
@@ -86,6 +87,21 @@ def test_one_row_of_each_class_stays(spark, odd_corpus):
     assert sorted(rows(kept.select("doc_id", "text")), key=repr) == sorted(expected, key=repr)
 
 
+def test_verdicts_are_applied_in_one_pass_over_the_texts(spark, tmp_path):
+    corpus = [(0, prose(0)), (1, prose(0)), (2, edited(prose(0), 40)), (3, prose(3))]
+    documents(spark, corpus).write.parquet(f"{tmp_path}/corpus")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/corpus"))
+    assert physical_plan(kept).count("FileScan") == 1
+    assert_rows(kept, [corpus[0], corpus[3]])
+
+
+def test_of_many_rows_with_one_id_and_text_one_stays(spark, cluster_scale):
+    records = [(doc_id, prose(0), f"crawl {n}") for doc_id in (1, 2) for n in range(60)]
+    records += [(3, prose(3), "crawl 0"), (4, prose(3), "crawl 0"), (4, prose(3), "crawl 1")]
+    corpus = literal_rows(spark, records, "doc_id long, text string, source string")
+    assert_rows(drop_near_duplicates(corpus).drop("source"), [(1, prose(0)), (3, prose(3))])
+
+
 def test_hot_groups_and_passages_are_split_without_losing_a_link(spark, either_scale):
     passage = prose("passage", 60)
     texts = [
