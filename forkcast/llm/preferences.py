@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from forkcast.llm.tokenizer import Encoder
 from forkcast.llm.words import LARGE_CHUNK_BYTES, Texts, offsets_of, text_chunks, use_small_batches
 from forkcast.operators.joins import lookup_join
+from forkcast.operators.materialize import materialize, size_of
+from forkcast.operators.ranking import position_rows
 
 PART_TURNS = 1024
 
@@ -83,21 +85,16 @@ def format_preferences(
     completion, as have both sides of an equal pair. Further columns are ignored.
 
     So that no conversation must fit one task, a pair has one row, or ``part``, per ``part_turns``
-    turn numbers. Nearly always that is one. Otherwise each column is the concatenation of its
-    parts, and the two sides must number their shared turns alike.
+    turns of its longer side, however those are numbered. Nearly always that is one. Otherwise each
+    column is the concatenation of its parts.
 
     Returns:
         ``conv_id``, ``part``, ``prompt_turns``, the texts ``prompt``, ``chosen`` and ``rejected``,
         their ``*_ids``, and ``chosen_mask`` and ``rejected_mask``.
     """
     use_small_batches(chosen.sparkSession)
-    turns = _turns(chosen, "chosen", template, part_turns).union(
-        _turns(rejected, "rejected", template, part_turns)
-    )
-    long_pairs = turns.groupBy("pair").agg(F.expr("min(part) < max(part) AS long")).where("long")
-    long_parts = _parts(lookup_join(turns, long_pairs, ["pair"], "semi"))
-    forks = long_parts.where("chosen <> rejected").groupBy("pair").agg(F.min("part").alias("fork"))
-    parts = lookup_join(_parts(turns), forks, ["pair"], "left", keys_from=turns)
+    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
+    parts = _parts(turns, part_turns)
 
     agreement = "array_append(zip_with(chosen, rejected, (a, b) -> a <=> b), false)"
     common = f"IF(part > fork, 0, int(array_position({agreement}, false)) - 1)"
@@ -122,18 +119,44 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, side: str, template: ChatTemplate, part_turns: int) -> DataFrame:
+def _turns(rows: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     role = F.coalesce("role", F.lit(template.unknown_role)).alias("role")
     message = F.struct(role, F.coalesce("text", F.lit("")).alias("text"))
     return rows.select(
         F.struct("conv_id").alias("pair"),
-        F.expr(f"greatest(turn, 0) div {part_turns} AS part"),
         F.lit(side).alias("side"),
         F.struct("turn", message.alias("message")).alias("entry"),
     )
 
 
-def _parts(turns: DataFrame) -> DataFrame:
+def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Both sides of each part. A pair of several parts names the ``fork``, the first to differ."""
+    sizes = (F.count_if(F.col("side") == side) for side in _SIDES)
+    longest = turns.groupBy("pair").agg(F.greatest(*sizes).alias("size"))
+    long_pairs = materialize(longest.where(f"size > {part_turns}"))
+
+    def whole(short: DataFrame) -> DataFrame:
+        gathered = _gather(short.withColumn("part", F.expr("0L")))
+        return gathered.withColumn("fork", F.expr("bigint(NULL)"))
+
+    if not size_of(long_pairs).rows:
+        return whole(turns)
+    short, long = (lookup_join(turns, long_pairs, ["pair"], how) for how in ("anti", "semi"))
+    return whole(short).unionByName(_cut(long, part_turns))
+
+
+def _cut(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The parts of long pairs. Turns are ranked over range partitions, not a pair to a task."""
+    side = ["pair", "side"]
+    ranked = position_rows(turns.distinct(), [*side, "entry"], "rank")
+    placed = lookup_join(ranked, ranked.groupBy(*side).agg(F.min("rank").alias("first")), side)
+    part = F.expr(f"(rank - first) div {part_turns}")
+    parts = materialize(_gather(placed.withColumn("part", part)))
+    forks = parts.where("chosen <> rejected").groupBy("pair").agg(F.min("part").alias("fork"))
+    return lookup_join(parts, forks, ["pair"], "left")
+
+
+def _gather(turns: DataFrame) -> DataFrame:
     """The ordered ``(role, text)`` of both sides, per part of a pair."""
     in_order = "sort_array(collect_set(entry) FILTER (WHERE side = '{0}')).message AS {0}"
     return turns.groupBy("pair", "part").agg(*(F.expr(in_order.format(side)) for side in _SIDES))

@@ -38,8 +38,8 @@ def tokenizer():
     return Tokenizer.from_file(str(vocabulary_file(None, BYTE_BPE_FILE)))
 
 
-def side(spark, number):
-    records = [(conv_id, *turn) for conv_id, pair in PAIRS.items() for turn in pair[number]]
+def side(spark, number, pairs=PAIRS):
+    records = [(conv_id, *turn) for conv_id, pair in pairs.items() for turn in pair[number]]
     return with_clashing_columns(literal_rows(spark, records[::-1] * 2, SCHEMA), "part", "side")
 
 
@@ -65,16 +65,38 @@ def by_hand(tokenizer, pair):
     return expected
 
 
-@pytest.mark.parametrize("part_turns, n_rows", [(1024, 11), (3, 16)])
-def test_pairs_equal_formatting_by_hand_however_they_are_cut(spark, tokenizer, part_turns, n_rows):
-    formatted = format_preferences(side(spark, 0), side(spark, 1), part_turns=part_turns)
-    parts, found = formatted.toArrow().sort_by("part").drop_columns("part").to_pylist(), {}
-    for part in parts:
+def concatenated(parts):
+    found = {}
+    for part in parts.sort_by("part").drop_columns("part").to_pylist():
         whole = found.setdefault(part.pop("conv_id"), {})
         for name, value in part.items():
             whole[name] = whole[name] + value if name in whole else value
+    return found
+
+
+@pytest.mark.parametrize("part_turns, n_rows", [(1024, 11), (3, 16)])
+def test_pairs_equal_formatting_by_hand_however_they_are_cut(spark, tokenizer, part_turns, n_rows):
+    parts = format_preferences(side(spark, 0), side(spark, 1), part_turns=part_turns).toArrow()
     assert len(parts) == n_rows
-    assert found == {conv_id: by_hand(tokenizer, pair) for conv_id, pair in PAIRS.items()}
+    assert concatenated(parts) == {key: by_hand(tokenizer, pair) for key, pair in PAIRS.items()}
+
+
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, tokenizer, either_scale):
+    def numbered(numbers, last):
+        texts = [*(f"turn {n:02}" for n in range(len(numbers) - 1)), last]
+        return [(number, "assistant", text) for number, text in zip(numbers, texts)]
+
+    numberings = {
+        1: ([7] * 40, [7] * 40),
+        2: ([None] * 40, [None] * 40),
+        3: (range(-40, 0), range(5, 4005, 100)),
+        4: ([0, 10**6, 10**12], [1, 2, 3]),
+    }
+    pairs = {key: (numbered(a, "yes"), numbered(b, "wrong")) for key, (a, b) in numberings.items()}
+    chosen, rejected = (side(spark, number, pairs) for number in range(2))
+    parts = format_preferences(chosen, rejected, part_turns=8).toArrow()
+    assert sorted(parts["conv_id"].to_pylist()) == [1] * 5 + [2] * 5 + [3] * 5 + [4]
+    assert concatenated(parts) == {key: by_hand(tokenizer, pair) for key, pair in pairs.items()}
 
 
 def test_only_the_assistants_words_are_trained_on(spark, tokenizer):
