@@ -117,7 +117,8 @@ def _descend(
     while True:
         children = _split(frontier, search.threshold)
         sizes = children.groupBy("path").count().where("count > 1")
-        members = materialize(lookup_join(children, sizes, ["path"]))
+        # A table resets the planner's size estimate, whose digits would multiply with every pass.
+        members = materialize(lookup_join(children, sizes, ["path"]), as_table=True)
         small = members.where(f"count <= {search.bucket_limit}")
         large = members.where(f"count > {search.bucket_limit}")
         verdicts = materialize(_density(sets, large, search.threshold))

@@ -78,7 +78,8 @@ def _classes(documents: DataFrame, signed: DataFrame, search: PathSearch) -> Dat
     )
     groups = connected_components(candidate_links(sets.select("set_id", "signature"), search))
     named = sets.select("set_id", "key", "copies")
-    links = materialize(exact_links(_members(documents, signed, named, groups, search), search))
+    members = _members(documents, signed, named, groups, search)
+    links = materialize(exact_links(members, search), as_table=True)
 
     roots = connected_components(links.selectExpr("set_id AS a", "linked_to AS b"))
     totals = links.groupBy("set_id").agg(F.sum("n_links").alias("partners"))
