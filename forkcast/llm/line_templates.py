@@ -5,6 +5,9 @@ descends by its number of tokens and its leading tokens to a leaf. There, fields
 similar lines become wildcards. Drain finds them by visiting lines in order. Here each position of a
 leaf counts its tokens instead, so the templates do not depend on any order, and a leaf may be huge.
 
+Lines that say little, such as "The.", also recur by chance. Their templates count as recurring
+only in clearly more texts than the frequencies of their words explain.
+
 Everything is a built-in SQL function.
 """
 
@@ -14,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.rows import document_key, unwrap, wrap
-from forkcast.operators.joins import lookup_join, spread_join
-from forkcast.operators.materialize import materialize
+from forkcast.operators.joins import fits_broadcast, lookup_join, spread_join
+from forkcast.operators.materialize import materialize, size_of
 
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_PUNCTUATION_AFTER_WORD = r"\p{P}(?<=[\p{L}\p{N}].)\p{P}*+"
 
 
 @dataclass(frozen=True)
@@ -27,13 +31,16 @@ class TemplateTree:
     """How lines are parsed, and which templates recur.
 
     Tokens are separated by spaces and tabs. One that holds a digit is a wildcard from the start.
+    A line of nothing but wildcards is compared as written, and blank lines are never counted.
 
     Attributes:
         leading_tokens: Tokens that choose a line's leaf, besides their number.
         similarity_percent: Share of a line's tokens that must not vary for it to have a template.
-        min_tokens: Shorter lines recur by chance and are left alone.
-        min_literals: So are templates with fewer tokens that are not wildcards.
+        min_tokens: Shorter lines must recur in more texts than chance explains.
+        min_literals: So must templates with fewer tokens that are not wildcards.
         min_texts: Different texts in which a template must occur. Exact copies count as one.
+        chance_factor: How many times as often as its words predict a line may come up by chance.
+        significance: Chance explains a number of texts unless it is at most this likely.
     """
 
     leading_tokens: int = 3
@@ -41,13 +48,14 @@ class TemplateTree:
     min_tokens: int = 3
     min_literals: int = 2
     min_texts: int = 3
+    chance_factor: float = 2.0
+    significance: float = 0.001
 
 
 def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """``(template, n_texts, first_doc_id)`` of the templates whose lines would be removed."""
-    lines, templates = _parse(documents, tree)
-    named = _recurring(lines, tree).join(templates, "template_id")
-    return named.selectExpr("template", "n_texts", "first.key.doc_id AS first_doc_id")
+    _, recurring = _recurring(documents, tree)
+    return recurring.selectExpr("template", "n_texts", "first.key.doc_id AS first_doc_id")
 
 
 def remove_template_lines(
@@ -60,8 +68,8 @@ def remove_template_lines(
     ties. Equal texts, repeated rows among them, are always cleaned alike. All other lines stay byte
     for byte, and a null text stays null. All columns are kept but one named ``n_removed_lines``.
     """
-    lines, _ = _parse(documents, tree)
-    doomed = lookup_join(lines, _recurring(lines, tree), ["template_id"], take=["first"])
+    lines, recurring = _recurring(documents, tree)
+    doomed = lookup_join(lines, recurring, ["template_id"], take=["first"])
     if keep_first:
         doomed = doomed.where("key.digest <> first.key.digest OR number <> first.number")
     edits = doomed.groupBy("key.digest").agg(F.collect_set("number").alias("removed"))
@@ -78,23 +86,27 @@ def remove_template_lines(
 
 
 def _parse(documents: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """``(key, number, template_id)`` of lines, and ``(template_id, template)``.
+    """``(key, number, n_tokens, template_id)`` of lines, and ``(template_id, template)``, repeated.
 
     A first pass counts the lines of each leaf. Most are alone in theirs, and are parsed no further.
+    A line for which the tree finds no template is its own.
     """
     lines = _lines(documents, tree)
-    sizes = lines.groupBy("leaf").agg(F.expr(f"count_if(n_tokens >= {tree.min_tokens}) AS size"))
+    sizes = lines.groupBy("leaf").agg(F.count("*").alias("size"))
     crowded = lookup_join(lines, sizes.where(f"size >= {tree.min_texts}"), ["leaf"], take=[])
-    masked = crowded.withColumn("line", _mask_numbers(F.col("line")))
-    stored = materialize(masked.withColumn("line_id", F.xxhash64("line")), as_table=True)
-    variants = stored.groupBy("leaf", "line_id", "n_tokens", "line").agg(
+    masked = _mask_numbers(F.col("line"))
+    stored = materialize(crowded.withColumn("line_id", F.xxhash64(masked)), as_table=True)
+    stored = stored.where(F.col("line").rlike(r"(?U)\S"))
+    variants = stored.groupBy("leaf", "line_id", "n_tokens", masked.alias("line")).agg(
         F.count_distinct("key.digest").alias("n_texts")
     )
     templates = materialize(_generalise(materialize(variants), tree))
-    matched = lookup_join(stored, templates, ["line_id"], take=["template_id"])
+    matched = lookup_join(stored, templates, ["line_id"], "left", take=["template_id"])
+    verbatim = matched.where("template_id IS NULL").withColumn("template_id", F.xxhash64("line"))
+    parsed = matched.where("template_id IS NOT NULL").union(verbatim)
     return (
-        matched.select("key", "number", "template_id"),
-        templates.select("template_id", "template").distinct(),
+        parsed.select("key", "number", "n_tokens", "template_id"),
+        templates.select("template_id", "template").union(verbatim.select("template_id", "line")),
     )
 
 
@@ -130,7 +142,7 @@ def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     gap = "t.position - coalesce(get(fixed, i - 1).position, -1) - 1"
     words = f"transform(fixed, (t, i) -> concat(repeat('{WILDCARD} ', {gap}), t.token))"
     tail = f"repeat(' {WILDCARD}', n_tokens - element_at(fixed, -1).position - 1)"
-    template = f"IF({literals} >= {tree.min_literals}, array_join({words}, ' ') || {tail}, NULL)"
+    template = f"IF({literals} > 0, array_join({words}, ' ') || {tail}, NULL)"
     return (
         spread_join(tokens, support.where(f"support >= {tree.min_texts}"), ["field"])
         .groupBy("line_id", "n_tokens")
@@ -144,11 +156,63 @@ def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    counted = lines.groupBy("template_id").agg(
+def _recurring(documents: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The parsed lines, and ``(template_id, template, n_tokens, n_texts, first)`` if it recurs."""
+    lines, templates = _parse(documents, tree)
+    counted = lines.groupBy("template_id", "n_tokens").agg(
         F.count_distinct("key.digest").alias("n_texts"), F.expr("min((key, number)) AS first")
     )
-    return counted.where(f"n_texts >= {tree.min_texts}")
+    named = lookup_join(templates, counted.where(f"n_texts >= {tree.min_texts}"), ["template_id"])
+    shared = materialize(named.distinct(), as_table=True)
+    literals = F.size(F.array_remove(F.split(_mask_numbers(F.col("template")), " "), WILDCARD))
+    says_little = (F.col("n_tokens") < tree.min_tokens) | (literals < tree.min_literals)
+    doubtful = materialize(shared.where(says_little))
+    if not size_of(doubtful).rows:
+        return lines, shared
+    explained = _by_chance(documents, doubtful, tree)
+    return lines, lookup_join(shared, explained, ["template_id"], "anti")
+
+
+def _by_chance(documents: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template_id`` of the templates whose number of texts chance explains.
+
+    By chance, each line of a template's length draws its words at the frequencies they have in
+    running text, and any word fits a wildcard. The number of matches is then about Poisson, and
+    Chernoff's bound tells how likely it reaches the number seen. Short lines are not running text,
+    so a widespread one cannot explain itself.
+    """
+    copied = documents.groupBy(document_key()["digest"].alias("digest")).count().where("count > 1")
+    lines = _lines(documents, tree).withColumn("digest", F.col("key.digest"))
+    lines = lookup_join(lines, copied, ["digest"], "left", take=["count AS copies"])
+    lengths = materialize(_count_without_copies(lines, "n_tokens", "n_lines"), as_table=True)
+    running = F.col("n_tokens") >= tree.min_tokens
+    total = lengths.where(running).selectExpr("sum(n_tokens * n_lines)").first()[0] or 1
+
+    literals = F.explode(F.array_remove(_words(F.col("template")), WILDCARD))
+    needed = templates.select("template_id", "n_tokens", "n_texts", literals.alias("word"))
+    words = lines.select("copies", F.explode(F.when(running, _words(F.col("line")))).alias("word"))
+    if fits_broadcast(wanted := materialize(needed.select("word").distinct())):
+        words = lookup_join(words, wanted, ["word"], "semi")
+    drawn = (
+        lookup_join(needed, _count_without_copies(words, "word", "uses"), ["word"], "left")
+        .groupBy("template_id", "n_tokens", "n_texts")
+        .agg(F.product(F.coalesce("uses", F.lit(0)) / total).alias("probability"))
+    )
+    explained = tree.chance_factor * F.expr("n_lines * probability / n_texts")
+    tail = F.pow(explained * F.exp(1 - explained), "n_texts")
+    likely = (explained >= 1) | (tail > tree.significance)
+    return lookup_join(drawn, lengths, ["n_tokens"]).where(likely).select("template_id")
+
+
+def _count_without_copies(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The rows per value of a column, as if each text with several ``copies`` had only one."""
+    counted = rows.groupBy(column, "copies").count()
+    return counted.groupBy(column).agg(F.expr(f"sum(count div coalesce(copies, 1)) AS {name}"))
+
+
+def _words(line: Column) -> Column:
+    """The tokens in lower case, without the punctuation that follows a letter or digit."""
+    return F.split(F.regexp_replace(F.lower(line), _PUNCTUATION_AFTER_WORD, ""), " ")
 
 
 def _mask_numbers(line: Column) -> Column:

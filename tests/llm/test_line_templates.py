@@ -1,8 +1,9 @@
 """Template removal on planted boilerplate, and against a plain version of the same tree."""
 
 import re
+import unicodedata
 from collections import Counter, defaultdict
-from math import ceil
+from math import ceil, log, prod
 
 import pytest
 
@@ -20,21 +21,45 @@ from tests.support import assert_rows, physical_plan
 FOOTER = "All rights reserved."
 
 
+def masked(tokens):
+    return tuple("<*>" if re.search("[0-9]", t) else t for t in tokens)
+
+
+def plain_word(token):
+    word = ""
+    for character in token.lower():
+        if not (word[-1:].isalnum() and unicodedata.category(character)[0] == "P"):
+            word += character
+    return word
+
+
 def plain_tree(texts):
     """``(doc_id, text, n_removed_lines)`` at the default settings."""
     lines, support, places = [], Counter(), defaultdict(list)
     for text in dict.fromkeys(text for _, text in sorted(texts.items()) if text):
-        own = [re.findall("[^ \t]+", line.rstrip("\r")) for line in text.split("\n")]
-        own = [tuple("<*>" if re.search("[0-9]", t) else t for t in tokens) for tokens in own]
-        lines += [(text, number, tokens) for number, tokens in enumerate(own) if len(tokens) >= 3]
-        support.update((len(t), t[:3], *field) for t in set(own) for field in enumerate(t))
-    for text, number, tokens in lines:
+        own = [tuple(re.findall("[^ \t]+", line.rstrip("\r"))) for line in text.split("\n")]
+        lines += [(text, number, t) for number, t in enumerate(own) if "".join(t).strip()]
+        variants = set(map(masked, own))
+        support.update((len(t), t[:3], *field) for t in variants for field in enumerate(t))
+    for text, number, written in lines:
+        tokens = masked(written)
         counts = [support[len(tokens), tokens[:3], *field] for field in enumerate(tokens)]
         cluster = sorted(counts, reverse=True)[ceil(len(tokens) * 70 / 100) - 1]
-        template = [t if n >= max(3, cluster / 2) else "<*>" for t, n in zip(tokens, counts)]
-        if cluster >= 3 and len(template) - template.count("<*>") >= 2:
-            places[tuple(template)].append((text, number))
-    removed = {at for found in places.values() if len(dict(found)) >= 3 for at in found[1:]}
+        template = tuple(t if n >= max(3, cluster / 2) else "<*>" for t, n in zip(tokens, counts))
+        if cluster < 3 or set(template) == {"<*>"}:
+            template = written
+        places[template].append((text, number))
+    lengths = Counter(len(tokens) for _, _, tokens in lines)
+    uses = Counter(plain_word(t) for _, _, tokens in lines if len(tokens) >= 3 for t in tokens)
+
+    def recurs(template, n):
+        if n < 3 or (len(template) >= 3 and len(template) - masked(template).count("<*>") >= 2):
+            return n >= 3
+        shares = [uses[plain_word(t)] / uses.total() for t in template if t != "<*>"]
+        mean = 2 * lengths[len(template)] * prod(shares)
+        return mean == 0 or (n > mean and n * log(n / mean) - n + mean >= log(1000))
+
+    removed = {at for t, found in places.items() if recurs(t, len(dict(found))) for at in found[1:]}
     for doc_id, text in texts.items():
         own = (text or "").split("\n")
         kept = [line for number, line in enumerate(own) if (text, number) not in removed]
@@ -60,17 +85,37 @@ def test_the_corpus_is_cleaned_as_the_plain_tree_cleans_it(spark, corpus_dir, co
 
 def test_variable_fields_become_wildcards(spark, articles):
     expected = [("This was posted by <*> on <*> in the news section", 40, 1), (FOOTER, 40, 1)]
-    assert_rows(recurring_templates(documents(spark, articles)), expected)
+    assert_rows(recurring_templates(documents(spark, articles)), [*expected, ("Ok then", 40, 1)])
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_templates_go_and_everything_else_stays(spark, articles, keep_first, either_scale):
-    expected = [(n, f"{prose(n)}\n\nOk then", 2) for n, _ in articles]
+    expected = [(n, f"{prose(n)}\n", 3) for n, _ in articles]
     if keep_first:
         expected[0] = (*articles[0], 0)
     assert_rows(remove_template_lines(documents(spark, articles), keep_first=keep_first), expected)
 
 
+def test_short_lines_and_templates_of_one_word_go(spark):
+    extras = "Advertisement\nRead more\nPage {0}\n{0} of 99\n©2031"
+    corpus = [(n, f"{prose(n)}\n\n\u00a0\n{n}\n{extras.format(n)}") for n in range(8)]
+    expected = [(*corpus[0], 0), *((n, f"{prose(n)}\n\n\u00a0\n{n}", 5) for n in range(1, 8))]
+    assert_rows(remove_template_lines(documents(spark, corpus)), expected)
+
+
+def test_of_two_equally_widespread_short_lines_the_likely_one_stays(spark, either_scale):
+    endings = ["The.", "Sponsored."] * 5 + [prose(n, 1) for n in range(30)]
+    texts = [f"{prose(n)}{' the' * 8}\n{ending}" for n, ending in enumerate(endings)]
+    texts += ["sponsored and sponsored again"] * 300
+    found = recurring_templates(documents(spark, list(enumerate(texts))))
+    assert_rows(found, [("Sponsored.", 5, 1)])
+
+
+def test_short_lines_go_where_there_is_no_running_text(spark):
+    corpus = [(n, f"{prose(n, 2)}\nMenu") for n in range(5)]
+    assert_rows(recurring_templates(documents(spark, corpus)), [("Menu", 5, 0)])
+
+
 def test_exact_copies_and_lines_that_only_start_alike_are_left_alone(spark):
     texts = [prose("copied")] * 10 + [f"Once upon a {prose(n, 9)}" for n in range(10)]
     texts += [f"{n} {n + 1} {n + 2}\n{prose(n)}" for n in range(10)] + ["only in here\n" * 10]
