@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.llm.chosen_path import PathSearch
 from forkcast.llm.decontamination import drop_contaminated
 from forkcast.llm.line_templates import remove_template_lines
 from forkcast.llm.near_duplicates import drop_near_duplicates
@@ -30,8 +31,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines, update ``n_chars``, and drop the documents that this leaves blank."""
-    cleaned = remove_template_lines(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    """Cut recurring lines, update ``n_chars``, and drop the documents that this leaves blank.
+
+    A near copy that loses a passage to its original goes too: the next stage could not link it.
+    """
+    wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cleaned = remove_template_lines(wrapped, near_copies=PathSearch())
     n_chars = F.expr("IF(n_removed_lines = 0, row.n_chars, length(text))")
     remaining = cleaned.where(r"n_removed_lines = 0 OR text RLIKE '\\S'")
     return unwrap(remaining.withColumn("n_chars", n_chars), "text", "n_chars")

@@ -6,7 +6,8 @@ similar lines become wildcards. Drain finds them by visiting lines in order. Her
 leaf counts its tokens instead, so the templates do not depend on any order, and a leaf may be huge.
 
 Lines that say little, such as "The.", also recur by chance. Their templates count as recurring
-only in clearly more texts than the frequencies of their words explain.
+only in clearly more texts than the frequencies of their words explain. A very long line never does,
+so two texts that share it word for word are enough.
 
 Everything is a built-in SQL function.
 """
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkcast.llm.chosen_path import PathSearch
 from forkcast.llm.rows import document_key, unwrap, wrap
 from forkcast.operators.joins import fits_broadcast, lookup_join, spread_join
 from forkcast.operators.materialize import materialize, size_of
@@ -41,6 +43,7 @@ class TemplateTree:
         min_texts: Different texts in which a template must occur. Exact copies count as one.
         chance_factor: How many times as often as its words predict a line may come up by chance.
         significance: Chance explains a number of texts unless it is at most this likely.
+        passage_tokens: A longer line is a passage, which recurs once two different texts have it.
     """
 
     leading_tokens: int = 3
@@ -50,6 +53,7 @@ class TemplateTree:
     min_texts: int = 3
     chance_factor: float = 2.0
     significance: float = 0.001
+    passage_tokens: int = 50
 
 
 def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -59,7 +63,10 @@ def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree(
 
 
 def remove_template_lines(
-    documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True
+    documents: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = True,
+    near_copies: PathSearch | None = None,
 ) -> DataFrame:
     """Every row with the lines of recurring templates cut from its ``text``, and their number.
 
@@ -67,45 +74,90 @@ def remove_template_lines(
     what near copies share is not lost altogether. Null ids come last, and a hash of the text breaks
     ties. Equal texts, repeated rows among them, are always cleaned alike. All other lines stay byte
     for byte, and a null text stays null. All columns are kept but one named ``n_removed_lines``.
+
+    Cutting the passages that two near copies share leaves a scrap of the later one, which no search
+    for near duplicates would link again. Before such a search, pass it as ``near_copies``: the rows
+    of a text are then dropped if the search would have linked it to the first text of its passage.
     """
     lines, recurring = _recurring(documents, tree)
-    doomed = lookup_join(lines, recurring, ["template_id"], take=["first"])
+    doomed = lookup_join(lines, recurring, ["template_id"], take=["first", "n_texts"])
     if keep_first:
         doomed = doomed.where("key.digest <> first.key.digest OR number <> first.number")
-    edits = doomed.groupBy("key.digest").agg(F.collect_set("number").alias("removed"))
+    paired = F.col("n_texts") < tree.min_texts
+    edits = doomed.groupBy("key.digest").agg(
+        F.collect_set("number").alias("removed"),
+        F.collect_set(F.when(~paired, F.col("number"))).alias("boilerplate"),
+        F.collect_set(F.when(paired, F.col("first.key.digest"))).alias("originals"),
+    )
+    if near_copies:
+        edits = materialize(edits, as_table=True)
+        edits = edits.join(_near_copies(documents, edits, near_copies), "digest", "left")
+    else:
+        edits = edits.withColumn("is_copy", F.lit(False))
 
     rows = wrap(documents, digest=document_key()["digest"])
-    staying = "array_except(sequence(0, size(lines) - 1), removed)"
-    rejoined = _let("lines", r"split(row.text, '\n')", f"transform({staying}, n -> lines[n])")
-    cleaned = lookup_join(rows, edits, ["digest"], "left").selectExpr(
+    edited = lookup_join(rows, edits, ["digest"], "left", take=["removed", "is_copy"])
+    cleaned = edited.where("is_copy IS NOT TRUE").selectExpr(
         "row",
-        rf"IF(removed IS NULL, row.text, array_join({rejoined}, '\n')) AS text",
+        f"{_without('row.text', 'removed')} AS text",
         "bigint(coalesce(array_size(removed), 0)) AS n_removed_lines",
     )
     return unwrap(cleaned, "text", "n_removed_lines")
 
 
+def _near_copies(documents: DataFrame, edits: DataFrame, search: PathSearch) -> DataFrame:
+    """``(digest, is_copy)`` of the texts that, boilerplate aside, resemble one of their originals.
+
+    A passage that is not boilerplate lies in two texts, so it gives one pair to compare.
+    """
+    pairs = edits.selectExpr("digest", "explode(originals) AS original").where("digest <> original")
+    members = pairs.selectExpr("explode(array(digest, original)) AS digest").distinct()
+    members = members.join(edits.select("digest", "boilerplate"), "digest", "left")
+    texts = documents.select(document_key()["digest"].alias("digest"), "text")
+    compared = lookup_join(texts, members, ["digest"]).dropDuplicates(["digest"])
+
+    words = rf"array_remove(split({_without('text', 'boilerplate')}, '\\s'), '')"
+    starts = f"sequence(0, greatest(size(words) - {search.shingle_words}, 0))"
+    window = ", ".join(f"get(words, i + {n})" for n in range(search.shingle_words))
+    shingles = _let("words", words, f"transform({starts}, i -> xxhash64({window}))")
+    sets = compared.selectExpr("digest", f"array_distinct({shingles}) AS own")
+    sets = materialize(sets, as_table=True)
+    common = F.size(F.array_intersect("own", "other"))
+    return (
+        pairs.join(sets, "digest")
+        .join(sets.toDF("original", "other"), "original")
+        .select("digest", common.alias("common"), (F.size("own") + F.size("other")).alias("total"))
+        .groupBy("digest")
+        .agg((F.expr("max(common / (total - common))") >= search.threshold).alias("is_copy"))
+    )
+
+
 def _parse(documents: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """``(key, number, n_tokens, template_id)`` of lines, and ``(template_id, template)``, repeated.
+    """``(key, number, n_tokens, template_id, is_passage)`` of lines, and each id's ``template``.
 
     A first pass counts the lines of each leaf. Most are alone in theirs, and are parsed no further.
-    A line for which the tree finds no template is its own.
+    A line for which the tree finds no template is its own. A passage is its own in any case.
     """
     lines = _lines(documents, tree)
-    sizes = lines.groupBy("leaf").agg(F.count("*").alias("size"))
-    crowded = lookup_join(lines, sizes.where(f"size >= {tree.min_texts}"), ["leaf"], take=[])
+    is_long = F.col("n_tokens") > tree.passage_tokens
+    sizes = lines.groupBy("leaf", is_long.alias("is_passage")).agg(F.count("*").alias("size"))
+    crowded = lookup_join(lines, sizes.where(_enough("size", tree)), ["leaf"], take=["size"])
     masked = _mask_numbers(F.col("line"))
     stored = materialize(crowded.withColumn("line_id", F.xxhash64(masked)), as_table=True)
     stored = stored.where(F.col("line").rlike(r"(?U)\S"))
-    variants = stored.groupBy("leaf", "line_id", "n_tokens", masked.alias("line")).agg(
-        F.count_distinct("key.digest").alias("n_texts")
+    variants = (
+        stored.where(f"size >= {tree.min_texts}")
+        .groupBy("leaf", "line_id", "n_tokens", masked.alias("line"))
+        .agg(F.count_distinct("key.digest").alias("n_texts"))
     )
     templates = materialize(_generalise(materialize(variants), tree))
     matched = lookup_join(stored, templates, ["line_id"], "left", take=["template_id"])
-    verbatim = matched.where("template_id IS NULL").withColumn("template_id", F.xxhash64("line"))
-    parsed = matched.where("template_id IS NOT NULL").union(verbatim)
+    general = matched.where("template_id IS NOT NULL").withColumn("is_passage", F.lit(False))
+    verbatim = matched.where(F.isnull("template_id") | is_long).withColumns(
+        {"template_id": F.xxhash64("line"), "is_passage": is_long}
+    )
     return (
-        parsed.select("key", "number", "n_tokens", "template_id"),
+        general.union(verbatim).select("key", "number", "n_tokens", "template_id", "is_passage"),
         templates.select("template_id", "template").union(verbatim.select("template_id", "line")),
     )
 
@@ -160,13 +212,15 @@ def _recurring(documents: DataFrame, tree: TemplateTree) -> tuple[DataFrame, Dat
     """The parsed lines, and ``(template_id, template, n_tokens, n_texts, first)`` if it recurs."""
     lines, templates = _parse(documents, tree)
     counted = lines.groupBy("template_id", "n_tokens").agg(
-        F.count_distinct("key.digest").alias("n_texts"), F.expr("min((key, number)) AS first")
+        F.count_distinct("key.digest").alias("n_texts"),
+        F.expr("min((key, number)) AS first"),
+        F.bool_or("is_passage").alias("is_passage"),
     )
-    named = lookup_join(templates, counted.where(f"n_texts >= {tree.min_texts}"), ["template_id"])
+    named = lookup_join(templates, counted.where(_enough("n_texts", tree)), ["template_id"])
     shared = materialize(named.distinct(), as_table=True)
     literals = F.size(F.array_remove(F.split(_mask_numbers(F.col("template")), " "), WILDCARD))
     says_little = (F.col("n_tokens") < tree.min_tokens) | (literals < tree.min_literals)
-    doubtful = materialize(shared.where(says_little))
+    doubtful = materialize(shared.where(says_little & ~F.col("is_passage")))
     if not size_of(doubtful).rows:
         return lines, shared
     explained = _by_chance(documents, doubtful, tree)
@@ -215,6 +269,17 @@ def _words(line: Column) -> Column:
     return F.split(F.regexp_replace(F.lower(line), _PUNCTUATION_AFTER_WORD, ""), " ")
 
 
+def _enough(count: str, tree: TemplateTree) -> str:
+    return f"{count} >= {tree.min_texts} OR (is_passage AND {count} > 1)"
+
+
+def _without(text: str, numbers: str) -> str:
+    """SQL for the text without the lines of these numbers. Null stands for none."""
+    staying = f"array_except(sequence(0, size(lines) - 1), {numbers})"
+    rejoined = _let("lines", rf"split({text}, '\n')", f"transform({staying}, n -> lines[n])")
+    return rf"IF({numbers} IS NULL, {text}, array_join({rejoined}, '\n'))"
+
+
 def _mask_numbers(line: Column) -> Column:
     return F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
 

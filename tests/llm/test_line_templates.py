@@ -60,6 +60,11 @@ def plain_tree(texts):
         return mean == 0 or (n > mean and n * log(n / mean) - n + mean >= log(1000))
 
     removed = {at for t, found in places.items() if recurs(t, len(dict(found))) for at in found[1:]}
+    passages = defaultdict(list)
+    for text, number, tokens in lines:
+        if len(tokens) > 50:
+            passages[tokens].append((text, number))
+    removed |= {at for found in passages.values() if len(dict(found)) >= 2 for at in found[1:]}
     for doc_id, text in texts.items():
         own = (text or "").split("\n")
         kept = [line for number, line in enumerate(own) if (text, number) not in removed]
@@ -116,6 +121,15 @@ def test_short_lines_go_where_there_is_no_running_text(spark):
     assert_rows(recurring_templates(documents(spark, corpus)), [("Menu", 5, 0)])
 
 
+def test_a_line_of_over_fifty_words_goes_from_the_second_text(spark):
+    passage, shorter, own = prose("passage", 51), prose("shorter", 50), prose("own")
+    first, second = (f"{prose(n)}\n{passage}\n{shorter}" for n in range(2))
+    unchanged = [(1, first), (4, first), (5, f"{own}\n{own}"), (6, f"{own}\n{own}")]
+    cleaned = remove_template_lines(documents(spark, [*unchanged, (2, second), (3, second)]))
+    cut = [(n, f"{prose(1)}\n{shorter}", 1) for n in (2, 3)]
+    assert_rows(cleaned, [*cut, *((*row, 0) for row in unchanged)])
+
+
 def test_exact_copies_and_lines_that_only_start_alike_are_left_alone(spark):
     texts = [prose("copied")] * 10 + [f"Once upon a {prose(n, 9)}" for n in range(10)]
     texts += [f"{n} {n + 1} {n + 2}\n{prose(n)}" for n in range(10)] + ["only in here\n" * 10]

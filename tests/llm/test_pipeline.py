@@ -55,6 +55,24 @@ def test_cleaning_keeps_the_columns_and_drops_only_what_it_emptied(spark, folder
     assert_rows(cleaned.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_pairs_of_near_copies_end_as_one_document_and_quotations_are_cut(spark, folder):
+    a, b, c, d, e, quoted, notice = (prose(seed, 100) for seed in "abcdeqn")
+    texts = {
+        1: [notice],
+        2: [a, b],
+        3: [a, edited(b, 50)],
+        4: [c, d],
+        5: [c, edited(d, 50), notice],
+        6: [e, quoted],
+        7: [prose(7), quoted, notice],
+    }
+    docs = corpus(spark, [(n, "\n".join(lines)) for n, lines in [*texts.items(), (8, texts[3])]])
+    cleaned = materialize(corpus_pipeline.remove_boilerplate(spark, docs, folder), as_table=True)
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned, folder)
+    expected = [(n, "\n".join(texts[n])) for n in (1, 2, 4, 6)]
+    assert_rows(kept.select("doc_id", "text"), [*expected, (7, prose(7))])
+
+
 def test_no_documents_give_no_rows(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
