@@ -1,6 +1,7 @@
 """How the models do with less to learn from: a share of the ratings, or only the past."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +51,8 @@ def learning_curve(
     trials = Trials(used.where("is_training"), ids, len(percents))
     pairs = _with_training_mean(used, used.where("is_training"))
 
-    def errors(settings: AlsSettings) -> dict[int, tuple]:
-        scored = trials.predict(settings, pairs).selectExpr(
+    def errors(predicted: DataFrame) -> dict[int, tuple]:
+        scored = predicted.selectExpr(
             "trial",
             "rating",
             "IF(is_training, prediction, NULL) AS fitted",
@@ -66,7 +67,7 @@ def learning_curve(
     untrained = (0, None, 0, None, None, None)
     rows = [
         (percent, settings.factors, settings.reg, *by_trial.get(trial, untrained))
-        for settings, by_trial in trials.for_each(grid, errors).items()
+        for settings, by_trial in trials.evaluate(grid, pairs, errors).items()
         for trial, percent in enumerate(percents)
     ]
     return literal_rows(data.ratings.sparkSession, rows, _CURVE)
@@ -104,8 +105,10 @@ def backtest(data: RatingSet, labelled: DataFrame, settings: AlsSettings) -> Dat
     def als_errors() -> DataFrame:
         training = history(ratings)
         pairs = _with_training_mean(ratings, training)
-        scored = Trials(training, ids, count).predict(settings, pairs)
-        return _errors_by_trial(scored, "n_als", als_rmse="prediction", mean_rmse="training_mean")
+        errors = partial(
+            _errors_by_trial, count_name="n_als", als_rmse="prediction", mean_rmse="training_mean"
+        )
+        return Trials(training, ids, count).evaluate([settings], pairs, errors)[settings]
 
     for errors in concurrently(ratings.sparkSession, content_errors, als_errors):
         quarters = quarters.join(errors, "trial", "left")
