@@ -13,7 +13,7 @@ from forkcast.operators.materialize import project, size_of
 from forkcast.operators.ranking import position_rows
 from forkcast.settings import SEARCH_CELL_ROWS
 
-_MIN_CELL_ROWS = 512
+_MAX_CELL_BYTES = 96 * 2**20
 _MAX_PAGE_CELLS = 1024
 _LEADING_LABELS = 4
 # Dense vectors whose lengths differ by less than this share are grouped by direction instead.
@@ -25,7 +25,7 @@ class Cells:
     """Candidates in cells of ``rows`` each. No cell spans two values of the scope.
 
     Attributes:
-        members: The scope, ``candidate``, the vector columns and the ``cell``.
+        members: The scope, ``candidate``, the vector columns, the position ``at`` and the ``cell``.
         scope: Columns that split the candidates into separate searches.
         columns: The vector columns.
         rows: The most candidates in one cell.
@@ -38,15 +38,11 @@ class Cells:
 
     @classmethod
     def of(cls, candidates: DataFrame, scope: Sequence[str], columns: Sequence[str]) -> "Cells":
-        """Cut the materialized candidates, sorted so that equal vectors lie together in id order.
-
-        Cells grow with the root of their number, which balances choosing and scanning them.
-        """
-        balanced = max(8 * math.isqrt(size_of(candidates).rows), _MIN_CELL_ROWS)
-        rows = min(balanced, SEARCH_CELL_ROWS.get(candidates.sparkSession))
+        """Cut the materialized candidates, sorted so that equal vectors lie together by id."""
+        rows = cell_rows(candidates)
         keys = {f"{column}_place": _place(candidates, column) for column in columns}
         ordered = position_rows(candidates.withColumns(keys), [*scope, *keys, "candidate"], "at")
-        members = project(ordered, *candidates.columns, f"at DIV {rows} AS cell")
+        members = project(ordered, *candidates.columns, "at", f"at DIV {rows} AS cell")
         return cls(members, scope, columns, rows)
 
     @property
@@ -89,6 +85,13 @@ class Cells:
         return entries.withColumn("page", F.expr(f"cell DIV {self.page_cells}")).drop("n_members")
 
 
+def cell_rows(candidates: DataFrame) -> int:
+    """As many as a task may hold, because a query is shuffled once for each cell that it visits."""
+    size = size_of(candidates)
+    fitting = max(_MAX_CELL_BYTES * size.rows // max(size.bytes, _MAX_CELL_BYTES), 1)
+    return min(fitting, SEARCH_CELL_ROWS.get(candidates.sparkSession))
+
+
 def _place(candidates: DataFrame, column: str) -> Column:
     """A sort key under which similar vectors are close.
 

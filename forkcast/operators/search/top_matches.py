@@ -2,7 +2,8 @@
 
 Each query first visits its most promising cell. The last entry of the list it gets there is a bar
 that rules out every cell whose upper bound is lower, and later passes visit ever more of the cells
-that remain. A task holds one cell, or one page of bounds, and one batch of queries.
+that remain. A task holds one cell, or one page of bounds, and one batch of queries. Cells are
+large, so that a query is shuffled to few, and a single cell needs no routing at all.
 """
 
 import math
@@ -29,6 +30,10 @@ from forkcast.session import concurrently
 # Each pass lets a query visit this many times the cells of the pass before.
 _WIDENING = 32
 _QUERIES_PER_CELL_ROW = 8
+# Each batch gets a copy of its cell, so there are only enough to keep all cores busy.
+_BATCHES_PER_CORE = 2
+_MIN_BATCH_PLACES = 1024
+_MAX_BATCH_PLACES = 65_536
 _MAX_DIRECT_COPIES = 16
 # A query that wants more matches than this takes up several places in its batch.
 _MATCHES_PER_PLACE = 64
@@ -81,19 +86,32 @@ def top_matches(
         by_cell = placed.groupBy(*scope, "query", "cell")
         return materialize(by_cell.agg(F.collect_set("candidate").alias("excluded")))
 
-    prepared = concurrently(spark, lambda: materialize(cells.directory()), exclusions_by_cell)
-    longest = min(k, cells.rows) if isinstance(k, int) else cells.rows
-    most_places = size_of(asking).rows * math.ceil(longest / _MATCHES_PER_PLACE)
-    search = _Search(scoring, cells, *prepared, exclude_self, most_places)
+    def directory() -> DataFrame | None:
+        return materialize(cells.directory()) if cells.count > 1 else None
+
+    def places() -> int:
+        if isinstance(k, int):
+            return size_of(asking).rows * math.ceil(min(k, cells.rows) / _MATCHES_PER_PLACE)
+        return asking.where("k > 0").selectExpr(_places(cells)).first()[0] or 0
+
+    bounds, exclusions, most_places = concurrently(spark, directory, exclusions_by_cell, places)
+    search = CellSearch(scoring, cells, bounds, exclusions, exclude_self, most_places)
     lists = search.run(asking.where("k > 0"), tolerance)
     return lists.drop("k").withColumnsRenamed({"query": query_id, "candidate": candidate_id})
 
 
+def _places(cells: Cells) -> str:
+    """SQL for the places that queries take up in the batches of one cell."""
+    return f"sum(ceil(least(k, {cells.rows}) / {_MATCHES_PER_PLACE}))"
+
+
 @dataclass(frozen=True)
-class _Search:
+class CellSearch:
+    """Visits of queries to cells. A ``directory`` is needed only to choose among several."""
+
     scoring: Scoring
     cells: Cells
-    directory: DataFrame
+    directory: DataFrame | None
     exclusions: DataFrame | None
     exclude_self: bool
     most_places: int
@@ -104,10 +122,13 @@ class _Search:
 
     @property
     def _id_type(self) -> str:
-        return self.directory.schema["candidate"].dataType.simpleString()
+        return self.cells.members.schema["candidate"].dataType.simpleString()
 
     def run(self, queries: DataFrame, tolerance: float) -> DataFrame:
         """The queries' lists. While cells are chosen, each stands under its lowest candidate id."""
+        queries = self.without_bars(queries)
+        if self.directory is None:
+            return self.scan(queries.withColumn("cell", F.expr("0L")), tolerance)
         unfinished, pages = self._spread(self._on_pages(queries), self.directory, "page")
         chosen = T.DataType.fromDDL(f"array<struct<cell long, candidate {self._id_type}>>")
         lists, width = None, 1
@@ -118,7 +139,8 @@ class _Search:
             routed = materialize(routed.where("size(chosen) > 0"))
             if lists is not None and not size_of(routed).rows:
                 return lists
-            found = self._scan(routed.withColumn("bar", F.col("bar") - tolerance))
+            visits = routed.withColumn("cell", F.explode("chosen.cell")).drop("chosen", "excluded")
+            found = self.scan(visits, tolerance)
             if width >= min(self.cells.count, self.cells.page_cells):
                 return self._merge(lists, found)
             lists = materialize(self._merge(lists, found))
@@ -145,12 +167,17 @@ class _Search:
             "*",
             f"explode(sequence(bigint({first}), {last})) AS page",
             f"CAST(array() AS array<{self._id_type}>) AS excluded",
-            "double(NULL) AS bar",
-            f"CAST(NULL AS {self._id_type}) AS bar_id",
         )
 
-    def _scan(self, routed: DataFrame) -> DataFrame:
-        visits = routed.withColumn("cell", F.explode("chosen.cell")).drop("chosen", "excluded")
+    def without_bars(self, queries: DataFrame) -> DataFrame:
+        """The queries as they are before anything has been found for them."""
+        return queries.selectExpr("*", "double(NULL) bar", f"CAST(NULL AS {self._id_type}) bar_id")
+
+    def scan(
+        self, visits: DataFrame, tolerance: float = 0.0, carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """The best matches of each visit in its ``cell``, with the visit's ``carry`` columns."""
+        visits = visits.withColumn("bar", F.col("bar") - tolerance)
         visits, copies = self._spread(visits, self.cells.members, "cell")
         if self.exclusions is None:
             visits = visits.withColumn("excluded", F.array().cast(f"array<{self._id_type}>"))
@@ -162,8 +189,9 @@ class _Search:
             visits = visits.withColumn("excluded", with_self)
         terms = ", ".join(f"{name}_score double" for name in self.scoring.columns)
         found = T.StructType.fromDDL(f"rank int, candidate {self._id_type}, score double, {terms}")
-        fields = [*(visits.schema[name] for name in (*self._query, "k")), *found]
-        return self._meet(visits, copies, "cell", partial(scan_cell, scoring=self.scoring), fields)
+        fields = [*(visits.schema[name] for name in (*self._query, "k", *carry)), *found]
+        scan = partial(scan_cell, scoring=self.scoring, tolerance=tolerance)
+        return self._meet(visits, copies, "cell", scan, fields)
 
     def _merge(self, lists: DataFrame | None, found: DataFrame) -> DataFrame:
         """The best ``k`` of each list so far and the at most ``k`` matches from each new cell."""
@@ -179,11 +207,12 @@ class _Search:
         One number per visited cell or page is collected, unless all queries fit one batch and the
         rows are too few for skipping the unvisited ones to pay.
         """
-        batch_places = _QUERIES_PER_CELL_ROW * self.cells.rows
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        share = max(self.most_places // (_BATCHES_PER_CORE * cores) + 1, _MIN_BATCH_PLACES)
+        batch_places = min(share, _QUERIES_PER_CELL_ROW * self.cells.rows, _MAX_BATCH_PLACES)
         if self.most_places < batch_places and fits_broadcast(rows):
             return visits.withColumn("batch", F.expr("0L")), rows.withColumn("batch", F.expr("0L"))
-        places = f"sum(ceil(least(k, {self.cells.rows}) / {_MATCHES_PER_PLACE}))"
-        batches = f"least({places} DIV {batch_places} + 1, count(*))"
+        batches = f"least({_places(self.cells)} DIV {batch_places} + 1, count(*))"
         demand = dict(visits.groupBy(part).agg(F.expr(batches)).collect())
         by_part = [demand.get(number) for number in range(max(demand, default=0) + 1)]
         needed = f"get({constant_array(by_part)}, int({part}))"
@@ -204,19 +233,21 @@ class _Search:
         kernel: Callable[[pa.RecordBatch, pa.RecordBatch], dict],
         fields: Sequence[T.StructField],
     ) -> DataFrame:
-        """Run the kernel on each batch of visits and its copy of the rows, sorted by id."""
+        """Run the kernel on each batch of visits and its copy of the cell or page."""
         schema = T.StructType(list(fields)).toNullable()
+        names = copies.columns
+        order = [(name, "ascending") for name in ("at", "candidate") if name in names]
 
         def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
             target, results = to_arrow_schema(schema), []
-            if len(rows):
-                rows = one_batch(rows.sort_by("candidate"))
-                batches = chunks(queries.combine_chunks().to_batches(), len(rows))
+            if len(rows) and len(queries):
+                rows = one_batch(rows.rename_columns(names).sort_by(order))
+                whole = [one_batch(queries)]
+                batches = whole if part == "cell" else chunks(whole, len(rows))
                 results = [pa.record_batch(kernel(batch, rows), target) for batch in batches]
             return pa.Table.from_batches(results, target)
 
         keys = [*self.cells.scope, part, "batch"]
-        # Both sides may descend from one table, so one side's keys need names of their own.
-        renamed = {key: f"own_{key}" for key in keys}
-        by_copy = copies.withColumnsRenamed(renamed).groupBy(*renamed.values())
+        # Both sides may descend from one table, so one side's columns need names of their own.
+        by_copy = copies.toDF(*(f"own_{n}" for n in names)).groupBy(*(f"own_{n}" for n in keys))
         return visits.groupBy(*keys).cogroup(by_copy).applyInArrow(run, schema)

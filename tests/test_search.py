@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from forkcast.operators import cooccurrence
 from forkcast.operators.literals import literal_rows
@@ -174,6 +175,29 @@ def test_lists_do_not_depend_on_how_queries_are_batched(spark, n_queries):
     assert_rows(found, every_pair(DENSE, queries, candidates, k, defaultdict(set)))
 
 
+def test_each_query_is_shuffled_once_while_the_candidates_fit_a_task(spark):
+    draw = random.Random(5)
+    candidates, queries = make_vectors(draw, 3000, "c"), make_vectors(draw, 30, "q", length=8)
+    asking = literal_rows(spark, queries, f"q string, {VECTORS}")
+    offered = literal_rows(spark, candidates, f"c string, {VECTORS}")
+    cogroup = GroupedData.cogroup
+    with patch.object(GroupedData, "cogroup", autospec=True, side_effect=cogroup) as met:
+        found = top_matches(asking, offered, ("q", "c"), SPARSE, 10).drop("labels_score")
+    assert met.call_count == 1
+    k = defaultdict(lambda: 10)
+    assert_rows(found, every_pair(SPARSE, queries, candidates, k, defaultdict(set)))
+
+
+def test_scores_too_close_for_single_precision_are_ranked_exactly():
+    steps = random.Random(6).sample(range(900), 900)
+    candidates = [(f"c{n:03}", {}, [1000 + step * 1e-7, -1000.0]) for n, step in enumerate(steps)]
+    queries, k, excluded = [("q", {}, [100.0, 100.0])], {"q": 5}, defaultdict(set)
+    cell = as_batch(candidates, "candidate")
+    found = pa.table(kernel.scan_cell(as_queries(queries, k, excluded), cell, DENSE))
+    expected = every_pair(DENSE, queries, candidates, k, excluded)
+    assert_rows(found.select(["query", "rank", "candidate", "score"]), expected)
+
+
 def test_a_huge_set_of_identical_vectors_is_visited_at_its_start_only(spark):
     twins = [(str(number), {}, [1.0, 2.0]) for number in range(1000, 1400)]
     query = ("q", {}, [1.0, 1.0])
