@@ -2,10 +2,12 @@
 
 ``cells`` sorts the candidates into cells of similar vectors and aggregates each cell's bounds.
 ``top_matches`` routes queries to the cells that could matter and merges what they find there.
-``kernel`` holds the matrix arithmetic of one task.
+``kernel`` and ``tiles`` hold the matrix arithmetic of one task.
+``index`` trades a few neighbours for speed where vectors have too many labels for bounds to help.
 """
 
+from forkcast.operators.search.index import indexed_neighbours
 from forkcast.operators.search.scoring import Scoring, Term
 from forkcast.operators.search.top_matches import top_matches
 
-__all__ = ["Scoring", "Term", "top_matches"]
+__all__ = ["Scoring", "Term", "indexed_neighbours", "top_matches"]
