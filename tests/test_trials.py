@@ -7,6 +7,7 @@ from pyspark.ml.recommendation import ALS
 
 from forkcast.models.indexes import IdMaps
 from forkcast.models.trials import Trials
+from forkcast.operators.factorization import block_count
 from forkcast.operators.materialize import materialize
 from forkcast.session import configured
 from forkcast.settings import BLOCK_RATINGS, AlsSettings
@@ -38,3 +39,10 @@ def test_small_trials_iterate_without_shuffles_and_predict_as_mllib_does(spark,
     for settings in GRID:
         assert 100 < len(found[settings]) < 134
         assert_rows(found[settings], rows(expected[settings]), within=1e-4)
+
+
+@pytest.mark.parametrize("parts", [1, 4, 5, 12])
+def test_a_vector_goes_to_no_more_blocks_until_memory_demands_it(parts):
+    small, large, huge = (block_count(n * 10**6, parts, 5 * 10**6) for n in (1, 30, 1000))
+    assert small == large and huge >= 200
+    assert large % parts == huge % parts == 0
