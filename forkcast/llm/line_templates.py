@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.chosen_path import PathSearch
 from forkcast.llm.rows import document_key, unwrap, wrap
-from forkcast.operators.joins import fits_broadcast, lookup_join, spread_join
+from forkcast.operators.joins import broadcast_if_small, lookup_join, spread_join
 from forkcast.operators.materialize import materialize, size_of
 
 WILDCARD = "<*>"
@@ -245,10 +245,10 @@ def _by_chance(documents: DataFrame, templates: DataFrame, tree: TemplateTree) -
     literals = F.explode(F.array_remove(_words(F.col("template")), WILDCARD))
     needed = templates.select("template_id", "n_tokens", "n_texts", literals.alias("word"))
     words = lines.select("copies", F.explode(F.when(running, _words(F.col("line")))).alias("word"))
-    if fits_broadcast(wanted := materialize(needed.select("word").distinct())):
-        words = lookup_join(words, wanted, ["word"], "semi")
+    wanted = broadcast_if_small(materialize(needed.select("word").distinct()))
+    uses = _count_without_copies(words, "word", "uses").join(wanted, "word")
     drawn = (
-        lookup_join(needed, _count_without_copies(words, "word", "uses"), ["word"], "left")
+        lookup_join(needed, uses, ["word"], "left")
         .groupBy("template_id", "n_tokens", "n_texts")
         .agg(F.product(F.coalesce("uses", F.lit(0)) / total).alias("probability"))
     )

@@ -4,10 +4,11 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from math import ceil, log, prod
+from unittest.mock import patch
 
 import pytest
 
-from forkcast.llm import queries
+from forkcast.llm import line_templates, queries
 from forkcast.llm.line_templates import recurring_templates, remove_template_lines
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -156,3 +157,11 @@ def test_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_template_lines(documents(spark, [])).isEmpty()
+
+
+def test_words_are_counted_before_they_are_joined(spark):
+    texts = [(n, f"{'the cat ' * (10 + n)}\nThe.") for n in range(10)]
+    with patch.object(line_templates, "lookup_join", wraps=line_templates.lookup_join) as join:
+        assert recurring_templates(documents(spark, texts)).isEmpty()
+    by_word = [call.args[:2] for call in join.call_args_list if call.args[2] == ["word"]]
+    assert max(side.count() for sides in by_word for side in sides) == 1
