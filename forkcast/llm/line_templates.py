@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from forkcast.llm.chosen_path import PathSearch
 from forkcast.llm.rows import document_key, unwrap, wrap
 from forkcast.operators.joins import broadcast_if_small, lookup_join, spread_join
+from forkcast.operators.literals import constant_array
 from forkcast.operators.materialize import materialize, size_of
 
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 _PUNCTUATION_AFTER_WORD = r"\p{P}(?<=[\p{L}\p{N}].)\p{P}*+"
+_MAX_FILTER_LONGS = 2**15
 
 
 @dataclass(frozen=True)
@@ -238,15 +240,14 @@ def _by_chance(documents: DataFrame, templates: DataFrame, tree: TemplateTree) -
     copied = documents.groupBy(document_key()["digest"].alias("digest")).count().where("count > 1")
     lines = _lines(documents, tree).withColumn("digest", F.col("key.digest"))
     lines = lookup_join(lines, copied, ["digest"], "left", take=["count AS copies"])
-    lengths = materialize(_count_without_copies(lines, "n_tokens", "n_lines"), as_table=True)
-    running = F.col("n_tokens") >= tree.min_tokens
-    total = lengths.where(running).selectExpr("sum(n_tokens * n_lines)").first()[0] or 1
-
     literals = F.explode(F.array_remove(_words(F.col("template")), WILDCARD))
     needed = templates.select("template_id", "n_tokens", "n_texts", literals.alias("word"))
-    words = lines.select("copies", F.explode(F.when(running, _words(F.col("line")))).alias("word"))
-    wanted = broadcast_if_small(materialize(needed.select("word").distinct()))
-    uses = _count_without_copies(words, "word", "uses").join(wanted, "word")
+    wanted = materialize(needed.select("word").distinct())
+
+    lengths, uses = _count_lengths_and_words(lines, wanted, tree)
+    running = F.col("n_tokens") >= tree.min_tokens
+    total = lengths.where(running).selectExpr("sum(n_tokens * n_lines)").first()[0] or 1
+    uses = uses.join(broadcast_if_small(wanted), "word")
     drawn = (
         lookup_join(needed, uses, ["word"], "left")
         .groupBy("template_id", "n_tokens", "n_texts")
@@ -258,10 +259,42 @@ def _by_chance(documents: DataFrame, templates: DataFrame, tree: TemplateTree) -
     return lookup_join(drawn, lengths, ["n_tokens"]).where(likely).select("template_id")
 
 
-def _count_without_copies(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """The rows per value of a column, as if each text with several ``copies`` had only one."""
-    counted = rows.groupBy(column, "copies").count()
-    return counted.groupBy(column).agg(F.expr(f"sum(count div coalesce(copies, 1)) AS {name}"))
+def _count_lengths_and_words(
+    lines: DataFrame, wanted: DataFrame, tree: TemplateTree
+) -> tuple[DataFrame, DataFrame]:
+    """In one pass, ``(n_tokens, n_lines)`` of all lines and ``(word, uses)`` of running text.
+
+    Every use of a ``wanted`` word is counted. Most other words get no row.
+    """
+    worded = lines.select("copies", _words(F.col("line")).alias("words"))
+    worded = worded.withColumn("n_tokens", F.size("words"))
+    running = f"posexplode_outer(IF(n_tokens >= {tree.min_tokens}, words, NULL)) AS (place, word)"
+    marks = worded.selectExpr("copies", "n_tokens", running).selectExpr(
+        "copies",
+        "IF(place > 0, NULL, n_tokens) AS n_tokens",
+        f"IF({_may_be_among(wanted)}, word, NULL) AS word",
+    )
+    marks = marks.where("n_tokens IS NOT NULL OR word IS NOT NULL")
+    counted = materialize(marks.groupBy("n_tokens", "word", "copies").count(), as_table=True)
+    lengths = materialize(_count_without_copies(counted, "n_tokens", "n_lines"), as_table=True)
+    return lengths, _count_without_copies(counted, "word", "uses")
+
+
+def _may_be_among(words: DataFrame) -> str:
+    """SQL that holds for each ``word`` of a materialized table and for few others.
+
+    It is a Bloom filter with one bit per word, whose size is bounded however many words there are.
+    """
+    longs = min(size_of(words).rows + 1, _MAX_FILTER_LONGS)
+    slot, bit = f"pmod(hash(word), {longs})", "int(xxhash64(word) & 63)"
+    masks = dict(words.groupBy(F.expr(slot)).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))")).collect())
+    return f"bit_get({constant_array([masks.get(n, 0) for n in range(longs)])}[{slot}], {bit}) = 1"
+
+
+def _count_without_copies(counted: DataFrame, column: str, name: str) -> DataFrame:
+    """The ``count`` per value of a column, as if each text with several ``copies`` had only one."""
+    by_copies = counted.dropna(subset=column).groupBy(column, "copies").agg(F.expr("sum(count) n"))
+    return by_copies.groupBy(column).agg(F.expr(f"sum(n div coalesce(copies, 1)) AS {name}"))
 
 
 def _words(line: Column) -> Column:

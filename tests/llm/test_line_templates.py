@@ -9,7 +9,8 @@ from unittest.mock import patch
 import pytest
 
 from forkcast.llm import line_templates, queries
-from forkcast.llm.line_templates import recurring_templates, remove_template_lines
+from forkcast.llm.line_templates import TemplateTree, recurring_templates, remove_template_lines
+from forkcast.operators.materialize import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -165,3 +166,14 @@ def test_words_are_counted_before_they_are_joined(spark):
         assert recurring_templates(documents(spark, texts)).isEmpty()
     by_word = [call.args[:2] for call in join.call_args_list if call.args[2] == ["word"]]
     assert max(side.count() for sides in by_word for side in sides) == 1
+
+
+def test_one_pass_counts_all_lines_and_few_words_but_the_wanted(spark):
+    texts = [" ".join(f"The, w{n}x{m}" for m in range(20)) for n in range(100)] + ["The.", ""]
+    copied = [("the copied text", 2)] * 2
+    lines = spark.createDataFrame([(t, None) for t in texts] + copied, "line string, copies long")
+    wanted = materialize(spark.createDataFrame([("the",), ("absent",)], "word string"))
+    lengths, uses = line_templates._count_lengths_and_words(lines, wanted, TemplateTree())
+    assert_rows(lengths, [(40, 100), (1, 2), (3, 1)])
+    counted = dict(uses.collect())
+    assert counted["the"] == 2001 and len(counted) < 100
