@@ -97,7 +97,7 @@ class _Scan:
         vectors = [t.matrix(queries[name]) for t, name in zip(self.tiles, self.scoring.columns)]
         depth, bars = queries["k"].to_numpy(), queries["bar"].to_numpy().copy()
         owners, excluded = list_entries(queries["excluded"])
-        barred = excluded.to_numpy().astype(np.int64) * len(queries) + owners
+        barred = pa.array(excluded.to_numpy().astype(np.int64) * len(queries) + owners)
         most_copies = depth + np.bincount(owners, minlength=len(queries))
 
         def entries(rows: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
@@ -109,7 +109,7 @@ class _Scan:
             hopeful = levels - self.handicaps[first] > bars[rows]
             copies = np.minimum(self.copies[vector], most_copies[rows])
             pair, column = ranges(first, copies * hopeful)
-            allowed = ~np.isin(column * len(queries) + rows[pair], barred)
+            allowed = ~np.array(pc.is_in(column * len(queries) + rows[pair], barred))
             pair, column = pair[allowed], column[allowed]
             keys = levels[pair] - self.handicaps[column]
             return [rows[pair], keys, column, *(part[pair] for part in products)]

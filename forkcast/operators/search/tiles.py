@@ -1,5 +1,6 @@
-"""One vector column of a cell, cut into tiles that each use few labels."""
+"""One vector column of a cell, cut into tiles whose products stay in the processor's cache."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,6 +9,8 @@ import pyarrow as pa
 from forkcast.operators.arrays import dense_matrix, ranges, sparse_matrix
 
 _TILE_ROWS = 256
+# So many sparse vectors of a tile are multiplied together, over only the labels that they use.
+_STRIP_ROWS = 32
 
 
 def repeats_previous(column: pa.Array) -> np.ndarray:
@@ -35,14 +38,15 @@ class Tiles:
         else:
             self.width, self._values = len(self._labels), column.items.to_numpy()
             self._axes = _compact(column.keys.dictionary_encode().indices.to_numpy())
+        self._strip = _TILE_ROWS if self._labels is None else _STRIP_ROWS
         self._low, self._high = np.zeros((2, self.width), self._values.dtype)
         self._lengths, self._norm, self._tiles = np.diff(self._offsets), 0.0, []
         for start in range(0, len(column), _TILE_ROWS):
             edges = self._offsets[start : start + _TILE_ROWS + 1]
             axes, values = self._axes[edges[0] : edges[-1]], self._values[edges[0] : edges[-1]]
             rows = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-            used, columns = np.unique(axes, return_inverse=True)
-            self._tiles.append((len(edges) - 1, used, _compact(rows * len(used) + columns), values))
+            used, places = _strips(rows, axes, len(edges) - 1, self._strip)
+            self._tiles.append((len(edges) - 1, used, places, values))
             self._norm = max(self._norm, np.sqrt(np.bincount(rows, values**2, 1).max()))
             np.minimum.at(self._low, axes, values)
             np.maximum.at(self._high, axes, values)
@@ -55,9 +59,9 @@ class Tiles:
         """Per tile, a row of single-precision products for each vector and a column per query."""
         by_axis = np.ascontiguousarray(queries.T, np.float32)
         for count, used, places, values in self._tiles:
-            tile = np.zeros((count, len(used)), np.float32)
+            tile = np.zeros((len(used), self._strip, used.shape[1]), np.float32)
             tile.put(places, values)
-            yield tile @ by_axis.take(used, axis=0)
+            yield (tile @ by_axis.take(used, axis=0)).reshape(-1, len(queries))[:count]
 
     def rough_error(self, queries: np.ndarray) -> np.ndarray:
         """For each query, more than any of its rough products can be off."""
@@ -75,6 +79,17 @@ class Tiles:
         return np.bincount(pairs, terms, len(rows))
 
 
+def _strips(rows: np.ndarray, axes: np.ndarray, count: int, height: int) -> tuple[np.ndarray, ...]:
+    """For a tile's entries: a padded row of the axes that each strip uses, and each one's place."""
+    width = int(axes.max(initial=0)) + 1
+    pairs, pair_of = np.unique(rows // height * width + axes, return_inverse=True)
+    strips = pairs // width
+    columns = np.arange(len(pairs)) - np.searchsorted(strips, strips)
+    used = np.zeros((math.ceil(count / height), columns.max(initial=-1) + 1), axes.dtype)
+    used[strips, columns] = pairs % width
+    return used, _compact(rows * used.shape[1] + columns[pair_of])
+
+
 def _labels(column: pa.Array) -> pa.Array | None:
     if not pa.types.is_map(column.type):
         return None

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from forkcast.operators.literals import literal_rows
 from forkcast.operators.materialize import materialize
 from forkcast.operators.search import Scoring, Term, kernel, top_matches
 from forkcast.operators.search.cells import Cells
+from forkcast.operators.search.tiles import Tiles
 from forkcast.session import configured
 from forkcast.settings import PROLIFIC_LIKES, SEARCH_CELL_ROWS
 from tests.support import assert_rows, rows
@@ -188,6 +190,15 @@ def test_each_query_is_shuffled_once_while_the_candidates_fit_a_task(spark):
     assert_rows(found, every_pair(SPARSE, queries, candidates, k, defaultdict(set)))
 
 
+def test_a_sparse_vector_is_multiplied_over_the_labels_of_few_others():
+    vectors = [{"shared": 1.0, f"own {n}": n / 4} for n in range(300)]
+    tiles = Tiles(pa.array(vectors, ARROW_TYPES[1]))
+    query = pa.array([{"shared": 2.0, "own 40": 1.0, "own 299": -4.0}], ARROW_TYPES[1])
+    products = np.vstack(list(tiles.rough_products(tiles.matrix(query)))).ravel().tolist()
+    assert products == [{40: 12.0, 299: -297.0}.get(n, 2.0) for n in range(300)]
+    assert max(used.shape[-1] for _, used, _, _ in tiles._tiles) < 40
+
+
 def test_scores_too_close_for_single_precision_are_ranked_exactly():
     steps = random.Random(6).sample(range(900), 900)
     candidates = [(f"c{n:03}", {}, [1000 + step * 1e-7, -1000.0]) for n, step in enumerate(steps)]
