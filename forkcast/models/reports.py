@@ -41,7 +41,9 @@ def category_mix(lists: DataFrame, details: DataFrame, anchor: str) -> DataFrame
     """How often each label occurs in a user's list. A label typed twice counts twice."""
     listed = lookup_join(lists, details, ["business_id"], take=["categories"], costly=True)
     labels = F.explode(F.array_remove(split_labels("categories"), anchor)).alias("category")
-    counts = listed.select("user_id", labels).groupBy("user_id", "category")
+    # One shuffle of the entries serves both the count and the ranking of their many more labels.
+    by_user = listed.select("user_id", "categories").repartition("user_id")
+    counts = by_user.select("user_id", labels).groupBy("user_id", "category")
     commonest_first = Window.partitionBy("user_id").orderBy(F.desc("n"), "category")
     return counts.agg(F.expr("count(*) AS n")).withColumn(
         "rank", F.row_number().over(commonest_first)

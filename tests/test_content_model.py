@@ -118,6 +118,14 @@ def test_an_unrelated_restaurant_outranks_a_disliked_kind(spark, folder, data, m
     assert_rows(mix.drop("user_id"), expected)
 
 
+def test_labels_are_counted_and_ranked_in_one_shuffle(spark, folder):
+    lists = spark.createDataFrame([("u1", "b01"), ("u2", "b01")], ["user_id", "business_id"])
+    mix = category_mix(lists, read_details(spark, folder, HOME_MARKET), HOME_MARKET.anchor)
+    assert physical_plan(mix).count("Exchange hashpartitioning") == 1
+    labels = [("Italian", 1, 1), ("Pizza", 1, 2)]
+    assert_rows(mix, [(user, *label) for user in ("u1", "u2") for label in labels])
+
+
 def test_a_larger_training_share_only_adds_ratings(spark, folder):
     markets = (replace(HOME_MARKET, held_out_percent=share, split_seed=7) for share in (50, 10))
     half, most = (set(rows(read_rating_set(spark, folder, market).training)) for market in markets)
