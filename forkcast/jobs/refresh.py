@@ -48,7 +48,7 @@ def merge_tables(spark: SparkSession, data_dir: str, loaded_dir: str, output_dir
         loaded = read_table(spark, loaded_dir, table).withColumn("loaded", F.lit(True))
         best = first_per_group(raw.union(loaded), [key], [*map(F.desc, ("loaded", *precedence))])
         feed = Feed(store, changes, read_table(spark, data_dir, changes), key)
-        return {table: feed.applied_to(best.drop("loaded")), **feed.writes()}
+        return {table: feed.applied_to(best.drop("loaded"), unique=True), **feed.writes()}
 
     catalog, log = concurrently(
         spark,

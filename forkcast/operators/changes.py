@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.operators.joins import lookup_join
-from forkcast.operators.materialize import materialize
+from forkcast.operators.joins import broadcast_if_small, lookup_join
+from forkcast.operators.materialize import materialize, project
 from forkcast.operators.ranking import first_per_group
 
 
@@ -20,8 +20,14 @@ def newer_than(last: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     return compared.where(f"_applied IS NULL OR {stamp} > _applied").drop("_applied")
 
 
-def apply_changes(table: DataFrame, last: DataFrame, key: str) -> DataFrame:
-    """The table after each key's last change has replaced or removed all rows of that key."""
+def apply_changes(table: DataFrame, last: DataFrame, key: str, unique: bool = False) -> DataFrame:
+    """The table after each key's last change has replaced or removed all rows of that key.
+
+    A table whose keys are known to be ``unique`` is not computed a second time to find heavy ones.
+    """
     last = materialize(last)
-    untouched = lookup_join(table, last, [key], "anti")
+    if unique:
+        untouched = table.join(broadcast_if_small(project(last, key)), key, "anti")
+    else:
+        untouched = lookup_join(table, last, [key], "anti")
     return last.where("NOT is_deleted").select(*table.columns).unionByName(untouched)

@@ -214,7 +214,8 @@ def _merge_feed(store: Store, data_dir: str, table: str, changes: str) -> DataFr
     feed, key = _feed(store, data_dir, changes, raw.columns), raw.columns[0]
     if table not in store.tables:
         once = first_per_group(raw, [key], [key]).selectExpr("*", "bigint(NULL) AS change_id")
-        store.commit({table: Upsert(feed.applied_to(once), [key]), **feed.writes(STAMP)})
+        merged = feed.applied_to(once, unique=True)
+        store.commit({table: Upsert(merged, [key]), **feed.writes(STAMP)})
     elif feed.has_news:
         rows = feed.pending.selectExpr(*raw.columns, "IF(is_deleted, NULL, change_id) AS change_id")
         delta = Upsert(rows, [key], remove_if="change_id IS NULL")

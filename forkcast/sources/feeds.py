@@ -44,9 +44,9 @@ class Feed:
             return self.pending
         return last_changes(self.recorded().unionByName(self.pending), self._key)
 
-    def applied_to(self, original: DataFrame) -> DataFrame:
+    def applied_to(self, original: DataFrame, unique: bool = False) -> DataFrame:
         """A table from before the first batch, as it is after this one."""
-        return apply_changes(original, self.all_changes(), self._key)
+        return apply_changes(original, self.all_changes(), self._key, unique)
 
     def writes(self, columns: Sequence[str] | None = None) -> dict[str, Upsert]:
         """Records the pending changes, whole or in part. Commit it with what follows from them."""

@@ -15,6 +15,7 @@ from forkcast.jobs.refresh import load_exports, merge_tables
 from forkcast.jobs.serving import score_from_models
 from forkcast.models.collaborative import FactorModel
 from forkcast.models.tuning import GridScores
+from forkcast.operators import joins
 from forkcast.settings import TUNING_GRID, AlsSettings, Market
 from forkcast.sources.store import Store
 from forkcast.sources.tables import read_table
@@ -172,3 +173,19 @@ def test_a_query_from_the_command_line(spark, data_dir, tmp_path):
 def test_the_help_lists_every_command():
     text = cli.build_parser().format_help()
     assert all(query.__name__ in text for query in cli.table_queries())
+
+
+def test_a_merge_does_not_compute_its_rows_twice_to_find_heavy_keys(spark, tmp_path, cluster_scale):
+    raw, loaded, merged = (str(tmp_path / name) for name in ("raw", "loaded", "merged"))
+    stamp = {"change_id": 1, "changed_at": datetime(2025, 1, 1), "is_deleted": True}
+    write_rows(raw, "reviews", [{"review_id": key, "text": "Raw"} for key in "abc"] * 100)
+    write_rows(loaded, "reviews", [{"review_id": "b", "text": "Loaded"}])
+    write_rows(raw, "review_changes", [{**stamp, "review_id": "c"}])
+    write_rows(raw, "businesses", [{"business_id": "closed"}])
+    write_rows(loaded, "businesses", [{"business_id": "opened"}])
+    write_rows(raw, "business_changes", [{**stamp, "business_id": "closed"}])
+    with patch.object(joins, "HeavyKeys", side_effect=AssertionError):
+        catalog = merge_tables(spark, raw, loaded, merged)
+    assert_rows(catalog.select("business_id"), [("opened",)])
+    log = read_table(spark, merged, "reviews").select("review_id", "text")
+    assert_rows(log, [("a", "Raw"), ("b", "Loaded")])
