@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions.metrics import mae, rmse, snap_to_zero
@@ -19,7 +19,7 @@ from forkcast.models.content import (
 from forkcast.models.indexes import IdMaps
 from forkcast.models.ratings import RatingSet, count_ratings
 from forkcast.models.trials import Trials
-from forkcast.operators.joins import lookup_join
+from forkcast.operators.joins import broadcast_if_small, lookup_join
 from forkcast.operators.literals import literal_rows
 from forkcast.operators.materialize import materialize, size_of
 from forkcast.operators.ranking import number_rows
@@ -27,6 +27,8 @@ from forkcast.session import concurrently
 from forkcast.settings import AlsSettings
 
 _TRIAL_USER = ["trial", "user_id"]
+# Integers take a fraction of the room of the original ids in a shuffle.
+_INDEXES_AS_IDS = {"user_idx": "user_id", "business_idx": "business_id"}
 _CURVE = """
     train_pct int, factors int, reg double, n_train long, train_rmse double,
     n long, rmse double, mae double, mean_rmse double"""
@@ -49,7 +51,7 @@ def learning_curve(
     shares = F.posexplode(F.lit(list(percents))).alias("trial", "percent")
     used = materialize(indexed).select("*", shares).where("bucket < percent OR NOT is_training")
     trials = Trials(used.where("is_training"), ids, len(percents))
-    pairs = _with_training_mean(used, used.where("is_training"))
+    pairs = _with_training_mean(used.drop("bucket", "percent"), used.where("is_training"))
 
     def errors(predicted: DataFrame) -> dict[int, tuple]:
         scored = predicted.selectExpr(
@@ -85,25 +87,22 @@ def backtest(data: RatingSet, labelled: DataFrame, settings: AlsSettings) -> Dat
     quarters = number_rows(count_ratings(dated, ["quarter_start"]), ["quarter_start"], "trial")
     count, ids = size_of(quarters).rows, IdMaps.build(data)
     numbered = lookup_join(dated, quarters, ["quarter_start"], take=["trial"])
-    ratings = materialize(ids.attach(numbered))
+    indexed = ids.attach(numbered).select("trial", "user_idx", "business_idx", "rating")
+    ratings, least = materialize(indexed), data.market.min_user_ratings
 
-    def history(rows: DataFrame) -> DataFrame:
-        """Each rating in the trial of every later quarter by which its user is active."""
-        later = F.expr(f"explode(sequence(trial + 1, {count}))")
-        known = rows.withColumn("trial", later).where(f"trial < {count}")
-        counts = count_ratings(known, _TRIAL_USER)
-        active = counts.where(f"n_ratings >= {data.market.min_user_ratings}")
-        return lookup_join(known, active, _TRIAL_USER, "semi")
+    def by_index(restaurants: DataFrame) -> DataFrame:
+        numbers = restaurants.join(broadcast_if_small(ids.restaurants), "business_id")
+        return materialize(numbers.drop("business_id").withColumnsRenamed(_INDEXES_AS_IDS))
 
     def content_errors() -> DataFrame:
-        training = history(lookup_join(ratings, labelled, ["business_id"], "semi"))
-        weights = non_zero(profile_weights(training, labelled, _TRIAL_USER))
-        profiles = unit_vectors(weights, _TRIAL_USER, "weight")
-        scored = ContentModel(profiles, restaurant_tastes(labelled), ["trial"]).predict(ratings)
-        return _errors_by_trial(scored, "n_content", content_rmse="prediction")
+        labels, rated = by_index(labelled), ratings.withColumnsRenamed(_INDEXES_AS_IDS)
+        rated = materialize(lookup_join(rated, labels, ["business_id"], "semi"))
+        profiles = _earlier_profiles(rated, labels, least)
+        model = ContentModel(profiles, by_index(restaurant_tastes(labelled)), ["trial"])
+        return _errors_by_trial(model.predict(rated), "n_content", content_rmse="prediction")
 
     def als_errors() -> DataFrame:
-        training = history(ratings)
+        training = _history(ratings, count, least)
         pairs = _with_training_mean(ratings, training)
         errors = partial(
             _errors_by_trial, count_name="n_als", als_rmse="prediction", mean_rmse="training_mean"
@@ -115,6 +114,38 @@ def backtest(data: RatingSet, labelled: DataFrame, settings: AlsSettings) -> Dat
     return quarters.drop("trial").fillna(0, ["n_content", "n_als"])
 
 
+def _history(ratings: DataFrame, count: int, least: int) -> DataFrame:
+    """Each rating in every later trial by which its user has at ``least`` so many ratings."""
+    active = _counts_so_far(ratings, "user_idx").where(f"so_far >= {least}")
+    since = active.groupBy("user_idx").agg(F.min("trial").alias("since"))
+    known = materialize(lookup_join(ratings, since, ["user_idx"]))
+    later = F.expr(f"explode(sequence(greatest(trial, since) + 1, {count}))")
+    return known.withColumn("trial", later).where(f"trial < {count}").drop("since")
+
+
+def _earlier_profiles(ratings: DataFrame, labelled: DataFrame, least: int) -> DataFrame:
+    """Per trial, the profiles of its users that have at ``least`` so many earlier ratings.
+
+    A rating is weighed once, in its own trial. The running sum of a label's weights then holds
+    until the next trial in which the user rates that label.
+    """
+    active = _counts_so_far(ratings, "user_id").where(f"so_far - n_ratings >= {least}")
+    served = active.groupBy("user_id").agg(F.collect_list("trial").alias("served"))
+    steps = profile_weights(ratings, labelled, _TRIAL_USER).repartition("user_id")
+    in_time = Window.partitionBy("user_id", "category").orderBy("trial")
+    running = steps.join(served, "user_id").withColumns(
+        {"weight": F.sum("weight").over(in_time), "next": F.lead("trial").over(in_time)}
+    )
+    later = F.expr("explode(filter(served, t -> t > trial AND t <= coalesce(next, t)))")
+    return unit_vectors(non_zero(running).withColumn("trial", later), _TRIAL_USER, "weight")
+
+
+def _counts_so_far(ratings: DataFrame, user: str) -> DataFrame:
+    """Each user's ``n_ratings`` in a trial, and ``so_far`` in that and all earlier ones."""
+    so_far = F.sum("n_ratings").over(Window.partitionBy(user).orderBy("trial"))
+    return count_ratings(ratings, ["trial", user]).withColumn("so_far", so_far)
+
+
 def _with_training_mean(pairs: DataFrame, training: DataFrame) -> DataFrame:
     means = training.groupBy("trial").agg(F.avg("rating").alias("training_mean"))
     return lookup_join(pairs, means, ["trial"])
