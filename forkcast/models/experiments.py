@@ -45,16 +45,16 @@ def learning_curve(
         raise ValueError("A training share must be positive and leave the held-out ratings alone.")
     ids = IdMaps.build(data)
     bucket = hash_bucket(str(data.market.split_seed), "review_id", 100).alias("bucket")
-    indexed = ids.attach(data.ratings).select(
-        "user_idx", "business_idx", "rating", "is_training", bucket
-    )
+    keys = [*data.market.user_key, "business_id"]
+    rated = data.ratings.select(*keys, "rating", "is_training", bucket)
+    indexed = ids.for_active_users(data).attach(rated).drop(*keys)
     shares = F.posexplode(F.lit(list(percents))).alias("trial", "percent")
     used = materialize(indexed).select("*", shares).where("bucket < percent OR NOT is_training")
     trials = Trials(used.where("is_training"), ids, len(percents))
-    pairs = _with_training_mean(used.drop("bucket", "percent"), used.where("is_training"))
+    means = _training_means(used.where("is_training"))
 
     def errors(predicted: DataFrame) -> dict[int, tuple]:
-        scored = predicted.selectExpr(
+        scored = lookup_join(predicted, means, ["trial"]).selectExpr(
             "trial",
             "rating",
             "IF(is_training, prediction, NULL) AS fitted",
@@ -69,7 +69,7 @@ def learning_curve(
     untrained = (0, None, 0, None, None, None)
     rows = [
         (percent, settings.factors, settings.reg, *by_trial.get(trial, untrained))
-        for settings, by_trial in trials.evaluate(grid, pairs, errors).items()
+        for settings, by_trial in trials.evaluate(grid, used, errors, keep=["is_training"]).items()
         for trial, percent in enumerate(percents)
     ]
     return literal_rows(data.ratings.sparkSession, rows, _CURVE)
@@ -103,7 +103,7 @@ def backtest(data: RatingSet, labelled: DataFrame, settings: AlsSettings) -> Dat
 
     def als_errors() -> DataFrame:
         training = _history(ratings, count, least)
-        pairs = _with_training_mean(ratings, training)
+        pairs = lookup_join(ratings, _training_means(training), ["trial"])
         errors = partial(
             _errors_by_trial, count_name="n_als", als_rmse="prediction", mean_rmse="training_mean"
         )
@@ -146,9 +146,8 @@ def _counts_so_far(ratings: DataFrame, user: str) -> DataFrame:
     return count_ratings(ratings, ["trial", user]).withColumn("so_far", so_far)
 
 
-def _with_training_mean(pairs: DataFrame, training: DataFrame) -> DataFrame:
-    means = training.groupBy("trial").agg(F.avg("rating").alias("training_mean"))
-    return lookup_join(pairs, means, ["trial"])
+def _training_means(training: DataFrame) -> DataFrame:
+    return materialize(training.groupBy("trial").agg(F.avg("rating").alias("training_mean")))
 
 
 def _errors_by_trial(scored: DataFrame, count_name: str, **predictions: str) -> DataFrame:

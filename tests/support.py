@@ -5,7 +5,7 @@ import json
 import math
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Literal
@@ -77,6 +77,23 @@ def losing_executors(spark: SparkSession, every_seconds: float) -> Iterator[None
         saboteur.join()
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action write to shuffle files."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, tag = context.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    # A long session forgets its skipped stages first. They wrote nothing.
+    known = (stage for stage in stages if tracker.getStageInfo(stage).isDefined())
+    return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in known)
+
+
 def add_file(data_dir: str | Path, table: str, content: pa.Table) -> None:
     """Add one Parquet file to a raw table."""
     folder = Path(data_dir, f"{table}.parquet")

@@ -1,12 +1,13 @@
-"""The learning curve where a share of the ratings takes several blocks."""
+"""What the learning curve moves, where a share of the ratings takes one block or several."""
 
 from unittest.mock import patch
 
 from forkcast.models import trials
+from forkcast.operators import cached_fits
 from forkcast.plans.evaluation import als_learning_curve
 from forkcast.session import configured
-from forkcast.settings import BLOCK_RATINGS, SHUFFLED_RATINGS, AlsSettings
-from tests.support import assert_rows, rows
+from forkcast.settings import BLOCK_RATINGS, BROADCAST_BYTES, SHUFFLED_RATINGS, AlsSettings
+from tests.support import assert_rows, rows, shuffled_rows
 
 
 def test_large_shares_are_scored_without_joining_vectors_to_ratings(spark, data_dir):
@@ -21,3 +22,27 @@ def test_large_shares_are_scored_without_joining_vectors_to_ratings(spark, data_
         patch.object(trials, "predict_by_block", side_effect=AssertionError),
     ):
         assert_rows(curve(), expected, within=1e-6)
+
+
+def test_more_penalties_shuffle_no_rating_again(spark, data_dir):
+    def shuffled(*penalties):
+        grid = [AlsSettings(2, reg, 1) for reg in penalties]
+        return shuffled_rows(spark, lambda: als_learning_curve(spark, data_dir, grid=grid))
+
+    one, three = shuffled(0.5), shuffled(0.3, 0.4, 0.5)
+    assert 10_000 < one <= three < one + 100
+
+
+def test_large_shares_store_predictions_without_their_ids(spark, data_dir):
+    def curve():
+        grid = [AlsSettings(2, 0.5, 1, blocks=2)]
+        return als_learning_curve(spark, data_dir, grid=grid, training_percents=(80,))
+
+    expected = rows(curve())
+    limits = {SHUFFLED_RATINGS.key: 1000, BLOCK_RATINGS.key: 1500, BROADCAST_BYTES.key: -1}
+    with (
+        configured(spark, limits),
+        patch.object(cached_fits, "materialize", wraps=cached_fits.materialize) as store,
+    ):
+        assert_rows(curve(), expected, within=1e-6)
+    assert store.call_args.args[0].columns == ["trial", "rating", "is_training", "prediction"]
