@@ -135,9 +135,16 @@ def profile_weights(
     restaurants: DataFrame,
     user_key: Sequence[str] = ("user_id",),
     like_above: int = LIKE_ABOVE,
+    gather_users: bool = False,
 ) -> DataFrame:
-    """Each user's ``weight`` for every ``category`` they have rated. Some may cancel to zero."""
+    """Each user's ``weight`` for every ``category`` they have rated. Some may cancel to zero.
+
+    ``gather_users`` shuffles a row per rating instead of one per label, and leaves the result
+    partitioned by ``user_id``. No user may then have more ratings than a task should hold.
+    """
     labelled = lookup_join(ratings, restaurants, ["business_id"], take=["labels"])
+    if gather_users:
+        labelled = labelled.repartition("user_id")
     by_label = one_row_per_label(labelled).groupBy(*user_key, "category")
     return by_label.agg(signed_weight(like_above).alias("weight"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forkcast.functions.metrics import mae, rmse, snap_to_zero
 from forkcast.functions.splits import hash_bucket
 from forkcast.functions.times import utc_month
+from forkcast.models.catalog import one_row_per_label, vocabulary
 from forkcast.models.content import (
     ContentModel,
     non_zero,
@@ -19,7 +20,7 @@ from forkcast.models.content import (
 from forkcast.models.indexes import IdMaps
 from forkcast.models.ratings import RatingSet, count_ratings
 from forkcast.models.trials import Trials
-from forkcast.operators.joins import broadcast_if_small, lookup_join
+from forkcast.operators.joins import HeavyKeys, broadcast_if_small, lookup_join
 from forkcast.operators.literals import literal_rows
 from forkcast.operators.materialize import materialize, size_of
 from forkcast.operators.ranking import number_rows
@@ -90,30 +91,38 @@ def backtest(data: RatingSet, labelled: DataFrame, settings: AlsSettings) -> Dat
     indexed = ids.attach(numbered).select("trial", "user_idx", "business_idx", "rating")
     ratings, least = materialize(indexed), data.market.min_user_ratings
 
-    def by_index(restaurants: DataFrame) -> DataFrame:
-        numbers = restaurants.join(broadcast_if_small(ids.restaurants), "business_id")
-        return materialize(numbers.drop("business_id").withColumnsRenamed(_INDEXES_AS_IDS))
-
     def content_errors() -> DataFrame:
-        labels, rated = by_index(labelled), ratings.withColumnsRenamed(_INDEXES_AS_IDS)
+        labels, rated = _numbered_labels(labelled, ids), ratings.withColumnsRenamed(_INDEXES_AS_IDS)
         rated = materialize(lookup_join(rated, labels, ["business_id"], "semi"))
         profiles = _earlier_profiles(rated, labels, least)
-        model = ContentModel(profiles, by_index(restaurant_tastes(labelled)), ["trial"])
+        model = ContentModel(profiles, restaurant_tastes(labels), ["trial"])
         return _errors_by_trial(model.predict(rated), "n_content", content_rmse="prediction")
 
     def als_errors() -> DataFrame:
         training = _history(ratings, count, least)
-        pairs = lookup_join(ratings, _training_means(training), ["trial"])
-        errors = partial(
-            _errors_by_trial, count_name="n_als", als_rmse="prediction", mean_rmse="training_mean"
-        )
-        return Trials(training, ids, count).evaluate([settings], pairs, errors)[settings]
+
+        def errors(predicted: DataFrame) -> DataFrame:
+            scored = lookup_join(predicted, _training_means(training), ["trial"])
+            return _errors_by_trial(
+                scored, "n_als", als_rmse="prediction", mean_rmse="training_mean"
+            )
+
+        return Trials(training, ids, count).evaluate([settings], ratings, errors, keep=[])[settings]
 
     for errors in concurrently(ratings.sparkSession, content_errors, als_errors):
         quarters = quarters.join(errors, "trial", "left")
     return quarters.drop("trial").fillna(0, ["n_content", "n_als"])
 
 
+def _numbered_labels(labelled: DataFrame, ids: IdMaps) -> DataFrame:
+    """Each restaurant under its index, with its ``labels`` as positions in the vocabulary."""
+    labelled = materialize(labelled)
+    indexed = labelled.join(broadcast_if_small(ids.restaurants), "business_id")
+    placed = lookup_join(one_row_per_label(indexed), vocabulary(labelled), ["category"])
+    numbered = placed.groupBy("business_idx").agg(F.collect_list("position").alias("labels"))
+    return materialize(numbered.withColumnsRenamed(_INDEXES_AS_IDS))
+
+
 def _history(ratings: DataFrame, count: int, least: int) -> DataFrame:
     """Each rating in every later trial by which its user has at ``least`` so many ratings."""
     active = _counts_so_far(ratings, "user_idx").where(f"so_far >= {least}")
@@ -131,7 +140,10 @@ def _earlier_profiles(ratings: DataFrame, labelled: DataFrame, least: int) -> Da
     """
     active = _counts_so_far(ratings, "user_id").where(f"so_far - n_ratings >= {least}")
     served = active.groupBy("user_id").agg(F.collect_list("trial").alias("served"))
-    steps = profile_weights(ratings, labelled, _TRIAL_USER).repartition("user_id")
+    if HeavyKeys(ratings, ["user_id"]):
+        steps = profile_weights(ratings, labelled, _TRIAL_USER).repartition("user_id")
+    else:
+        steps = profile_weights(ratings, labelled, _TRIAL_USER, gather_users=True)
     in_time = Window.partitionBy("user_id", "category").orderBy("trial")
     running = steps.join(served, "user_id").withColumns(
         {"weight": F.sum("weight").over(in_time), "next": F.lead("trial").over(in_time)}

@@ -1,12 +1,15 @@
 """Replaying history costs no shuffle of a rating per later quarter."""
 
+import re
 from unittest.mock import patch
 
 from forkcast.models import experiments
 from forkcast.models.ratings import prepare_ratings
 from forkcast.operators.literals import literal_rows
-from forkcast.settings import AlsSettings, Market
-from tests.support import assert_rows, rows
+from forkcast.plans.evaluation import backtest_models
+from forkcast.session import configured
+from forkcast.settings import SLICE_ROWS, AlsSettings, Market
+from tests.support import assert_rows, physical_plan, rows
 
 # Made up for the test: user, restaurant, stars and quarter. The diner has no labels.
 VISITS = [
@@ -46,3 +49,20 @@ def test_ratings_are_weighed_once_and_repeated_only_after_all_joins(spark, eithe
     assert weigh.call_args.args[0].count() == 8
     training.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_profiles_shuffle_no_row_per_label_unless_a_user_is_heavy(spark, data_dir):
+    def replay():
+        with patch.object(experiments, "ContentModel", wraps=experiments.ContentModel) as model:
+            report = backtest_models(spark, data_dir, settings=AlsSettings(2, 0.5, 1))
+        return report, model.call_args.args[0]
+
+    by_label = re.compile(r"Exchange hashpartitioning\(.*category")
+    report, profiles = replay()
+    assert not by_label.search(physical_plan(profiles))
+    assert dict(profiles.dtypes)["taste"] == "map<int,double>"
+
+    with configured(spark, {SLICE_ROWS.key: 25}):
+        skewed_report, profiles = replay()
+    assert by_label.search(physical_plan(profiles))
+    assert_rows(skewed_report, rows(report))
